@@ -1,0 +1,35 @@
+"""Summarise any number of points as a bounded number of weighted grid cells."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import functions as F
+
+from custlens.clustering.scaling import FEATURES
+
+
+def grid_cells(
+    points: DataFrame,
+    offsets: Sequence[Column],
+    step: float,
+    max_cells: int,
+    by: Sequence[str] = (),
+) -> list[Row]:
+    """Rows of (*by, size, variance, *mean), one per occupied cell, in a repeatable order.
+
+    `offsets` are the coordinates on which the grid is laid. Cells are `step` wide near 0 and grow
+    with the distance from it, so long tails need few of them. The step is doubled until there are
+    at most `max_cells`.
+    """
+    means = [
+        F.when(F.min(name) == F.max(name), F.min(name)).otherwise(F.avg(name)).alias(name)
+        for name in FEATURES
+    ]
+    variance = sum(F.var_pop(name) for name in FEATURES)
+    while True:
+        corner = [F.floor(F.asinh(offset) / step + 0.5) for offset in offsets]
+        cells = points.groupBy(*by, *corner).agg(F.count("*"), variance, *means)
+        rows = cells.take(max_cells + 1)
+        if len(rows) <= max_cells:
+            return [row[: len(by)] + row[len(by) + len(corner) :] for row in sorted(rows)]
+        step *= 2

@@ -1,0 +1 @@
+SELECT * FROM {kept_removed_totals} POSITIONAL JOIN {clean_checks}
