@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from custlens.functions.frames import collect_at_most, constant, with_totals
+from custlens.functions.frames import collect_at_most, constant, gathered, with_totals
 from custlens.functions.numbers import rounded_mean, rounded_ratio
 from custlens.plans.lineage import materialize
 
@@ -31,7 +31,7 @@ def cluster_profile(labelled: DataFrame) -> DataFrame:
             F.bround(F.sum("total_revenue"), 2).alias("revenue"),
         )
     )
-    return profile.coalesce(1).orderBy("kmeans_cluster")
+    return gathered(profile).orderBy("kmeans_cluster")
 
 
 def segment_cluster_crosstab(labelled: DataFrame) -> DataFrame:
@@ -43,17 +43,12 @@ def segment_cluster_crosstab(labelled: DataFrame) -> DataFrame:
     )
     clusters = F.array_distinct(F.flatten(F.collect_list(F.map_keys("counts"))))
     count = F.coalesce(F.try_element_at("counts", F.col("kmeans_cluster")), F.lit(0))
-    share = rounded_ratio(count, F.col("segment_customers"), 2, halves_to_even=True)
+    share = rounded_ratio("n_customers", "segment_customers", 2, halves_to_even=True)
     return (
         with_totals(segments, clusters=clusters)
         .withColumn("kmeans_cluster", F.explode("clusters"))
-        .select(
-            "segment",
-            "kmeans_cluster",
-            count.alias("n_customers"),
-            "segment_customers",
-            share.alias("share"),
-        )
+        .select("segment", "kmeans_cluster", count.alias("n_customers"), "segment_customers")
+        .withColumn("share", share)
         .orderBy("segment", "kmeans_cluster")
     )
 

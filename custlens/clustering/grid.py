@@ -2,34 +2,33 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Row
+import pandas as pd
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from custlens.clustering.scaling import FEATURES
 
+CELL_COLUMNS = ["size", "variance", *FEATURES]
+
 
 def grid_cells(
-    points: DataFrame,
-    offsets: Sequence[Column],
-    step: float,
-    max_cells: int,
-    by: Sequence[str] = (),
-) -> list[Row]:
-    """Rows of (*by, size, variance, *mean), one per occupied cell, in a repeatable order.
+    points: DataFrame, axes: Sequence[str], step: float, max_cells: int, by: Sequence[str] = ()
+) -> pd.DataFrame:
+    """The `by` columns, size, variance and mean of each occupied cell, in a repeatable order.
 
-    `offsets` are the coordinates on which the grid is laid. Cells are `step` wide near 0 and grow
-    with the distance from it, so long tails need few of them. The step is doubled until there are
-    at most `max_cells`.
+    The grid is laid on the columns named in `axes`. Cells are `step` wide near 0 and grow with the
+    distance from it, so long tails need few of them. The step is doubled until all points fit in
+    `max_cells`.
     """
-    means = [
-        F.when(F.min(name) == F.max(name), F.min(name)).otherwise(F.avg(name)).alias(name)
-        for name in FEATURES
+    corners = [f"corner_{axis}" for axis in axes]
+    figures = [
+        "count(*) AS size",
+        " + ".join(f"var_pop({x})" for x in FEATURES) + " AS variance",
+        *(f"IF(min({x}) = max({x}), min({x}), avg({x})) AS {x}" for x in FEATURES),
     ]
-    variance = sum(F.var_pop(name) for name in FEATURES)
     while True:
-        corner = [F.floor(F.asinh(offset) / step + 0.5) for offset in offsets]
-        cells = points.groupBy(*by, *corner).agg(F.count("*"), variance, *means)
-        rows = cells.take(max_cells + 1)
-        if len(rows) <= max_cells:
-            return [row[: len(by)] + row[len(by) + len(corner) :] for row in sorted(rows)]
+        cell = [F.expr(f"rint(asinh({axis}) / {step!r}D) AS corner_{axis}") for axis in axes]
+        cells = points.groupBy(*by, *cell).agg(*map(F.expr, figures)).limit(max_cells + 1).toArrow()
+        if len(cells) <= max_cells:
+            return cells.to_pandas().sort_values([*by, *corners])[[*by, *CELL_COLUMNS]]
         step *= 2

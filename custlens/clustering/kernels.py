@@ -1,5 +1,6 @@
 """The array arithmetic that clustering tasks run on their batch of points."""
 
+import functools
 import sys
 
 import numpy as np
@@ -8,24 +9,29 @@ from pyspark import cloudpickle
 # These functions travel with the tasks, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-DISTANCES_PER_BLOCK = 200_000
+DISTANCES_PER_BLOCK = 30_000
 
 
-def squared_distances(centres: np.ndarray, points: np.ndarray) -> np.ndarray:
-    """A row per centre and a column per point. Subtracting first stays exact far from the origin."""
-    total = np.zeros((len(centres), len(points)))
-    for axis in range(points.shape[1]):
-        gap = np.subtract.outer(centres[:, axis], points[:, axis])
-        total += np.square(gap, out=gap)
+def squared_distances(centre: np.ndarray, points: np.ndarray) -> np.ndarray:
+    """From one centre to each point. Subtracting first stays exact far from the origin."""
+    total = np.zeros(len(points))
+    for coordinates, at in zip(points.T, centre):
+        gaps = coordinates - at
+        total += np.square(gaps, out=gaps)
     return total
 
 
 def cluster_sums(centres: np.ndarray, points: np.ndarray, weights: np.ndarray) -> np.ndarray:
     """Per centre, over the points nearest to it: weight, squared distance and coordinate sums."""
-    distances = squared_distances(centres, points)
-    nearest = distances.argmin(axis=0)
-    values = (1.0, distances.min(axis=0), *points.T)
-    return np.column_stack([np.bincount(nearest, weights * v, len(centres)) for v in values])
+    distances = [squared_distances(centre, points) for centre in centres]
+    shortest = functools.reduce(np.minimum, distances)
+    values = np.stack([np.ones(len(points)), shortest, *points.T])
+    unclaimed, sums = weights.copy(), []
+    for distance in distances:
+        claimed = unclaimed * (distance == shortest)
+        unclaimed -= claimed
+        sums.append(values @ claimed)
+    return np.array(sums)
 
 
 def spread_centres(
@@ -33,11 +39,11 @@ def spread_centres(
 ) -> np.ndarray:
     """Greedy k-means++ seeding (Arthur and Vassilvitskii, 2007) of at least k distinct points."""
     chosen = [random.choice(len(points), p=weights / weights.sum())]
-    gaps = squared_distances(points[chosen], points)[0]
+    gaps = squared_distances(points[chosen[0]], points)
     while len(chosen) < k:
         pull = weights * gaps
         trials = random.choice(len(points), size=2 + k // 2, p=pull / pull.sum())
-        outcomes = np.minimum(gaps, squared_distances(points[trials], points))
+        outcomes = np.minimum(gaps, [squared_distances(points[trial], points) for trial in trials])
         best = (outcomes @ weights).argmin()
         chosen.append(trials[best])
         gaps = outcomes[best]
@@ -63,11 +69,18 @@ def distance_sums(cells: np.ndarray, points: np.ndarray) -> np.ndarray:
     The mean distance to a cell's members lies between the distance d to their mean and
     sqrt(d² + variance). Half the variance is the middle of that interval.
     """
-    sizes, variances, means = cells[:, 0], cells[:, 1:2], cells[:, 2:]
-    blocks = np.array_split(points, 1 + len(points) * len(cells) // DISTANCES_PER_BLOCK)
-    return np.concatenate(
-        [sizes @ np.sqrt(squared_distances(means, block) + variances / 2) for block in blocks]
-    )
+    sizes, origin = cells[:, 0], cells[cells[:, 0].argmax(), 2:]
+    means, points = cells[:, 2:] - origin, points - origin
+    # |p - m|² = |p|² - 2pm + |m|² is one matrix product. With the origin inside the group, single
+    # precision is far finer than the cells are.
+    left = np.column_stack([points, np.square(points).sum(axis=1), np.ones(len(points))])
+    right = np.vstack([-2 * means.T, np.ones(len(cells)), np.square(means).sum(1) + cells[:, 1] / 2])
+    left, right, sizes = (array.astype(np.float32) for array in (left, right, sizes))
+    sums, step = np.empty(len(points)), 1 + DISTANCES_PER_BLOCK // len(cells)
+    for start in range(0, len(points), step):
+        block = left[start : start + step] @ right
+        sums[start : start + step] = np.sqrt(np.abs(block, out=block), out=block) @ sizes
+    return sums
 
 
 def silhouette_scores(groups: list[np.ndarray], points: np.ndarray, own: np.ndarray) -> np.ndarray:

@@ -4,9 +4,9 @@ MLlib fits one start at a time, so 25 starts for each of seven k would take thou
 Here all starts share their passes:
 
 1. One aggregation condenses the points into a few thousand weighted grid cells.
-2. The starts are dealt out to tasks, each of which seeds its start and warms it up on the cells.
-3. Lloyd's iterations then run on all points. One pass advances every start that has not settled,
-   and each task hands on only its sums per start and cluster.
+2. The starts are dealt out to tasks, which seed them and iterate them to rest on the cells.
+3. Lloyd's iterations then go on over all points. One pass advances every start that is still
+   in the running, and each task hands on only its sums per start and cluster.
 4. For each k, the start with the lowest inertia over all points wins.
 """
 
@@ -28,9 +28,11 @@ STARTS = 25
 MAX_ITERATIONS = 300
 
 # A start has settled when no centre moves by more than this share of its cluster's radius.
-SETTLED_SHIFT = 0.005
-GRID_STEP = 1 / 16
-MAX_CELLS = 8_192
+SETTLED_SHIFT = 0.01
+# A start that still moves is given up once it trails a settled one by more than this ratio.
+CONTENDING_RATIO = 1.01
+GRID_STEP = 1 / 32
+MAX_CELLS = 16_384
 MIN_CELLS_PER_CLUSTER = 8
 
 
@@ -38,20 +40,19 @@ MIN_CELLS_PER_CLUSTER = 8
 class Clustering:
     """Cluster means, numbered from the lowest monetary value up, and the inertia around them."""
 
-    centres: tuple[tuple[float, ...], ...]
-    inertia: float
+    centres: tuple[tuple[float, ...], ...] = ()
+    inertia: float = 0.0
 
     def nearest_cluster(self) -> Column:
-        """The number of the nearest centre, for a row that has the features."""
+        """The number of the nearest centre; null for a row that lacks a feature."""
         if not self.centres:
             return F.lit(None).cast("long")
-        distances = ", ".join(
-            " + ".join(
-                f"pow({name} - {value!r}D, 2)" for name, value in zip(FEATURES, centre, strict=True)
-            )
+        distances = [
+            " + ".join(f"({x} - {at!r}D) * ({x} - {at!r}D)" for x, at in zip(FEATURES, centre))
             for centre in self.centres
-        )
-        return F.expr(f"array_position(array({distances}), array_min(array({distances}))) - 1")
+        ]
+        listed = f"array({', '.join(distances)})"
+        return F.expr(f"array_position({listed}, array_min({listed})) - 1")
 
 
 class KMeansSearch:
@@ -70,12 +71,11 @@ class KMeansSearch:
     def best_for(self, ks: Sequence[int]) -> dict[int, Clustering]:
         """The best clustering for each k, with fewer clusters only for fewer distinct points."""
         feasible = {k: min(k, len(self.cells)) for k in ks}
-        wanted = sorted(set(feasible.values()) - {0})
-        best = {0: Clustering((), 0.0)}
-        if wanted:
-            starts = _warm_starts(self.points.sparkSession, self.cells, wanted, self.starts, self.seed)
-            for fit in sorted(_iterate(self.points, starts), key=lambda fit: fit.inertia):
-                best.setdefault(len(fit.centres), fit)
+        best = {0: Clustering()}
+        if wanted := sorted(set(feasible.values()) - {0}):
+            spark = self.points.sparkSession
+            starts = _warm_starts(spark, self.cells, wanted, self.starts, self.seed)
+            best |= iterate(self.points, starts)
         return {k: best[size] for k, size in feasible.items()}
 
 
@@ -84,12 +84,45 @@ def fit_kmeans(points: DataFrame, k: int, starts: int = STARTS, seed: int = SEED
     return KMeansSearch(points, k, starts, seed).best_for([k])[k]
 
 
+def iterate(points: DataFrame, starts: list[np.ndarray]) -> dict[int, Clustering]:
+    """Run Lloyd's iterations on all points, and return the best settled start for each k."""
+    best: dict[int, Clustering] = {}
+    for remaining in reversed(range(MAX_ITERATIONS)):
+        moving = []
+        for centres, sums in zip(starts, _sum_clusters(points, starts), strict=True):
+            moved, inertia, has_settled = _lloyd_step(centres, sums)
+            if remaining and not has_settled:
+                moving.append((moved, inertia))
+            elif len(moved) not in best or inertia < best[len(moved)].inertia:
+                numbered = tuple(map(tuple, moved[np.lexsort(moved.T)].tolist()))
+                best[len(moved)] = Clustering(numbered, inertia)
+        starts = [
+            centres
+            for centres, inertia in moving
+            if len(centres) not in best or inertia < best[len(centres)].inertia * CONTENDING_RATIO
+        ]
+        if not starts:
+            break
+    return best
+
+
+def _lloyd_step(centres: np.ndarray, sums: np.ndarray) -> tuple[np.ndarray, float, bool]:
+    """From one pass's `cluster_sums`: the next centres, their inertia, and whether they rest."""
+    sizes, squares, totals = sums[:, 0], sums[:, 1], sums[:, 2:]
+    if not sizes.all():
+        return _refill(centres, sizes, squares), float(squares.sum()), False
+    means = totals / sizes[:, None]
+    gains = sizes * np.square(means - centres).sum(axis=1)
+    only_noise = np.isclose(means, centres, rtol=1e-9, atol=0).all(axis=1)
+    has_settled = ((gains <= SETTLED_SHIFT**2 * squares) | only_noise).all()
+    return means, max(0.0, float((squares - gains).sum())), has_settled
+
+
 def _condense(points: DataFrame, min_cells: int) -> np.ndarray:
     """Cells as (size, variance, *mean): at least `min_cells`, or one per distinct point."""
     step = GRID_STEP
     while True:
-        found = grid_cells(points, list(map(F.col, FEATURES)), step, max(MAX_CELLS, 32 * min_cells))
-        cells = np.array(found, dtype=float).reshape(-1, 2 + len(FEATURES))
+        cells = grid_cells(points, FEATURES, step, max(MAX_CELLS, 32 * min_cells)).to_numpy(float)
         widest = np.sqrt(cells[:, 1].max(initial=0))
         if len(cells) >= min_cells or widest == 0 or step < np.finfo(float).eps:
             return cells
@@ -120,35 +153,14 @@ def _warm_starts(
     return [np.reshape(centres, (-1, len(FEATURES))) for centres in distinct]
 
 
-def _iterate(points: DataFrame, starts: list[np.ndarray]) -> list[Clustering]:
-    """Run Lloyd's iterations on all points until every start has settled."""
-    settled = []
-    for iteration in range(1, MAX_ITERATIONS + 1):
-        moving = []
-        for centres, sums in zip(starts, _sum_clusters(points, starts), strict=True):
-            sizes, squares, totals = sums[:, 0], sums[:, 1], sums[:, 2:]
-            if not sizes.all():
-                moving.append(_refill(centres, sizes, squares))
-                continue
-            means = totals / sizes[:, None]
-            gains = sizes * np.square(means - centres).sum(axis=1)
-            at_rest = (gains <= SETTLED_SHIFT**2 * squares) | np.isclose(means, centres, 1e-9, 0).all(1)
-            if at_rest.all() or iteration == MAX_ITERATIONS:
-                numbered = tuple(map(tuple, means[np.lexsort(means.T)].tolist()))
-                settled.append(Clustering(numbered, max(0.0, float((squares - gains).sum()))))
-            else:
-                moving.append(means)
-        starts = moving
-        if not starts:
-            break
-    return settled
-
-
 def _refill(centres: np.ndarray, sizes: np.ndarray, squares: np.ndarray) -> np.ndarray:
     """Put a centre that attracts no point beside the centre of the loosest cluster, to split it."""
     loosest = squares.argmax()
+    direction = np.random.default_rng(SEED).normal(size=len(FEATURES))
     refilled = centres.copy()
-    refilled[sizes.argmin()] = centres[loosest] + 1e-3 * np.sqrt(squares[loosest] / sizes[loosest])
+    nudge = 1e-3 * np.sqrt(squares[loosest] / sizes[loosest]) * direction
+    refilled[sizes.argmin()] = centres[loosest] + nudge
+    refilled[loosest] -= nudge
     return refilled
 
 
@@ -165,5 +177,5 @@ def _sum_clusters(points: DataFrame, starts: list[np.ndarray]) -> list[np.ndarra
 
     schema = ", ".join(["index long", *(f"{name} double" for name in columns)])
     totals = points.mapInPandas(partial_sums, schema).groupBy("index").sum(*columns)
-    table = np.array(sorted(totals.collect()))[:, 1:]
+    table = np.array(sorted(map(tuple, totals.collect())))[:, 1:]
     return np.split(table, np.cumsum([len(centres) for centres in starts])[:-1])

@@ -4,10 +4,10 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from custlens.clustering.grid import grid_cells
+from custlens.clustering.grid import CELL_COLUMNS, grid_cells
 from custlens.clustering.kernels import silhouette_scores
 from custlens.clustering.scaling import FEATURES
 from custlens.functions.frames import collect_at_most, small_table, with_totals
@@ -17,6 +17,8 @@ MAX_CELLS = 100_000
 # The width of the cells around a group's centre, as a share of the group's mean radius.
 CELL_WIDTH = 0.5
 
+_GROUP = ["grouping", "label"]
+
 
 def inertia_by_group(points: DataFrame, label: str) -> DataFrame:
     """Each group's size, centre and summed squared distance from it, and the sum over all groups."""
@@ -30,7 +32,7 @@ def inertia_by_group(points: DataFrame, label: str) -> DataFrame:
 
 def silhouette_by_group(points: DataFrame, label: str) -> DataFrame:
     """The mean Euclidean silhouette of each group and of all points; null for a single group."""
-    totals = silhouette_totals(points, [F.col(label)])
+    totals = silhouette_totals(points, [label])
     return with_totals(totals, overall_silhouette=F.sum("score") / F.sum("size")).select(
         F.col("label").alias(label),
         F.col("size").alias("n_customers"),
@@ -39,9 +41,11 @@ def silhouette_by_group(points: DataFrame, label: str) -> DataFrame:
     )
 
 
-def silhouette_totals(points: DataFrame, groupings: Sequence[Column]) -> DataFrame:
+def silhouette_totals(points: DataFrame, groupings: Sequence[str]) -> DataFrame:
     """The `size` and summed silhouette `score` of each `label` of each numbered `grouping`.
 
+    `groupings` names columns without nulls. The points are read four times, so store them first.
+
     The exact silhouette (Rousseeuw, 1987) compares all pairs of points, and MLlib's evaluator
     avoids that by squaring the distances, which gives different answers. Here every point is
     scored, with true distances, against each group condensed into grid cells. The cells are small
@@ -58,13 +62,13 @@ def silhouette_totals(points: DataFrame, groupings: Sequence[Column]) -> DataFra
                     own = pd.Index(list(groups)).get_indexer(rows["label"])
                     block = np.asfortranarray(rows[list(FEATURES)].to_numpy())
                     scores = silhouette_scores(list(groups.values()), block, own)
-                scored = rows[["grouping", "label"]].assign(size=1, score=scores)
-                yield scored.groupby(["grouping", "label"], as_index=False).sum(min_count=1)
+                scored = rows[_GROUP].assign(size=1, score=scores)
+                yield scored.groupby(_GROUP, as_index=False).sum(min_count=1)
 
     label_type = members.schema["label"].dataType.simpleString()
     return (
         members.mapInPandas(score, f"grouping int, label {label_type}, size long, score double")
-        .groupBy("grouping", "label")
+        .groupBy(*_GROUP)
         .agg(F.sum("size").alias("size"), F.sum("score").alias("score"))
     )
 
@@ -74,24 +78,19 @@ def _cells_by_group(members: DataFrame) -> dict[int, dict[object, np.ndarray]]:
 
     The mean radius, unlike the standard deviation, is hardly stretched by one enormous account.
     """
-    group = ["grouping", "label"]
-    centred = _with_group_figures(members, [F.avg(name).alias(f"mid_{name}") for name in FEATURES])
-    gaps = [F.col(name) - F.col(f"mid_{name}") for name in FEATURES]
-    radius = F.avg(F.sqrt(sum(gap * gap for gap in gaps)))
-    scaled = _with_group_figures(centred, [F.when(radius > 0, radius).otherwise(1.0).alias("radius")])
-
-    offsets = [gap / F.col("radius") for gap in gaps]
-    listed: dict[int, dict[object, list]] = {}
-    for grouping, label, *cell in grid_cells(scaled, offsets, CELL_WIDTH, MAX_CELLS, by=group):
-        listed.setdefault(grouping, {}).setdefault(label, []).append(cell)
-    return {
-        grouping: {label: np.array(cells) for label, cells in groups.items()}
-        for grouping, groups in listed.items()
-    }
-
-
-def _with_group_figures(members: DataFrame, figures: Sequence[Column]) -> DataFrame:
-    groups = members.groupBy("grouping", "label").agg(*figures)
+    centred = _with_group_figures(members, *(f"avg({x}) AS mid_{x}" for x in FEATURES))
+    squares = " + ".join(f"({x} - mid_{x}) * ({x} - mid_{x})" for x in FEATURES)
+    measured = _with_group_figures(centred, f"avg(sqrt({squares})) AS radius")
+    axes = {f"axis_{x}": F.expr(f"IF(radius > 0, ({x} - mid_{x}) / radius, 0)") for x in FEATURES}
+
+    cells = grid_cells(measured.withColumns(axes), list(axes), CELL_WIDTH, MAX_CELLS, by=_GROUP)
+    groupings: dict[int, dict[object, np.ndarray]] = {}
+    for (grouping, label), group in cells.groupby(_GROUP):
+        groupings.setdefault(grouping, {})[label] = group[CELL_COLUMNS].to_numpy(float)
+    return groupings
+
+
+def _with_group_figures(members: DataFrame, *figures: str) -> DataFrame:
+    groups = members.groupBy(*_GROUP).agg(*map(F.expr, figures))
     rows = collect_at_most(groups, MAX_GROUPS, "groups")
-    table = small_table(members.sparkSession, rows, groups.schema)
-    return members.join(F.broadcast(table), ["grouping", "label"])
+    return members.join(F.broadcast(small_table(members.sparkSession, rows, groups.schema)), _GROUP)

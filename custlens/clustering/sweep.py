@@ -11,6 +11,7 @@ from custlens.clustering.model import ClusterModel, stored_points
 from custlens.clustering.quality import silhouette_totals
 from custlens.clustering.scaling import Scaling
 from custlens.functions.frames import small_table
+from custlens.plans.lineage import materialize
 
 CLUSTER_COUNTS = range(2, 9)
 
@@ -31,7 +32,7 @@ class Sweep:
     @property
     def best_model(self) -> ClusterModel:
         """The model for `best_k`. Without one, it gives every customer a null cluster."""
-        return ClusterModel(self.scaling, self.clusterings.get(self.best_k, Clustering((), 0.0)))
+        return ClusterModel(self.scaling, self.clusterings.get(self.best_k, Clustering()))
 
     def diagnostics(self, spark: SparkSession) -> DataFrame:
         """A row per k, for an elbow chart and a silhouette chart."""
@@ -58,6 +59,7 @@ def sweep_cluster_counts(
     if not clusterings:
         return Sweep(scaling, {}, {})
 
-    totals = silhouette_totals(points, [fit.nearest_cluster() for fit in clusterings.values()])
+    labels = {f"cluster_of_{k}": fit.nearest_cluster() for k, fit in clusterings.items()}
+    totals = silhouette_totals(materialize(points.withColumns(labels)), list(labels))
     means = dict(totals.groupBy("grouping").agg(F.sum("score") / F.sum("size")).collect())
     return Sweep(scaling, clusterings, {k: means[index] for index, k in enumerate(clusterings)})

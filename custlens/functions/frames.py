@@ -42,12 +42,18 @@ def collect_at_most(summary: DataFrame, limit: int, subject: str) -> list[Row]:
     return rows
 
 
-def with_totals(summary: DataFrame, **totals: Column) -> DataFrame:
-    """Repeat aggregates over a whole summary on each of its rows, evaluating it only once.
+def gathered(summary: DataFrame) -> DataFrame:
+    """Finish an aggregation in one task, so that its rows can be sorted without another shuffle.
 
-    For summaries whose size does not follow the data: a row per reason, segment or month.
+    Only for summaries whose size does not follow the data: a row per reason, segment or month.
+    The partial aggregation before the shuffle stays parallel.
     """
-    packed = summary.agg(
+    return summary.coalesce(1)
+
+
+def with_totals(summary: DataFrame, **totals: Column) -> DataFrame:
+    """Repeat aggregates over a whole summary, small enough to be `gathered`, on each of its rows."""
+    packed = gathered(summary).agg(
         F.collect_list(F.struct(*summary.columns)).alias("_rows"),
         *(total.alias(name) for name, total in totals.items()),
     )

@@ -30,9 +30,20 @@ def as_money(number: Column) -> Column:
     return number.cast(_MONEY)
 
 
-def line_amount(quantity: Column, price: Column) -> Column:
-    """Quantity times a finite price, exactly, with the price first rounded to four decimals."""
-    return quantity.cast("decimal(19,0)") * price.cast("decimal(18,4)")
+def line_amount() -> Column:
+    """A line's `quantity` times its `price`, exactly; null if the price is not finite.
+
+    The price is first rounded to four decimals, halves up. An ordinary line needs no rounding and
+    fits a whole number of ten-thousandths, which is far cheaper than a cast from double to decimal.
+    """
+    return F.expr("""
+        CASE
+            WHEN rint(price * 1e4) / 1e4 = price AND abs(price * quantity) < 1e11
+            THEN CAST(quantity * CAST(rint(price * 1e4) AS BIGINT) AS DECIMAL(18, 0)) * 0.0001BD
+            WHEN abs(price) < double('infinity')
+            THEN CAST(quantity AS DECIMAL(19, 0)) * CAST(price AS DECIMAL(18, 4))
+        END
+    """)
 
 
 def sum_or_zero(amount: Column | str) -> Column:
@@ -41,31 +52,31 @@ def sum_or_zero(amount: Column | str) -> Column:
 
 
 def rounded_ratio(
-    numerator: Column, denominator: Column, places: int, *, halves_to_even: bool = False
+    numerator: str, denominator: str, places: int, *, halves_to_even: bool = False
 ) -> Column:
-    """The exact quotient rounded once, as a decimal; null unless the denominator is positive.
+    """The exact quotient of two SQL expressions, rounded once; null unless the second is above 0.
 
     Dividing wide decimals first would round at the sixth place, and rounding that result again
     can go the wrong way. Here the only division is one that leaves no remainder.
     """
-    denominator = as_money(F.when(denominator > 0, denominator))
-    dividend = as_money(numerator) * (2 * 10**places) + denominator
-    divisor = denominator * 2
-    remainder = F.pmod(dividend, divisor)
-    last_places = (dividend - remainder) / divisor
+    positive = f"CAST(IF({denominator} > 0, {denominator}, NULL) AS {_MONEY})"
+    dividend = f"(CAST({numerator} AS {_MONEY}) * {2 * 10**places} + {positive})"
+    remainder = f"pmod({dividend}, 2 * {positive})"
+    last_places = f"(({dividend} - {remainder}) / (2 * {positive}))"
     if halves_to_even:
-        last_places -= F.when(remainder == 0, F.pmod(last_places, F.lit(2))).otherwise(0)
-    return (last_places / 10**places).cast(f"decimal(32,{places})")
+        last_places = f"({last_places} - IF({remainder} = 0, pmod({last_places}, 2), 0))"
+    return F.expr(f"CAST({last_places} / {10**places} AS DECIMAL(32, {places}))")
 
 
-def percentage(part: Column, whole: Column, places: int, *, halves_to_even: bool = False) -> Column:
-    """`part` as a percentage of `whole`, rounded once; null if the whole is 0."""
-    return rounded_ratio(part * 100, whole, places, halves_to_even=halves_to_even)
+def percentage(part: str, whole: str, places: int, *, halves_to_even: bool = False) -> Column:
+    """One column as a percentage of another, rounded once; null if the whole is 0."""
+    return rounded_ratio(f"100 * {part}", whole, places, halves_to_even=halves_to_even)
 
 
-def rounded_mean(value: Column | str, places: int, *, halves_to_even: bool = False) -> Column:
+def rounded_mean(column: str, places: int, *, halves_to_even: bool = False) -> Column:
     """Aggregate: the exact mean of whole numbers or money, skipping nulls, rounded once."""
-    return rounded_ratio(F.sum(value), F.count(value), places, halves_to_even=halves_to_even)
+    total, count = f"sum({column})", f"count({column})"
+    return rounded_ratio(total, count, places, halves_to_even=halves_to_even)
 
 
 def decimals_to_doubles(rows: DataFrame) -> DataFrame:

@@ -6,13 +6,18 @@ from pyspark.sql import functions as F
 from custlens.functions.frames import stack_by_name
 from custlens.incremental.ledger import LANDED_BATCH, touched_by
 from custlens.incremental.lines import LineStore
-from custlens.operators.customers import BASE_COLUMNS, with_day_counts
+from custlens.operators.customers import (
+    BASE_COLUMNS,
+    add_up_customers,
+    order_totals,
+    with_day_counts,
+)
 from custlens.sinks.parquet import BatchTable
 
 ORDER_KEY = ["customer_id", "invoice"]
 _TOTALS = (
     "first_order_date timestamp_ntz, last_order_date timestamp_ntz, "
-    "n_line_items long, total_revenue decimal(38,4)"
+    "n_orders long, n_line_items long, total_revenue decimal(38,4)"
 )
 
 
@@ -31,8 +36,8 @@ class CustomerStore:
             spark,
             folder,
             "customer_base",
-            f"customer_id long, {_TOTALS}, n_orders long, tenure_days long, "
-            "days_since_last_order long, first_batch long, last_batch long",
+            f"customer_id long, {_TOTALS}, tenure_days long, days_since_last_order long, "
+            "first_batch long, last_batch long",
         )
 
     def load(self, clean: DataFrame) -> None:
@@ -49,30 +54,18 @@ class CustomerStore:
 
     def apply(self, batch: int, clean: DataFrame) -> None:
         """Insert the new customers of these lines, update the known ones and move the snapshot."""
-        orders = self.orders.write(
-            batch,
-            clean.groupBy(*ORDER_KEY).agg(
-                F.min("invoice_date").alias("first_order_date"),
-                F.max("invoice_date").alias("last_order_date"),
-                F.count("*").alias("n_line_items"),
-                F.sum("revenue").alias("total_revenue"),
-            ),
+        orders = self.orders.write(batch, order_totals(clean))
+        additions = stack_by_name(
+            self.table.read_latest(before=batch),
+            orders.withColumns({"first_batch": F.lit(batch), "last_batch": F.lit(batch)}),
         )
-        known = touched_by(orders, self.orders.read_all(before=batch), ORDER_KEY)
-        continued = known.select(*ORDER_KEY).distinct()
-        this_batch = {"first_batch": F.lit(batch), "last_batch": F.lit(batch)}
-        stored = self.table.read_latest(before=batch)
-        additions = stack_by_name(stored, orders.withColumns({"n_orders": F.lit(1)} | this_batch))
-        # An invoice that began in an earlier batch has just been counted again.
-        corrections = continued.withColumn("n_orders", F.lit(-1))
-        totals = (
-            stack_by_name(additions, corrections)
-            .groupBy("customer_id")
-            .agg(
-                *(F.min(name).alias(name) for name in ("first_order_date", "first_batch")),
-                *(F.max(name).alias(name) for name in ("last_order_date", "last_batch")),
-                *(F.sum(name).alias(name) for name in ("n_orders", "n_line_items", "total_revenue")),
-            )
+        # An invoice that began in an earlier batch must not count as an order again.
+        continued = touched_by(orders, self.orders.read_all(before=batch), ORDER_KEY)
+        corrections = continued.groupBy(*ORDER_KEY).agg(F.lit(-1).alias("n_orders"))
+        totals = add_up_customers(
+            stack_by_name(additions, corrections),
+            first_batch=F.min("first_batch"),
+            last_batch=F.max("last_batch"),
         )
         snapshot = additions.agg(F.max("last_order_date")).scalar()
         self.table.write(batch, with_day_counts(totals, snapshot))

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from custlens.functions.dates import month_label, month_start
-from custlens.incremental.ledger import LANDED_BATCH, unseen
-from custlens.operators.cleaning import NON_PRODUCT_CODES, Codes, clean_feed_lines
+from custlens.incremental.ledger import LANDED_BATCH
+from custlens.operators.cleaning import NON_PRODUCT_CODES, Codes, clean_feed_lines, clean_lines
 from custlens.schema import CLEAN_LINE, FEED_ENVELOPE
 from custlens.sinks.parquet import BatchTable
 
@@ -21,7 +21,7 @@ class LineStore:
         self.codes = codes
 
     def load(self, clean: DataFrame) -> None:
-        """Store the landed clean lines, unless that has been done."""
+        """Store the landed clean lines, before any feed lines, unless that has been done."""
         if LANDED_BATCH not in self.table.batches():
             self.table.write(LANDED_BATCH, clean.withColumn("line_id", F.lit(None).cast("long")))
 
@@ -31,12 +31,15 @@ class LineStore:
         If there are none, nothing is written and the result is None.
         """
         batches = self.table.batches()
-        arrived = clean_feed_lines(feed, self.codes, keep=["line_id"])
-        fresh = unseen(arrived, self.table.read(set(batches) - {LANDED_BATCH}), ["line_id"])
-        if fresh.isEmpty():
+        stored = self.table.read(set(batches) - {LANDED_BATCH})
+
+        def unseen(lines: DataFrame) -> DataFrame:
+            return lines.join(stored, "line_id", "left_anti")
+
+        if unseen(clean_lines(feed, self.codes, keep=["line_id"]).select("line_id")).isEmpty():
             return None
         batch = max(batches, default=LANDED_BATCH) + 1
-        self.table.write(batch, fresh)
+        self.table.write(batch, unseen(clean_feed_lines(feed, self.codes, keep=["line_id"])))
         return batch
 
     def lines(self) -> DataFrame:

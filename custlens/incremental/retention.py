@@ -40,24 +40,15 @@ class RetentionStore:
         Redelivered lines need no filtering, because a month is active only once.
         """
         batch = max(self.table.batches(), default=LANDED_BATCH) + 1
-        if self._new_months(batch, clean).isEmpty():
+        added = self._record_new_months(batch, clean)
+        if added.isEmpty():
             return None
-        self.apply(batch, clean)
+        self._update_cells(batch, added)
         return batch
 
     def apply(self, batch: int, clean: DataFrame) -> None:
         """Insert, update and delete the cells that these lines affect."""
-        added = self.activity.write(batch, self._new_months(batch, clean))
-        earlier = touched_by(added, self.activity.read_all(before=batch), ["customer_id"])
-        changes = _cell_changes(earlier, added)
-        cells = (
-            self.table.read_latest(before=batch)
-            .select(*changes.columns)
-            .unionByName(changes)
-            .groupBy("cohort_month", "months_since_acquisition")
-            .agg(F.sum("active_customers").alias("active_customers"))
-        )
-        self.table.write(batch, with_retention_rate(cells.where(F.col("active_customers") > 0)))
+        self._update_cells(batch, self._record_new_months(batch, clean))
 
     def retention(self) -> DataFrame:
         """The current retention table."""
@@ -71,8 +62,21 @@ class RetentionStore:
         )
         return self.retention().join(previous, cell, "left")
 
-    def _new_months(self, batch: int, clean: DataFrame) -> DataFrame:
-        return unseen(monthly_activity(clean), self.activity.read_all(before=batch), ACTIVITY_KEY)
+    def _record_new_months(self, batch: int, clean: DataFrame) -> DataFrame:
+        known = self.activity.read_all(before=batch)
+        return self.activity.write(batch, unseen(monthly_activity(clean), known, ACTIVITY_KEY))
+
+    def _update_cells(self, batch: int, added: DataFrame) -> None:
+        earlier = touched_by(added, self.activity.read_all(before=batch), ["customer_id"])
+        changes = _cell_changes(earlier, added)
+        cells = (
+            self.table.read_latest(before=batch)
+            .select(*changes.columns)
+            .unionByName(changes)
+            .groupBy("cohort_month", "months_since_acquisition")
+            .agg(F.sum("active_customers").alias("active_customers"))
+        )
+        self.table.write(batch, with_retention_rate(cells.where(F.col("active_customers") > 0)))
 
 
 def _cell_changes(earlier: DataFrame, added: DataFrame) -> DataFrame:

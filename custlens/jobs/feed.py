@@ -1,5 +1,6 @@
 """Monthly upkeep: bring the stored tables and the target list up to date with the line feed."""
 
+import functools
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
@@ -44,14 +45,18 @@ def upsert_customer_base(
     """Store the landed customer base if need be, and upsert the feed batches into it.
 
     Feed lines first pass through a line store, which drops redeliveries and numbers the batches.
+    The customer store follows it, while the next batch is already being merged.
     """
-    lines = LineStore(raw.sparkSession, folder, rules.non_product_codes)
-    store = CustomerStore(raw.sparkSession, folder)
-    store.load(clean_lines(raw, rules.non_product_codes))
-    store.catch_up(lines)
-    for batch in batches:
-        lines.merge(batch)
+    spark, codes = raw.sparkSession, rules.non_product_codes
+    lines, store = LineStore(spark, folder, codes), CustomerStore(spark, folder)
+
+    def follow() -> None:
+        store.load(clean_lines(raw, codes))
         store.catch_up(lines)
+
+    for batch in batches:
+        run_together(spark, functools.partial(lines.merge, batch), follow)
+    follow()
     return store
 
 

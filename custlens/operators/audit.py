@@ -39,7 +39,7 @@ def reason_counts(raw: DataFrame, codes: Codes = NON_PRODUCT_CODES) -> DataFrame
 
 def removal_summary(counts: DataFrame) -> DataFrame:
     """`reason_counts` with each reason's share of all lines, the most frequent first."""
-    share = percentage(F.col("n_rows"), F.col("all_rows"), 2)
+    share = percentage("n_rows", "all_rows", 2)
     return (
         with_totals(counts, all_rows=F.sum("n_rows"))
         .select("removal_reason", "n_rows", share.alias("pct_of_total"))
@@ -57,7 +57,7 @@ def kept_and_removed(counts: DataFrame) -> DataFrame:
     )
 
     def share(name: str) -> Column:
-        return percentage(F.col(name), F.col("raw_rows"), 1, halves_to_even=True)
+        return percentage(name, "raw_rows", 1, halves_to_even=True)
 
     return totals.withColumns({"kept_pct": share("kept_rows"), "removed_pct": share("removed_rows")})
 
@@ -91,14 +91,13 @@ def stock_code_review(raw: DataFrame, codes: Codes = NON_PRODUCT_CODES) -> DataF
     postage, over all tasks.
     """
     irregular = raw.where(~F.col("stock_code").rlike(REGULAR_STOCK_CODE))
-    amount = line_amount(F.col("quantity"), finite(F.col("price")))
     code, customer, description = map(F.col, ("stock_code", "customer_id", "description"))
     uses = irregular.groupingSets(
         [(code, customer), (code, description)], code, customer, description
     ).agg(
         (F.grouping(customer) == 0).alias("per_customer"),
         F.count("*").alias("lines"),
-        F.sum(amount).alias("amount"),
+        F.sum(line_amount()).alias("amount"),
     )
     per_customer = F.col("per_customer")
     favourite = F.min(F.when(description.isNotNull(), F.struct(-F.col("lines"), description)))
@@ -124,8 +123,7 @@ def duplicate_audit(raw: DataFrame, codes: Codes = NON_PRODUCT_CODES) -> DataFra
     surplus, overlap = every - 1, every - F.col("most_in_a_sheet")
 
     def revenue(lines: Column) -> Column:
-        amount = line_amount(F.col("quantity"), F.col("price"))
-        return sum_or_zero(F.when(lines > 0, amount * lines))
+        return sum_or_zero(F.when(lines > 0, line_amount() * lines))
 
     months = copies.groupBy(month_start("invoice_date").alias("invoice_month")).agg(
         F.sum(every).alias("n_lines"),

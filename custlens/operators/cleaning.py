@@ -118,7 +118,7 @@ def clean_lines(
         F.col("price").alias("unit_price"),
         "customer_id",
         "country",
-        line_amount(F.col("quantity"), F.col("price")).alias("revenue"),
+        line_amount().alias("revenue"),
     )
 
 

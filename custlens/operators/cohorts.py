@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from custlens.functions.dates import month_label, month_start, months_from
-from custlens.functions.frames import with_totals
+from custlens.functions.frames import gathered, with_totals
 from custlens.functions.numbers import percentage
 
 FOLLOW_UP_MONTHS = 12
@@ -63,19 +63,18 @@ def cohort_retention(activity: DataFrame) -> DataFrame:
 def with_retention_rate(cells: DataFrame) -> DataFrame:
     """Turn buyer counts into the retention table, in order of cohort and offset.
 
-    Everyone buys in their first month, so a cohort's largest count is its size. The calendar
-    bounds the number of cells, and one partition holds them.
+    Everyone buys in their first month, so a cohort's largest count is its size.
     """
     size = F.max("active_customers").over(Window.partitionBy("cohort_month"))
     return (
-        cells.repartition(1)
+        gathered(cells)
         .select(
             "cohort_month",
             "months_since_acquisition",
             size.alias("cohort_size"),
             "active_customers",
         )
-        .withColumn("retention_pct", percentage(F.col("active_customers"), F.col("cohort_size"), 2))
+        .withColumn("retention_pct", percentage("active_customers", "cohort_size", 2))
         .orderBy("cohort_month", "months_since_acquisition")
     )
 

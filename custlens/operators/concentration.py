@@ -23,8 +23,8 @@ def revenue_concentration(base: DataFrame) -> DataFrame:
         "customer_id",
         "total_revenue",
         F.col("rank").alias("revenue_rank"),
-        percentage(F.col("rank"), F.col("n_rows"), 4).alias("cumulative_customer_pct"),
-        percentage(F.col("running_total"), F.col("grand_total"), 2).alias("cumulative_revenue_pct"),
+        percentage("rank", "n_rows", 4).alias("cumulative_customer_pct"),
+        percentage("running_total", "grand_total", 2).alias("cumulative_revenue_pct"),
     )
 
 

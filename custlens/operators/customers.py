@@ -17,19 +17,34 @@ BASE_COLUMNS = (
 )
 
 
-def customer_totals(clean: DataFrame, *extra: Column) -> DataFrame:
-    """First and last order, distinct orders, lines and revenue, plus any `extra` aggregates.
+def customer_totals(clean: DataFrame) -> DataFrame:
+    """Each customer's first and last order, distinct orders, lines and revenue.
 
-    The distinct count makes Spark aggregate by customer and invoice first. A customer with a
-    huge share of the lines is thereby spread over all tasks, and each hands on one partial row.
+    Lines are added up by order first. A customer with a huge share of them is thereby spread over
+    all tasks, each of which then hands on a single partial row.
     """
-    return clean.groupBy("customer_id").agg(
+    return add_up_customers(order_totals(clean))
+
+
+def order_totals(clean: DataFrame, **extra: Column) -> DataFrame:
+    """A row per customer and invoice, in the columns of `customer_totals`, plus `extra` ones."""
+    return clean.groupBy("customer_id", "invoice").agg(
         F.min("invoice_date").alias("first_order_date"),
         F.max("invoice_date").alias("last_order_date"),
-        F.count_distinct("invoice").alias("n_orders"),
+        F.lit(1).alias("n_orders"),
         F.count("*").alias("n_line_items"),
         F.sum("revenue").alias("total_revenue"),
-        *extra,
+        *(aggregate.alias(name) for name, aggregate in extra.items()),
+    )
+
+
+def add_up_customers(parts: DataFrame, **extra: Column) -> DataFrame:
+    """Merge the totals of separate orders, or of separate sets of orders, into a row per customer."""
+    return parts.groupBy("customer_id").agg(
+        F.min("first_order_date").alias("first_order_date"),
+        F.max("last_order_date").alias("last_order_date"),
+        *(F.sum(name).alias(name) for name in ("n_orders", "n_line_items", "total_revenue")),
+        *(aggregate.alias(name) for name, aggregate in extra.items()),
     )
 
 

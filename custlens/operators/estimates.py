@@ -12,11 +12,12 @@ from custlens.operators.profiling import QUARTILES
 from custlens.operators.ranking import tile_ends, with_tiles_from_borders
 from custlens.operators.rfm import TOP_SCORE, score_orders, with_score_total
 
-# 2^14 HyperLogLog registers give a standard error of 0.8%.
-DISTINCT_ERROR = 0.01
+# Sketches of the 2^14 smallest hashes count exactly up to that many values, and with a standard
+# error of 0.8% beyond. Neither the order of the rows nor repeats can change them.
+SKETCH_BITS = 14
 # A quantile sketch misses the wanted rank by at most one in this many rows.
 RANK_ACCURACY = 10_000
-TIE_STEPS = 2_000
+SKETCH_STEPS = 2_000
 # The revenues in one histogram bin differ by at most this factor.
 BIN_GROWTH = 1.01
 
@@ -35,8 +36,8 @@ def monthly_customers(clean: DataFrame) -> DataFrame:
     months = clean.groupBy(month_start("invoice_date").alias("month")).agg(
         F.count("*").alias("lines"),
         F.sum("revenue").alias("revenue"),
-        F.theta_sketch_agg("customer_id", 14).alias("customers"),
-        F.theta_sketch_agg(F.xxhash64("invoice"), 14).alias("invoices"),
+        F.theta_sketch_agg("customer_id", SKETCH_BITS).alias("customers"),
+        F.theta_sketch_agg(F.xxhash64("invoice"), SKETCH_BITS).alias("invoices"),
     )
     labels = F.array(month_label("month"), F.lit(ALL_MONTHS))
     always = clean.sparkSession.range(1, numPartitions=1).select(
@@ -44,7 +45,7 @@ def monthly_customers(clean: DataFrame) -> DataFrame:
     )
 
     def estimate(sketch: str) -> Column:
-        return F.theta_sketch_estimate(F.theta_union_agg(sketch, 14))
+        return F.theta_sketch_estimate(F.theta_union_agg(sketch, SKETCH_BITS))
 
     return (
         months.withColumn("invoice_month", F.explode(labels))
@@ -84,23 +85,33 @@ def with_estimated_scores(base: DataFrame) -> DataFrame:
     each border. The second finds the customer id at which those who share that value are split.
     """
     orders = {name: order.cast("double") for name, order in score_orders().items()}
-    shares = [tile / TOP_SCORE for tile in range(1, TOP_SCORE)]
-    size, *values = base.agg(
-        F.count("*"), *(F.percentile_approx(key, shares, RANK_ACCURACY) for key in orders.values())
+    steps = constant([step / SKETCH_STEPS for step in range(SKETCH_STEPS + 1)], "array<double>")
+    size, *sketches = base.agg(
+        F.count("*"), *(F.percentile_approx(key, steps, RANK_ACCURACY) for key in orders.values())
     ).first()
-    cuts = [(name, value) for name, found in zip(orders, values) for value in found or ()]
-
-    steps = constant([step / TIE_STEPS for step in range(TIE_STEPS + 1)], "array<double>")
-    borders: dict[tuple, list] = {(name,): [] for name in orders}
-    if cuts:
-        ties = base.agg(*(_ties_at(orders[name], value, steps) for name, value in cuts)).first()
-        for (name, value), (below, tied, ids) in zip(cuts, ties, strict=True):
-            end = tile_ends(size, TOP_SCORE)[len(borders[name,])]
-            share = min(max((end - below - 0.5) / tied, 0), 1)
-            borders[name,].append((value, ids[round(share * TIE_STEPS)]))
-    return with_score_total(
-        with_tiles_from_borders(base, orders, "customer_id", TOP_SCORE, borders)
-    )
+
+    ends: dict[str, list[dict]] = {}
+    if size:
+        cuts = [
+            (name, _read_off(sketch, end, size), end)
+            for name, sketch in zip(orders, sketches, strict=True)
+            for end in tile_ends(size, TOP_SCORE)
+        ]
+        ties = base.agg(*(_ties_at(orders[name], value, steps) for name, value, _ in cuts)).first()
+        for (name, value, end), (below, tied, ids) in zip(cuts, ties, strict=True):
+            border = {"value": value, "id": _read_off(ids, end - below, tied)}
+            ends.setdefault(name, []).append(border)
+    keys = {
+        name: F.struct(order.alias("value"), F.col("customer_id").alias("id"))
+        for name, order in orders.items()
+    }
+    return with_score_total(with_tiles_from_borders(base, keys, {(): ends}, TOP_SCORE))
+
+
+def _read_off(quantiles: list, position: int, size: int):
+    """The value at about this position among `size`, from evenly spaced quantiles."""
+    share = min(max((position - 0.5) / size, 0), 1)
+    return quantiles[round(share * SKETCH_STEPS)]
 
 
 def _ties_at(key: Column, value: float, steps: Column) -> Column:

@@ -97,6 +97,6 @@ def segment_migration(history: DataFrame) -> DataFrame:
             "to_segment",
             "n_customers",
             "revenue",
-            percentage(F.col("n_customers"), F.col("starters"), 1).alias("from_pct"),
+            percentage("n_customers", "starters", 1).alias("from_pct"),
         )
     )

@@ -10,7 +10,7 @@ from pyspark.sql.types import TimestampNTZType
 
 from custlens.functions.dates import epoch_seconds
 from custlens.functions.frames import constant
-from custlens.operators.ranking import keys_at, stack_measures
+from custlens.operators.ranking import keys_at
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 
@@ -30,13 +30,14 @@ def exact_quantiles(
     def neighbours(size: int) -> list[int]:
         return [side(place) for place in places(size) for side in (math.floor, math.ceil)]
 
-    values = stack_measures(customers, measures, ["customer_id"], "decimal(38,6)")
+    numbers = F.array(*(value.cast("double") for value in measures.values()))
+    values = customers.select("customer_id", F.posexplode(numbers).alias("measure", "value"))
     order = [F.col("value"), F.col("customer_id")]
     found = keys_at(values.where(F.col("value").isNotNull()), order, neighbours, by=["measure"])
     quantiles = {name: [None] * len(shares) for name in measures}
-    for (name,), (size, keys) in found.items():
+    for (index,), (size, keys) in found.items():
         ends = [Fraction(value) for value, _ in keys]
-        quantiles[name] = [
+        quantiles[list(measures)[index]] = [
             float(below + (above - below) * (place % 1))
             for place, below, above in zip(places(size), ends[::2], ends[1::2], strict=True)
         ]

@@ -5,42 +5,38 @@ A few integers merge as cheaply as a sum. The bits wrap around after `CALENDAR_M
 can be unpacked only while no customer's first and last order lie that far apart.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from custlens.functions.dates import month_number, month_start
+from custlens.operators.customers import add_up_customers, order_totals
 
 WORD_BITS = 64
 WORDS = ("calendar_0", "calendar_1")
 CALENDAR_MONTHS = WORD_BITS * len(WORDS)
 
 
-def _bit_per_word(month: Column) -> list[Column]:
-    """The month's bit in the word that holds it, and null for the other words."""
-    slot = F.pmod(month, F.lit(CALENDAR_MONTHS))
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), slot % WORD_BITS)
-    word = F.floor(slot / WORD_BITS)
-    return [F.when(word == index, bit) for index in range(len(WORDS))]
+def _bit(month: str, word: str) -> str:
+    """SQL for the bit of a month number, or 0 if another word holds it."""
+    is_held = f"pmod({month}, {CALENDAR_MONTHS}) DIV {WORD_BITS} = {WORDS.index(word)}"
+    return f"IF({is_held}, shiftleft(1L, pmod({month}, {WORD_BITS})), 0L)"
 
 
-def calendar_aggregates() -> list[Column]:
-    """Aggregates over clean lines that set the bit of every month with a dated line."""
-    bits = _bit_per_word(month_number("invoice_date"))
-    return [F.bit_or(bit).alias(word) for word, bit in zip(WORDS, bits, strict=True)]
+def totals_with_calendar(clean: DataFrame) -> DataFrame:
+    """`customer_totals`, with a bit set for every month in which the customer has a dated line."""
+    calendar = {word: F.expr(f"bit_or({_bit('month', word)})") for word in WORDS}
+    orders = order_totals(clean.withColumn("month", month_number("invoice_date")), **calendar)
+    return add_up_customers(orders, **{word: F.bit_or(word) for word in WORDS})
 
 
 def unpack_calendar(customers: DataFrame) -> DataFrame:
     """A row per customer and active month, with the customer's cohort, without any shuffle."""
     first, last = month_number("first_order_date"), month_number("last_order_date")
-    months = customers.select(
-        "customer_id",
-        *WORDS,
-        month_start("first_order_date").alias("cohort_month"),
-        F.posexplode(F.sequence(first, last)).alias("offset", "month"),
+    months = customers.withColumn("cohort_month", month_start("first_order_date")).select(
+        "*", F.posexplode(F.sequence(first, last)).alias("offset", "month")
     )
-    bits = _bit_per_word(F.col("month"))
-    marks = [F.col(word).bitwiseAND(bit) for word, bit in zip(WORDS, bits, strict=True)]
-    return months.where(F.coalesce(*marks) != 0).select(
+    is_active = " OR ".join(f"({word} & {_bit('month', word)}) != 0" for word in WORDS)
+    return months.where(is_active).select(
         "customer_id",
         F.add_months("cohort_month", "offset").alias("activity_month"),
         "cohort_month",

@@ -12,7 +12,8 @@ A range is a pure function of the keys, so a retried task sees the same rows. On
 per range leaves the executors. Each function reads its input at least twice: pass a checkpointed
 or stored table, or a projection of one.
 
-Sort keys are whole numbers or decimals, ascending, never null, and together unique within a group.
+Sort keys are finite numbers, ascending, and together unique within a group. A key may be null only
+if it is null for all rows that agree on the keys before it.
 """
 
 import itertools
@@ -24,10 +25,11 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
 
 from custlens.functions.frames import collect_at_most, constant, small_table
 from custlens.functions.numbers import as_money
+from custlens.schema import columns
 
 # A range may hold this many rows, or this share of a table so large that the share is more.
 RANGE_ROWS = 250_000
@@ -35,11 +37,12 @@ RANGE_SHARE = 1 / 10_000
 MAX_RANGES = 500_000
 MIN_SLICES = 16
 BANDS_PER_LOG_UNIT = 8
-MIN_TASK_ROWS = 4_096
 
 _LAST = 2**63 - 1
 _EXACT = Context(prec=60)
-_BORDERS = "array<struct<value:decimal(38,4),tie:bigint>>"
+_TILE_KEY = ("rough", "exact", "tie")
+# Up to here, different amounts with four decimals are also different doubles.
+_DOUBLES_EXACT_BELOW = 1e11
 
 Positions = Callable[[int], Sequence[int]]
 
@@ -103,7 +106,7 @@ def with_positions(
 
     n_rows = sum(part.size for part in cut.ranges)
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    tasks = max(1, min(cores, n_rows // MIN_TASK_ROWS), n_rows // (4 * cut.row_limit))
+    tasks = max(1, min(cores, len(cut.ranges)), n_rows // (4 * cut.row_limit))
     offsets, total, first_rank, previous_high = [], Decimal(0), 1, None
     for part in cut.ranges:
         if part.lows[0] != previous_high:
@@ -179,57 +182,48 @@ def with_tiles(
     The rows on the tile borders are looked up first. Every row then finds its tile by comparing
     itself with them, so the table itself is neither sorted nor shuffled.
     """
-    found = keys_at(
-        stack_measures(rows, measures, keep=[*by, tie_break]),
-        [F.col("value"), F.col(tie_break)],
-        lambda size: tile_ends(size, tiles),
-        by=[*by, "measure"],
-    )
-    borders = {group: selection.keys for group, selection in found.items()}
-    return with_tiles_from_borders(rows, measures, tie_break, tiles, borders, by)
+    keys = {name: _tile_key(value, tie_break) for name, value in measures.items()}
+    stacked = rows.select(*by, F.posexplode(F.array(*keys.values())).alias("measure", "key"))
+    order = [F.col(f"key.{field}") for field in _TILE_KEY]
+    found = keys_at(stacked, order, lambda size: tile_ends(size, tiles), by=[*by, "measure"])
+
+    borders: dict[tuple, dict] = {}
+    for (*group, index), selection in found.items():
+        ends = [dict(zip(_TILE_KEY, key, strict=True)) for key in selection.keys]
+        borders.setdefault(tuple(group), {})[list(keys)[index]] = ends
+    return with_tiles_from_borders(rows, keys, borders, tiles, by)
+
+
+def _tile_key(value: Column, tie_break: str) -> Column:
+    """Doubles compare far faster than wide decimals, so the decimal rides along only if needed."""
+    rough = value.cast("double")
+    exact = F.when(F.abs(rough) >= _DOUBLES_EXACT_BELOW, as_money(value))
+    fields = (rough, exact, F.col(tie_break))
+    return F.struct(*(field.alias(name) for name, field in zip(_TILE_KEY, fields, strict=True)))
 
 
 def with_tiles_from_borders(
     rows: DataFrame,
-    measures: Mapping[str, Column],
-    tie_break: str,
+    keys: Mapping[str, Column],
+    borders: Mapping[tuple, Mapping[str, Sequence[dict]]],
     tiles: int,
-    borders: Mapping[tuple, Sequence[tuple]],
     by: Sequence[str] = (),
 ) -> DataFrame:
-    """Number tiles from 1, given the (value, tie) that ends each, per (*group, measure name)."""
-    per_group: dict[tuple, dict] = {}
-    for (*group, measure), keys in borders.items():
-        ends = [{"value": value, "tie": tie} for value, tie in keys]
-        per_group.setdefault(tuple(group), {})[measure] = ends
-    layout = f"struct<{','.join(f'{name}:{_BORDERS}' for name in measures)}>"
+    """Number the tiles of each named key from 1, given per group the keys at which tiles end."""
+    keyed = rows.withColumns(keys)
+    layout = columns(**{name: ArrayType(keyed.schema[name].dataType) for name in keys})
     if by:
-        schema = StructType([*rows.select(*by).schema, *StructType.fromDDL(f"_ends {layout}")])
-        entries = [(*group, ends) for group, ends in per_group.items()]
-        rows = rows.join(F.broadcast(small_table(rows.sparkSession, entries, schema)), list(by))
+        schema = StructType([*(keyed.schema[name] for name in by), *columns(_ends=layout)])
+        entries = [(*group, ends) for group, ends in borders.items()]
+        keyed = keyed.join(F.broadcast(small_table(rows.sparkSession, entries, schema)), list(by))
     else:
-        rows = rows.withColumn("_ends", constant(per_group.get((), {}), layout))
+        keyed = keyed.withColumn("_ends", constant(borders.get((), {}), layout))
 
-    def tile(name: str, value: Column) -> Column:
-        key = F.struct(as_money(value).alias("value"), F.col(tie_break).cast("long").alias("tie"))
-        ends = F.col(f"_ends.{name}")
-        return sum(((key > ends[index]).cast("long") for index in range(tiles - 1)), F.lit(1))
+    def tile(name: str) -> Column:
+        passed = [f"bigint({name} > _ends.{name}[{index}])" for index in range(tiles - 1)]
+        return F.expr(" + ".join(["1L", *passed]))
 
-    numbered = rows.withColumns({name: tile(name, value) for name, value in measures.items()})
-    return numbered.drop("_ends")
-
-
-def stack_measures(
-    rows: DataFrame,
-    measures: Mapping[str, Column],
-    keep: Sequence[str] = (),
-    value_type: str = "decimal(38,4)",
-) -> DataFrame:
-    """A row per row and measure, with `measure` and `value`, so that one pass serves them all."""
-    values = [value.cast(value_type) for value in measures.values()]
-    names = F.array(*map(F.lit, measures))
-    stacked = rows.select(*keep, F.posexplode(F.array(*values)).alias("_index", "value"))
-    return stacked.select(*keep, names[F.col("_index")].alias("measure"), "value")
+    return keyed.withColumns({name: tile(name) for name in keys}).drop("_ends")
 
 
 class _Cut:

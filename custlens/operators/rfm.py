@@ -120,8 +120,8 @@ def segment_summary(segments: DataFrame) -> DataFrame:
             "avg_customer_revenue",
             "avg_days_since_last_order",
             "avg_orders",
-            percentage(F.col("n_customers"), F.col("all_customers"), 1).alias("customer_pct"),
-            percentage(F.col("exact_revenue"), F.col("all_revenue"), 1).alias("revenue_pct"),
+            percentage("n_customers", "all_customers", 1).alias("customer_pct"),
+            percentage("exact_revenue", "all_revenue", 1).alias("revenue_pct"),
         )
         .orderBy(F.desc("revenue"), "segment")
     )

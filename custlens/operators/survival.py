@@ -10,6 +10,7 @@ from datetime import MAXYEAR
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from custlens.functions.frames import stack_by_name
 from custlens.functions.numbers import finite
 from custlens.operators.cohorts import mean_retention
 
@@ -29,8 +30,7 @@ def survival_curve(retention: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     starts = curves.select(*by, F.lit(0).cast("long").alias("months_since_acquisition"))
     rate = F.coalesce(mean_retention() / 100, F.lit(1.0))
     return (
-        usable.select(*by, offset, "retention_pct")
-        .unionByName(starts, allowMissingColumns=True)
+        stack_by_name(usable.select(*by, offset, "retention_pct"), starts)
         .groupBy(*by, offset)
         .agg(F.least(F.greatest(rate, F.lit(0.0)), F.lit(1.0)).alias("survival"))
     )

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from custlens.functions.frames import side_by_side
+from custlens.functions.frames import gathered, side_by_side
 from custlens.functions.numbers import line_amount, rounded_mean, sum_or_zero
 from custlens.operators.cleaning import (
     NON_PRODUCT_CODES,
@@ -72,7 +72,7 @@ def _target_totals(recency_places: int) -> list[Column]:
 def risk_by_segment(clv: DataFrame) -> DataFrame:
     """The targets and their values per segment, the largest stake first."""
     totals = targets(clv).groupBy("segment").agg(*_target_totals(recency_places=2))
-    return totals.coalesce(1).orderBy(F.desc("revenue_at_stake"), "segment")
+    return gathered(totals).orderBy(F.desc("revenue_at_stake"), "segment")
 
 
 def target_summary(clv: DataFrame) -> DataFrame:
@@ -99,7 +99,7 @@ def cancellation_exposure(
         .groupBy("customer_id")
         .agg(
             F.count("*").alias("lines"),
-            F.sum(F.abs(line_amount(F.col("quantity"), F.col("price")))).alias("amount"),
+            F.sum(F.abs(line_amount())).alias("amount"),
         )
     )
     amount = F.coalesce("amount", F.lit(0))

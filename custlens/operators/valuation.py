@@ -5,6 +5,7 @@ in the projection; it only decides, through the segment, who counts as slipping
 """
 
 from collections.abc import Sequence
+from decimal import Decimal
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -99,7 +100,7 @@ def with_monthly_value(customers: DataFrame, snapshot: Column) -> DataFrame:
         {
             "age_months": not_below_zero(months_from("first_order_date", snapshot)),
             "observed_months": not_below_zero(F.col("tenure_days")) / DAYS_PER_MONTH + 1,
-            "historical_value": _to_pence(F.col("total_revenue")),
+            "historical_value": F.bround(F.col("total_revenue").cast("decimal(38,8)"), 2),
         }
     )
     per_month = F.col("historical_value").cast("double") / F.col("observed_months")
@@ -111,11 +112,11 @@ def with_projection(
 ) -> DataFrame:
     """Add the projected and the total value, the target flag, and what a target puts at stake."""
     projected = F.col("projected_12m_value")
-    # Eight decimals absorb floating-point noise, so that a true half penny is rounded as one.
-    product = F.bround(F.col("monthly_value") * F.col("retention_multiplier_12m"), 8)
+    # Eight decimals absorb floating-point noise, so that a true half penny goes to the even one.
+    pence = F.expr("rint(rint(monthly_value * retention_multiplier_12m * 1e8) / 1e6)")
     return (
         customers.withColumn("retention_multiplier_12m", multiplier)
-        .withColumn("projected_12m_value", _to_pence(product))
+        .withColumn("projected_12m_value", pence.cast("decimal(32,0)") * Decimal("0.01"))
         .withColumns(
             {
                 "transparent_clv_12m": F.col("historical_value") + projected,
@@ -126,7 +127,3 @@ def with_projection(
             "revenue_at_stake", F.when(F.col("is_slipping_high_value"), projected).otherwise(0)
         )
     )
-
-
-def _to_pence(amount: Column) -> Column:
-    return F.bround(amount.cast("decimal(38,8)"), 2)

@@ -10,7 +10,7 @@ from custlens.operators import cohorts, concentration, customers, rfm, survival,
 from custlens.operators.cleaning import clean_feed_lines, clean_lines
 from custlens.operators.purchase_calendar import (
     CALENDAR_MONTHS,
-    calendar_aggregates,
+    totals_with_calendar,
     unpack_calendar,
 )
 from custlens.operators.valuation import value_customers
@@ -45,7 +45,7 @@ class CustomerAnalysis:
     @shared_step
     def totals(self) -> DataFrame:
         """The checkpoint: each customer's order totals and purchase calendar."""
-        return materialize(customers.customer_totals(self.clean, *calendar_aggregates()))
+        return materialize(totals_with_calendar(self.clean))
 
     @shared_step
     def _extent(self) -> Row:

@@ -6,6 +6,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from custlens.session import is_local
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _setup = threading.Lock()
@@ -21,7 +23,7 @@ def shared_folder(spark: SparkSession) -> str:
     with _setup:
         if context.getCheckpointDir() is None:
             folder = spark.conf.get(CHECKPOINT_SETTING, None)
-            if not folder and context.master.partition("[")[0] != "local":
+            if not folder and not is_local(context.master):
                 raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
             context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="custlens-"))
         return context.getCheckpointDir()

@@ -53,7 +53,12 @@ class BatchTable:
         return [number for number in numbers if before is None or number < before]
 
     def write(self, batch: int, rows: DataFrame) -> DataFrame:
-        """Store the rows of one batch, and return them as stored."""
+        """Store the rows of one batch, and return them as stored.
+
+        Numbers that start over, as after the loss of a stream's checkpoint, are refused.
+        """
+        if (newest := max(self.batches(), default=batch)) > batch:
+            raise ValueError(f"cannot write batch {batch}: {self.path} already has batch {newest}")
         write_table(rows.to(self.schema), self.path, f"batch={batch}")
         return self.read([batch])
 

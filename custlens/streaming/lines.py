@@ -67,8 +67,8 @@ class RemovalAuditStream(StreamJob):
 
     def _publish(self, counts: DataFrame, batch: int) -> None:
         day = F.sum("n_rows").over(Window.partitionBy("posted_date"))
-        share = percentage(F.col("n_rows"), F.col("day_rows"), 2)
-        audit = counts.repartition(1).withColumn("day_rows", day).withColumn("pct_of_day", share)
+        share = percentage("n_rows", "day_rows", 2)
+        audit = counts.withColumn("day_rows", day).withColumn("pct_of_day", share)
         self.audit.write(batch, audit)
 
     def result(self) -> DataFrame:
@@ -115,7 +115,7 @@ class CsvIngestStream(StreamJob):
     def _account_for(self, parsed: DataFrame) -> DataFrame:
         is_line = csv_records.is_well_formed()
         is_kept = is_line & is_clean(self.rules.non_product_codes)
-        revenue = F.when(is_kept, line_amount(F.col("quantity"), F.col("price")))
+        revenue = F.when(is_kept, line_amount())
         return parsed.groupBy("file_name").agg(
             F.count("*").alias("n_records"),
             F.count_if("is_header").alias("n_headers"),
