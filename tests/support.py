@@ -65,6 +65,11 @@ def only_row(frame: DataFrame) -> dict:
     return dict(zip(frame.columns, values))
 
 
+def file_states(folder: str | Path) -> dict[Path, int]:
+    """Every file under the folder with the time of its last change."""
+    return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}
+
+
 def assert_same_rows(actual, expected) -> None:
     """Equal as multisets of rows, with floats equal up to the noise of summing in another order."""
     actual, expected = (
@@ -96,7 +101,8 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
         for path in Path(data_dir).glob("*.parquet"):
             database.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{path}')")
         expected = pa.table(database.sql(sql))
-    assert result.schema.simpleString() == from_arrow_schema(expected.schema).simpleString()
+    layout = from_arrow_schema(expected.schema, prefer_timestamp_ntz=True).simpleString()
+    assert result.schema.simpleString() == layout, f"{result.schema.simpleString()}, not {layout}"
     assert_same_rows(*(_tuples(side) for side in (result.toArrow(), expected)))
 
 
