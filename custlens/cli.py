@@ -17,7 +17,13 @@ from custlens.session import build_session
 from custlens.sinks.csv import write_csv
 from custlens.sinks.folders import child
 from custlens.sources.lines import choose_source, read_lines
-from custlens.streaming.customers import CustomerBaseStream, MonthlyKpiStream, RetentionStream
+from custlens.streaming.customers import (
+    CustomerBaseStream,
+    MonthlyKpiStream,
+    ReactivationStream,
+    RetentionStream,
+    SegmentSummaryStream,
+)
 from custlens.streaming.lines import CleanLinesStream, CsvIngestStream, RemovalAuditStream
 
 Arguments = argparse.Namespace
@@ -59,8 +65,13 @@ def build_parser() -> argparse.ArgumentParser:
     command("ingest", _ingest, _sheet_options, _output_option)
     command("report", _report, _source_options, _output_option)
     command("sample", _sample, _source_options, _output_option)
+    plan = command("plan", _plan, _source_options, _output_option)
+    plan.add_argument("--seed", type=int, required=True, help="a new one for each campaign")
     command("sql", _sql, _source_options).add_argument("statement")
-    command("update", _update, _source_options, _output_option).add_argument("--feed", required=True)
+
+    for name, run in (("update", _update), ("retarget", _retarget)):
+        upkeep = command(name, run, _source_options, _output_option)
+        upkeep.add_argument("--feed", required=True, help="Parquet table of newly posted lines")
 
     valuation = command("value", _value, _output_option)
     valuation.add_argument("--customers", required=True, help="CSV of scored customers")
@@ -73,8 +84,8 @@ def build_parser() -> argparse.ArgumentParser:
     measurement.add_argument("--feed", help="Parquet table of lines posted since the landing")
     measurement.add_argument("--gross-margin", type=float, required=True, help="from 0 to 1")
 
-    stream = command("stream", _stream, _output_option)
-    stream.add_argument("job", choices=STREAMS)
+    stream = command("stream", _stream, _source_options, _output_option)
+    stream.add_argument("job", choices=[*STREAMS, "reactivations", "segment-summary"])
     stream.add_argument("--inbox", required=True, help="folder in which Parquet files arrive")
     stream.add_argument("--every", help="keep running at this interval, such as '5 minutes'")
 
@@ -144,12 +155,20 @@ def _sql(spark: SparkSession, arguments: Arguments) -> DataFrame:
 
 def _update(spark: SparkSession, arguments: Arguments) -> DataFrame:
     """Bring the stored customer base and retention table up to date with the feed."""
-    raw, batches = _lines(spark, arguments), feed.monthly_batches(read_lines(spark, arguments.feed))
+    raw = _lines(spark, arguments)
+    batches = feed.monthly_batches(read_lines(spark, arguments.feed))
     feed.upsert_retention(raw, batches, child(arguments.out, "retention"))
     customers = feed.upsert_customer_base(raw, batches, child(arguments.out, "customers"))
     return customers.changes().groupBy("change_kind").count()
 
 
+def _retarget(spark: SparkSession, arguments: Arguments) -> DataFrame:
+    """Refresh the target list with the feed, and list the targets who bought again."""
+    raw, posted = _lines(spark, arguments), read_lines(spark, arguments.feed)
+    old, new = CustomerAnalysis.of_raw(raw), CustomerAnalysis.of_raw(raw, posted)
+    return feed.refresh_target_list(old, new, arguments.out).groupBy("list_status").count()
+
+
 def _value(spark: SparkSession, arguments: Arguments) -> DataFrame:
     """Value the customers of a CSV file against a retention file."""
     rules = Rules(horizon_months=arguments.horizon)
@@ -160,6 +179,13 @@ def _value(spark: SparkSession, arguments: Arguments) -> DataFrame:
     return in_value_order(valued)
 
 
+def _plan(spark: SparkSession, arguments: Arguments) -> DataFrame:
+    """Write the budget and the holdout assignment for a save campaign."""
+    targets = CustomerAnalysis.of_raw(_lines(spark, arguments)).targets
+    assignment = campaigns.plan_campaign(targets, arguments.out, arguments.seed)
+    return assignment.groupBy("segment", "value_band", "arm").count()
+
+
 def _campaigns(spark: SparkSession, arguments: Arguments) -> DataFrame:
     """Measure past save campaigns against their holdouts."""
     posted = read_lines(spark, arguments.feed) if arguments.feed else None
@@ -169,8 +195,15 @@ def _campaigns(spark: SparkSession, arguments: Arguments) -> DataFrame:
 
 
 def _stream(spark: SparkSession, arguments: Arguments) -> DataFrame:
-    """Run a streaming job on the files in an inbox."""
-    job = STREAMS[arguments.job](spark, arguments.out)
+    """Run a streaming job on an inbox. Reactivations and the segment summary need a source too."""
+    if arguments.job == "reactivations":
+        landed = CustomerAnalysis.of_raw(_lines(spark, arguments))
+        job = ReactivationStream(spark, arguments.out, landed.targets, landed.snapshot)
+    elif arguments.job == "segment-summary":
+        job = SegmentSummaryStream(spark, arguments.out)
+        job.load(_lines(spark, arguments))
+    else:
+        job = STREAMS[arguments.job](spark, arguments.out)
     job.start(arguments.inbox, every=arguments.every).awaitTermination()
     return job.result()
 

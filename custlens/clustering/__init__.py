@@ -1 +1 @@
-"""K-means on scaled RFM values, as a cross-check on whether the rule segments are natural groups."""
+"""K-means on scaled RFM values, to check whether the rule segments are natural groups."""

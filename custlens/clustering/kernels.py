@@ -21,6 +21,11 @@ def squared_distances(centre: np.ndarray, points: np.ndarray) -> np.ndarray:
     return total
 
 
+def nearest_centres(centres: np.ndarray, points: np.ndarray) -> np.ndarray:
+    """The index of each point's nearest centre."""
+    return np.argmin([squared_distances(centre, points) for centre in centres], axis=0)
+
+
 def cluster_sums(centres: np.ndarray, points: np.ndarray, weights: np.ndarray) -> np.ndarray:
     """Per centre, over the points nearest to it: weight, squared distance and coordinate sums."""
     distances = [squared_distances(centre, points) for centre in centres]
@@ -74,7 +79,8 @@ def distance_sums(cells: np.ndarray, points: np.ndarray) -> np.ndarray:
     # |p - m|² = |p|² - 2pm + |m|² is one matrix product. With the origin inside the group, single
     # precision is far finer than the cells are.
     left = np.column_stack([points, np.square(points).sum(axis=1), np.ones(len(points))])
-    right = np.vstack([-2 * means.T, np.ones(len(cells)), np.square(means).sum(1) + cells[:, 1] / 2])
+    constants = np.square(means).sum(axis=1) + cells[:, 1] / 2
+    right = np.vstack([-2 * means.T, np.ones(len(cells)), constants])
     left, right, sizes = (array.astype(np.float32) for array in (left, right, sizes))
     sums, step = np.empty(len(points)), 1 + DISTANCES_PER_BLOCK // len(cells)
     for start in range(0, len(points), step):

@@ -48,11 +48,12 @@ class Clustering:
         if not self.centres:
             return F.lit(None).cast("long")
         distances = [
-            " + ".join(f"({x} - {at!r}D) * ({x} - {at!r}D)" for x, at in zip(FEATURES, centre))
+            " + ".join(f"pow({x} - {at!r}D, 2)" for x, at in zip(FEATURES, centre, strict=True))
             for centre in self.centres
         ]
-        listed = f"array({', '.join(distances)})"
-        return F.expr(f"array_position({listed}, array_min({listed})) - 1")
+        pairs = ", ".join(f"struct({gap}, {number}L)" for number, gap in enumerate(distances))
+        is_placed = " AND ".join(f"{x} IS NOT NULL" for x in FEATURES)
+        return F.expr(f"IF({is_placed}, array_min(array({pairs})).col2, NULL)")
 
 
 class KMeansSearch:

@@ -1,4 +1,4 @@
-"""A fitted clustering that can be saved and applied again, so that its numbers keep their meaning."""
+"""A fitted clustering that can be saved and applied again, so its numbers keep their meaning."""
 
 from dataclasses import dataclass
 
@@ -21,8 +21,7 @@ _MODEL_SCHEMA = (
 
 def stored_points(base: DataFrame, scaling: Scaling) -> DataFrame:
     """The features alone, spread evenly over the cluster and checkpointed for many passes."""
-    spark = base.sparkSession
-    tasks = max(spark.sparkContext.defaultParallelism, base.rdd.getNumPartitions())
+    tasks = base.sparkSession.sparkContext.defaultParallelism
     return materialize(scaling.points(base).repartition(tasks, "customer_id").select(*FEATURES))
 
 

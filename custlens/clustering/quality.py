@@ -21,7 +21,7 @@ _GROUP = ["grouping", "label"]
 
 
 def inertia_by_group(points: DataFrame, label: str) -> DataFrame:
-    """Each group's size, centre and summed squared distance from it, and the sum over all groups."""
+    """Each group's size, centre and summed squared distance from it, with the overall sum."""
     groups = points.groupBy(label).agg(
         F.count("*").alias("n_customers"),
         *(F.avg(name).alias(name.replace("z_", "centre_")) for name in FEATURES),

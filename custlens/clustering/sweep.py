@@ -1,11 +1,14 @@
 """Cluster for a range of k, and pick the k whose clusters are best separated."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from custlens.clustering.kernels import nearest_centres
 from custlens.clustering.kmeans import SEED, STARTS, Clustering, KMeansSearch
 from custlens.clustering.model import ClusterModel, stored_points
 from custlens.clustering.quality import silhouette_totals
@@ -59,7 +62,19 @@ def sweep_cluster_counts(
     if not clusterings:
         return Sweep(scaling, {}, {})
 
-    labels = {f"cluster_of_{k}": fit.nearest_cluster() for k, fit in clusterings.items()}
-    totals = silhouette_totals(materialize(points.withColumns(labels)), list(labels))
+    centres = {f"cluster_of_{k}": np.array(fit.centres) for k, fit in clusterings.items()}
+    totals = silhouette_totals(materialize(_with_labels(points, centres)), list(centres))
     means = dict(totals.groupBy("grouping").agg(F.sum("score") / F.sum("size")).collect())
     return Sweep(scaling, clusterings, {k: means[index] for index, k in enumerate(clusterings)})
+
+
+def _with_labels(points: DataFrame, centres: dict[str, np.ndarray]) -> DataFrame:
+    """A label column per set of centres. As expressions, so many would be too long to compile."""
+
+    def label(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            block = batch.to_numpy()
+            yield batch.assign(**{name: nearest_centres(at, block) for name, at in centres.items()})
+
+    schema = ", ".join([points.schema.toDDL(), *(f"{name} long" for name in centres)])
+    return points.mapInPandas(label, schema)

@@ -1,12 +1,14 @@
 """Calendar arithmetic on times without a zone. Nothing here depends on the session's zone."""
 
-from datetime import date, datetime
+from datetime import MAXYEAR, date, datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StringType, TimestampType
 
 UNDATED = "undated"
+# The months of the whole calendar: the bound on any table that has a row per month.
+MAX_MONTHS = 12 * MAXYEAR
 
 Moment = datetime | date | str | None
 

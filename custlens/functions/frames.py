@@ -1,7 +1,7 @@
-"""Helpers for the small side of a job: constants, lookup tables and summaries of a few rows."""
+"""DataFrame helpers, mostly for the small side of a job: constants, lookups and summaries."""
 
 import json
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
@@ -42,6 +42,23 @@ def collect_at_most(summary: DataFrame, limit: int, subject: str) -> list[Row]:
     return rows
 
 
+def distinct_values(rows: DataFrame, value: Column | str, limit: int, subject: str) -> list:
+    """The values that occur in a column, which must be few, in ascending order and without null."""
+    found = collect_at_most(rows.select(value).dropna().distinct(), limit, subject)
+    return sorted(value for (value,) in found)
+
+
+def evaluated_once(rows: DataFrame, values: Mapping[str, Column]) -> DataFrame:
+    """Like `withColumns`, for costly formulas that later steps will filter on.
+
+    Spark pushes a filter below a projection by copying the formulas into it, once per mention.
+    These columns come out of a one-row generator instead, which such a filter cannot pass.
+    """
+    record = F.struct(*(value.alias(f"_new_{name}") for name, value in values.items()))
+    generated = rows.select("*", F.inline(F.array(record))).drop(*values)
+    return generated.withColumnsRenamed({f"_new_{name}": name for name in values})
+
+
 def gathered(summary: DataFrame) -> DataFrame:
     """Finish an aggregation in one task, so that its rows can be sorted without another shuffle.
 
@@ -52,7 +69,7 @@ def gathered(summary: DataFrame) -> DataFrame:
 
 
 def with_totals(summary: DataFrame, **totals: Column) -> DataFrame:
-    """Repeat aggregates over a whole summary, small enough to be `gathered`, on each of its rows."""
+    """Repeat aggregates over a summary, small enough to be `gathered`, on each of its rows."""
     packed = gathered(summary).agg(
         F.collect_list(F.struct(*summary.columns)).alias("_rows"),
         *(total.alias(name) for name, total in totals.items()),

@@ -68,9 +68,14 @@ def rounded_ratio(
     return F.expr(f"CAST({last_places} / {10**places} AS DECIMAL(32, {places}))")
 
 
-def percentage(part: str, whole: str, places: int, *, halves_to_even: bool = False) -> Column:
-    """One column as a percentage of another, rounded once; null if the whole is 0."""
-    return rounded_ratio(f"100 * {part}", whole, places, halves_to_even=halves_to_even)
+def percentage(part: str, whole: str, places: int) -> Column:
+    """One non-negative column as a percentage of another, halves up; null if the whole is 0.
+
+    As exact as `rounded_ratio`, and cheaper, because a share always fits a whole-number division.
+    """
+    last_places = f"({200 * 10**places}L * {part} + {whole}) DIV (2 * {whole})"
+    share = f"CAST({last_places} AS DECIMAL(9, 0)) * 1E-{places}BD"
+    return F.expr(f"IF({whole} > 0, {share}, NULL)")
 
 
 def rounded_mean(column: str, places: int, *, halves_to_even: bool = False) -> Column:

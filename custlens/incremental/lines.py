@@ -39,7 +39,7 @@ class LineStore:
         if unseen(clean_lines(feed, self.codes, keep=["line_id"]).select("line_id")).isEmpty():
             return None
         batch = max(batches, default=LANDED_BATCH) + 1
-        self.table.write(batch, unseen(clean_feed_lines(feed, self.codes, keep=["line_id"])))
+        self.table.write(batch, unseen(clean_feed_lines(feed, self.codes)))
         return batch
 
     def lines(self) -> DataFrame:

@@ -15,6 +15,7 @@ class MonthlyKpiStore:
     """The monthly figures, with a new version for each batch.
 
     An invoice or a customer adds to a month's count in the first batch that shows it in that month.
+    To tell, each batch leaves behind a row per month and invoice, and one per month and customer.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -35,21 +36,23 @@ class MonthlyKpiStore:
 
     def apply(self, batch: int, clean: DataFrame) -> None:
         """Add these lines to their months, however old. Undated lines belong to no month."""
+        dated = clean.where(F.col("invoice_date").isNotNull())
+        month, invoice, customer = map(F.col, ("invoice_month", "invoice", "customer_id"))
         sales = self.sales.write(
             batch,
-            clean.where(F.col("invoice_date").isNotNull())
-            .groupBy(month_start("invoice_date").alias("invoice_month"), "customer_id", "invoice")
+            dated.withColumn("invoice_month", month_start("invoice_date"))
+            .groupingSets([(month, invoice), (month, customer)], month, invoice, customer)
             .agg(F.count("*").alias("n_lines"), F.sum("revenue").alias("revenue")),
         )
         earlier = self.sales.read_all(before=batch)
 
         def first_sightings(column: str, count: str) -> DataFrame:
             key = ["invoice_month", column]
-            return unseen(sales.select(*key).distinct(), earlier, key).withColumn(count, F.lit(1))
+            return unseen(sales.select(*key).dropna(), earlier, key).withColumn(count, F.lit(1))
 
         additions = stack_by_name(
             self.table.read_latest(before=batch),
-            sales,
+            sales.where(invoice.isNotNull()),
             first_sightings("invoice", "n_invoices"),
             first_sightings("customer_id", "n_customers"),
         )

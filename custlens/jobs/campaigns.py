@@ -5,9 +5,16 @@ from pyspark.sql import DataFrame
 from custlens.jobs.publishing import publish
 from custlens.operators import campaigns
 from custlens.plans.lineage import materialize
+from custlens.sinks.csv import write_csv
 from custlens.sinks.parquet import write_table
 
 
+def plan_campaign(targets: DataFrame, folder: str, seed: int) -> DataFrame:
+    """Write the spend caps and the holdout assignment of a campaign, and return the assignment."""
+    write_csv(campaigns.budget(targets), folder, "campaign_budget")
+    return write_holdout_assignment(targets, folder, seed)
+
+
 def write_holdout_assignment(
     targets: DataFrame, folder: str, seed: int = campaigns.HOLDOUT_SEED
 ) -> DataFrame:

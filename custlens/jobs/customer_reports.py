@@ -19,7 +19,7 @@ def customer_base_report(analysis: CustomerAnalysis, folder: str) -> DataFrame:
         figures = run_together(
             analysis.spark,
             lambda: profiling.customer_overview(analysis.totals),
-            lambda: concentration.top_shares(analysis.concentration),
+            lambda: analysis.top_shares,
             lambda: cohorts.month1_retention(analysis.retention),
         )
         return side_by_side(*figures)
@@ -36,7 +36,7 @@ def customer_base_report(analysis: CustomerAnalysis, folder: str) -> DataFrame:
 
 
 def segmentation_report(analysis: CustomerAnalysis, folder: str) -> DataFrame:
-    """Write the rule segments and their k-means cross-check, and return both labels per customer."""
+    """Write the rule segments and their k-means cross-check; return both labels per customer."""
     spark = analysis.spark
     sweep, leader = run_together(
         spark,

@@ -6,7 +6,8 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from custlens.functions.dates import month_start
+from custlens.functions.dates import MAX_MONTHS, month_start
+from custlens.functions.frames import distinct_values
 from custlens.incremental.customers import CustomerStore
 from custlens.incremental.lines import LineStore
 from custlens.incremental.retention import RetentionStore
@@ -20,10 +21,10 @@ from custlens.rules import DEFAULT_RULES, Rules
 
 
 def monthly_batches(feed: DataFrame) -> list[DataFrame]:
-    """The whole feed as one batch per calendar month of posting, the oldest first."""
+    """The whole feed as a batch per month of `posted_at`, which is never null, in order."""
     posted = F.col("posted_at")
-    months = sorted(feed.select(month_start(posted)).distinct().collect())
-    starts = [F.lit(month).cast("timestamp_ntz") for (month,) in months]
+    months = distinct_values(feed, month_start(posted).alias("month"), MAX_MONTHS, "months")
+    starts = [F.lit(month).cast("timestamp_ntz") for month in months]
     one_month = F.make_ym_interval(months=F.lit(1))
     return [feed.where((posted >= start) & (posted < start + one_month)) for start in starts]
 
@@ -72,7 +73,7 @@ def upsert_retention(
 
 
 def refresh_target_list(old: CustomerAnalysis, new: CustomerAnalysis, folder: str) -> DataFrame:
-    """Replace the target list, list who bought again for loyalty messaging, and return all moves."""
+    """Replace the target list, list who bought again for loyalty messaging; return all moves."""
     old_clv, new_clv = run_together(new.spark, lambda: old.clv, lambda: new.clv)
     changes = materialize(targeting.list_changes(old_clv, new_clv))
     outputs = {

@@ -2,13 +2,12 @@
 
 from pyspark.sql import DataFrame
 
-from custlens.functions.frames import side_by_side
+from custlens.functions.frames import gathered, side_by_side
 from custlens.jobs.publishing import publish
 from custlens.operators import audit
-from custlens.operators.cleaning import clean_lines, removed_lines
+from custlens.operators.cleaning import removed_lines
 from custlens.operators.sampling import stratified_sample
 from custlens.plans.lineage import materialize
-from custlens.plans.parallel import run_together
 from custlens.rules import DEFAULT_RULES, Rules
 from custlens.schema import EXPORT_HEADINGS, LINE
 from custlens.sinks.csv import write_csv
@@ -27,18 +26,14 @@ def data_quality_report(raw: DataFrame, folder: str, rules: Rules = DEFAULT_RULE
 
     If a check fails, the report is still written, and the job then ends with an error.
     """
-    spark, codes = raw.sparkSession, rules.non_product_codes
-    counts, checks = run_together(
-        spark,
-        lambda: materialize(audit.reason_counts(raw, codes)),
-        lambda: materialize(audit.clean_checks(clean_lines(raw, codes))),
-    )
-    headline = side_by_side(audit.kept_and_removed(counts), checks)
+    tally = materialize(audit.quality_tally(raw, rules.non_product_codes))
+    checks = audit.checks_of(gathered(tally))
+    headline = side_by_side(audit.kept_and_removed(gathered(tally)), checks)
     outputs = {
-        "removed_rows_summary": lambda: audit.removal_summary(counts),
+        "removed_rows_summary": lambda: audit.removal_summary(tally),
         "data_quality": lambda: headline,
     }
-    publish(spark, outputs, folder)
+    publish(raw.sparkSession, outputs, folder)
     require_no_violations(checks)
     return headline
 
@@ -65,6 +60,6 @@ def quarantine_rejected_records(records: DataFrame, folder: str) -> DataFrame:
 def write_test_sample(raw: DataFrame, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Write the standard sample as a shop export would, and return its lines with their reasons."""
     sample = materialize(stratified_sample(raw, codes=rules.non_product_codes))
-    export = sample.select(*LINE.names).coalesce(1).orderBy("invoice_date", *LINE.names)
+    export = gathered(sample).select(*LINE.names).orderBy("invoice_date", *LINE.names)
     write_csv(export.toDF(*EXPORT_HEADINGS), folder, "line_sample")
     return sample

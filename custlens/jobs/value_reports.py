@@ -55,9 +55,9 @@ def export_targeting_list(clv: DataFrame, folder: str) -> CsvExport:
     return write_csv(targeting.targeting_list(clv), folder, "targeting_list")
 
 
-def export_pareto_curve(analysis: CustomerAnalysis, folder: str) -> CsvExport:
-    """Write a point per customer in rank order, in place of an earlier curve."""
-    return write_csv(concentration.pareto_curve(analysis.concentration), folder, "pareto_curve")
+def export_pareto_curve(ranked: DataFrame, folder: str) -> CsvExport:
+    """Write the revenue concentration as a point per customer, in place of an earlier curve."""
+    return write_csv(concentration.pareto_curve(ranked), folder, "pareto_curve")
 
 
 def export_aggregates(
@@ -120,7 +120,7 @@ def value_customer_file(
     snapshot: Moment,
     rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
-    """Value customers who were scored elsewhere, from two CSV files that are read by column name."""
+    """Value customers who were scored elsewhere, from two CSV files read by column name."""
     customer_types, retention_types = map(StructType.fromDDL, (_CUSTOMER_FILE, _RETENTION_FILE))
     customers = read_named_columns(spark, customer_file, customer_types, valuation.REQUIRED_COLUMNS)
     retention = read_named_columns(spark, retention_file, retention_types, retention_types.names)

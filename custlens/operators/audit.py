@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from custlens.functions.dates import month_label, month_start
 from custlens.functions.frames import with_totals
-from custlens.functions.numbers import finite, line_amount, percentage, sum_or_zero
+from custlens.functions.numbers import finite, line_amount, percentage, rounded_ratio, sum_or_zero
 from custlens.operators.cleaning import (
     KEPT,
     NON_PRODUCT_CODES,
@@ -18,6 +18,7 @@ from custlens.schema import LINE
 
 # An ordinary product code: five digits and at most one letter.
 REGULAR_STOCK_CODE = r"\A[0-9]{5}[A-Za-z]?\z"
+FEW_SHEETS = 16
 
 
 def sheet_profile(raw: DataFrame) -> DataFrame:
@@ -57,30 +58,63 @@ def kept_and_removed(counts: DataFrame) -> DataFrame:
     )
 
     def share(name: str) -> Column:
-        return percentage(name, "raw_rows", 1, halves_to_even=True)
+        return rounded_ratio(f"100 * {name}", "raw_rows", 1, halves_to_even=True)
 
-    return totals.withColumns({"kept_pct": share("kept_rows"), "removed_pct": share("removed_rows")})
+    return totals.withColumns(
+        {"kept_pct": share("kept_rows"), "removed_pct": share("removed_rows")}
+    )
 
 
 def clean_checks(clean: DataFrame) -> DataFrame:
     """One row on the clean lines: their extent, and two counts of violations that must be 0."""
-    orders = clean.groupBy("invoice", "customer_id").agg(
+    return checks_of(_tally(clean.withColumn("is_clean", F.lit(True))))
+
+
+def quality_tally(raw: DataFrame, codes: Codes = NON_PRODUCT_CODES) -> DataFrame:
+    """`reason_counts` and, for `checks_of`, figures on the clean lines, from the same scan."""
+    passes = is_clean(codes)
+    described = ("invoice", "customer_id", "invoice_date")
+    lines = with_removal_reason(raw, codes).select(
+        "removal_reason",
+        passes.alias("is_clean"),
+        *(F.when(passes, F.col(name)).alias(name) for name in described),
+        F.when(passes, line_amount()).alias("revenue"),
+    )
+    return _tally(lines, "removal_reason")
+
+
+def _tally(lines: DataFrame, *by: str) -> DataFrame:
+    """Two distinct counts triple the rows that they read, so lines are summed per order first."""
+    orders = lines.groupBy(*by, "invoice", "customer_id").agg(
         F.count("*").alias("lines"),
+        F.count_if("is_clean").alias("clean"),
         F.min("invoice_date").alias("earliest"),
         F.max("invoice_date").alias("latest"),
         F.sum("revenue").alias("revenue"),
         F.count_if(F.col("revenue") < 0).alias("negative"),
     )
-    unattributed = F.when(F.col("customer_id").isNull(), F.col("lines"))
-    return orders.agg(
-        sum_or_zero("lines").alias("n_rows"),
-        F.count_distinct("customer_id").alias("n_customers"),
-        F.count_distinct("invoice").alias("n_invoices"),
+    return orders.groupBy(*by).agg(
+        F.sum("lines").alias("n_rows"),
+        F.count_distinct("customer_id").alias("customers"),
+        F.count_distinct("invoice").alias("invoices"),
+        F.min("earliest").alias("earliest"),
+        F.max("latest").alias("latest"),
+        F.sum(F.when(F.col("customer_id").isNull(), F.col("clean"))).alias("unattributed"),
+        *(F.sum(name).alias(name) for name in ("clean", "revenue", "negative")),
+    )
+
+
+def checks_of(tally: DataFrame) -> DataFrame:
+    """The row of `clean_checks` from a `quality_tally`, where all clean lines share one row."""
+    return tally.agg(
+        sum_or_zero("clean").alias("n_rows"),
+        sum_or_zero("customers").alias("n_customers"),
+        sum_or_zero("invoices").alias("n_invoices"),
         F.min("earliest").alias("earliest_date"),
         F.max("latest").alias("latest_date"),
         F.round(F.sum("revenue"), 2).alias("total_revenue"),
         sum_or_zero("negative").alias("negative_revenue_rows"),
-        sum_or_zero(unattributed).alias("null_customer_ids"),
+        sum_or_zero("unattributed").alias("null_customer_ids"),
     )
 
 
@@ -115,10 +149,7 @@ def duplicate_audit(raw: DataFrame, codes: Codes = NON_PRODUCT_CODES) -> DataFra
     Surplus is every copy of a line but one. Overlap is the part of it that is explained by the
     same line standing in more than one sheet.
     """
-    per_sheet = raw.where(is_clean(codes)).groupBy(*LINE.names, "sheet").count()
-    copies = per_sheet.groupBy(*LINE.names).agg(
-        F.sum("count").alias("copies"), F.max("count").alias("most_in_a_sheet")
-    )
+    copies = _sets_of_copies(raw, codes)
     every = F.col("copies")
     surplus, overlap = every - 1, every - F.col("most_in_a_sheet")
 
@@ -134,3 +165,19 @@ def duplicate_audit(raw: DataFrame, codes: Codes = NON_PRODUCT_CODES) -> DataFra
         revenue(overlap).alias("overlap_revenue"),
     )
     return months.withColumn("invoice_month", month_label("invoice_month"))
+
+
+def _sets_of_copies(raw: DataFrame, codes: Codes) -> DataFrame:
+    """Each distinct clean line, its number of `copies`, and the `most_in_a_sheet` of them.
+
+    With few sheets, a counter for each saves shuffling whole lines a second time.
+    """
+    lines = raw.where(is_clean(codes))
+    sheets = raw.select("sheet").distinct().take(FEW_SHEETS + 1)
+    if len(sheets) > FEW_SHEETS:
+        lines = lines.groupBy(*LINE.names, "sheet").count()
+        copies, most = F.sum("count"), F.max("count")
+    else:
+        counters = [F.count_if(F.col("sheet").eqNullSafe(sheet)) for (sheet,) in sheets]
+        copies, most = F.count("*"), F.array_max(F.array(F.lit(0), *counters))
+    return lines.groupBy(*LINE.names).agg(copies.alias("copies"), most.alias("most_in_a_sheet"))

@@ -56,11 +56,11 @@ def assign_holdout(
     found = keys_at(members, queue, lambda size: [int(size * share) + 1], by=strata)
     cuts = small_table(
         targets.sparkSession,
-        [(*stratum, size, *keys[0]) for stratum, (size, keys) in found.items()],
+        [(*stratum, size, *first_treated) for stratum, (size, [first_treated]) in found.items()],
         "segment string, value_band long, stratum_size long, first_lot long, first_id long",
     )
-    first_treated = F.struct(F.col("first_lot").alias("lot"), F.col("first_id").alias("customer_id"))
-    arm = F.when(F.struct(*queue) < first_treated, HOLDOUT).otherwise(TREATMENT)
+    border = F.struct(F.col("first_lot").alias("lot"), F.col("first_id").alias("customer_id"))
+    arm = F.when(F.struct(*queue) < border, HOLDOUT).otherwise(TREATMENT)
     return members.join(F.broadcast(cuts), strata).select(
         *members.columns, "stratum_size", arm.alias("arm")
     )

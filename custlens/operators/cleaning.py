@@ -122,15 +122,12 @@ def clean_lines(
     )
 
 
-def clean_feed_lines(
-    feed: DataFrame, codes: Codes = NON_PRODUCT_CODES, keep: Sequence[str] = ()
-) -> DataFrame:
+def clean_feed_lines(feed: DataFrame, codes: Codes = NON_PRODUCT_CODES) -> DataFrame:
     """The clean lines of a feed that delivers at least once, each `line_id` once.
 
-    Redeliveries equal the original in every column, so `distinct` finds them, and it merges
-    copies within each task before the shuffle.
+    Redeliveries equal the original in every column, so it doesn't matter which copy stays.
     """
-    return clean_lines(feed.distinct(), codes, keep)
+    return clean_lines(feed, codes, keep=["line_id"]).dropDuplicates(["line_id"])
 
 
 def removed_lines(raw: DataFrame, codes: Codes = NON_PRODUCT_CODES) -> DataFrame:

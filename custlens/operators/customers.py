@@ -1,4 +1,8 @@
-"""From clean invoice lines to one row per customer."""
+"""From clean invoice lines to one row per customer.
+
+Lines are added up by order first, and orders by customer. A customer with a huge share of the lines
+is thereby spread over all tasks, each of which then hands on a single partial row.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,17 +21,8 @@ BASE_COLUMNS = (
 )
 
 
-def customer_totals(clean: DataFrame) -> DataFrame:
-    """Each customer's first and last order, distinct orders, lines and revenue.
-
-    Lines are added up by order first. A customer with a huge share of them is thereby spread over
-    all tasks, each of which then hands on a single partial row.
-    """
-    return add_up_customers(order_totals(clean))
-
-
 def order_totals(clean: DataFrame, **extra: Column) -> DataFrame:
-    """A row per customer and invoice, in the columns of `customer_totals`, plus `extra` ones."""
+    """Dates, lines and revenue per customer and invoice, plus any `extra` aggregates."""
     return clean.groupBy("customer_id", "invoice").agg(
         F.min("invoice_date").alias("first_order_date"),
         F.max("invoice_date").alias("last_order_date"),
@@ -39,7 +34,7 @@ def order_totals(clean: DataFrame, **extra: Column) -> DataFrame:
 
 
 def add_up_customers(parts: DataFrame, **extra: Column) -> DataFrame:
-    """Merge the totals of separate orders, or of separate sets of orders, into a row per customer."""
+    """Merge the totals of separate orders, or sets of orders, into a row per customer."""
     return parts.groupBy("customer_id").agg(
         F.min("first_order_date").alias("first_order_date"),
         F.max("last_order_date").alias("last_order_date"),
@@ -48,6 +43,16 @@ def add_up_customers(parts: DataFrame, **extra: Column) -> DataFrame:
     )
 
 
+def customer_revenue(clean: DataFrame) -> DataFrame:
+    """Just each customer's `total_revenue`. Without orders to count, one shuffle is enough."""
+    return clean.groupBy("customer_id").agg(F.sum("revenue").alias("total_revenue"))
+
+
+def first_orders(clean: DataFrame) -> DataFrame:
+    """Just each customer's `first_order_date`."""
+    return clean.groupBy("customer_id").agg(F.min("invoice_date").alias("first_order_date"))
+
+
 def with_day_counts(totals: DataFrame, snapshot: Column) -> DataFrame:
     """Add tenure, from first to last order, and recency, from last order to the snapshot."""
     return totals.withColumns(

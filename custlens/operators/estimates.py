@@ -149,7 +149,7 @@ def pareto_points(base: DataFrame) -> DataFrame:
     share = F.try_divide(revenue_of_top(F.col("n_customers")), revenue_of_top(F.col("everyone")))
     return (
         histogram.where(F.col("everyone") > 0)
-        .withColumn("top_pct_of_customers", F.explode(F.sequence(F.lit(1).cast("long"), F.lit(100))))
+        .withColumn("top_pct_of_customers", F.expr("explode(sequence(1L, 100L))"))
         .withColumn("n_customers", F.expr("(everyone * top_pct_of_customers + 99) div 100"))
         .select("top_pct_of_customers", "n_customers", (share * 100).alias("revenue_share_pct"))
     )

@@ -7,8 +7,8 @@ cut from that table, instead of running the analysis again for each month.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from custlens.functions.dates import month_start
-from custlens.functions.frames import constant
+from custlens.functions.dates import MAX_MONTHS, month_start
+from custlens.functions.frames import collect_at_most, constant
 from custlens.functions.numbers import percentage
 from custlens.operators.customers import BASE_COLUMNS, with_day_counts
 
@@ -62,7 +62,8 @@ def monthly_bases(running: DataFrame) -> DataFrame:
 
     Takes stored `running_totals`. A row is repeated for the months in which it stays valid.
     """
-    month_ends = sorted(running.groupBy("month").agg(F.max("last_order_date")).collect())
+    latest_sales = running.groupBy("month").agg(F.max("last_order_date"))
+    month_ends = sorted(collect_at_most(latest_sales, MAX_MONTHS, "months"))
     months = constant([month for month, _ in month_ends], "array<date>")
     snapshots = constant([snapshot.date() for _, snapshot in month_ends], "array<date>")
 

@@ -23,7 +23,7 @@ def _bit(month: str, word: str) -> str:
 
 
 def totals_with_calendar(clean: DataFrame) -> DataFrame:
-    """`customer_totals`, with a bit set for every month in which the customer has a dated line."""
+    """Each customer's order totals, with a bit set for every month that has a dated line."""
     calendar = {word: F.expr(f"bit_or({_bit('month', word)})") for word in WORDS}
     orders = order_totals(clean.withColumn("month", month_number("invoice_date")), **calendar)
     return add_up_customers(orders, **{word: F.bit_or(word) for word in WORDS})

@@ -25,22 +25,25 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import ArrayType, DoubleType, LongType, StructType
 
-from custlens.functions.frames import collect_at_most, constant, small_table
+from custlens.functions.frames import collect_at_most, constant, evaluated_once, small_table
 from custlens.functions.numbers import as_money
-from custlens.schema import columns
+from custlens.schema import MONEY, columns
 
 # A range may hold this many rows, or this share of a table so large that the share is more.
-RANGE_ROWS = 250_000
-RANGE_SHARE = 1 / 10_000
+RANGE_ROWS = 32_768
+RANGE_SHARE = 1 / 4_000
+SLICES_PER_FULL_RANGE = 16
 MAX_RANGES = 500_000
-MIN_SLICES = 16
 BANDS_PER_LOG_UNIT = 8
+TASK_ROWS = 1_000_000
+# Spark numbers output files with five digits, and their names must sort in the order of the tasks.
+MAX_TASKS = 99_999
 
 _LAST = 2**63 - 1
 _EXACT = Context(prec=60)
-_TILE_KEY = ("rough", "exact", "tie")
+_TILE_KEY = columns(rough=DoubleType(), exact=MONEY, tie=LongType())
 # Up to here, different amounts with four decimals are also different doubles.
 _DOUBLES_EXACT_BELOW = 1e11
 
@@ -106,7 +109,7 @@ def with_positions(
 
     n_rows = sum(part.size for part in cut.ranges)
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    tasks = max(1, min(cores, len(cut.ranges)), n_rows // (4 * cut.row_limit))
+    tasks = min(max(cores, n_rows // TASK_ROWS), len(cut.ranges), MAX_TASKS) or 1
     offsets, total, first_rank, previous_high = [], Decimal(0), 1, None
     for part in cut.ranges:
         if part.lows[0] != previous_high:
@@ -184,12 +187,12 @@ def with_tiles(
     """
     keys = {name: _tile_key(value, tie_break) for name, value in measures.items()}
     stacked = rows.select(*by, F.posexplode(F.array(*keys.values())).alias("measure", "key"))
-    order = [F.col(f"key.{field}") for field in _TILE_KEY]
+    order = [F.col(f"key.{field}") for field in _TILE_KEY.names]
     found = keys_at(stacked, order, lambda size: tile_ends(size, tiles), by=[*by, "measure"])
 
     borders: dict[tuple, dict] = {}
     for (*group, index), selection in found.items():
-        ends = [dict(zip(_TILE_KEY, key, strict=True)) for key in selection.keys]
+        ends = [dict(zip(_TILE_KEY.names, key, strict=True)) for key in selection.keys]
         borders.setdefault(tuple(group), {})[list(keys)[index]] = ends
     return with_tiles_from_borders(rows, keys, borders, tiles, by)
 
@@ -198,8 +201,7 @@ def _tile_key(value: Column, tie_break: str) -> Column:
     """Doubles compare far faster than wide decimals, so the decimal rides along only if needed."""
     rough = value.cast("double")
     exact = F.when(F.abs(rough) >= _DOUBLES_EXACT_BELOW, as_money(value))
-    fields = (rough, exact, F.col(tie_break))
-    return F.struct(*(field.alias(name) for name, field in zip(_TILE_KEY, fields, strict=True)))
+    return F.struct(rough, exact, tie_break).cast(_TILE_KEY)
 
 
 def with_tiles_from_borders(
@@ -223,7 +225,7 @@ def with_tiles_from_borders(
         passed = [f"bigint({name} > _ends.{name}[{index}])" for index in range(tiles - 1)]
         return F.expr(" + ".join(["1L", *passed]))
 
-    return keyed.withColumns({name: tile(name) for name in keys}).drop("_ends")
+    return evaluated_once(keyed, {name: tile(name) for name in keys}).drop("_ends")
 
 
 class _Cut:
@@ -249,14 +251,13 @@ class _Cut:
         self.row_limit = max(RANGE_ROWS, math.ceil(n_rows * RANGE_SHARE))
 
     def refine(self, will_be_sorted: Callable[[_Range], bool]) -> None:
-        """Slice ranges until those that will be sorted fit a task."""
+        """Slice the ranges that will be sorted, for as long as one of them is too large."""
 
         def slices(part: _Range) -> int:
-            if part.size > self.row_limit and will_be_sorted(part) and part.span()[2] > 0:
-                return max(MIN_SLICES, 2 * part.size // self.row_limit)
-            return 1
+            can_be_sliced = will_be_sorted(part) and part.span()[2] > 0
+            return 1 + SLICES_PER_FULL_RANGE * part.size // self.row_limit if can_be_sliced else 1
 
-        while any(slices(part) > 1 for part in self.ranges):
+        while any(slices(part) > SLICES_PER_FULL_RANGE for part in self.ranges):
             self._slice([slices(part) for part in self.ranges])
             self.ranges = self._count()
 

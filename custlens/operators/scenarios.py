@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from custlens.functions.frames import constant, join_lookup
+from custlens.functions.dates import MAX_MONTHS
+from custlens.functions.frames import constant, distinct_values, join_lookup
 from custlens.functions.numbers import sum_or_zero
 from custlens.operators.survival import (
     HORIZON_MONTHS,
@@ -50,7 +51,7 @@ def value_under_curves(
     customer comes back once per curve.
     """
     aged = observed.withColumn("_age", F.coalesce("age_months", F.lit(UNKNOWN_AGE)))
-    ages = [age for (age,) in aged.select("_age").distinct().collect()]
+    ages = distinct_values(aged, "_age", MAX_MONTHS + 1, "customer ages")
     multiplier = expected_active_months(F.col("_age"), F.lit(horizon_months))
     multipliers = (
         packed_curves(curves, [curve_key])

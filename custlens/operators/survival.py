@@ -5,11 +5,11 @@ Naming `by` columns keeps several curves apart, such as one per planning scenari
 """
 
 from collections.abc import Sequence
-from datetime import MAXYEAR
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from custlens.functions.dates import MAX_MONTHS
 from custlens.functions.frames import stack_by_name
 from custlens.functions.numbers import finite
 from custlens.operators.cohorts import mean_retention
@@ -81,7 +81,6 @@ def multiplier_table(curve: DataFrame, longest_horizon: int = HORIZON_MONTHS) ->
 
 def multipliers_by_age(curve: DataFrame, horizon_months: int = HORIZON_MONTHS) -> list[float]:
     """The multipliers for the ages 0, 1, ... of one curve. The last holds for all greater ages."""
-    oldest_possible = F.lit(12 * MAXYEAR)
-    ages = F.sequence(F.lit(0), F.least("last_month", oldest_possible))
+    ages = F.sequence(F.lit(0), F.least("last_month", F.lit(MAX_MONTHS)))
     multipliers = F.transform(ages, lambda age: expected_active_months(age, F.lit(horizon_months)))
     return packed_curves(curve).select(multipliers).first()[0]

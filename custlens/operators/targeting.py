@@ -12,7 +12,6 @@ from custlens.operators.cleaning import (
     is_cancelled,
     is_non_product,
 )
-from custlens.operators.concentration import top_shares
 from custlens.operators.customers import base_kpis
 from custlens.operators.ranking import descending, top_list
 
@@ -83,9 +82,9 @@ def target_summary(clv: DataFrame) -> DataFrame:
     )
 
 
-def kpi_summary(clv: DataFrame, base: DataFrame, concentration: DataFrame) -> DataFrame:
+def kpi_summary(clv: DataFrame, base: DataFrame, top_shares: DataFrame) -> DataFrame:
     """The headline row: the targets, the whole customer base and the share of its top tenth."""
-    top_tenth = top_shares(concentration, [10]).toDF("top_10_revenue_share")
+    top_tenth = top_shares.select(F.col("top_10_share").alias("top_10_revenue_share"))
     return side_by_side(target_summary(clv), base_kpis(base), top_tenth)
 
 

@@ -39,7 +39,8 @@ class CustomerAnalysis:
         """Analyse raw lines, together with any lines that a feed has posted since."""
         clean = clean_lines(raw, rules.non_product_codes)
         if feed is not None:
-            clean = clean.unionByName(clean_feed_lines(feed, rules.non_product_codes))
+            posted = clean_feed_lines(feed, rules.non_product_codes)
+            clean = clean.unionByName(posted.drop("line_id"))
         return cls(clean, rules)
 
     @shared_step
@@ -96,13 +97,18 @@ class CustomerAnalysis:
     @shared_step
     def retention(self) -> DataFrame:
         """Retention by cohort and month since acquisition."""
-        return cohorts.cohort_retention(self.activity)
+        return materialize(cohorts.cohort_retention(self.activity))
 
     @shared_step
     def concentration(self) -> DataFrame:
         """All customers by falling revenue, with cumulative shares."""
         return concentration.revenue_concentration(self.totals)
 
+    @shared_step
+    def top_shares(self) -> DataFrame:
+        """One row with the revenue shares of the top 5, 10 and 20 percent of customers."""
+        return materialize(concentration.top_shares(self.concentration))
+
     @shared_step
     def multipliers(self) -> list[float]:
         """The expected active months within the horizon, by customer age."""
@@ -130,5 +136,5 @@ class CustomerAnalysis:
     @shared_step
     def kpis(self) -> DataFrame:
         """The one row of headline figures."""
-        targets, ranked = run_together(self.spark, lambda: self.targets, lambda: self.concentration)
-        return targeting.kpi_summary(targets, self.totals, ranked)
+        targets, shares = run_together(self.spark, lambda: self.targets, lambda: self.top_shares)
+        return targeting.kpi_summary(targets, self.totals, shares)

@@ -5,14 +5,14 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from custlens.functions.dates import month_start, time_literal
-from custlens.functions.frames import with_totals
+from custlens.functions.dates import MAX_MONTHS, month_start, time_literal
+from custlens.functions.frames import distinct_values, with_totals
 from custlens.operators import calibration, campaigns, cohorts, history, rfm, survival
 from custlens.operators.customers import snapshot_date
 from custlens.operators.scenarios import value_under_curves
 from custlens.operators.valuation import DAYS_PER_MONTH, with_monthly_value
 from custlens.plans.analysis import CustomerAnalysis
-from custlens.plans.lineage import materialize
+from custlens.plans.lineage import materialize, store
 from custlens.plans.parallel import run_together, shared_step
 from custlens.rules import DEFAULT_RULES, Rules
 
@@ -50,7 +50,7 @@ class MonthlyHistory:
         return survival.survival_curve(known, by=["as_of_month"])
 
     def valuations(self, months: list[date], horizon_months: int) -> DataFrame:
-        """The customer values that a refresh at the end of each of these months would have given."""
+        """The customer values as a refresh at the end of each of these months saw them."""
         observed = with_monthly_value(self.customer_records(months), F.col("as_of_month"))
         return value_under_curves(
             observed, self.survival_curves(), "as_of_month", horizon_months, self.rules.target
@@ -71,7 +71,10 @@ def backtest(clean: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
 
 
 def recalibrate_from_campaigns(
-    analysis: CustomerAnalysis, enrolments: DataFrame, window_days: int = campaigns.WINDOW_DAYS
+    clean: DataFrame,
+    enrolments: DataFrame,
+    rules: Rules = DEFAULT_RULES,
+    window_days: int = campaigns.WINDOW_DAYS,
 ) -> DataFrame:
     """Correct today's projections by how past ones fared among campaign members.
 
@@ -79,13 +82,16 @@ def recalibrate_from_campaigns(
     horizon as long as the campaign window. Members whose window is still open, and those whom that
     refresh did not know, give no evidence.
     """
-    past = MonthlyHistory(analysis.clean, analysis.rules)
+    # Three analyses read the sales, and none of them needs the single lines of an order.
+    orders = clean.groupBy("customer_id", "invoice", "invoice_date")
+    sales = store(orders.agg(F.sum("revenue").alias("revenue")))
+    analysis, past = CustomerAnalysis(sales, rules), MonthlyHistory(sales, rules)
     refresh_month = F.add_months(month_start("enrolled_at"), -1).alias("as_of_month")
     months_ahead = max(1, round(window_days / DAYS_PER_MONTH))
     window_share = window_days / DAYS_PER_MONTH / months_ahead
 
     def past_projections() -> DataFrame:
-        months = [month for (month,) in enrolments.select(refresh_month).distinct().collect()]
+        months = distinct_values(enrolments, refresh_month, MAX_MONTHS, "months of enrolment")
         expected = F.col("projected_12m_value").cast("double") * window_share
         return past.valuations(months, months_ahead).select(
             "as_of_month", "customer_id", "segment", expected.alias("expected")
@@ -95,7 +101,7 @@ def recalibrate_from_campaigns(
         analysis.spark,
         lambda: analysis.clv,
         past_projections,
-        lambda: campaigns.member_outcomes(enrolments, analysis.clean, window_days),
+        lambda: campaigns.member_outcomes(enrolments, sales, window_days),
     )
     has_ended = F.col("enrolled_at") + timedelta(window_days) <= time_literal(analysis.snapshot)
     members = outcomes.where(has_ended).select("*", refresh_month)

@@ -7,6 +7,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from custlens.session import is_local
+from custlens.sinks.parquet import write_table
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -39,3 +40,8 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once, so that later passes and lost executors don't repeat the work."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def store(rows: DataFrame) -> DataFrame:
+    """Like `materialize`, but as Parquet, which pays off for a table as long as the orders."""
+    return write_table(rows, working_folder(rows.sparkSession), "rows.parquet")

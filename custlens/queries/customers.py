@@ -5,10 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from custlens.functions.numbers import decimals_to_doubles
 from custlens.jobs.value_reports import export_pareto_curve
 from custlens.operators import concentration, customers, dashboard, history, profiling, rfm
-from custlens.operators.cleaning import clean_lines
 from custlens.plans.hindsight import MonthlyHistory
-from custlens.plans.lineage import working_folder
-from custlens.queries.tables import landed_analysis, raw_lines, table
+from custlens.plans.lineage import materialize, working_folder
+from custlens.queries.tables import landed_analysis, landed_sales, table
 
 
 def customer_base(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -18,12 +17,12 @@ def customer_base(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def snapshot_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """The time of the latest clean line, from which recency is measured."""
-    return customers.snapshot_date(clean_lines(raw_lines(spark, data_dir)))
+    return customers.snapshot_date(landed_sales(spark, data_dir))
 
 
 def clean_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of customers and their clean revenue."""
-    totals = customers.customer_totals(clean_lines(raw_lines(spark, data_dir)))
+    totals = customers.customer_revenue(landed_sales(spark, data_dir))
     return decimals_to_doubles(customers.base_kpis(totals))
 
 
@@ -87,28 +86,33 @@ def customer_score_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def segment_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every customer's scores and segment as they stood at the end of each month."""
-    records = MonthlyHistory(clean_lines(raw_lines(spark, data_dir))).customer_records()
+    records = MonthlyHistory(landed_sales(spark, data_dir)).customer_records()
     return decimals_to_doubles(records.select("as_of_month", *rfm.SEGMENT_COLUMNS))
 
 
 def segment_migration(spark: SparkSession, data_dir: str) -> DataFrame:
     """How customers moved between segments from each month to the next."""
-    records = MonthlyHistory(clean_lines(raw_lines(spark, data_dir))).customer_records()
+    records = MonthlyHistory(landed_sales(spark, data_dir)).customer_records()
     return decimals_to_doubles(history.segment_migration(records))
 
 
 def revenue_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     """All customers ranked by revenue, with the cumulative shares of customers and revenue."""
-    return decimals_to_doubles(landed_analysis(spark, data_dir).concentration)
+    return decimals_to_doubles(_ranked_by_revenue(spark, data_dir))
 
 
 def revenue_concentration_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The revenue share of the top 5, 10 and 20 percent of customers."""
-    ranked = landed_analysis(spark, data_dir).concentration
+    ranked = _ranked_by_revenue(spark, data_dir)
     return decimals_to_doubles(concentration.concentration_summary(ranked))
 
 
 def pareto_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the Pareto curve, and return it as read back, with each record's position."""
-    export = export_pareto_curve(landed_analysis(spark, data_dir), working_folder(spark))
+    export = export_pareto_curve(_ranked_by_revenue(spark, data_dir), working_folder(spark))
     return decimals_to_doubles(export.read_in_order())
+
+
+def _ranked_by_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    revenues = materialize(customers.customer_revenue(landed_sales(spark, data_dir)))
+    return concentration.revenue_concentration(revenues)

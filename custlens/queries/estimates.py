@@ -4,14 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from custlens.functions.numbers import decimals_to_doubles
 from custlens.operators import estimates, rfm
-from custlens.operators.cleaning import clean_lines
-from custlens.operators.customers import customer_totals
-from custlens.queries.tables import landed_analysis, raw_lines
+from custlens.operators.customers import customer_revenue
+from custlens.queries.tables import landed_analysis, landed_sales
 
 
 def approx_monthly_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct customers and invoices per month and overall."""
-    return decimals_to_doubles(estimates.monthly_customers(clean_lines(raw_lines(spark, data_dir))))
+    return decimals_to_doubles(estimates.monthly_customers(landed_sales(spark, data_dir)))
 
 
 def approx_customer_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,4 +26,4 @@ def approx_rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_pareto_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """A Pareto curve of a hundred points, for any number of customers."""
-    return estimates.pareto_points(customer_totals(clean_lines(raw_lines(spark, data_dir))))
+    return estimates.pareto_points(customer_revenue(landed_sales(spark, data_dir)))

@@ -6,7 +6,7 @@ from custlens.functions.numbers import decimals_to_doubles
 from custlens.jobs import ingest, quality
 from custlens.operators import audit, cleaning
 from custlens.plans.lineage import working_folder
-from custlens.queries.tables import csv_records, raw_lines, sheets
+from custlens.queries.tables import csv_records, landed_sales, raw_lines, sheets
 from custlens.schema import LINE
 from custlens.sources import workbook
 from custlens.sources.csv_records import parse_records, well_formed_lines
@@ -51,7 +51,7 @@ def removal_reason(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def transactions_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     """The product sales to known customers, with their revenue."""
-    return decimals_to_doubles(cleaning.clean_lines(raw_lines(spark, data_dir)))
+    return decimals_to_doubles(landed_sales(spark, data_dir))
 
 
 def removed_rows_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,7 +68,7 @@ def kept_removed_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The extent of the clean lines, and the two violation counts that must be 0."""
-    return decimals_to_doubles(audit.clean_checks(cleaning.clean_lines(raw_lines(spark, data_dir))))
+    return decimals_to_doubles(audit.clean_checks(landed_sales(spark, data_dir)))
 
 
 def removed_lines(spark: SparkSession, data_dir: str) -> DataFrame:

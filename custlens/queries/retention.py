@@ -4,18 +4,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from custlens.functions.numbers import decimals_to_doubles
 from custlens.operators import cohorts, scenarios, survival
-from custlens.operators.cleaning import clean_lines
-from custlens.queries.tables import landed_analysis, raw_lines, table
+from custlens.operators.customers import first_orders
+from custlens.plans.lineage import materialize
+from custlens.queries.tables import landed_analysis, landed_sales, table
 
 
 def customer_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's month of acquisition and the size of that cohort."""
-    return cohorts.customer_cohorts(landed_analysis(spark, data_dir).totals)
+    return cohorts.customer_cohorts(materialize(first_orders(landed_sales(spark, data_dir))))
 
 
 def monthly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct months in which each customer bought."""
-    return cohorts.monthly_activity(clean_lines(raw_lines(spark, data_dir)))
+    return cohorts.monthly_activity(landed_sales(spark, data_dir))
 
 
 def cohort_activity(spark: SparkSession, data_dir: str) -> DataFrame:

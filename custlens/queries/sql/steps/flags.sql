@@ -7,5 +7,5 @@ SELECT
         'PADS', 'POST', 'S', 'TEST001', 'TEST002'
     ) AS is_non_product,
     customer_id IS NULL AS is_missing_customer,
-    quantity < 1 OR if(isfinite(price), price <= 0, NULL) AS is_non_positive
+    quantity <= 0 OR if(isfinite(price), price <= 0, NULL) AS is_non_positive
 FROM {lines}

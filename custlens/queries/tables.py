@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from custlens.operators.cleaning import clean_lines
 from custlens.plans.analysis import CustomerAnalysis
 from custlens.schema import CSV_RECORD, FEED_LINE, LANDED_LINE
 from custlens.sinks.folders import child
@@ -26,6 +27,11 @@ def raw_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_lines(spark, table_path(data_dir, "transactions_raw")).select(*LANDED_LINE.names)
 
 
+def landed_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clean ones among the landed lines."""
+    return clean_lines(raw_lines(spark, data_dir))
+
+
 def feed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines posted since the landing, redeliveries included."""
     return read_lines(spark, table_path(data_dir, "transactions_feed")).select(*FEED_LINE.names)

@@ -6,10 +6,9 @@ from custlens.functions.dates import time_literal
 from custlens.functions.numbers import decimals_to_doubles
 from custlens.jobs.value_reports import export_targeting_list
 from custlens.operators import dashboard, scenarios, targeting, valuation
-from custlens.operators.cleaning import clean_lines
 from custlens.plans.hindsight import backtest
 from custlens.plans.lineage import working_folder
-from custlens.queries.tables import landed_analysis, raw_lines, table
+from custlens.queries.tables import landed_analysis, landed_sales, raw_lines, table
 
 
 def customer_monthly_value(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,7 +64,7 @@ def target_cancellation_exposure(spark: SparkSession, data_dir: str) -> DataFram
 
 def clv_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Last year's projection against what customers really spent, per segment."""
-    return decimals_to_doubles(backtest(clean_lines(raw_lines(spark, data_dir))))
+    return decimals_to_doubles(backtest(landed_sales(spark, data_dir)))
 
 
 def clv_scenarios(spark: SparkSession, data_dir: str) -> DataFrame:

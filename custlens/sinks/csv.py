@@ -8,7 +8,7 @@ from pyspark.sql.types import DoubleType, StructType
 
 from custlens.functions.formats import plain_decimal_text
 from custlens.functions.frames import collect_at_most, small_table
-from custlens.sinks.folders import child
+from custlens.sinks.folders import replaceable
 
 DIALECT = {
     "header": True,
@@ -60,6 +60,6 @@ def write_csv(rows: DataFrame, folder: str, name: str) -> CsvExport:
     """Write or replace an export, a file per partition, keeping the order of the rows."""
     doubles = [field.name for field in rows.schema if field.dataType == DoubleType()]
     plain = rows.withColumns({name: plain_decimal_text(F.col(name)) for name in doubles})
-    path = child(folder, name)
+    path = replaceable(rows.sparkSession, folder, name)
     plain.write.options(**DIALECT).csv(path, mode="overwrite")
     return CsvExport(rows.sparkSession, path, rows.schema)

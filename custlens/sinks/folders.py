@@ -5,6 +5,7 @@ import re
 from pyspark.sql import SparkSession
 
 SUCCESS_MARKER = "_SUCCESS"
+_SPARK_FILES = ("part-", ".part-", "_", "._", ".spark-staging")
 
 
 def child(folder: str, name: str) -> str:
@@ -16,6 +17,17 @@ def child(folder: str, name: str) -> str:
     return f"{str(folder).rstrip('/')}/{name}"
 
 
+def replaceable(spark: SparkSession, folder: str, name: str) -> str:
+    """The path of a named output, once it is known to hold nothing but files that Spark wrote."""
+    path = child(folder, name)
+    file_system, location = _open(spark, path)
+    if file_system.exists(location):
+        for entry in file_system.listStatus(location):
+            if not entry.getPath().getName().startswith(_SPARK_FILES):
+                raise FileExistsError(f"will not replace {path}, which holds {entry.getPath()}")
+    return path
+
+
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern, in sorted order."""
     file_system, glob = _open(spark, pattern)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from custlens.functions.frames import small_table
-from custlens.sinks.folders import SUCCESS_MARKER, child, is_complete, matching_paths
+from custlens.sinks.folders import SUCCESS_MARKER, child, is_complete, matching_paths, replaceable
 
 # Some clusters switch the success marker off, and these tables rely on it.
 _MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
@@ -15,7 +15,7 @@ _MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
 def write_table(rows: DataFrame, folder: str, name: str) -> DataFrame:
     """Write or replace a table, and return it as stored."""
-    path = child(folder, name)
+    path = replaceable(rows.sparkSession, folder, name)
     rows.write.option(_MARK_SUCCESS, True).parquet(path, mode="overwrite")
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 

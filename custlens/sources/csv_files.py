@@ -54,5 +54,5 @@ def read_named_columns(
     """A CSV table whose `required` columns must be there. Columns without a type stay text."""
     texts = spark.read.options(**DIALECT).csv(path)
     require_columns(texts.columns, required, path)
-    present = [field for field in types if field.name in texts.columns]
-    return texts.withColumns({field.name: F.col(field.name).cast(field.dataType) for field in present})
+    present = [name for name in types.names if name in texts.columns]
+    return texts.withColumns({name: F.col(name).cast(types[name].dataType) for name in present})

@@ -7,7 +7,7 @@ every record is judged alone, against the exact form that the shop's export has.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from custlens.functions.frames import require_columns
+from custlens.functions.frames import evaluated_once, require_columns
 from custlens.schema import CSV_RECORD, EXPORT_HEADINGS, LINE
 
 HEADER = ",".join(EXPORT_HEADINGS)
@@ -29,28 +29,26 @@ def parse_records(records: DataFrame) -> DataFrame:
     """Add the typed invoice-line columns, `is_header` and `reject_reason` to every record."""
     require_columns(records.columns, ["csv_text"], "the table of CSV records")
     text = F.col("csv_text")
-    fields = F.when(
-        text.rlike(_RECORD),
-        F.when(~text.contains('"'), F.split(text, ",")).otherwise(
-            F.regexp_extract_all(F.concat(text, F.lit(",")), F.lit(f"({_FIELD}),"))
-        ),
+    raw = {f"_{name}": F.get("_fields", index) for index, name in enumerate(LINE.names)}
+    typed = (
+        records.withColumn("_fields", _fields(text))
+        .withColumns(raw)
+        .withColumns({field: _unquoted(field) for field in raw})
+        .withColumns({name: _typed(name, F.col(f"_{name}")) for name in LINE.names})
     )
-    split = _evaluated_once(records, {"_fields": fields})
-
-    texts = {name: _unquoted(F.col("_fields")[index]) for index, name in enumerate(LINE.names)}
-    typed = _evaluated_once(split, {name: _typed(name, field) for name, field in texts.items()})
 
     faults = [
         F.when(text.isNull() | (text == ""), "empty"),
         F.when(F.col("_fields").isNull(), "bad_structure"),
         *(
-            F.when(F.col(name).isNull() & texts[name].isNotNull(), reason)
+            F.when(F.isnull(name) & F.isnotnull(f"_{name}"), reason)
             for name, (reason, _) in FIELD_FORMS.items()
         ),
     ]
     is_header = text.eqNullSafe(HEADER)
-    judged = {"is_header": is_header, "reject_reason": F.when(~is_header, F.coalesce(*faults))}
-    return typed.withColumns(judged).drop("_fields")
+    verdict = {"is_header": is_header, "reject_reason": F.when(~is_header, F.coalesce(*faults))}
+    line = {name: F.col(name) for name in LINE.names}
+    return evaluated_once(typed, line | verdict).drop("_fields", *raw)
 
 
 def is_well_formed() -> Column:
@@ -69,15 +67,25 @@ def rejected_records(parsed: DataFrame) -> DataFrame:
     return rejects.select(*CSV_RECORD.names, "reject_reason")
 
 
-def _evaluated_once(rows: DataFrame, values: dict[str, Column]) -> DataFrame:
-    """Add columns through a generator, so that later filters use them instead of parsing again."""
-    record = F.struct(*(value.alias(name) for name, value in values.items()))
-    return rows.select("*", F.inline(F.array(record)))
-
-
-def _unquoted(field: Column) -> Column:
-    inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(~field.isin("", '""'), F.when(field.startswith('"'), inner).otherwise(field))
+def _fields(text: Column) -> Column:
+    """The eight fields with their quotes, or null. Most records have none and need no pattern."""
+    is_plain = ~(text.contains('"') | text.contains("\n") | text.contains("\r"))
+    commas = F.octet_length(text) - F.octet_length(F.replace(text, F.lit(",")))
+    matches = F.regexp_extract_all(F.concat(text, F.lit(",")), F.lit(f"({_FIELD}),"))
+    split = F.when(commas == len(LINE) - 1, F.split(text, ","))
+    return F.when(is_plain, split).when(text.rlike(_RECORD), matches)
+
+
+def _unquoted(field: str) -> Column:
+    """The text of a field, or null if it is empty, with or without quotes."""
+    return F.expr(f"""
+        CASE
+            WHEN {field} IN ('', '""') THEN NULL
+            WHEN startswith({field}, '"')
+            THEN replace(substr({field}, 2, length({field}) - 2), '""', '"')
+            ELSE {field}
+        END
+    """)
 
 
 def _typed(name: str, field: Column) -> Column:

@@ -18,7 +18,9 @@ def combine_sheets(sheets: Mapping[str, DataFrame]) -> DataFrame:
     if not sheets:
         raise ValueError("a workbook needs at least one sheet")
     tagged = [
-        conform_lines(sheet, f"sheet {name!r}").drop("sheet").select(F.lit(name).alias("sheet"), "*")
+        conform_lines(sheet, f"sheet {name!r}")
+        .drop("sheet")
+        .select(F.lit(name).alias("sheet"), "*")
         for name, sheet in sheets.items()
     ]
     # Spreadsheet tools hand over an empty number cell as NaN.

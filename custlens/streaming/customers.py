@@ -21,6 +21,7 @@ from custlens.rules import DEFAULT_RULES, Rules
 from custlens.schema import LANDED_LINE
 from custlens.sinks.folders import child
 from custlens.sinks.parquet import BatchTable
+from custlens.streaming.deliveries import first_deliveries
 from custlens.streaming.job import StreamJob
 
 
@@ -32,7 +33,7 @@ class StoreStream(StreamJob):
         ids = ["line_id"] if "line_id" in arrivals.columns else []
         clean = clean_lines(arrivals, self.rules.non_product_codes, keep=ids)
         sales = clean.select(*ids, "customer_id", "invoice", "invoice_date", "revenue")
-        return sales.dropDuplicates(ids) if ids else sales
+        return first_deliveries(sales) if ids else sales
 
     @abc.abstractmethod
     def apply(self, batch: int, clean: DataFrame) -> None:
@@ -134,10 +135,9 @@ class ReactivationStream(StoreStream):
         rules: Rules = DEFAULT_RULES,
     ):
         super().__init__(spark, folder, rules)
+        last_seen = F.col("last_order_date").alias("last_seen")
         self.snapshot = snapshot
-        self.targets = targets.select(
-            "customer_id", "segment", "revenue_at_stake", F.col("last_order_date").alias("last_seen")
-        )
+        self.targets = targets.select("customer_id", "segment", "revenue_at_stake", last_seen)
         self.purchases = CustomerStore(spark, child(folder, "purchases"))
         self.reactivated = BatchTable(
             spark,

@@ -15,6 +15,7 @@ from custlens.schema import CLEAN_LINE, CSV_RECORD, FEED_ENVELOPE, columns
 from custlens.sinks.folders import child, matching_paths
 from custlens.sinks.parquet import BatchTable
 from custlens.sources import csv_records
+from custlens.streaming.deliveries import first_deliveries
 from custlens.streaming.job import StreamJob
 
 
@@ -22,9 +23,8 @@ class CleanLinesStream(StreamJob):
     """Appends each clean feed line to a Parquet table exactly once."""
 
     def writer(self, arrivals: DataFrame) -> DataStreamWriter:
-        clean = clean_lines(arrivals, self.rules.non_product_codes, keep=FEED_ENVELOPE.names)
-        lines = clean.dropDuplicates(["line_id"])
-        return lines.writeStream.format("parquet").option("path", self._table)
+        lines = clean_lines(arrivals, self.rules.non_product_codes, keep=FEED_ENVELOPE.names)
+        return first_deliveries(lines).writeStream.format("parquet").option("path", self._table)
 
     def result(self) -> DataFrame:
         schema = StructType([*FEED_ENVELOPE, *CLEAN_LINE])
@@ -51,15 +51,14 @@ class RemovalAuditStream(StreamJob):
         )
 
     def writer(self, arrivals: DataFrame) -> DataStreamWriter:
+        lines = with_removal_reason(arrivals, self.rules.non_product_codes).select(
+            "line_id",
+            "removal_reason",
+            F.to_date("posted_at").alias("posted_date"),
+            (months_from("invoice_date", "posted_at") > 0).alias("is_late"),
+        )
         counts = (
-            with_removal_reason(arrivals, self.rules.non_product_codes)
-            .select(
-                "line_id",
-                "removal_reason",
-                F.to_date("posted_at").alias("posted_date"),
-                (months_from("invoice_date", "posted_at") > 0).alias("is_late"),
-            )
-            .dropDuplicates(["line_id"])
+            first_deliveries(lines)
             .groupBy("posted_date", "removal_reason")
             .agg(F.count("*").alias("n_rows"), F.count_if("is_late").alias("late_rows"))
         )

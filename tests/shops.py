@@ -58,7 +58,7 @@ HOT_CUSTOMER = 7
 CUSTOMERS = [-5, 0, *range(100, 190), 2**40, 2**62, 2**62 + 1]
 FLAWS = {
     "invoice": [None, "", "C77", "c77", " C77"],
-    "stock_code": [None, "", "POST", "POST ", "post", "m", "gift_5", "giftbox", "TOFFEE", "12345\n"],
+    "stock_code": [None, "", "POST", "POST ", "post", "m", "gift_5", "giftbox", "XFEE", "12345\n"],
     "description": [None, "", 'A, "B"\\', "TWO\nLINES", " PADDED ", "和風", "😀", "Ｚ"],
     "quantity": [None, 0, -3, 80_995_000],
     "invoice_date": [None, datetime(2024, 3, 10, 2, 30), datetime(2024, 1, 31, 23, 59)],
@@ -112,8 +112,9 @@ def awkward_shop(seed: int = 1) -> dict[str, list[dict]]:
         for number, values in enumerate(posted)
     ]
     texts = [HEADER, *map(_csv_text, landed), *BROKEN_RECORDS, HEADER]
+    overlap = [row | {"sheet": "second"} for row in landed[:40] + landed[:9]]
     return {
-        "transactions_raw": landed + [row | {"sheet": "second"} for row in landed[:40] + landed[:9]],
+        "transactions_raw": landed + overlap,
         "transactions_feed": feed + draw.choices(feed, k=40) + [feed[0]] * 100,
         "transactions_csv": [
             {"record_id": number, "file_name": f"export_{number // 400}.csv", "csv_text": text}
@@ -170,7 +171,8 @@ def _sheet_row(values: dict, missing: float | None) -> dict:
 
 
 def _enrolment(draw: random.Random, number: int) -> dict:
-    campaign, start = draw.choice([("winter", datetime(2023, 12, 4)), ("june", datetime(2024, 6, 3))])
+    launches = [("winter", datetime(2023, 12, 4)), ("june", datetime(2024, 6, 3))]
+    campaign, start = draw.choice(launches)
     enrolled = start + timedelta(days=draw.randrange(2))
     moments = [None, None, *(enrolled + timedelta(days) for days in (-1, 0, 89, 90))]
     return {

@@ -54,7 +54,9 @@ def test_a_shop_can_block_its_own_codes(spark):
     assert rows(cleaning.clean_lines(raw, []), "stock_code") == [("POST",), ("WRAP",)]
 
 
-def test_overlap_is_the_part_of_the_surplus_that_another_sheet_explains(spark):
+@pytest.mark.parametrize("few_sheets", [1, 16])
+def test_overlap_is_the_surplus_that_another_sheet_explains(spark, monkeypatch, few_sheets):
+    monkeypatch.setattr(audit, "FEW_SHEETS", few_sheets)
     raw = raw_table(spark, [line()] * 3 + [line(sheet="second")] * 2 + [line(price=1.0)])
     assert rows(audit.duplicate_audit(raw)) == [("2024-01", 6, 51.0, 4, 40.0, 2, 20.0)]
 

@@ -31,7 +31,7 @@ def exact_silhouettes(points: np.ndarray, labels: np.ndarray) -> np.ndarray:
     for index, own in enumerate(labels):
         if members[own].sum() > 1:
             a = distances[index, members[own]].sum() / (members[own].sum() - 1)
-            b = min(distances[index, group].mean() for label, group in members.items() if label != own)
+            b = min(distances[index, members[other]].mean() for other in members if other != own)
             scores[index] = (b - a) / max(a, b) if max(a, b) else 0
     return scores
 
@@ -73,7 +73,8 @@ def test_each_clustering_is_settled_as_good_as_plain_kmeans_and_scored_right(swe
     assert (to_means.argmin(axis=1) == labels).mean() >= 0.995
     assert fit.inertia == pytest.approx(to_means.min(axis=1).sum(), rel=1e-3)
     assert fit.inertia <= 1.02 * plain_kmeans_inertia(points, k)
-    assert sweep.silhouettes[k] == pytest.approx(exact_silhouettes(points, labels).mean(), abs=0.005)
+    exact = exact_silhouettes(points, labels).mean()
+    assert sweep.silhouettes[k] == pytest.approx(exact, abs=0.005)
 
 
 def test_the_partitioning_of_the_customers_does_not_change_the_clusters(analysis, sweep):

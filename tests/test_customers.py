@@ -11,6 +11,7 @@ from custlens import CustomerAnalysis, Rules
 from custlens.operators import cohorts, concentration, profiling, rfm
 from custlens.operators.valuation import SLIPPING_HIGH_VALUE
 from custlens.plans.hindsight import MonthlyHistory
+from custlens.queries.tables import landed_sales
 from tests.support import assert_same_rows, line, raw_table, rows, table
 
 
@@ -55,7 +56,8 @@ def test_a_shop_can_bring_its_own_segments_if_they_cover_everyone(spark):
     lines = [line(customer_id=number, price=float(number)) for number in range(1, 6)]
     big, rest = rfm.SegmentRule("Big", m=(5,)), rfm.SegmentRule("Rest")
     summary = analyse(spark, lines, segments=[big, rest]).segment_summary
-    assert rows(summary, "segment", "n_customers", "revenue") == [("Rest", 4, 10.0), ("Big", 1, 5.0)]
+    sizes = rows(summary, "segment", "n_customers", "revenue")
+    assert sizes == [("Rest", 4, 10.0), ("Big", 1, 5.0)]
     with pytest.raises(ValueError, match="r=1, f=1, m=1"):
         rfm.with_segment(summary, [big])
 
@@ -108,7 +110,7 @@ def test_active_months_are_right_for_histories_of_any_length(spark, span):
 
 
 def test_each_month_of_the_history_equals_a_refresh_at_its_end(spark, odd_shop):
-    clean = CustomerAnalysis.of_raw(spark.read.parquet(f"{odd_shop}/transactions_raw.parquet")).clean
+    clean = landed_sales(spark, odd_shop)
     then = CustomerAnalysis(clean.where("invoice_date < '2023-10-01'"), Rules(horizon_months=3)).clv
     months = [date(2023, 9, 1), date(2024, 2, 1)]
     valued = MonthlyHistory(clean).valuations(months, horizon_months=3)

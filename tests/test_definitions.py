@@ -1,5 +1,7 @@
 """Every query that has a SQL definition returns what that definition returns in DuckDB."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from custlens.queries import definitions
@@ -23,20 +25,29 @@ WITHOUT_ROWS = (
     "stream_segment_summary",
     "targeting_list",
 )
+CASES = [
+    *(("odd_shop", name) for name in definitions.defined_queries()),
+    *(("empty_shop", name) for name in WITHOUT_ROWS),
+]
 
 
 def check(spark, name: str, data_dir: str) -> None:
     assert_matches_sql(all_queries()[name](spark, data_dir), definitions.definition(name), data_dir)
 
 
-@pytest.mark.parametrize("name", definitions.defined_queries())
-def test_query_matches_its_definition_on_awkward_rows(spark, odd_shop, name):
-    check(spark, name, odd_shop)
+@pytest.fixture(scope="module")
+def checks(request, spark, odd_shop, empty_shop):
+    """The outcome of each selected case. Tables this small leave room for several at once."""
+    shops = {"odd_shop": odd_shop, "empty_shop": empty_shop}
+    selected = [item for item in request.session.items if "checks" in item.fixturenames]
+    cases = [(item.callspec.params["shop"], item.callspec.params["name"]) for item in selected]
+    with ThreadPoolExecutor(4) as pool:
+        return {(shop, name): pool.submit(check, spark, name, shops[shop]) for shop, name in cases}
 
 
-@pytest.mark.parametrize("name", WITHOUT_ROWS)
-def test_query_matches_its_definition_without_rows(spark, empty_shop, name):
-    check(spark, name, empty_shop)
+@pytest.mark.parametrize(("shop", "name"), CASES)
+def test_query_matches_its_definition(checks, shop, name):
+    checks[shop, name].result()
 
 
 @pytest.mark.parametrize("name", ["customer_clv", "ingest_workbook", "read_csv_lines"])

@@ -18,7 +18,7 @@ def invented_base(spark, customers: int):
             "id * id - 500 AS customer_id",
             "bigint(pow(rand(1), -0.8)) AS n_orders",
             "bigint(rand(2) * 900) AS n_line_items",
-            "CAST(IF(rand(3) < 0.3, 19.99, pow(rand(4), -0.9) - 1) AS DECIMAL(38, 4)) total_revenue",
+            "IF(rand(3) < 0.3, 19.99, pow(rand(4), -0.9) - 1)::DECIMAL(38, 4) AS total_revenue",
             "CAST(NULL AS BIGINT) AS tenure_days",
             "IF(rand(5) < 0.25, NULL, bigint(rand(6) * 6)) AS days_since_last_order",
         )
@@ -40,7 +40,8 @@ def test_quartiles_are_within_their_rank_error(base):
             continue
         assert (low, high) == (values[0], values[-1])
         for share, found in zip((0.25, 0.5, 0.75), quartiles):
-            assert values[int((share - 2e-4) * count)] <= found <= values[int((share + 2e-4) * count)]
+            below, above = (values[int((share + slack) * count)] for slack in (-2e-4, 2e-4))
+            assert below <= found <= above
 
 
 def test_score_borders_are_close_to_the_exact_ones_even_inside_ties(base):
@@ -57,7 +58,8 @@ def test_the_scores_of_a_few_customers_are_at_most_one_place_off(spark, customer
     base = invented_base(spark, customers)
     exact, estimated = rfm.with_scores(base), estimates.with_estimated_scores(base)
     for score, order in rfm.score_orders().items():
-        wanted, found = (rows(side.orderBy(order, "customer_id"), score) for side in (exact, estimated))
+        wanted = rows(exact.orderBy(order, "customer_id"), score)
+        found = rows(estimated.orderBy(order, "customer_id"), score)
         assert len(found) == customers
         assert all(value in wanted[max(at - 1, 0) : at + 2] for at, value in enumerate(found))
 
@@ -82,7 +84,8 @@ def test_pareto_points_without_revenue_or_customers(spark):
 def test_distinct_counts_are_close_and_unmoved_by_repeats(spark):
     clean = materialize(
         spark.range(200_000).selectExpr(
-            "IF(id < 3, NULL, timestamp_ntz'2024-01-01' + make_dt_interval(id DIV 4000)) invoice_date",
+            "IF(id < 3, NULL, timestamp_ntz'2024-01-01' + make_dt_interval(id DIV 4000))"
+            " AS invoice_date",
             "IF(id < 3, '', string(id DIV 2)) AS invoice",
             "bigint(rand(1) * 50000) AS customer_id",
             "1 AS revenue",

@@ -23,7 +23,8 @@ def test_line_amount_is_exact_for_ordinary_and_extreme_lines(spark):
     found = table(spark, lines, "quantity long, price double").select("*", numbers.line_amount())
     with localcontext(prec=50):
         for quantity, price, amount in found.collect():
-            assert amount == quantity * Decimal(repr(price)).quantize(Decimal("1e-4"), ROUND_HALF_UP)
+            rounded = Decimal(repr(price)).quantize(Decimal("1e-4"), ROUND_HALF_UP)
+            assert amount == quantity * rounded
 
 
 def test_line_amount_is_null_without_a_finite_price(spark):
@@ -47,13 +48,21 @@ def test_a_ratio_is_rounded_once(spark, places):
         assert even * 10**places == round(shifted)
 
 
+@pytest.mark.parametrize("kind", ["long", "decimal(38,4)"])
+def test_a_percentage_rounds_true_halves_up(spark, kind):
+    expected = {(1, 800): 0.13, (10**9, 800 * 10**9 + 1): 0.12, (2, 3): 66.67, (7, 7): 100.0}
+    parts = table(spark, expected, f"part {kind}, whole {kind}")
+    shares = rows(parts.select(numbers.percentage("part", "whole", 2)))
+    assert [share for (share,) in shares] == list(expected.values())
+
+
 def test_a_share_of_nothing_is_null(spark):
     parts = table(spark, [(1, 0), (1, None), (None, 2)], "part long, whole long")
     assert rows(parts.select(numbers.percentage("part", "whole", 2))) == [(None,)] * 3
 
 
 def test_day_and_month_counts_go_by_calendar_boundaries(spark):
-    start, end = dates.time_literal("2024-01-31 23:00:00"), dates.time_literal("2024-02-01 01:00:00")
+    start, end = map(dates.time_literal, ("2024-01-31 23:00:00", "2024-02-01 01:00:00"))
     counts = spark.range(1).select(dates.days_from(start, end), dates.months_from(start, end))
     assert rows(counts) == [(1, 1)]
 

@@ -30,15 +30,14 @@ def test_a_batch_that_comes_again_changes_no_file(spark, folder):
 
     store = feed.upsert_customer_base(raw, [batch], folder)
     assert file_states(folder) == before
-    assert sorted(rows(store.changes(), "customer_id", "n_orders", "n_line_items", "change_kind")) == [
-        (1, 1, 2, "updated"),
-        (2, 1, 1, "inserted"),
-    ]
+    changes = rows(store.changes(), "customer_id", "n_orders", "n_line_items", "change_kind")
+    assert sorted(changes) == [(1, 1, 2, "updated"), (2, 1, 1, "inserted")]
 
 
 def test_the_customer_base_catches_up_after_a_stop_inside_a_batch(spark, tmp_path):
     raw, folder = raw_table(spark, [line()]), str(tmp_path)
-    store = feed.upsert_customer_base(raw, [feed_table(spark, [line(line_id=1, invoice="2")])], folder)
+    batch = feed_table(spark, [line(line_id=1, invoice="2")])
+    store = feed.upsert_customer_base(raw, [batch], folder)
     (tmp_path / "customer_base" / "batch=1" / "_SUCCESS").unlink()
     LineStore(spark, folder).merge(feed_table(spark, [line(line_id=2, invoice="2")]))
     assert rows(store.base(), "n_orders", "n_line_items") == [(1, 1)]

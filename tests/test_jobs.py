@@ -137,6 +137,7 @@ def test_the_order_of_an_export_runs_through_its_files_and_their_blocks(
     spark, folder, setting, monkeypatch
 ):
     monkeypatch.setattr(ranking, "RANGE_ROWS", 100)
+    monkeypatch.setattr(ranking, "TASK_ROWS", 400)
     ranked = ranking.with_positions(spark.range(5000), [ranking.descending(F.col("id"))])
     export = write_csv(ranked.select("id"), folder, "countdown")
     assert len(list(Path(export.path).glob("*.csv"))) > 10
@@ -151,6 +152,17 @@ def test_an_empty_export_keeps_its_header(spark, tmp_path):
     assert [part.read_text() for part in tmp_path.glob("nobody/*.csv")] == ["id\n"]
 
 
+def test_an_output_that_holds_someone_elses_file_is_not_replaced(spark, tmp_path):
+    write_csv(spark.range(5), str(tmp_path), "numbers")
+    (tmp_path / "numbers" / "notes.txt").write_text("keep me")
+    (tmp_path / "plain_file").write_text("keep me too")
+    before = file_states(tmp_path)
+    for name in ("numbers", "plain_file"):
+        with pytest.raises(FileExistsError):
+            write_csv(spark.range(5), str(tmp_path), name)
+    assert file_states(tmp_path) == before
+
+
 @pytest.mark.parametrize("name", ["", ".", "..", "../other", "a/b", "*"])
 def test_an_output_name_cannot_reach_beyond_its_own_folder(name):
     with pytest.raises(ValueError):

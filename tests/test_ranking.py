@@ -31,7 +31,7 @@ def accounts(spark):
     return materialize(table(spark, made, schema).repartition(5))
 
 
-@pytest.fixture(params=[40, 250_000], ids=["sliced", "whole_bands"])
+@pytest.fixture(params=[40, ranking.RANGE_ROWS], ids=["sliced", "whole_bands"])
 def range_rows(request, monkeypatch):
     monkeypatch.setattr(ranking, "RANGE_ROWS", request.param)
     return request.param
@@ -53,6 +53,7 @@ def test_positions_ranks_and_running_totals(accounts, range_rows):
 
 def test_a_large_group_of_ties_is_split_over_tasks(accounts, monkeypatch):
     monkeypatch.setattr(ranking, "RANGE_ROWS", 20)
+    monkeypatch.setattr(ranking, "TASK_ROWS", 80)
     ranked = ranking.with_positions(accounts, [F.col("amount"), F.col("id")])
     placed = rows(ranked.select("amount", "position", F.spark_partition_id()))
     tasks = [task for amount, _, task in placed if amount == 19.99]

@@ -22,7 +22,7 @@ from tests.support import assert_same_rows, line, raw_table, rows, table
 NOON = datetime(2024, 5, 17, 12)
 
 
-def record(quantity="2", date="2024-05-17 12:00:00", price="1.5", customer="7.0", text="JAR") -> str:
+def record(quantity="2", date="2024-05-17 12:00:00", price="1.5", customer="7.0", text="JAR"):
     return f"0042,85123A,{text},{quantity},{date},{price},{customer},Norland"
 
 

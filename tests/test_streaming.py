@@ -33,6 +33,14 @@ def test_a_copy_is_dropped_and_an_old_line_is_kept_however_late_they_come(spark,
     assert all(spark.conf.get(key, None) is None for key in STATE_SETTINGS)
 
 
+def test_a_storm_of_copies_is_thinned_out_before_the_shuffle(spark, deliver, folder):
+    inbox = deliver(*[line(line_id=1)] * 5000, line(line_id=2))
+    query = CleanLinesStream(spark, folder).start(inbox)
+    query.awaitTermination()
+    (state,) = query.lastProgress.stateOperators
+    assert (state.numRowsUpdated, state.customMetrics["numDroppedDuplicateRows"]) == (2, 0)
+
+
 def test_a_batch_that_was_stored_but_not_confirmed_counts_once(spark, deliver, folder):
     class FailsAfterStoring(MonthlyKpiStream):
         def apply(self, batch, clean):

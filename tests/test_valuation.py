@@ -44,7 +44,8 @@ def test_expected_active_months(spark, rates, horizon, by_age):
 
 def test_a_mistyped_far_month_does_not_blow_up_a_scenario(spark):
     estimates = [("typo", 2, 50.0), ("typo", 2**63 - 1, 10.0)]
-    typed = table(spark, estimates, "scenario string, months_since_acquisition long, assumed_pct double")
+    layout = "scenario string, months_since_acquisition long, assumed_pct double"
+    typed = table(spark, estimates, layout)
     assert sorted(rows(scenarios.curves_with_multipliers(scenarios.scenario_curves(typed)))) == [
         ("typo", 0, 1.0, 6.5),
         ("typo", 2, 0.5, 12.0),
