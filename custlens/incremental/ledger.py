@@ -17,6 +17,7 @@ def touched_by(batch: DataFrame, ledger: DataFrame, keys: Sequence[str]) -> Data
 
 
 def unseen(batch: DataFrame, ledger: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows of the batch whose keys the ledger does not hold."""
-    known = touched_by(batch, ledger.select(*keys), keys)
-    return batch.join(known, list(keys), "left_anti")
+    """The rows of the batch that have all their keys, and whose keys the ledger does not hold."""
+    # The semi join implies this filter. Stating it lets both joins share the work on the batch.
+    keyed = batch.where(" AND ".join(f"{key} IS NOT NULL" for key in keys))
+    return keyed.join(touched_by(keyed, ledger.select(*keys), keys), list(keys), "left_anti")

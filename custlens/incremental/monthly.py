@@ -48,7 +48,7 @@ class MonthlyKpiStore:
 
         def first_sightings(column: str, count: str) -> DataFrame:
             key = ["invoice_month", column]
-            return unseen(sales.select(*key).dropna(), earlier, key).withColumn(count, F.lit(1))
+            return unseen(sales.select(*key), earlier, key).withColumn(count, F.lit(1))
 
         additions = stack_by_name(
             self.table.read_latest(before=batch),

@@ -1,15 +1,16 @@
 """Hold the value projection against what customers went on to spend, and correct it."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from custlens.functions.frames import collect_at_most, small_table
+from custlens.functions.dates import month_start
+from custlens.functions.frames import collect_at_most, gathered, small_table
 from custlens.functions.numbers import sum_or_zero
-from custlens.operators.campaigns import HOLDOUT, TREATMENT, of_arm
+from custlens.operators.campaigns import HOLDOUT, TREATMENT, UNKNOWN_ARM, first_enrolments, of_arm
 from custlens.operators.rfm import TOP_SCORE
 
-# A segment's own evidence and that of all segments weigh the same at this many holdout members.
-PRIOR_MEMBERS = 50
+# A segment's own evidence and that of all segments weigh the same at this many customers.
+PRIOR_CUSTOMERS = 50
 
 
 def projection_errors(clv: DataFrame, later_lines: DataFrame) -> DataFrame:
@@ -29,45 +30,71 @@ def projection_errors(clv: DataFrame, later_lines: DataFrame) -> DataFrame:
     )
 
 
-def campaign_evidence(members: DataFrame) -> DataFrame:
-    """Per segment, what campaign members were expected to spend and what they spent, by arm.
+def arms_by_refresh(enrolments: DataFrame) -> DataFrame:
+    """Each member's `arm`, under the `as_of_month` of the last refresh before the enrolment.
 
-    `members` holds each member's `arm`, `segment`, `expected` and `revenue`. The result has one
-    more row, with a null segment, for all segments together.
+    Someone in several campaigns of one month is a holdout only if held out of them all.
     """
+    refresh = F.add_months(month_start("enrolled_at"), -1).alias("as_of_month")
+    arm = (
+        F.when(F.bool_and(F.col("arm") == HOLDOUT), HOLDOUT)
+        .when(F.bool_or(F.col("arm") == TREATMENT), TREATMENT)
+        .otherwise(UNKNOWN_ARM)
+    )
+    return first_enrolments(enrolments).groupBy(refresh, "customer_id").agg(arm.alias("arm"))
+
+
+def campaign_evidence(customers: DataFrame) -> DataFrame:
+    """Per segment, the ratio of actual to projected revenue, had there been no campaign.
 
-    def total(arm: str, name: str) -> Column:
-        return sum_or_zero(of_arm(arm, F.col(name))).cast("double")
+    `customers` has a row per `as_of_month` and customer, with `segment`, `projected`, `actual` and
+    an `arm` that is null outside the campaigns. Treated members spent more than they would have
+    alone, and members were picked for being quiet, so neither arm speaks for a segment. Instead,
+    the holdouts stand in for all members, and everyone else counts as themselves. A month without
+    holdouts gives no evidence. The row with a null segment covers all segments.
+    """
+    groups = customers.groupBy("as_of_month", "segment", "arm").agg(
+        F.count("*").alias("size"),
+        *(sum_or_zero(name).cast("double").alias(name) for name in ("projected", "actual")),
+    )
+    month, size, is_member = Window.partitionBy("as_of_month"), F.col("size"), F.isnotnull("arm")
+    members = F.sum(F.when(is_member, size)).over(month)
+    holdouts = F.sum(of_arm(HOLDOUT, size)).over(month)
 
-    return members.rollup("segment").agg(
-        F.count_if(F.col("arm") == HOLDOUT).alias("holdout_members"),
-        total(HOLDOUT, "expected").alias("holdout_expected"),
-        total(HOLDOUT, "revenue").alias("holdout_actual"),
-        F.try_divide(total(TREATMENT, "revenue"), total(TREATMENT, "expected")).alias(
-            "treated_ratio"
-        ),
+    def ratio(weight: Column) -> Column:
+        return F.try_divide(F.sum(weight * F.col("actual")), F.sum(weight * F.col("projected")))
+
+    untreated = F.when(is_member, of_arm(HOLDOUT, F.col("stands_for"))).otherwise(1)
+    return (
+        gathered(groups)
+        .withColumn("stands_for", members / holdouts)
+        .where(F.isnotnull("stands_for"))
+        .rollup("segment")
+        .agg(
+            sum_or_zero(F.when(untreated > 0, size)).alias("untreated_customers"),
+            ratio(untreated).alias("untreated_ratio"),
+            ratio(of_arm(HOLDOUT, F.lit(1))).alias("holdout_ratio"),
+            ratio(of_arm(TREATMENT, F.lit(1))).alias("treated_ratio"),
+        )
     )
 
 
 def recalibrate(
-    clv: DataFrame, evidence: DataFrame, prior_members: int = PRIOR_MEMBERS
+    clv: DataFrame, evidence: DataFrame, prior_customers: int = PRIOR_CUSTOMERS
 ) -> DataFrame:
-    """Scale every customer's projection by how far the holdouts of their segment lived up to it.
+    """Scale every customer's projection by how far their segment lived up to past ones.
 
-    Only holdouts count, because the projection is what a customer is worth if left alone. A
-    segment's ratio of actual to expected revenue is pulled towards the ratio of all segments, the
-    more so the fewer holdouts it has. Without any evidence the factor is 1. `treated_ratio` shows
-    the same ratio for treated members, for comparison.
+    A segment's ratio is pulled towards that of all segments, the more so the fewer customers it
+    rests on. Without any evidence the factor is 1. The ratios of the two arms are shown beside it.
     """
     rows = collect_at_most(evidence, TOP_SCORE**3 + 1, "segments")
-    overall = next((row for row in rows if row.segment is None and row.holdout_expected), None)
-    pooled = overall.holdout_actual / overall.holdout_expected if overall else 1.0
+    ratios = {row.segment: row.untreated_ratio for row in rows if row.untreated_ratio is not None}
+    pooled = ratios.get(None, 1.0)
     per_segment = small_table(clv.sparkSession, rows, evidence.schema)
 
-    members = F.coalesce("holdout_members", F.lit(0))
-    own = F.try_divide("holdout_actual", "holdout_expected")
-    weight = F.try_divide(members, members + prior_members)
-    factor = F.coalesce(weight * own + (1 - weight) * pooled, F.lit(pooled))
+    customers = F.coalesce("untreated_customers", F.lit(0))
+    trust = F.try_divide(customers, customers + prior_customers)
+    factor = F.coalesce(trust * F.col("untreated_ratio") + (1 - trust) * pooled, F.lit(pooled))
 
     def scaled(name: str) -> Column:
         return F.bround(F.col(name).cast("double") * factor, 2)
@@ -78,8 +105,8 @@ def recalibrate(
         "is_slipping_high_value",
         "projected_12m_value",
         "revenue_at_stake",
-        members.alias("holdout_members"),
-        own.alias("holdout_ratio"),
+        customers.alias("untreated_customers"),
+        "holdout_ratio",
         "treated_ratio",
         factor.alias("calibration_factor"),
         scaled("projected_12m_value").alias("recalibrated_12m_value"),

@@ -48,6 +48,7 @@ def running_totals(clean: DataFrame) -> DataFrame:
     return months.select(
         "customer_id",
         "month",
+        F.col("revenue").alias("month_revenue"),
         F.lead("month").over(in_time).alias("next_month"),
         F.min("first").over(so_far).alias("first_order_date"),
         F.col("last").alias("last_order_date"),
@@ -74,6 +75,16 @@ def monthly_bases(running: DataFrame) -> DataFrame:
     return counted.select(months[F.col("index")].alias("as_of_month"), *BASE_COLUMNS)
 
 
+def revenue_ahead(running: DataFrame, horizon_months: int) -> DataFrame:
+    """Each customer's `actual` revenue in the months after each `as_of_month`, if there was any."""
+    earlier = [F.add_months("month", -ahead) for ahead in range(1, horizon_months + 1)]
+    return (
+        running.withColumn("as_of_month", F.explode(F.array(*earlier)))
+        .groupBy("as_of_month", "customer_id")
+        .agg(F.sum("month_revenue").alias("actual"))
+    )
+
+
 def segment_migration(history: DataFrame) -> DataFrame:
     """Customers and revenue for each move from one month's segment to the next month's.
 

@@ -1,25 +1,13 @@
 """Exact positions, running totals and quantiles of a whole table, without a single-task sort.
 
-A window that is ordered but not partitioned sends every row to one task. Here the sort order is
-cut into consecutive ranges instead:
+A window that is ordered but not partitioned sends every row to one task. Here windows run within
+ranges of the sort order, and add the rows and the amount that are known to precede their range.
 
-1. Rows fall into logarithmic bands of the first sort key, and one aggregation counts each band.
-2. A range with too many rows is sliced evenly along the first key that varies within it, and
-   counted again. A third of all customers with exactly one order is thus split by customer id.
-3. The counts say how many rows precede each range. Windows run within ranges and add that offset.
-
-A range is a pure function of the keys, so a retried task sees the same rows. Only a line of counts
-per range leaves the executors. Each function reads its input at least twice: pass a checkpointed
-or stored table, or a projection of one.
-
-Sort keys are finite numbers, ascending, and together unique within a group. A key may be null only
-if it is null for all rows that agree on the keys before it.
+These functions read their input at least twice: pass a checkpointed or stored table, or a
+projection of one. See `ranges` for what makes a sort key.
 """
 
-import itertools
-import math
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
 from decimal import Context, Decimal
 from typing import NamedTuple
 
@@ -27,16 +15,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, LongType, StructType
 
-from custlens.functions.frames import collect_at_most, constant, evaluated_once, small_table
+from custlens.functions.frames import constant, evaluated_once, small_table
 from custlens.functions.numbers import as_money
+from custlens.operators.ranges import RangedRows
 from custlens.schema import MONEY, columns
 
-# A range may hold this many rows, or this share of a table so large that the share is more.
-RANGE_ROWS = 32_768
-RANGE_SHARE = 1 / 4_000
-SLICES_PER_FULL_RANGE = 16
-MAX_RANGES = 500_000
-BANDS_PER_LOG_UNIT = 8
 TASK_ROWS = 1_000_000
 # Spark numbers output files with five digits, and their names must sort in the order of the tasks.
 MAX_TASKS = 99_999
@@ -57,31 +40,6 @@ class Selection(NamedTuple):
     keys: list[tuple]
 
 
-@dataclass(frozen=True)
-class _Range:
-    """A run of consecutive rows in the sort order of one group."""
-
-    group: tuple
-    number: int
-    size: int
-    rows_before: int
-    group_size: int
-    amount: Decimal
-    lows: tuple
-    highs: tuple
-
-    def holds(self, positions: Positions) -> list[int]:
-        wanted = positions(self.group_size)
-        return [position for position in wanted if 0 < position - self.rows_before <= self.size]
-
-    def span(self) -> tuple[int, float, float]:
-        """The first key that varies in the range, with its lowest value and its extent."""
-        for index, (low, high) in enumerate(zip(self.lows, self.highs, strict=True)):
-            if low != high:
-                return index, float(low), float(high) - float(low)
-        return 0, 0.0, 0.0
-
-
 def descending(value: Column) -> Column:
     """A sort key that puts large values first and nulls last."""
     return F.coalesce(-value, F.lit(_LAST))
@@ -103,8 +61,8 @@ def with_positions(
     Adds `position` from 1, `rank` (shared by rows that tie on the first key), `n_rows`, and the
     `running_total` and `grand_total` of `amount`, which must not be null.
     """
-    rows = rows.withColumn("_amount", as_money(F.lit(0) if amount is None else amount))
-    cut = _Cut(rows, order, by=(), amount=F.sum("_amount"))
+    amounts = rows.withColumn("_amount", as_money(F.lit(0) if amount is None else amount))
+    cut = RangedRows(amounts, order, amount="_amount")
     cut.refine(lambda _: True)
 
     n_rows = sum(part.size for part in cut.ranges)
@@ -136,7 +94,7 @@ def with_positions(
         placed.repartitionById(tasks, "_task")
         .withColumns(added)
         .sortWithinPartitions("_task", "_range", *cut.keys)
-        .select(*rows.columns[:-1], *added)
+        .select(*rows.columns, *added)
     )
 
 
@@ -148,13 +106,17 @@ def keys_at(
     Only the ranges that hold such a position are shuffled. The `by` columns must not be null and
     must have few values, such as months or segments.
     """
-    cut = _Cut(rows, order, by)
-    cut.refine(lambda part: bool(part.holds(positions)))
-
-    wanted = [(part, part.rows_before, part.holds(positions)) for part in cut.ranges]
+    cut = RangedRows(rows, order, by)
+    cut.refine(lambda part: bool(part.holds(positions(part.group_size))))
+
+    wanted = [
+        (part, part.rows_before, held)
+        for part in cut.ranges
+        if (held := part.holds(positions(part.group_size)))
+    ]
     in_range = Window.partitionBy(*by, "_range").orderBy(*cut.keys)
     picked = (
-        cut.attach([row for row in wanted if row[-1]], "_rows_before long, _wanted array<long>")
+        cut.attach(wanted, "_rows_before long, _wanted array<long>")
         .withColumn("_position", F.col("_rows_before") + F.row_number().over(in_range))
         .where(F.array_contains("_wanted", F.col("_position")))
         .select(*by, "_position", F.struct(*cut.keys))
@@ -226,77 +188,3 @@ def with_tiles_from_borders(
         return F.expr(" + ".join(["1L", *passed]))
 
     return evaluated_once(keyed, {name: tile(name) for name in keys}).drop("_ends")
-
-
-class _Cut:
-    """Rows labelled with a `_range` number that ascends with their sort order."""
-
-    def __init__(
-        self,
-        rows: DataFrame,
-        order: Sequence[Column],
-        by: Sequence[str],
-        amount: Column | None = None,
-    ):
-        self.by = list(by)
-        self.keys = [f"_key{index}" for index in range(len(order))]
-        self.amount = F.lit(0) if amount is None else amount
-        lead = F.col(self.keys[0]).cast("double")
-        band = F.floor(F.signum(lead) * F.log1p(F.abs(lead)) * BANDS_PER_LOG_UNIT)
-        keyed = rows.withColumns(dict(zip(self.keys, order, strict=True)))
-        # A range that cannot be null spares each join a null check that repeats its whole formula.
-        self.rows = keyed.withColumn("_range", F.coalesce(band, F.lit(0)))
-        self.ranges = self._count()
-        n_rows = sum(part.size for part in self.ranges)
-        self.row_limit = max(RANGE_ROWS, math.ceil(n_rows * RANGE_SHARE))
-
-    def refine(self, will_be_sorted: Callable[[_Range], bool]) -> None:
-        """Slice the ranges that will be sorted, for as long as one of them is too large."""
-
-        def slices(part: _Range) -> int:
-            can_be_sliced = will_be_sorted(part) and part.span()[2] > 0
-            return 1 + SLICES_PER_FULL_RANGE * part.size // self.row_limit if can_be_sliced else 1
-
-        while any(slices(part) > SLICES_PER_FULL_RANGE for part in self.ranges):
-            self._slice([slices(part) for part in self.ranges])
-            self.ranges = self._count()
-
-    def attach(self, entries: Sequence[tuple], layout: str) -> DataFrame:
-        """Join (range, *values) entries to the rows of these ranges. MAX_RANGES bounds them."""
-        on = [*self.by, "_range"]
-        schema = StructType([*(self.rows.schema[name] for name in on), *StructType.fromDDL(layout)])
-        table = [(*part.group, part.number, *values) for part, *values in entries]
-        return self.rows.join(F.broadcast(small_table(self.rows.sparkSession, table, schema)), on)
-
-    def _count(self) -> list[_Range]:
-        summary = self.rows.groupBy(*self.by, "_range").agg(
-            F.count("*").alias("_size"),
-            self.amount.alias("_total"),
-            F.struct(*map(F.min, self.keys)).alias("_lows"),
-            F.struct(*map(F.max, self.keys)).alias("_highs"),
-        )
-        width = len(self.by)
-        counted = collect_at_most(summary, MAX_RANGES, "ranges of the sort order")
-        counted.sort(key=lambda row: row[: width + 1])
-        ranges = []
-        for group, members in itertools.groupby(counted, key=lambda row: row[:width]):
-            parts = [row[width:] for row in members]
-            group_size, before = sum(size for _, size, *_ in parts), 0
-            for number, size, amount, lows, highs in parts:
-                ranges.append(_Range(group, number, size, before, group_size, amount, lows, highs))
-                before += size
-        return ranges
-
-    def _slice(self, slices: Sequence[int]) -> None:
-        rules, first = [], 0
-        for part, count in zip(self.ranges, slices, strict=True):
-            key_index, low, extent = part.span()
-            rules.append((part, first, first + count - 1, key_index, low, extent / count or None))
-            first += count
-        ruled = self.attach(rules, "_first long, _last long, _on int, _low double, _width double")
-        key = F.array(*(F.col(name).cast("double") for name in self.keys))[F.col("_on")]
-        step = F.coalesce(F.floor((key - F.col("_low")) / F.col("_width")), F.lit(0))
-        number = F.least(F.col("_first") + step, F.col("_last"))
-        self.rows = ruled.withColumn("_range", F.coalesce(number, F.lit(0))).select(
-            *self.rows.columns
-        )

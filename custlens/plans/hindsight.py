@@ -1,21 +1,23 @@
 """Analyses as of an earlier time, which see only the lines that were dated by then."""
 
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from custlens.functions.dates import MAX_MONTHS, month_start, time_literal
+from custlens.functions.dates import MAX_MONTHS, month_start, months_from, time_literal
 from custlens.functions.frames import distinct_values, with_totals
-from custlens.operators import calibration, campaigns, cohorts, history, rfm, survival
+from custlens.operators import calibration, cohorts, history, rfm, survival
 from custlens.operators.customers import snapshot_date
 from custlens.operators.scenarios import value_under_curves
-from custlens.operators.valuation import DAYS_PER_MONTH, with_monthly_value
+from custlens.operators.valuation import with_monthly_value
 from custlens.plans.analysis import CustomerAnalysis
 from custlens.plans.lineage import materialize, store
 from custlens.plans.parallel import run_together, shared_step
 from custlens.rules import DEFAULT_RULES, Rules
 
+CAMPAIGN_MONTHS = 3
+
 
 class MonthlyHistory:
     """Every month-end refresh that could have been run on these lines, from a single scan."""
@@ -74,38 +76,28 @@ def recalibrate_from_campaigns(
     clean: DataFrame,
     enrolments: DataFrame,
     rules: Rules = DEFAULT_RULES,
-    window_days: int = campaigns.WINDOW_DAYS,
+    campaign_months: int = CAMPAIGN_MONTHS,
 ) -> DataFrame:
-    """Correct today's projections by how past ones fared among campaign members.
+    """Correct today's projections by how those before each campaign fared.
 
-    Each member is held against the projection of the month-end before their enrolment, over a
-    horizon as long as the campaign window. Members whose window is still open, and those whom that
-    refresh did not know, give no evidence.
+    Everyone is valued as of the month-end before a campaign, for as many months as it runs, and
+    held against what they then spent. A campaign gives evidence only once those months are over.
     """
-    # Three analyses read the sales, and none of them needs the single lines of an order.
+    # Two analyses read the sales, and neither needs the single lines of an order.
     orders = clean.groupBy("customer_id", "invoice", "invoice_date")
     sales = store(orders.agg(F.sum("revenue").alias("revenue")))
-    analysis, past = CustomerAnalysis(sales, rules), MonthlyHistory(sales, rules)
-    refresh_month = F.add_months(month_start("enrolled_at"), -1).alias("as_of_month")
-    months_ahead = max(1, round(window_days / DAYS_PER_MONTH))
-    window_share = window_days / DAYS_PER_MONTH / months_ahead
-
-    def past_projections() -> DataFrame:
-        months = distinct_values(enrolments, refresh_month, MAX_MONTHS, "months of enrolment")
-        expected = F.col("projected_12m_value").cast("double") * window_share
-        return past.valuations(months, months_ahead).select(
-            "as_of_month", "customer_id", "segment", expected.alias("expected")
-        )
-
-    clv, projections, outcomes = run_together(
-        analysis.spark,
-        lambda: analysis.clv,
-        past_projections,
-        lambda: campaigns.member_outcomes(enrolments, sales, window_days),
-    )
-    has_ended = F.col("enrolled_at") + timedelta(window_days) <= time_literal(analysis.snapshot)
-    members = outcomes.where(has_ended).select("*", refresh_month)
-    evidence = calibration.campaign_evidence(
-        members.join(projections, ["as_of_month", "customer_id"])
+    today, past = CustomerAnalysis(sales, rules), MonthlyHistory(sales, rules)
+    clv, _ = run_together(today.spark, lambda: today.clv, lambda: past.running_totals)
+
+    arms = calibration.arms_by_refresh(enrolments)
+    ended = arms.where(months_from("as_of_month", time_literal(today.snapshot)) > campaign_months)
+    months = distinct_values(ended, "as_of_month", MAX_MONTHS, "months of enrolment")
+    actual = history.revenue_ahead(past.running_totals, campaign_months)
+    key = ["as_of_month", "customer_id"]
+    customers = (
+        past.valuations(months, campaign_months)
+        .withColumnRenamed("projected_12m_value", "projected")
+        .join(actual.where(F.col("as_of_month").isin(months)), key, "left")
+        .join(arms, key, "left")
     )
-    return calibration.recalibrate(clv, evidence)
+    return calibration.recalibrate(clv, calibration.campaign_evidence(customers))

@@ -36,7 +36,7 @@ def campaign_profit_verdict(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clv_recalibration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each customer's projection, corrected by how past ones fared in the campaign holdouts."""
+    """Each customer's projection, corrected by how past ones fared, net of campaign effects."""
     clean = current_analysis(spark, data_dir).clean
     enrolments = table(spark, data_dir, "campaign_members")
     return decimals_to_doubles(recalibrate_from_campaigns(clean, enrolments))

@@ -1,5 +1,8 @@
 """Queries that store a table of the landed lines and then update it from the feed."""
 
+from collections.abc import Callable
+from typing import TypeVar
+
 from pyspark.sql import DataFrame, SparkSession
 
 from custlens.functions.numbers import decimals_to_doubles
@@ -7,28 +10,24 @@ from custlens.jobs import feed
 from custlens.plans.lineage import working_folder
 from custlens.queries.tables import current_analysis, feed_lines, landed_analysis, raw_lines
 
+Store = TypeVar("Store")
+
 
 def merge_feed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the feed into the stored clean lines, and total them per month of sale."""
-    store = feed.merge_lines(
-        raw_lines(spark, data_dir), _deliveries(spark, data_dir), working_folder(spark)
-    )
+    store = _run_twice(feed.merge_lines, spark, data_dir)
     return decimals_to_doubles(store.monthly_totals())
 
 
 def customer_base_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the feed into the stored customer base, and say what changed for whom."""
-    store = feed.upsert_customer_base(
-        raw_lines(spark, data_dir), _deliveries(spark, data_dir), working_folder(spark)
-    )
+    store = _run_twice(feed.upsert_customer_base, spark, data_dir)
     return decimals_to_doubles(store.changes())
 
 
 def cohort_retention_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the feed to the stored retention table, and show each cell's earlier rate."""
-    store = feed.upsert_retention(
-        raw_lines(spark, data_dir), _deliveries(spark, data_dir), working_folder(spark)
-    )
+    store = _run_twice(feed.upsert_retention, spark, data_dir)
     return decimals_to_doubles(store.changes())
 
 
@@ -38,7 +37,9 @@ def target_list_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return decimals_to_doubles(feed.refresh_target_list(old, new, working_folder(spark)))
 
 
-def _deliveries(spark: SparkSession, data_dir: str) -> list[DataFrame]:
-    """A batch per month. The newest month is still open, so the next run delivers it again."""
+def _run_twice(job: Callable[..., Store], spark: SparkSession, data_dir: str) -> Store:
+    """A batch per month. The newest month is still open, so a second run delivers it again."""
+    raw, folder = raw_lines(spark, data_dir), working_folder(spark)
     batches = feed.monthly_batches(feed_lines(spark, data_dir))
-    return batches + batches[-1:]
+    job(raw, batches, folder)
+    return job(raw, batches[-1:], folder)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from custlens import cli, full_refresh, open_catalog
 from custlens.jobs import ingest, refresh
-from custlens.operators import ranking
+from custlens.operators import ranges, ranking
 from custlens.queries import reports
 from custlens.queries.tables import sheets
 from custlens.sinks.csv import write_csv
@@ -136,7 +136,7 @@ def test_the_ingest_redoes_only_the_table_that_was_left_unfinished(spark, tmp_pa
 def test_the_order_of_an_export_runs_through_its_files_and_their_blocks(
     spark, folder, setting, monkeypatch
 ):
-    monkeypatch.setattr(ranking, "RANGE_ROWS", 100)
+    monkeypatch.setattr(ranges, "RANGE_ROWS", 100)
     monkeypatch.setattr(ranking, "TASK_ROWS", 400)
     ranked = ranking.with_positions(spark.range(5000), [ranking.descending(F.col("id"))])
     export = write_csv(ranked.select("id"), folder, "countdown")

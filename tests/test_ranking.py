@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from custlens.operators import ranking
+from custlens.operators import ranges, ranking
 from custlens.plans.lineage import materialize
 from tests.support import assert_same_rows, rows, table
 
@@ -31,9 +31,9 @@ def accounts(spark):
     return materialize(table(spark, made, schema).repartition(5))
 
 
-@pytest.fixture(params=[40, ranking.RANGE_ROWS], ids=["sliced", "whole_bands"])
+@pytest.fixture(params=[40, ranges.RANGE_ROWS], ids=["sliced", "whole_bands"])
 def range_rows(request, monkeypatch):
-    monkeypatch.setattr(ranking, "RANGE_ROWS", request.param)
+    monkeypatch.setattr(ranges, "RANGE_ROWS", request.param)
     return request.param
 
 
@@ -52,7 +52,7 @@ def test_positions_ranks_and_running_totals(accounts, range_rows):
 
 
 def test_a_large_group_of_ties_is_split_over_tasks(accounts, monkeypatch):
-    monkeypatch.setattr(ranking, "RANGE_ROWS", 20)
+    monkeypatch.setattr(ranges, "RANGE_ROWS", 20)
     monkeypatch.setattr(ranking, "TASK_ROWS", 80)
     ranked = ranking.with_positions(accounts, [F.col("amount"), F.col("id")])
     placed = rows(ranked.select("amount", "position", F.spark_partition_id()))
