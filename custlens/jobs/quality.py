@@ -59,7 +59,7 @@ def quarantine_rejected_records(records: DataFrame, folder: str) -> DataFrame:
 
 def write_test_sample(raw: DataFrame, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Write the standard sample as a shop export would, and return its lines with their reasons."""
-    sample = materialize(stratified_sample(raw, codes=rules.non_product_codes))
+    sample = stratified_sample(raw, codes=rules.non_product_codes)
     export = gathered(sample).select(*LINE.names).orderBy("invoice_date", *LINE.names)
     write_csv(export.toDF(*EXPORT_HEADINGS), folder, "line_sample")
     return sample

@@ -84,23 +84,16 @@ def quality_tally(raw: DataFrame, codes: Codes = NON_PRODUCT_CODES) -> DataFrame
 
 
 def _tally(lines: DataFrame, *by: str) -> DataFrame:
-    """Two distinct counts triple the rows that they read, so lines are summed per order first."""
-    orders = lines.groupBy(*by, "invoice", "customer_id").agg(
-        F.count("*").alias("lines"),
+    return lines.groupBy(*by).agg(
+        F.count("*").alias("n_rows"),
         F.count_if("is_clean").alias("clean"),
+        F.count_distinct("customer_id").alias("customers"),
+        F.count_distinct("invoice").alias("invoices"),
         F.min("invoice_date").alias("earliest"),
         F.max("invoice_date").alias("latest"),
         F.sum("revenue").alias("revenue"),
         F.count_if(F.col("revenue") < 0).alias("negative"),
-    )
-    return orders.groupBy(*by).agg(
-        F.sum("lines").alias("n_rows"),
-        F.count_distinct("customer_id").alias("customers"),
-        F.count_distinct("invoice").alias("invoices"),
-        F.min("earliest").alias("earliest"),
-        F.max("latest").alias("latest"),
-        F.sum(F.when(F.col("customer_id").isNull(), F.col("clean"))).alias("unattributed"),
-        *(F.sum(name).alias(name) for name in ("clean", "revenue", "negative")),
+        F.count_if(F.col("is_clean") & F.isnull("customer_id")).alias("unattributed"),
     )
 
 

@@ -48,11 +48,6 @@ def customer_revenue(clean: DataFrame) -> DataFrame:
     return clean.groupBy("customer_id").agg(F.sum("revenue").alias("total_revenue"))
 
 
-def first_orders(clean: DataFrame) -> DataFrame:
-    """Just each customer's `first_order_date`."""
-    return clean.groupBy("customer_id").agg(F.min("invoice_date").alias("first_order_date"))
-
-
 def with_day_counts(totals: DataFrame, snapshot: Column) -> DataFrame:
     """Add tenure, from first to last order, and recency, from last order to the snapshot."""
     return totals.withColumns(

@@ -17,6 +17,7 @@ from custlens.operators.rfm import TOP_SCORE, score_orders, with_score_total
 SKETCH_BITS = 14
 # A quantile sketch misses the wanted rank by at most one in this many rows.
 RANK_ACCURACY = 10_000
+# The accuracy of the sketches behind score borders, and the number of quantiles read from each.
 SKETCH_STEPS = 2_000
 # The revenues in one histogram bin differ by at most this factor.
 BIN_GROWTH = 1.01
@@ -87,7 +88,7 @@ def with_estimated_scores(base: DataFrame) -> DataFrame:
     orders = {name: order.cast("double") for name, order in score_orders().items()}
     steps = constant([step / SKETCH_STEPS for step in range(SKETCH_STEPS + 1)], "array<double>")
     size, *sketches = base.agg(
-        F.count("*"), *(F.percentile_approx(key, steps, RANK_ACCURACY) for key in orders.values())
+        F.count("*"), *(F.percentile_approx(key, steps, SKETCH_STEPS) for key in orders.values())
     ).first()
 
     ends: dict[str, list[dict]] = {}
@@ -115,7 +116,7 @@ def _read_off(quantiles: list, position: int, size: int):
 
 
 def _ties_at(key: Column, value: float, steps: Column) -> Column:
-    ids = F.percentile_approx(F.when(key == value, F.col("customer_id")), steps, RANK_ACCURACY)
+    ids = F.percentile_approx(F.when(key == value, F.col("customer_id")), steps, SKETCH_STEPS)
     return F.struct(F.count_if(key < value), F.count_if(key == value), ids)
 
 

@@ -5,10 +5,11 @@ A few integers merge as cheaply as a sum. The bits wrap around after `CALENDAR_M
 can be unpacked only while no customer's first and last order lie that far apart.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from custlens.functions.dates import month_number, month_start
+from custlens.functions.dates import month_number, month_start, months_from
+from custlens.operators.cohorts import monthly_activity, with_cohort_month
 from custlens.operators.customers import add_up_customers, order_totals
 
 WORD_BITS = 64
@@ -22,15 +23,45 @@ def _bit(month: str, word: str) -> str:
     return f"IF({is_held}, shiftleft(1L, pmod({month}, {WORD_BITS})), 0L)"
 
 
+def _marks() -> dict[str, Column]:
+    """Aggregates that set the bit of every `month`."""
+    return {word: F.expr(f"bit_or({_bit('month', word)})") for word in WORDS}
+
+
+def customer_calendars(clean: DataFrame) -> DataFrame:
+    """Each customer's first and last order, with a bit set for every month that has a line."""
+    return (
+        clean.withColumn("month", month_number("invoice_date"))
+        .groupBy("customer_id")
+        .agg(
+            F.min("invoice_date").alias("first_order_date"),
+            F.max("invoice_date").alias("last_order_date"),
+            *(marks.alias(word) for word, marks in _marks().items()),
+        )
+    )
+
+
 def totals_with_calendar(clean: DataFrame) -> DataFrame:
-    """Each customer's order totals, with a bit set for every month that has a dated line."""
-    calendar = {word: F.expr(f"bit_or({_bit('month', word)})") for word in WORDS}
-    orders = order_totals(clean.withColumn("month", month_number("invoice_date")), **calendar)
+    """`customer_calendars` together with each customer's orders, lines and revenue."""
+    orders = order_totals(clean.withColumn("month", month_number("invoice_date")), **_marks())
     return add_up_customers(orders, **{word: F.bit_or(word) for word in WORDS})
 
 
-def unpack_calendar(customers: DataFrame) -> DataFrame:
-    """A row per customer and active month, with the customer's cohort, without any shuffle."""
+def calendars_fit() -> Column:
+    """Aggregate: whether every customer's history is short enough for the calendar."""
+    longest = F.max(months_from("first_order_date", "last_order_date"))
+    return F.coalesce(longest, F.lit(0)) < CALENDAR_MONTHS
+
+
+def active_months(calendars: DataFrame, fit: bool, clean: DataFrame) -> DataFrame:
+    """A row per customer and active month, with the customer's cohort.
+
+    If the calendars `fit`, this takes no shuffle. Otherwise it goes back to the clean lines.
+    """
+    return _unpack(calendars) if fit else with_cohort_month(monthly_activity(clean))
+
+
+def _unpack(customers: DataFrame) -> DataFrame:
     first, last = month_number("first_order_date"), month_number("last_order_date")
     months = customers.withColumn("cohort_month", month_start("first_order_date")).select(
         "*", F.posexplode(F.sequence(first, last)).alias("offset", "month")

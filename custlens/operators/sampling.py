@@ -6,17 +6,21 @@ stratum are drawn. The order and partitioning of the rows therefore play no part
 Copies of a line have the same content, yet each must have its own chance. The first of `c` copies
 arrives after an exponential wait with rate `c`, the next after one with rate `c - 1`, and so on
 (Rényi, 1953). So even a line with millions of copies needs only as many draws as could be used.
+
+Counting copies takes a shuffle, which most lines are spared: a line has no more copies than its
+hash bucket has rows, and is out if it would arrive late even with that many.
 """
 
 import math
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from custlens.functions.frames import constant, small_table
-from custlens.operators.audit import reason_counts
+from custlens.functions.frames import constant
+from custlens.functions.numbers import sum_or_zero
 from custlens.operators.cleaning import NON_PRODUCT_CODES, Codes, with_removal_reason
+from custlens.plans.lineage import materialize
 
 # The standard test sample: its seed, and the number of lines for each removal reason.
 SAMPLE_SEED = 20260101
@@ -29,8 +33,9 @@ SAMPLE_SIZES = {
 }
 
 # How many more lines than wanted are expected to arrive before the first cut-off.
-HEADROOM = 2.0
+HEADROOM = 1.2
 SPARE_LINES = 50
+BUCKETS = 65_536
 
 
 def stratified_sample(
@@ -39,57 +44,51 @@ def stratified_sample(
     seed: int = SAMPLE_SEED,
     codes: Codes = NON_PRODUCT_CODES,
 ) -> DataFrame:
-    """Draw `sizes[reason]` lines per removal reason without replacement, or all that there are."""
+    """Draw `sizes[reason]` lines per removal reason without replacement, or all that there are.
+
+    Only the arrivals before a cut-off are sorted. If they are too few, a later cut-off is tried.
+    """
+    labelled = with_removal_reason(raw, codes)
     # A hash skips nulls, so their places are hashed too.
-    content = [*map(F.col, raw.columns), *map(F.isnull, raw.columns)]
-    lines = with_removal_reason(raw, codes).withColumn("_line", F.xxhash64(F.lit(seed), *content))
-    strata = dict(reason_counts(raw, codes).collect())
-    quotas = {reason: min(sizes.get(reason, 0), size) for reason, size in strata.items()}
+    content = F.xxhash64(F.lit(seed), *raw.columns, *map(F.isnull, raw.columns))
+    bucket = F.pmod(F.hash("invoice", "stock_code", "quantity"), F.lit(BUCKETS))
+    lines = labelled.withColumns({"_line": content, "_bucket": bucket})
+
+    per_stratum = [F.count_if(F.col("removal_reason") == name).alias(name) for name in sizes]
+    buckets = materialize(lines.groupBy("_bucket").agg(F.count("*").alias("_peers"), *per_stratum))
+    strata = buckets.agg(*(sum_or_zero(name).alias(name) for name in sizes)).first().asDict()
+    quotas = {name: quota for name in sizes if (quota := min(sizes[name], strata[name])) > 0}
+    lines = lines.join(F.broadcast(buckets.select("_bucket", "_peers")), "_bucket")
 
     headroom = HEADROOM
-    drawn = _earliest_arrivals(lines, strata, quotas, headroom)
-    while sum(row["count"] for row in drawn) < sum(quotas.values()):
+    while True:
+        shares = {name: headroom * (n + SPARE_LINES) / strata[name] for name, n in quotas.items()}
+        sample = materialize(_earliest_arrivals(lines, quotas, shares).select(*labelled.columns))
+        if sample.count() == sum(quotas.values()):
+            return sample
         headroom *= 4
-        drawn = _earliest_arrivals(lines, strata, quotas, headroom)
-
-    draws = small_table(raw.sparkSession, drawn, "_line long, _times int")
-    return (
-        lines.join(F.broadcast(draws), "_line")
-        .distinct()
-        .withColumn("_times", F.explode(F.sequence(F.lit(1), "_times")))
-        .drop("_line", "_times")
-    )
 
 
 def _earliest_arrivals(
-    lines: DataFrame, strata: Mapping[str, int], quotas: Mapping[str, int], headroom: float
-) -> list[Row]:
-    """How often each line is drawn. Only arrivals before a cut-off are sorted.
-
-    If too few arrive by then, the result is short, and the caller tries a later cut-off.
-    """
-
-    def cutoff_of(reason: str) -> float:
-        share = headroom * (quotas[reason] + SPARE_LINES) / strata[reason]
-        return -math.log1p(-share) if share < 1 else math.inf
-
-    reason, copies = F.col("removal_reason"), F.col("count")
+    lines: DataFrame, quotas: Mapping[str, int], shares: Mapping[str, float]
+) -> DataFrame:
+    """Each stratum's quota of lines, from those that arrive in the time that its share needs."""
+    times = {name: -math.log1p(-share) if share < 1 else math.inf for name, share in shares.items()}
+    reason, copies = F.col("removal_reason"), F.col("_copies")
     quota = constant(quotas, "map<string,bigint>")[reason]
-    cutoff = constant({name: cutoff_of(name) for name in strata}, "map<string,double>")[reason]
-    in_turn = Window.partitionBy(reason, "_line").orderBy("copy")
-    by_arrival = Window.partitionBy(reason).orderBy("arrival", "_line")
+    cutoff = constant(times, "map<string,double>")[reason]
+    in_turn = Window.partitionBy(reason, "_line").orderBy("_copy")
+    by_arrival = Window.partitionBy(reason).orderBy("_arrival", "_line")
     return (
-        lines.groupBy(reason, "_line")
-        .count()
-        .where((quota > 0) & (_wait(F.lit(1), copies) < cutoff))
-        .withColumn("copy", F.explode(F.sequence(F.lit(1), F.least(copies, quota))))
-        .withColumn("arrival", F.sum(_wait(F.col("copy"), copies)).over(in_turn))
-        .where(F.col("arrival") < cutoff)
-        .withColumn("place", F.row_number().over(by_arrival))
-        .where(F.col("place") <= quota)
-        .groupBy("_line")
-        .count()
-        .collect()
+        lines.where(_wait(F.lit(1), F.col("_peers")) < cutoff)
+        .groupBy(*lines.columns)
+        .agg(F.count("*").alias("_copies"))
+        .where(_wait(F.lit(1), copies) < cutoff)
+        .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.least(copies, quota))))
+        .withColumn("_arrival", F.sum(_wait(F.col("_copy"), copies)).over(in_turn))
+        .where(F.col("_arrival") < cutoff)
+        .withColumn("_place", F.row_number().over(by_arrival))
+        .where(F.col("_place") <= quota)
     )
 
 

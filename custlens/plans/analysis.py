@@ -5,13 +5,14 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from custlens.functions.dates import months_from, time_literal
+from custlens.functions.dates import time_literal
 from custlens.operators import cohorts, concentration, customers, rfm, survival, targeting
 from custlens.operators.cleaning import clean_feed_lines, clean_lines
 from custlens.operators.purchase_calendar import (
-    CALENDAR_MONTHS,
+    active_months,
+    calendars_fit,
+    customer_calendars,
     totals_with_calendar,
-    unpack_calendar,
 )
 from custlens.operators.valuation import value_customers
 from custlens.plans.lineage import materialize
@@ -50,10 +51,8 @@ class CustomerAnalysis:
 
     @shared_step
     def _extent(self) -> Row:
-        return self.totals.agg(
-            F.max("last_order_date").alias("snapshot"),
-            F.max(months_from("first_order_date", "last_order_date")).alias("longest_history"),
-        ).first()
+        snapshot = F.max("last_order_date").alias("snapshot")
+        return self.totals.agg(snapshot, calendars_fit().alias("calendars_fit")).first()
 
     @property
     def snapshot(self) -> datetime | None:
@@ -90,9 +89,7 @@ class CustomerAnalysis:
     @shared_step
     def activity(self) -> DataFrame:
         """Each customer's active months. Only a history of over ten years needs a second scan."""
-        if (self._extent.longest_history or 0) < CALENDAR_MONTHS:
-            return unpack_calendar(self.totals)
-        return cohorts.with_cohort_month(materialize(cohorts.monthly_activity(self.clean)))
+        return active_months(self.totals, self._extent.calendars_fit, self.clean)
 
     @shared_step
     def retention(self) -> DataFrame:
@@ -138,3 +135,26 @@ class CustomerAnalysis:
         """The one row of headline figures."""
         targets, shares = run_together(self.spark, lambda: self.targets, lambda: self.top_shares)
         return targeting.kpi_summary(targets, self.totals, shares)
+
+
+class CohortAnalysis:
+    """Cohorts and retention alone. Without orders and revenue, the rollup costs half as much."""
+
+    def __init__(self, clean: DataFrame):
+        self.clean = clean
+
+    @shared_step
+    def calendars(self) -> DataFrame:
+        """The checkpoint: each customer's first and last order and purchase calendar."""
+        return materialize(customer_calendars(self.clean))
+
+    @shared_step
+    def activity(self) -> DataFrame:
+        """Each customer's active months."""
+        (fit,) = self.calendars.agg(calendars_fit()).first()
+        return active_months(self.calendars, fit, self.clean)
+
+    @property
+    def retention(self) -> DataFrame:
+        """Retention by cohort and month since acquisition."""
+        return cohorts.cohort_retention(self.activity)

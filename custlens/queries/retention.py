@@ -4,14 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from custlens.functions.numbers import decimals_to_doubles
 from custlens.operators import cohorts, scenarios, survival
-from custlens.operators.customers import first_orders
-from custlens.plans.lineage import materialize
-from custlens.queries.tables import landed_analysis, landed_sales, table
+from custlens.plans.analysis import CohortAnalysis
+from custlens.queries.tables import landed_sales, table
 
 
 def customer_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's month of acquisition and the size of that cohort."""
-    return cohorts.customer_cohorts(materialize(first_orders(landed_sales(spark, data_dir))))
+    return cohorts.customer_cohorts(CohortAnalysis(landed_sales(spark, data_dir)).calendars)
 
 
 def monthly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,8 +20,8 @@ def monthly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cohort_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's active months, counted from the month of acquisition."""
-    analysis = landed_analysis(spark, data_dir)
-    return cohorts.cohort_activity(analysis.activity, analysis.totals)
+    analysis = CohortAnalysis(landed_sales(spark, data_dir))
+    return cohorts.cohort_activity(analysis.activity, analysis.calendars)
 
 
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,5 +71,4 @@ def scenario_survival_curves(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _retention(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Retention alone needs neither orders nor revenue, so it skips the customer rollup."""
-    return cohorts.cohort_retention(cohorts.with_cohort_month(monthly_activity(spark, data_dir)))
+    return CohortAnalysis(landed_sales(spark, data_dir)).retention

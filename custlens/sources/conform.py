@@ -48,15 +48,17 @@ def conform_lines(table: DataFrame, source: str = "the source") -> DataFrame:
     """Rename and cast the invoice-line columns. `sheet` stays in front, other columns behind."""
     names = line_columns(table.columns, source)
     renamed = table.toDF(*(names.get(heading, heading) for heading in table.columns))
-    typed = [
-        convert(F.col(field.name), renamed.schema[field.name].dataType, field.dataType).alias(
-            field.name
-        )
-        for field in LINE
-    ]
-    front = ["sheet"] if "sheet" in renamed.columns else []
-    others = [quoted(name) for name in renamed.columns if name not in (*front, *LINE.names)]
-    return renamed.select(*front, *typed, *others)
+    actual = {field.name: field.dataType for field in renamed.schema}
+    typed = renamed.withColumns(
+        {
+            field.name: convert(F.col(field.name), actual[field.name], field.dataType)
+            for field in LINE
+            if actual[field.name] != field.dataType
+        }
+    )
+    front = ["sheet"] if "sheet" in actual else []
+    others = [quoted(name) for name in actual if name not in (*front, *LINE.names)]
+    return typed.select(*front, *LINE.names, *others)
 
 
 def quoted(name: str) -> Column:
@@ -65,9 +67,7 @@ def quoted(name: str) -> Column:
 
 
 def convert(value: Column, actual: DataType, declared: DataType) -> Column:
-    """Cast a column to its declared type. One that has it is left alone, so filters push down."""
-    if actual == declared:
-        return value
+    """Cast a column of another type to its declared one."""
     if isinstance(declared, StringType):
         return _text(value, actual)
     if isinstance(declared, LongType):

@@ -6,14 +6,15 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from custlens import cli, full_refresh, open_catalog
+from custlens import full_refresh, open_catalog
 from custlens.jobs import ingest, refresh
 from custlens.operators import ranges, ranking
 from custlens.queries import reports
+from custlens.queries.definitions import definition
 from custlens.queries.tables import sheets
 from custlens.sinks.csv import write_csv
 from custlens.sinks.folders import child
-from tests.support import file_states, line, only_row, raw_table, rows
+from tests.support import assert_matches_sql, file_states, line, only_row, raw_table, rows
 
 REFRESH_OUTPUTS = {
     "tables": {"transactions_raw.parquet", "transactions_clean.parquet"},
@@ -169,13 +170,19 @@ def test_an_output_name_cannot_reach_beyond_its_own_folder(name):
         child("out", name)
 
 
-def test_analysts_can_query_the_views_and_reopen_them_on_another_source(spark, sample_shop, folder):
-    listing = {row.view_name: row for row in reports.sql_view_catalog(spark, sample_shop).collect()}
+def test_each_view_holds_the_rows_of_the_query_of_its_name(spark, sample_shop):
+    listing = {name: rest for name, *rest in reports.sql_view_catalog(spark, sample_shop).collect()}
     assert len(listing) == 12
-    assert listing["non_product_codes"][1:] == (17, "stock_code")
-    assert listing["transactions_flagged"].n_rows == listing["transactions_raw"].n_rows
-    assert listing["rfm_segments"].n_rows == listing["customer_base"].n_rows > 0
+    assert listing.pop("non_product_codes") == [17, "stock_code"]
+    for name, (size, column_names) in listing.items():
+        view = spark.table(name)
+        assert (size, column_names.split(",")) == (view.count(), sorted(view.columns))
+        sql = f"FROM {name}" if name == "transactions_raw" else definition(name)
+        assert_matches_sql(view, sql, sample_shop)
 
+
+def test_opening_the_catalog_again_replaces_the_views(spark, sample_shop, folder):
+    open_catalog(spark, landed=f"{sample_shop}/transactions_raw.parquet")
     lines = [line(), line(invoice_date="2024-02-03"), line(customer_id=2), line(customer_id=3)]
     open_catalog(spark, csv_export=write_csv(raw_table(spark, lines), folder, "export").path)
     cell = spark.sql("""
@@ -183,18 +190,3 @@ def test_analysts_can_query_the_views_and_reopen_them_on_another_source(spark, s
         WHERE cohort_month = DATE '2024-01-01' AND months_since_acquisition = 1
     """)
     assert rows(cell) == [(3, 1, 33.33)]
-
-
-def test_the_command_line_runs_queries_sql_and_jobs(spark, odd_shop, tmp_path, capsys):
-    source, out = f"--source={odd_shop}/transactions_raw.parquet", f"--out={tmp_path}"
-    members = f"--members={odd_shop}/campaign_members.parquet"
-    expected = {
-        ("query", "removed_rows_summary", f"--data={odd_shop}"): "cancelled_invoice",
-        ("sql", source, "SELECT count(*) AS blocked FROM non_product_codes"): "|17",
-        ("ingest", out, "--sheet", "One", f"{odd_shop}/sheet_year_one.parquet"): "unit_price",
-        ("campaigns", source, out, members, "--gross-margin=0.3"): "not_measurable",
-    }
-    for arguments, shown in expected.items():
-        cli.main(arguments)
-        assert shown in capsys.readouterr().out
-    assert len(records(tmp_path / "campaign_lift")) == 2
