@@ -8,14 +8,14 @@ from custlens.functions.numbers import finite
 POUND = "£"
 
 
-def count_text(count: Column | str) -> Column:
+def count_text(count: Column) -> Column:
     """A whole number with commas between thousands, as in `1,234`; halves go to even."""
     return F.format_number(count, 0)
 
 
-def money_text(amount: Column | str, symbol: str = POUND) -> Column:
+def money_text(amount: Column, symbol: str = POUND) -> Column:
     """Whole units of currency, as in `£1,234`; halves go to even."""
-    return F.concat(F.lit(symbol), count_text(amount))
+    return F.concat(F.lit(symbol), count_text(amount.cast("double")))
 
 
 def percent_text(share: Column) -> Column:

@@ -10,7 +10,7 @@ from custlens.functions.formats import POUND, count_text, money_text, percent_te
 def segment_table(summary: DataFrame, symbol: str = POUND) -> DataFrame:
     """The segment summary with its money and shares as display text."""
     return summary.withColumns(
-        {name: money_text(name, symbol) for name in ("revenue", "avg_customer_revenue")}
+        {name: money_text(F.col(name), symbol) for name in ("revenue", "avg_customer_revenue")}
         | {name: percent_text(F.col(name)) for name in ("customer_pct", "revenue_pct")}
     )
 
@@ -18,10 +18,10 @@ def segment_table(summary: DataFrame, symbol: str = POUND) -> DataFrame:
 def kpi_tiles(kpis: DataFrame, symbol: str = POUND) -> DataFrame:
     """The four headline figures as `label` and display `value`."""
     tiles = {
-        "Customers": count_text("n_customers"),
-        "Clean Revenue": money_text("total_revenue", symbol),
+        "Customers": count_text(F.col("n_customers")),
+        "Clean Revenue": money_text(F.col("total_revenue"), symbol),
         "Top 10% Revenue Share": percent_text(F.col("top_10_revenue_share")),
-        "Revenue at Stake": money_text("revenue_at_stake", symbol),
+        "Revenue at Stake": money_text(F.col("revenue_at_stake"), symbol),
     }
     wide = kpis.select(*(value.alias(label) for label, value in tiles.items()))
     return wide.unpivot([], list(tiles), "label", "value")

@@ -40,5 +40,7 @@ def all_queries() -> dict[str, Query]:
         name: function
         for topic in TOPICS
         for name, function in vars(topic).items()
-        if inspect.getmodule(function) is topic and not name.startswith("_")
+        if inspect.isfunction(function)
+        and inspect.getmodule(function) is topic
+        and not name.startswith("_")
     }

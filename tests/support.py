@@ -95,12 +95,17 @@ def _close(got, wanted) -> bool:
     return got == wanted
 
 
-def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
-    """The result has the columns, types and rows that DuckDB gives for the SQL on these tables."""
+def run_sql(sql: str, data_dir: str) -> pa.Table:
+    """What DuckDB gives for the SQL on the tables of this folder."""
     with duckdb.connect() as database:
         for path in Path(data_dir).glob("*.parquet"):
             database.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{path}')")
-        expected = pa.table(database.sql(sql))
+        return pa.table(database.sql(sql))
+
+
+def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
+    """The result has the columns, types and rows of `run_sql`."""
+    expected = run_sql(sql, data_dir)
     layout = from_arrow_schema(expected.schema, prefer_timestamp_ntz=True).simpleString()
     assert result.schema.simpleString() == layout, f"{result.schema.simpleString()}, not {layout}"
     assert_same_rows(*(_tuples(side) for side in (result.toArrow(), expected)))

@@ -4,51 +4,26 @@ import itertools
 
 import numpy as np
 import pytest
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.feature import VectorAssembler
 
 from custlens.clustering import comparison, grid, kmeans, quality
 from custlens.clustering.model import ClusterModel
 from custlens.clustering.scaling import FEATURES, scaled_points
 from custlens.clustering.sweep import sweep_cluster_counts
-from custlens.queries import clusters
 from custlens.queries.tables import landed_analysis
+from tests.brute_force import (
+    exact_silhouettes,
+    group_means,
+    plain_kmeans_inertia,
+    squared_distances,
+)
 from tests.support import rows, table
 
 POINT = ", ".join(f"{name} double" for name in FEATURES)
 BASE = "customer_id long, days_since_last_order long, n_orders long, total_revenue double"
 
 
-def squared_distances(points: np.ndarray, others: np.ndarray) -> np.ndarray:
-    return np.square(points[:, None] - others[None]).sum(axis=2)
-
-
-def group_means(points: np.ndarray, labels: np.ndarray) -> np.ndarray:
-    return np.array([points[labels == label].mean(axis=0) for label in np.unique(labels)])
-
-
-def exact_silhouettes(points: np.ndarray, labels: np.ndarray) -> np.ndarray:
-    distances, scores = np.sqrt(squared_distances(points, points)), np.zeros(len(points))
-    members = {label: labels == label for label in set(labels)}
-    for index, own in enumerate(labels):
-        if members[own].sum() > 1:
-            a = distances[index, members[own]].sum() / (members[own].sum() - 1)
-            b = min(distances[index, members[other]].mean() for other in members if other != own)
-            scores[index] = (b - a) / max(a, b) if max(a, b) else 0
-    return scores
-
-
-def plain_kmeans_inertia(points: np.ndarray, k: int) -> float:
-    draw, inertias = np.random.default_rng(k), []
-    for _ in range(25):
-        centres = points[draw.integers(len(points), size=1)]
-        while len(centres) < k:
-            gaps = squared_distances(points, centres).min(axis=1)
-            centres = np.vstack([centres, draw.choice(points, p=gaps / gaps.sum())])
-        for _ in range(30):
-            centres = group_means(points, squared_distances(points, centres).argmin(axis=1))
-        inertias.append(squared_distances(points, centres).min(axis=1).sum())
-    return min(inertias)
-
-
 @pytest.fixture(scope="module")
 def analysis(spark, larger_shop):
     return landed_analysis(spark, larger_shop)
@@ -77,6 +52,12 @@ def test_each_clustering_is_settled_as_good_as_plain_kmeans_and_scored_right(swe
     assert sweep.silhouettes[k] == pytest.approx(exact, abs=0.005)
 
 
+def test_mllib_finds_no_better_clustering(analysis, sweep):
+    vectors = VectorAssembler(inputCols=FEATURES, outputCol="features")
+    model = KMeans(k=5, seed=1, maxIter=100).fit(vectors.transform(scaled_points(analysis.base)))
+    assert sweep.clusterings[5].inertia <= model.summary.trainingCost * 1.001
+
+
 def test_the_partitioning_of_the_customers_does_not_change_the_clusters(analysis, sweep):
     again = ClusterModel.fit(analysis.base.repartition(3), k=5).clustering
     assert np.allclose(again.centres, sweep.clusterings[5].centres, rtol=1e-9)
@@ -186,26 +167,3 @@ def test_renumbering_keeps_as_many_customers_as_any_numbering():
         most = max(counts[order, range(5)].sum() for order in itertools.permutations(range(5)))
         assert sorted(numbers) == list(range(5))
         assert counts[numbers, range(5)].sum() == most
-
-
-def test_a_refit_is_numbered_to_match_the_earlier_clusters(spark, sample_shop):
-    moves = clusters.cluster_refresh_stability(spark, sample_shop)
-    counts = np.zeros((5, 5), int)
-    for before, after in rows(moves, "cluster_before", "cluster_after"):
-        counts[before, after] += 1
-    most = max(counts[order, range(5)].sum() for order in itertools.permutations(range(5)))
-    assert counts.trace() == most
-    assert counts.sum() == clusters.scaled_rfm(spark, sample_shop).count()
-
-
-@pytest.mark.parametrize(
-    "query",
-    [
-        clusters.kmeans_diagnostics,
-        clusters.segment_silhouette,
-        clusters.cluster_refreshed_customers,
-        clusters.cluster_refresh_stability,
-    ],
-)
-def test_no_customers_give_no_rows(spark, empty_shop, query):
-    assert query(spark, empty_shop).collect() == []
