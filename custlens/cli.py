@@ -122,9 +122,12 @@ def _sheets(spark: SparkSession, arguments: Arguments) -> dict[str, DataFrame]:
     return {name: spark.read.parquet(path) for name, path in arguments.sheet}
 
 
+def _source(spark: SparkSession, arguments: Arguments) -> str:
+    return choose_source(spark, arguments.source, arguments.landed, arguments.csv_export)
+
+
 def _lines(spark: SparkSession, arguments: Arguments) -> DataFrame:
-    path = choose_source(spark, arguments.source, arguments.landed, arguments.csv_export)
-    return read_lines(spark, path)
+    return read_lines(spark, _source(spark, arguments))
 
 
 def _refresh(spark: SparkSession, arguments: Arguments) -> DataFrame:
@@ -139,7 +142,7 @@ def _ingest(spark: SparkSession, arguments: Arguments) -> DataFrame:
 
 def _report(spark: SparkSession, arguments: Arguments) -> DataFrame:
     """Write all reports, lists and exports from a table or export of invoice lines."""
-    return refresh.refresh_reports(_lines(spark, arguments), arguments.out)
+    return refresh.report_on_source(spark, _source(spark, arguments), arguments.out)
 
 
 def _sample(spark: SparkSession, arguments: Arguments) -> DataFrame:

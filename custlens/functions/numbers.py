@@ -41,7 +41,7 @@ def line_amount() -> Column:
             WHEN rint(price * 1e4) / 1e4 = price AND abs(price * quantity) < 1e11
             THEN CAST(quantity * CAST(rint(price * 1e4) AS BIGINT) AS DECIMAL(18, 0)) * 0.0001BD
             WHEN abs(price) < double('infinity')
-            THEN CAST(quantity AS DECIMAL(19, 0)) * CAST(price AS DECIMAL(18, 4))
+            THEN CAST(quantity AS DECIMAL(19, 0)) * CAST(price AS DECIMAL(38, 4))
         END
     """)
 

@@ -16,19 +16,24 @@ from custlens.sinks.parquet import BatchTable
 
 ORDER_KEY = ["customer_id", "invoice"]
 _TOTALS = (
-    "first_order_date timestamp_ntz, last_order_date timestamp_ntz, "
-    "n_orders long, n_line_items long, total_revenue decimal(38,4)"
+    "first_order_date timestamp_ntz, last_order_date timestamp_ntz, n_orders long, "
+    "n_line_items long, total_revenue decimal(38,4), first_batch long, last_batch long"
 )
 
 
 class CustomerStore:
-    """The customer base, with a new version for each batch.
+    """The customer base, and the orders of each batch from which it is brought up to date.
 
     Every figure but the order count simply adds up. That count needs to know which invoices were
-    seen before, so each batch also leaves its lines behind as a row per customer and invoice.
+    seen before, which the stored orders tell.
+
+    A new version of the table costs as much for a small batch as for a large one. It can be put off
+    until the waiting orders number `max_backlog` times the customers. Until then a batch costs only
+    its own size, and `base` adds the waiting orders as it reads.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, max_backlog: float = 0.0):
+        self.max_backlog = max_backlog
         self.orders = BatchTable(
             spark, folder, "orders", f"customer_id long, invoice string, {_TOTALS}"
         )
@@ -36,8 +41,7 @@ class CustomerStore:
             spark,
             folder,
             "customer_base",
-            f"customer_id long, {_TOTALS}, tenure_days long, days_since_last_order long, "
-            "first_batch long, last_batch long",
+            f"customer_id long, {_TOTALS}, tenure_days long, days_since_last_order long",
         )
 
     def load(self, clean: DataFrame) -> None:
@@ -46,33 +50,22 @@ class CustomerStore:
             self.apply(LANDED_BATCH, clean)
 
     def catch_up(self, lines: LineStore) -> None:
-        """Apply the batches that the line store holds and this store does not, as after a stop."""
-        done = max(self.table.batches(), default=-1)
+        """Apply the line store's batches that the table does not cover yet, as after a stop."""
+        covered = self._last_version()
         for batch in lines.table.batches():
-            if batch > done:
+            if batch > covered:
                 self.apply(batch, lines.table.read([batch]))
 
     def apply(self, batch: int, clean: DataFrame) -> None:
         """Insert the new customers of these lines, update the known ones and move the snapshot."""
-        orders = self.orders.write(batch, order_totals(clean))
-        additions = stack_by_name(
-            self.table.read_latest(before=batch),
-            orders.withColumns({"first_batch": F.lit(batch), "last_batch": F.lit(batch)}),
-        )
-        # An invoice that began in an earlier batch must not count as an order again.
-        continued = touched_by(orders, self.orders.read_all(before=batch), ORDER_KEY)
-        corrections = continued.groupBy(*ORDER_KEY).agg(F.lit(-1).alias("n_orders"))
-        totals = add_up_customers(
-            stack_by_name(additions, corrections),
-            first_batch=F.min("first_batch"),
-            last_batch=F.max("last_batch"),
-        )
-        snapshot = additions.agg(F.max("last_order_date")).scalar()
-        self.table.write(batch, with_day_counts(totals, snapshot))
+        number = F.lit(batch)
+        self.orders.write(batch, order_totals(clean, first_batch=number, last_batch=number))
+        if self._waiting() and self._is_version_due():
+            self.table.write(batch, self._current())
 
     def base(self) -> DataFrame:
         """The current customer base."""
-        return self.table.read_latest().select(*BASE_COLUMNS)
+        return self._current().select(*BASE_COLUMNS)
 
     def changes(self, since_batch: int = LANDED_BATCH) -> DataFrame:
         """The current customer base, with what the batches after this one did to each customer."""
@@ -81,4 +74,40 @@ class CustomerStore:
             .when(F.col("last_batch") > since_batch, "updated")
             .otherwise("no_new_lines")
         )
-        return self.table.read_latest().select(*BASE_COLUMNS, kind.alias("change_kind"))
+        return self._current().select(*BASE_COLUMNS, kind.alias("change_kind"))
+
+    def _last_version(self) -> int:
+        return max(self.table.batches(), default=LANDED_BATCH - 1)
+
+    def _waiting(self) -> list[int]:
+        covered = self._last_version()
+        return [batch for batch in self.orders.batches() if batch > covered]
+
+    def _is_version_due(self) -> bool:
+        if not self.max_backlog:
+            return True
+        backlog = self.orders.read(self._waiting()).count()
+        return backlog >= self.max_backlog * self.table.read_latest().count()
+
+    def _current(self) -> DataFrame:
+        """The newest version, with the orders of any later batches added."""
+        waiting = self._waiting()
+        if not waiting:
+            return self.table.read_latest()
+        orders = self.orders.read(waiting)
+        additions = stack_by_name(self.table.read_latest(before=waiting[0]), orders)
+        totals = add_up_customers(
+            stack_by_name(additions, self._recounted(orders, waiting)),
+            first_batch=F.min("first_batch"),
+            last_batch=F.max("last_batch"),
+        )
+        return with_day_counts(totals, additions.agg(F.max("last_order_date")).scalar())
+
+    def _recounted(self, orders: DataFrame, waiting: list[int]) -> DataFrame:
+        """Negative order counts for the waiting orders whose invoice began in an earlier batch."""
+        known = touched_by(orders, self.orders.read_all(before=waiting[0]), ORDER_KEY)
+        continued = known.groupBy(*ORDER_KEY).agg(F.lit(-1).alias("n_orders"))
+        if len(waiting) == 1:
+            return continued
+        repeated = orders.groupBy(*ORDER_KEY).agg((1 - F.count("*")).alias("n_orders"))
+        return continued.unionByName(repeated)

@@ -1,6 +1,6 @@
 """Data quality jobs: the cleaning audit, the two quarantines and the test sample."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from custlens.functions.frames import gathered, side_by_side
 from custlens.jobs.publishing import publish
@@ -12,7 +12,7 @@ from custlens.rules import DEFAULT_RULES, Rules
 from custlens.schema import EXPORT_HEADINGS, LINE
 from custlens.sinks.csv import write_csv
 from custlens.sinks.parquet import write_table
-from custlens.sources.csv_records import parse_records, rejected_records
+from custlens.sources.lines import read_rejects
 
 VIOLATIONS = ("negative_revenue_rows", "null_customer_ids")
 
@@ -52,9 +52,10 @@ def quarantine_removed_lines(
     return write_table(removed_lines(raw, rules.non_product_codes), folder, "removed_lines.parquet")
 
 
-def quarantine_rejected_records(records: DataFrame, folder: str) -> DataFrame:
-    """Store every CSV record that cannot be read, with its reason, and return the stored table."""
-    return write_table(rejected_records(parse_records(records)), folder, "csv_rejects.parquet")
+def quarantine_rejected_records(spark: SparkSession, source: str, folder: str) -> DataFrame | None:
+    """Store every unreadable record of a CSV source with its reason, and return that table."""
+    rejects = read_rejects(spark, source)
+    return None if rejects is None else write_table(rejects, folder, "csv_rejects.parquet")
 
 
 def write_test_sample(raw: DataFrame, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:

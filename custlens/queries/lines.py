@@ -6,7 +6,7 @@ from custlens.functions.numbers import decimals_to_doubles
 from custlens.jobs import ingest, quality
 from custlens.operators import audit, cleaning
 from custlens.plans.lineage import working_folder
-from custlens.queries.tables import csv_records, landed_sales, raw_lines, sheets
+from custlens.queries.tables import csv_records, landed_sales, raw_lines, sheets, table_path
 from custlens.schema import LINE
 from custlens.sources import workbook
 from custlens.sources.csv_records import parse_records, well_formed_lines
@@ -36,7 +36,8 @@ def read_csv_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the CSV records that cannot be read, each with its reason."""
-    return quality.quarantine_rejected_records(csv_records(spark, data_dir), working_folder(spark))
+    export = table_path(data_dir, "transactions_csv")
+    return quality.quarantine_rejected_records(spark, export, working_folder(spark))
 
 
 def transactions_flagged(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,56 +3,70 @@
 Inference would turn invoice numbers into integers in any file that happens to hold no cancellation.
 """
 
+import csv
+import functools
+import operator
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import StructType
 
 from custlens.functions.frames import require_columns
-from custlens.schema import LINE
-from custlens.sources.conform import conform_lines, convert, line_columns
-from custlens.sources.csv_records import FIELD_FORMS
+from custlens.sources.csv_records import parse_records, record_pattern
 
-# Quotes inside a field are doubled, and a field may hold line breaks. A file is therefore read by
-# one task, and a large export should come as many files. Files whose headers differ are refused.
-DIALECT = {"header": True, "escape": '"', "multiLine": True, "enforceSchema": False}
-
-_BROKEN = "_broken_record"
+# Files come from all sorts of tools, so their fields may be spelled more freely than the export's.
+FILE_FORMS = {
+    "quantity": r"-?[0-9]++(?:\.0++)?",
+    "invoice_date": r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}(?:[ T][0-9:.]++)?",
+    "price": r"-?[0-9.]++(?:[eE][-+]?[0-9]++)?",
+    "customer_id": r"-?[0-9]++(?:\.0++)?",
+}
 
 
 def parse_line_files(spark: SparkSession, path: str) -> DataFrame:
-    """Every record of an invoice-line export, typed, with a `reject_reason` if it is unreadable.
+    """`parse_records` on files of invoice lines, in the column order of their common header.
 
-    This accepts any spelling of numbers and ISO times that Spark can cast, in any column order.
+    A file whose header differs fails the job, because its columns would be mixed up.
     """
-    headings = spark.read.options(**DIALECT).csv(path).schema
-    names = line_columns(headings.names, path)
-    reader = spark.read.options(**DIALECT, columnNameOfCorruptRecord=_BROKEN)
-    records = reader.schema(StructType(list(headings)).add(_BROKEN, StringType())).csv(path)
-    texts = records.toDF(*(names.get(heading, heading) for heading in records.columns))
+    lines = spark.read.text(path, lineSep="\n")
+    first = lines.first()
+    header = first.value.removesuffix("\r") if first else ""
+    headings = next(csv.reader([header]))
+    records = _records(lines, len(headings))
+
+    text = F.col("csv_text")
+    is_other_header = functools.reduce(operator.and_, map(text.contains, headings), text != header)
+    complaint = F.concat("file_name", F.lit(f" has another header than {header}"))
+    checked = F.when(is_other_header, F.raise_error(complaint)).otherwise(text)
+    return parse_records(records.withColumn("csv_text", checked), headings, header, FILE_FORMS)
 
-    typed = {name: convert(F.col(name), StringType(), LINE[name].dataType) for name in FIELD_FORMS}
-    typed["invoice_date"] = F.col("invoice_date").try_cast("timestamp_ntz")
-    faults = [
-        F.when(F.col(name).isNotNull() & typed[name].isNull(), reason)
-        for name, (reason, _) in FIELD_FORMS.items()
-    ]
-    reason = F.coalesce(F.when(F.col(_BROKEN).isNotNull(), "bad_structure"), *faults)
-    return texts.withColumns(typed | {"reject_reason": reason}).drop(_BROKEN)
 
+def _records(lines: DataFrame, n_fields: int) -> DataFrame:
+    """Join the lines of records that have a line break inside quotes.
+
+    Spark's `multiLine` option would read each file in one task, and let a quote that is never
+    closed swallow the records after it. Here a line that is a whole record always stands alone.
+    Only the few other lines of a file are brought together, and what fits no record stays a line.
+    """
+    record, line = record_pattern(n_fields), F.col("value")
+    file_name = F.col("_metadata.file_path").alias("file_name")
+    is_whole = line.rlike(rf"\A{record}\r?\z")
+    whole = lines.where(is_whole).select(file_name, F.rtrim(line, F.lit("\r")).alias("csv_text"))
 
-def read_line_files(spark: SparkSession, path: str) -> DataFrame:
-    """The readable invoice lines of a CSV export. `parse_line_files` also shows the others."""
-    readable = parse_line_files(spark, path).where(F.col("reject_reason").isNull())
-    return conform_lines(readable.drop("reject_reason"), path)
+    in_order = F.struct("_metadata.file_block_start", F.monotonically_increasing_id(), line)
+    pieces = lines.where(~is_whole).select(file_name, in_order.alias("piece"))
+    rest = F.concat(F.array_join(F.sort_array(F.collect_list("piece"))["value"], "\n"), F.lit("\n"))
+    found = F.regexp_extract_all(rest, F.lit(rf"({record}|[^\n]*?)\r?\n"))
+    joined = pieces.groupBy("file_name").agg(found.alias("found"))
+    return whole.union(joined.select("file_name", F.explode("found")))
 
 
 def read_named_columns(
     spark: SparkSession, path: str, types: StructType, required: Iterable[str]
 ) -> DataFrame:
     """A CSV table whose `required` columns must be there. Columns without a type stay text."""
-    texts = spark.read.options(**DIALECT).csv(path)
+    texts = spark.read.csv(path, header=True, escape='"', enforceSchema=False, mode="FAILFAST")
     require_columns(texts.columns, required, path)
     present = [name for name in types.names if name in texts.columns]
     return texts.withColumns({name: F.col(name).cast(types[name].dataType) for name in present})

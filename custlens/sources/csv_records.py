@@ -4,48 +4,68 @@ Spark's CSV reader repairs bad quoting and pads short records. A quarantine need
 every record is judged alone, against the exact form that the shop's export has.
 """
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 from custlens.functions.frames import evaluated_once, require_columns
-from custlens.schema import CSV_RECORD, EXPORT_HEADINGS, LINE
+from custlens.schema import EXPORT_HEADINGS, LINE
+from custlens.sources.conform import line_columns
 
 HEADER = ",".join(EXPORT_HEADINGS)
 
 # Possessive quantifiers keep the match linear, and off the stack, however long a field is.
 _FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^,"\r\n]*+)'
-_RECORD = rf"\A{_FIELD}(?:,{_FIELD}){{{len(LINE) - 1}}}\z"
-
-# For each typed field, the reason to reject it and the form that it must have.
-FIELD_FORMS = {
-    "quantity": ("bad_quantity", r"-?[0-9]{1,18}"),
-    "invoice_date": ("bad_date", r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}"),
-    "price": ("bad_price", r"-?[0-9]++(?:\.[0-9]++)?"),
-    "customer_id": ("bad_customer_id", r"[0-9]{1,18}(?:\.0)?"),
+
+# The reason to reject a record for each typed field, in order of precedence.
+FAULTS = {
+    "quantity": "bad_quantity",
+    "invoice_date": "bad_date",
+    "price": "bad_price",
+    "customer_id": "bad_customer_id",
+}
+# The forms that these fields have in the shop's own export.
+EXPORT_FORMS = {
+    "quantity": r"-?[0-9]{1,18}",
+    "invoice_date": r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}",
+    "price": r"-?[0-9]++(?:\.[0-9]++)?",
+    "customer_id": r"[0-9]{1,18}(?:\.0)?",
 }
 
 
-def parse_records(records: DataFrame) -> DataFrame:
-    """Add the typed invoice-line columns, `is_header` and `reject_reason` to every record."""
+def record_pattern(n_fields: int) -> str:
+    """A pattern for so many fields, each either quoted or free of quotes, commas and breaks."""
+    return f"{_FIELD}(?:,{_FIELD}){{{n_fields - 1}}}"
+
+
+def parse_records(
+    records: DataFrame,
+    headings: Sequence[str] = EXPORT_HEADINGS,
+    header: str = HEADER,
+    forms: Mapping[str, str] = EXPORT_FORMS,
+) -> DataFrame:
+    """Add the typed invoice-line columns, `is_header` and `reject_reason` to every `csv_text`."""
     require_columns(records.columns, ["csv_text"], "the table of CSV records")
     text = F.col("csv_text")
-    raw = {f"_{name}": F.get("_fields", index) for index, name in enumerate(LINE.names)}
+    raw = {
+        f"_{name}": F.get("_fields", headings.index(heading))
+        for heading, name in line_columns(headings, "the CSV header").items()
+    }
     typed = (
-        records.withColumn("_fields", _fields(text))
+        records.withColumn("_fields", _fields(text, len(headings)))
         .withColumns(raw)
         .withColumns({field: _unquoted(field) for field in raw})
-        .withColumns({name: _typed(name, F.col(f"_{name}")) for name in LINE.names})
+        .withColumns({name: _typed(name, forms.get(name)) for name in LINE.names})
     )
 
     faults = [
         F.when(text.isNull() | (text == ""), "empty"),
-        F.when(F.col("_fields").isNull(), "bad_structure"),
-        *(
-            F.when(F.isnull(name) & F.isnotnull(f"_{name}"), reason)
-            for name, (reason, _) in FIELD_FORMS.items()
-        ),
+        F.when(F.isnull("_fields"), "bad_structure"),
+        *(F.when(F.isnull(name) & F.isnotnull(f"_{name}"), why) for name, why in FAULTS.items()),
     ]
-    is_header = text.eqNullSafe(HEADER)
+    is_header = text.eqNullSafe(header)
     verdict = {"is_header": is_header, "reject_reason": F.when(~is_header, F.coalesce(*faults))}
     line = {name: F.col(name) for name in LINE.names}
     return evaluated_once(typed, line | verdict).drop("_fields", *raw)
@@ -53,7 +73,7 @@ def parse_records(records: DataFrame) -> DataFrame:
 
 def is_well_formed() -> Column:
     """Whether a parsed record is an invoice line, as opposed to a header or a reject."""
-    return ~F.col("is_header") & F.col("reject_reason").isNull()
+    return ~F.col("is_header") & F.isnull("reject_reason")
 
 
 def well_formed_lines(parsed: DataFrame) -> DataFrame:
@@ -63,17 +83,16 @@ def well_formed_lines(parsed: DataFrame) -> DataFrame:
 
 def rejected_records(parsed: DataFrame) -> DataFrame:
     """The records that cannot be read, unchanged, with the first fault of each."""
-    rejects = parsed.where(F.col("reject_reason").isNotNull())
-    return rejects.select(*CSV_RECORD.names, "reject_reason")
+    return parsed.where(F.isnotnull("reject_reason")).drop("is_header", *LINE.names)
 
 
-def _fields(text: Column) -> Column:
-    """The eight fields with their quotes, or null. Most records have none and need no pattern."""
+def _fields(text: Column, count: int) -> Column:
+    """The fields with their quotes, or null. Most records have no quotes and need no pattern."""
     is_plain = ~(text.contains('"') | text.contains("\n") | text.contains("\r"))
     commas = F.octet_length(text) - F.octet_length(F.replace(text, F.lit(",")))
     matches = F.regexp_extract_all(F.concat(text, F.lit(",")), F.lit(f"({_FIELD}),"))
-    split = F.when(commas == len(LINE) - 1, F.split(text, ","))
-    return F.when(is_plain, split).when(text.rlike(_RECORD), matches)
+    split = F.when(commas == count - 1, F.split(text, ","))
+    return F.when(is_plain, split).when(text.rlike(rf"\A{record_pattern(count)}\z"), matches)
 
 
 def _unquoted(field: str) -> Column:
@@ -88,9 +107,10 @@ def _unquoted(field: str) -> Column:
     """)
 
 
-def _typed(name: str, field: Column) -> Column:
-    if name not in FIELD_FORMS:
+def _typed(name: str, form: str | None) -> Column:
+    """The value of a field, or null if it lacks its form."""
+    field, data_type = F.col(f"_{name}"), LINE[name].dataType
+    if form is None:
         return field
-    _, form = FIELD_FORMS[name]
-    digits = F.substring_index(field, ".", 1) if name == "customer_id" else field
-    return F.when(field.rlike(rf"\A{form}\z"), digits.try_cast(LINE[name].dataType.simpleString()))
+    digits = F.substring_index(field, ".", 1) if data_type == LongType() else field
+    return F.when(field.rlike(rf"\A{form}\z"), digits.try_cast(data_type.simpleString()))

@@ -2,26 +2,39 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from custlens.schema import LINE
 from custlens.sinks.folders import holds_data
 from custlens.sources.conform import conform_lines
-from custlens.sources.csv_files import read_line_files
-from custlens.sources.csv_records import parse_records, well_formed_lines
+from custlens.sources.csv_files import parse_line_files
+from custlens.sources.csv_records import parse_records, rejected_records, well_formed_lines
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Raw invoice lines from Parquet if the path ends in `.parquet`, and otherwise from CSV.
 
     A Parquet table may also hold a CSV export as unparsed records, in a column `csv_text`.
-    Records that cannot be read are left out.
+    Records that cannot be read are left out; `read_rejects` lists them.
     """
-    if not path.rstrip("/").endswith(".parquet"):
-        return read_line_files(spark, path)
-    table = spark.read.parquet(path)
+    table = _open(spark, path)
     if "csv_text" in table.columns:
-        table = well_formed_lines(parse_records(table))
+        return well_formed_lines(table).select(*LINE.names)
     return conform_lines(table, path)
 
 
+def read_rejects(spark: SparkSession, path: str) -> DataFrame | None:
+    """The records of a CSV export that cannot be read, or None if the source is no CSV export."""
+    table = _open(spark, path)
+    return rejected_records(table) if "csv_text" in table.columns else None
+
+
+def _open(spark: SparkSession, path: str) -> DataFrame:
+    """A table of lines as it is stored, or else all records of a CSV export, parsed."""
+    if not path.rstrip("/").endswith(".parquet"):
+        return parse_line_files(spark, path)
+    table = spark.read.parquet(path)
+    return parse_records(table) if "csv_text" in table.columns else table
+
+
 def choose_source(
     spark: SparkSession,
     source: str | None = None,

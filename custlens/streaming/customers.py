@@ -24,6 +24,9 @@ from custlens.sinks.parquet import BatchTable
 from custlens.streaming.deliveries import first_deliveries
 from custlens.streaming.job import StreamJob
 
+# A stream rewrites the customer table once an order is waiting for every twentieth customer.
+MAX_BACKLOG = 0.05
+
 
 class StoreStream(StreamJob):
     """Hands each micro-batch of clean lines to `apply`, under a number that a retry gets again."""
@@ -52,7 +55,7 @@ class CustomerBaseStream(StoreStream):
 
     def __init__(self, spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES):
         super().__init__(spark, folder, rules)
-        self.store = CustomerStore(spark, folder)
+        self.store = CustomerStore(spark, folder, MAX_BACKLOG)
 
     def apply(self, batch: int, clean: DataFrame) -> None:
         self.store.apply(batch, clean)

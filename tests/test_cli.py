@@ -8,6 +8,7 @@ from custlens import cli
 from tests.shops import awkward_shop, write_shop
 
 SOURCE = "--source {data}/transactions_raw.parquet"
+EXPORT = "--landed {data}/missing.parquet --csv-export {data}/transactions_csv.parquet"
 FEED = "--feed {data}/transactions_feed.parquet"
 INBOX = "--inbox {data}/*_feed.parquet"
 SHEET = "--sheet One {data}/sheet_year_one.parquet"
@@ -35,6 +36,7 @@ def run(spark, data, capsys):
     ("command", "shown", "written"),
     [
         (f"refresh {SHEET}", "top_segment", "crm/targeting_list"),
+        (f"report {EXPORT}", "top_segment", "data_quality/csv_rejects.parquet"),
         (f"ingest {SHEET}", "unit_price", "transactions_clean.parquet"),
         (f"sample {SOURCE}", "removal_reason", "line_sample"),
         (f"plan {SOURCE} --seed 7", "treatment", "campaign_budget"),

@@ -16,7 +16,7 @@ from tests.support import assert_same_rows, rows, table
 
 def test_line_amount_is_exact_for_ordinary_and_extreme_lines(spark):
     draw = random.Random(1)
-    lines = [(3, 0.1), (1, 1.00005), (7, 0.00004), (-2, 2.675), (10**18 - 1, 111.22), (0, 1e13)]
+    lines = [(3, 0.1), (1, 1.00005), (7, 0.00004), (-2, 2.675), (10**18 - 1, 111.22), (3, 1e20)]
     for _ in range(5000):
         price = round(draw.uniform(-1, 1) * 10 ** draw.randrange(10), draw.randrange(7))
         lines.append((draw.randrange(-5, 10 ** draw.randrange(1, 12)), price))

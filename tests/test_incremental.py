@@ -4,6 +4,7 @@ from datetime import date
 
 import pytest
 
+from custlens import CustomerAnalysis
 from custlens.incremental.customers import CustomerStore
 from custlens.incremental.lines import LineStore
 from custlens.incremental.retention import RetentionStore
@@ -40,12 +41,29 @@ def test_the_customer_base_catches_up_after_a_stop_inside_a_batch(spark, tmp_pat
     store = feed.upsert_customer_base(raw, [batch], folder)
     (tmp_path / "customer_base" / "batch=1" / "_SUCCESS").unlink()
     LineStore(spark, folder).merge(feed_table(spark, [line(line_id=2, invoice="2")]))
-    assert rows(store.base(), "n_orders", "n_line_items") == [(1, 1)]
+    assert rows(store.table.read_latest(), "n_orders", "n_line_items") == [(1, 1)]
+    assert rows(store.base(), "n_orders", "n_line_items") == [(2, 2)]
 
     feed.upsert_customer_base(raw, [], folder)
     assert rows(CustomerStore(spark, folder).base(), "n_orders", "n_line_items") == [(2, 3)]
 
 
+def test_small_batches_share_one_rewrite_and_count_in_the_meantime(spark, folder):
+    store = CustomerStore(spark, folder, max_backlog=0.5)
+    batches = [
+        [line(customer_id=customer) for customer in range(10)],
+        [line(), line(invoice="2")],
+        [line(), line(invoice="2", invoice_date="2024-03-01")],
+        [line(invoice="2"), line(customer_id=99)],
+    ]
+    for batch, versions in enumerate([[0], [0], [0], [0, 3]]):
+        for _attempt in range(2):
+            store.apply(batch, clean_lines(raw_table(spark, batches[batch])))
+        so_far = raw_table(spark, sum(batches[: batch + 1], []))
+        assert store.table.batches() == versions
+        assert_same_rows(store.base(), CustomerAnalysis.of_raw(so_far).base)
+
+
 def test_a_late_line_moves_its_customer_to_an_earlier_cohort(spark, folder):
     def bought(*days: str):
         return clean_lines(raw_table(spark, [line(invoice_date=day) for day in days]))

@@ -10,12 +10,12 @@ import random
 from datetime import datetime
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 
 from custlens.schema import CSV_RECORD, EXPORT_HEADINGS, LINE
-from custlens.sources import csv_files
 from custlens.sources.conform import conform_lines
 from custlens.sources.csv_records import HEADER, parse_records, well_formed_lines
-from custlens.sources.lines import choose_source, read_lines
+from custlens.sources.lines import choose_source, read_lines, read_rejects
 from custlens.sources.workbook import combine_sheets
 from tests.support import assert_same_rows, line, raw_table, rows, table
 
@@ -72,19 +72,42 @@ def test_any_text_survives_a_trip_through_a_csv_record(spark):
 
 def test_csv_files_are_read_by_heading_and_keep_leading_zeros(spark, tmp_path):
     export = tmp_path / "export.csv"
-    export.write_text(
-        "Country,Customer ID,Price,InvoiceDate,Quantity,Description,StockCode,Invoice,till.no\n"
-        'Norland,7.0,1.5,2024-05-17T12:00,2,"A ""B""\nC",00123,0042,web\n'
-        "Norland,7,1.5,yesterday,2,JAR,1,2,web\n"
-        "Norland,7,cheap,,2,JAR,1,2,web\n"
-        "Norland,7,1.5\n"
+    export.write_bytes(
+        b"\xef\xbb\xbfCountry,Customer ID,Price,InvoiceDate,Quantity,till,Description,StockCode,"
+        b'"Invoice"\r\n'
+        b'Norland,7.0,15e-1,2024-05-17T12:00,2,web,"A ""B""\r\n\nC",00123,0042\r\n'
+        b"Norland,7,1.5,yesterday,2,web,JAR,1,2\r\n"
+        b"Norland,7,1.5"
     )
-    assert rows(read_lines(spark, str(export))) == [
-        ("0042", "00123", 'A "B"\nC', 2, NOON, 1.5, 7, "Norland", "web")
+    assert rows(read_lines(spark, str(export)), *LINE.names) == [
+        ("0042", "00123", 'A "B"\r\n\nC', 2, NOON, 1.5, 7, "Norland")
     ]
-    assert read_lines(spark, str(export)).count() == 1
-    reasons = rows(csv_files.parse_line_files(spark, str(export)), "reject_reason")
-    assert reasons == [(None,), ("bad_date",), ("bad_price",), ("bad_structure",)]
+    assert rows(read_rejects(spark, str(export)), "csv_text", "reject_reason") == [
+        ("Norland,7,1.5,yesterday,2,web,JAR,1,2", "bad_date"),
+        ("Norland,7,1.5", "bad_structure"),
+    ]
+
+
+def test_an_open_quote_spoils_no_other_record_wherever_a_file_is_split(spark, tmp_path, setting):
+    descriptions = ["JAR", '"A, B"', '"OPEN', '"TWO\nLINES"', '"THREE\n""LINES"",\nHERE"', "JAR"]
+    draw = random.Random(6)
+    texts = [record(quantity=str(number), text=draw.choice(descriptions)) for number in range(300)]
+    (tmp_path / "export.csv").write_text("\n".join([HEADER, *texts]))
+    setting("spark.sql.files.maxPartitionBytes", "333")
+    found = read_lines(spark, str(tmp_path)).select(*LINE.names)
+    assert_same_rows(found, well_formed_lines(parsed(spark, texts)).select(*LINE.names))
+    rejects = rows(read_rejects(spark, str(tmp_path)), "csv_text")
+    assert_same_rows(rejects, [(text,) for text in texts if "OPEN" in text])
+
+
+def test_csv_files_with_different_headers_or_none_are_refused(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("")
+    with pytest.raises(ValueError, match="lacks required columns: country, customer_id"):
+        read_lines(spark, str(tmp_path))
+    (tmp_path / "a.csv").write_text(HEADER)
+    (tmp_path / "b.csv").write_text(",".join(reversed(EXPORT_HEADINGS)))
+    with pytest.raises(SparkRuntimeException, match="another header"):
+        read_lines(spark, str(tmp_path)).count()
 
 
 def test_parquet_under_export_headings_gets_the_declared_names_and_types(spark, folder):
