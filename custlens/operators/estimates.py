@@ -84,6 +84,7 @@ def with_estimated_scores(base: DataFrame) -> DataFrame:
 
     Two passes of quantile sketches, with no shuffle of customers. The first finds the value on
     each border. The second finds the customer id at which those who share that value are split.
+    Sketches hold doubles, so ids beyond 2^53 can shift a border by up to 1,024 more customers.
     """
     orders = {name: order.cast("double") for name, order in score_orders().items()}
     steps = constant([step / SKETCH_STEPS for step in range(SKETCH_STEPS + 1)], "array<double>")
