@@ -7,7 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from custlens.functions.numbers import decimals_to_doubles
 from custlens.jobs import feed
+from custlens.jobs.value_reports import export_targeting_list
 from custlens.plans.lineage import working_folder
+from custlens.plans.parallel import run_together
 from custlens.queries.tables import current_analysis, feed_lines, landed_analysis, raw_lines
 
 Store = TypeVar("Store")
@@ -34,7 +36,9 @@ def cohort_retention_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def target_list_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh the target list with the feed: who stayed, entered, came back or dropped out."""
     old, new = landed_analysis(spark, data_dir), current_analysis(spark, data_dir)
-    return decimals_to_doubles(feed.refresh_target_list(old, new, working_folder(spark)))
+    folder = working_folder(spark)
+    run_together(spark, lambda: export_targeting_list(old.targets, folder), lambda: new.targets)
+    return decimals_to_doubles(feed.refresh_target_list(old, new, folder))
 
 
 def _run_twice(job: Callable[..., Store], spark: SparkSession, data_dir: str) -> Store:

@@ -7,11 +7,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from custlens import full_refresh, open_catalog
-from custlens.jobs import ingest, refresh
+from custlens.jobs import feed, ingest, refresh, value_reports
 from custlens.operators import ranges, ranking
 from custlens.queries import reports
 from custlens.queries.definitions import definition
-from custlens.queries.tables import sheets
+from custlens.queries.tables import current_analysis, landed_analysis, sheets
 from custlens.sinks.csv import write_csv
 from custlens.sinks.folders import child
 from tests.support import assert_matches_sql, file_states, line, only_row, raw_table, rows
@@ -134,6 +134,22 @@ def test_the_ingest_redoes_only_the_table_that_was_left_unfinished(spark, tmp_pa
     assert file_states(tmp_path) == finished
 
 
+def test_a_refreshed_list_replaces_the_old_one_and_hands_on_who_bought_again(
+    spark, larger_shop, tmp_path
+):
+    def ids(name: str) -> set[int]:
+        return {int(record["customer_id"]) for record in records(tmp_path / name)}
+
+    old, new = landed_analysis(spark, larger_shop), current_analysis(spark, larger_shop)
+    value_reports.export_targeting_list(old.targets, str(tmp_path))
+    listed_before = ids("targeting_list")
+    moves = rows(feed.refresh_target_list(old, new, str(tmp_path)), "customer_id", "list_status")
+
+    assert ids("targeting_list") == {who for who, move in moves if move in ("stayed", "entered")}
+    assert ids("reactivated_customers") == {who for who, move in moves if move == "reactivated"}
+    assert set() < ids("reactivated_customers") <= listed_before - ids("targeting_list")
+
+
 def test_the_order_of_an_export_runs_through_its_files_and_their_blocks(
     spark, folder, setting, monkeypatch
 ):

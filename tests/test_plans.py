@@ -57,6 +57,13 @@ def test_a_csv_record_is_matched_once_however_it_is_filtered(spark, sample_shop,
     assert plan_of(clean).count("regexp_extract_all") == 1
 
 
+def test_a_ranking_comes_out_the_same_after_its_shuffle_output_is_lost(spark, analysis):
+    before = analysis.concentration.collect()
+    environment = spark.sparkContext._jsc.sc().env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert analysis.concentration.collect() == before
+
+
 def test_checkpoints_and_working_folders_lie_in_the_configured_folder(spark):
     configured = spark.conf.get("spark.checkpoint.dir")
     assert configured in lineage.shared_folder(spark)
