@@ -79,7 +79,8 @@ def mix_sources(
     if max_epochs < 1 or (budget or 0) < 0:
         raise ValueError("max_epochs must be at least 1, and the budget must not be negative")
     size = F.regexp_count(text_or_empty(), F.lit(WORD)).cast("long").alias("size")
-    sizes = store(docs.select(document_key(_CONTENT), F.struct("source").alias("flow"), size))
+    flow = F.struct("source").alias("flow")
+    sizes = store(docs.select(document_key(_CONTENT), flow, size).distinct())
     sources = store(sizes.groupBy("flow").agg(F.sum("size").alias("source_size")))
     if budget is None:
         budget = sources.agg(F.sum("source_size")).first()[0] or 0
