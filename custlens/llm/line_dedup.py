@@ -29,7 +29,8 @@ def drop_shared_lines(
 
     Lines are counted by their digests. The texts are shuffled once, to meet their dropped places.
     """
-    lines = docs.select(document_key(), F.posexplode(_lines("text")).alias("place", "line"))
+    texts = docs.select(document_key(), "text")
+    lines = texts.select("document", F.posexplode(_lines("text")).alias("place", "line"))
     keyed = lines.withColumn("line", F.btrim("line", F.lit(BLANKS)))
     holders = store(
         keyed.where(F.length("line") >= min_chars)
