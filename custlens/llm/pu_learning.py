@@ -20,11 +20,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-STEPS = 8
+STEPS = 6
 STEP_LENGTHS = (0, 1 / 16, 1 / 4, 1, 2, 4)
 SCORE_BINS = 100
-# The weight of the squared length of the standardised weights, in the risk and in the first guess.
-PENALTY, START_PENALTY = 2e-4, 1.0
+# The squared length of the standardised weights costs as much as this many misjudged positives,
+# so that few trusted rows get a simple border, but never less than a set share of them.
+PENALTY_ROWS, LEAST_PENALTY = 2, 2e-4
+START_PENALTY = 10
 # The chance that the bound which picks the best-scoring rows fails.
 PRIOR_RISK = 0.1
 
@@ -48,9 +50,9 @@ class _Trial(NamedTuple):
     def negative_risk(self, prior: float) -> float:
         return self.score[0] - prior * self.score[1]
 
-    def risk(self, prior: float) -> float:
-        penalty = PENALTY / 2 * self.weights[1:] @ self.weights[1:]
-        return prior * (1 - self.score[1]) + max(0, self.negative_risk(prior)) + penalty
+    def risk(self, prior: float, penalty: float) -> float:
+        loss = prior * (1 - self.score[1]) + max(0, self.negative_risk(prior))
+        return loss + penalty / 2 * self.weights[1:] @ self.weights[1:]
 
 
 def fit_positive_unlabelled(rows: DataFrame, n_features: int) -> Fit:
@@ -70,11 +72,12 @@ def fit_positive_unlabelled(rows: DataFrame, n_features: int) -> Fit:
     ratio = np.linalg.solve(moments[0] + START_PENALTY * _penalised(size), moments[1, 0])
     start = 4 * (ratio - ratio @ moments[1, 0] / 2 * np.eye(size)[0])
     (best,) = _try(rows, [start], scaling, counts)
+    penalty = max(PENALTY_ROWS / counts[1], LEAST_PENALTY)
     for _ in range(STEPS):
         prior = _prior(best.histogram, counts)
-        step = _newton_step(best, prior)
+        step = _newton_step(best, prior, penalty)
         trials = _try(rows, [best.weights + step * far for far in STEP_LENGTHS], scaling, counts)
-        best = trials[np.argmin([trial.risk(prior) for trial in trials])]
+        best = trials[np.argmin([trial.risk(prior, penalty) for trial in trials])]
     intercept, *weights = (scaling @ best.weights).tolist()
     return Fit(tuple(weights), intercept, _prior(best.histogram, counts))
 
@@ -91,13 +94,12 @@ def _prior(histogram: np.ndarray, counts: np.ndarray) -> float:
     return min(float(of_all[cut] / of_positives[cut]), 1.0)
 
 
-def _newton_step(at: _Trial, prior: float) -> np.ndarray:
+def _newton_step(at: _Trial, prior: float, penalty: float) -> np.ndarray:
     """The minimum of the risk's quadratic model, which keeps the kink of the maximum."""
-    penalty = PENALTY * _penalised(len(at.weights))
     slope_all, slope_positives = at.curvature[:, 0]
-    positive = penalty @ at.weights - prior * slope_positives
+    positive = penalty * _penalised(len(at.weights)) @ at.weights - prior * slope_positives
     negative = slope_all - prior * slope_positives
-    inverse = np.linalg.inv(at.curvature[0] + PENALTY * np.eye(len(at.weights)))
+    inverse = np.linalg.inv(at.curvature[0] + penalty * np.eye(len(at.weights)))
     pull = at.negative_risk(prior) - negative @ inverse @ positive
     share = np.clip(pull / max(negative @ inverse @ negative, 1e-30), 0, 1)
     return -inverse @ (positive + share * negative)
