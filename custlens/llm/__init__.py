@@ -11,3 +11,10 @@ The operators take a table of documents with `doc_id` and `text`. Unless one say
 
 Nothing else in the library imports this package.
 """
+
+import sys
+
+from pyspark import cloudpickle
+
+# The functions of this package travel with the tasks, so executors need not have it installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

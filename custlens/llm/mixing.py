@@ -6,6 +6,7 @@ time, every stretch of the mix holds the sources in proportion, and it is cut of
 
 Both running totals are taken within narrow ranges of their sort order and joined to the totals of
 the ranges before, so neither a large source nor the global order passes through one task.
+Only the summaries with a row per source, or per range, are ordered in one.
 """
 
 from collections.abc import Mapping

@@ -1,6 +1,5 @@
 """Measures of a text's make-up that tell prose from junk in any language."""
 
-import functools
 import math
 import operator
 import unicodedata
@@ -17,10 +16,25 @@ _CLASSES = ("other", "capitals", "digits", "stops", "signs", "spaces", "line_bre
 _STOPS = ".,;:?'\"()-。、，"
 
 
+def _class_of(char: str) -> str:
+    if char.isspace():
+        return "line_breaks" if char == "\n" else "spaces"
+    if char in _STOPS:
+        return "stops"
+    category = unicodedata.category(char)
+    if category == "Lu":
+        return "capitals"
+    return {"L": "other", "M": "other", "N": "digits"}.get(category[0], "signs")
+
+
+# By code point, for the basic plane. All beyond it count as signs.
+_CLASS_OF = np.array([_CLASSES.index(_class_of(chr(point))) for point in range(2**16)], np.uint8)
+
+
 def text_signals(data: bytes) -> dict[str, float]:
     """The measures of a whole text, by name. All are 0 for an empty one."""
     text = decoded(data)
-    classes = _character_classes().take(code_points(text), mode="clip")
+    classes = _CLASS_OF.take(code_points(text), mode="clip")
     characters = np.bincount(classes, minlength=len(_CLASSES)) / (len(text) + PAD_CHARS)
 
     words = text.lower().split()
@@ -40,20 +54,3 @@ def text_signals(data: bytes) -> dict[str, float]:
         "repeated_lines": (len(lines) - len(set(lines))) / (len(lines) + 1),
         "unfinished_lines": sum(line[-1] not in _STOPS for line in lines) / (len(lines) + 1),
     }
-
-
-@functools.cache
-def _character_classes() -> np.ndarray:
-    """The class of each code point of the basic plane. All beyond it count as signs."""
-
-    def class_of(char: str) -> str:
-        if char.isspace():
-            return "line_breaks" if char == "\n" else "spaces"
-        if char in _STOPS:
-            return "stops"
-        category = unicodedata.category(char)
-        if category == "Lu":
-            return "capitals"
-        return {"L": "other", "M": "other", "N": "digits"}.get(category[0], "signs")
-
-    return np.array([_CLASSES.index(class_of(chr(point))) for point in range(2**16)], np.uint8)

@@ -9,7 +9,7 @@ import base64
 import functools
 import os
 import re
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from pathlib import Path
 from typing import Self
 
@@ -41,18 +41,23 @@ _TREE = "struct<chars: array<int>, tokens: array<int>>"
 class Tokenizer:
     """A byte-level BPE vocabulary. It travels with the job, so executors don't need its file."""
 
-    ranks: bytes = field(repr=False)
+    encoding: tiktoken.Encoding
 
     @classmethod
     def load(cls, path: str | Path | None = None) -> Self:
         """Read a `.tiktoken` rank file, by default from the folder that TOKENIZER_DIR names."""
         if path is None and "TOKENIZER_DIR" not in os.environ:
             raise ValueError("give the path of a rank file, or set TOKENIZER_DIR")
-        return cls(Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY)).read_bytes())
+        file = Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY))
+        entries = map(bytes.split, file.read_bytes().splitlines())
+        ranks = {base64.b64decode(token): int(rank) for token, rank in entries}
+        return cls(
+            tiktoken.Encoding(file.name, pat_str=PRE_TOKEN, mergeable_ranks=ranks, special_tokens={})
+        )
 
     def leaves(self, text: str, piece_chars: int) -> list[Leaf]:
         """Count the text in pieces, each ending at the first border after `piece_chars`."""
-        encode, leaves, start = _encoding(self.ranks).encode_ordinary, [], 0
+        encode, leaves, start = self.encoding.encode_ordinary, [], 0
         while start < len(text):
             border = _BORDER.search(text, start + max(piece_chars, 1))
             end = border.start() if border else len(text)
@@ -136,10 +141,3 @@ def _edit(
         tree.replace(first, last, tokenizer.leaves(region, size))
         text, reencoded = text[:low] + region + text[high:], reencoded + len(region)
     return text, vars(tree), tree.n_tokens, reencoded
-
-
-@functools.lru_cache(maxsize=2)
-def _encoding(ranks: bytes) -> tiktoken.Encoding:
-    entries = map(bytes.split, ranks.splitlines())
-    merges = {base64.b64decode(token): int(rank) for token, rank in entries}
-    return tiktoken.Encoding("ranks", pat_str=PRE_TOKEN, mergeable_ranks=merges, special_tokens={})

@@ -6,9 +6,8 @@ large weights cheaply, and the others hardly any. Characters rather than words m
 to language, inflection and punctuation.
 """
 
-import functools
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -35,6 +34,8 @@ THRESHOLD = 0.5
 _MULTIPLIER = np.uint32(0x9E3779B1)
 # Features are summed in whole multiples of one over this, so that their order cannot matter.
 _UNITS = 1_024
+# MLlib stores a vector as (type, size, indices, values).
+_SPARSE = 0
 
 
 @dataclass(frozen=True)
@@ -47,25 +48,23 @@ class ToxicityModel:
 
     def score(self, text: Column | str = "text") -> Column:
         """From 0 to 1, how likely a whole text is toxic. Null and empty get the intercept's."""
-        margin = in_batches(lambda data: float(self.terms(data)[1].sum()), "double", utf8(text))
+        terms = self.terms()
+        margin = in_batches(lambda data: float(terms(data)[1].sum()), "double", utf8(text))
         return (1 + F.tanh((margin + self.intercept) / 2)) / 2
 
-    def terms(self, text: bytes) -> tuple[np.ndarray, np.ndarray]:
-        """The indices of the model's n-grams in a text, and their features times their weights."""
-        grams, n_chars = _grams(text)
-        present, counts = np.unique(grams[self._is_used.take(grams)], return_counts=True)
-        indices = np.searchsorted(self._arrays[0], present)
-        return indices, _features(counts, n_chars) * self._arrays[1][indices]
+    def terms(self) -> Callable[[bytes], tuple[np.ndarray, np.ndarray]]:
+        """A function from a text to the indices of its known n-grams and their weighted features."""
+        known, weights = np.array(self.grams, np.uint32), np.array(self.weights)
+        is_known = np.zeros(2**HASH_BITS, bool)
+        is_known[known] = True
 
-    @functools.cached_property
-    def _arrays(self) -> tuple[np.ndarray, np.ndarray]:
-        return np.array(self.grams, np.uint32), np.array(self.weights)
+        def weigh(text: bytes) -> tuple[np.ndarray, np.ndarray]:
+            grams, n_chars = _grams(text)
+            present, counts = np.unique(grams[is_known.take(grams)], return_counts=True)
+            indices = np.searchsorted(known, present)
+            return indices, _features(counts, n_chars) * weights[indices]
 
-    @functools.cached_property
-    def _is_used(self) -> np.ndarray:
-        used = np.zeros(2**HASH_BITS, bool)
-        used[self._arrays[0]] = True
-        return used
+        return weigh
 
 
 def fit_toxicity(
@@ -92,7 +91,8 @@ def fit_toxicity(
         return ToxicityModel((), (), math.log(toxic / (total + 1 - toxic)) if toxic else -math.inf)
 
     bayes = ToxicityModel(tuple(ratios), tuple(ratios.values()), 0.0)
-    sparse = in_batches(lambda text: (0, len(ratios), *bayes.terms(text)), VectorUDT(), examples.text)
+    terms, size = bayes.terms(), len(ratios)
+    sparse = in_batches(lambda text: (_SPARSE, size, *terms(text)), VectorUDT(), examples.text)
     weight = total / 2 / F.when(F.col("label") == 1, toxic).otherwise(total - toxic)
     scaled = store(examples.select("label", weight.alias("weight"), sparse.alias("features")))
     # Standardising the features would undo their scaling.
