@@ -34,7 +34,7 @@ class Mix:
     sequence: DataFrame
 
     def shares(self) -> DataFrame:
-        """For each document: its `size`, `source_size`, its source's `target`, and words `taken`."""
+        """For each document: `size`, `source_size`, its source's `target`, the words `taken`."""
         counts = self.sequence.groupBy("document").count()
         copies = F.coalesce("count", F.lit(0))
         return (

@@ -1,4 +1,4 @@
-"""The kinds of personal data: how each is written, validated, and permuted into another valid one."""
+"""The kinds of personal data: how each is written, validated and permuted."""
 
 from collections.abc import Callable
 from datetime import date
@@ -30,7 +30,7 @@ DATE_LAYOUTS = {
 
 
 class Format(NamedTuple):
-    """`rewrite` gets only values that match `pattern`, and gives null for those that are invalid."""
+    """`rewrite` gets only values that match `pattern`, and gives null for invalid ones."""
 
     kind: str
     pattern: str

@@ -18,7 +18,6 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 STEPS = 6
 STEP_LENGTHS = (0, 1 / 16, 1 / 4, 1, 2, 4)

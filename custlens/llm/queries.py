@@ -33,14 +33,16 @@ WITH split AS (
     ) AS line_key
     FROM lines
 ), judged AS (
-    SELECT *, length(line_key) >= 10 AND doc_id > min(doc_id) OVER (PARTITION BY line_key) AS dropped
+    SELECT *,
+        length(line_key) >= 10 AND doc_id > min(doc_id) OVER (PARTITION BY line_key) AS dropped
     FROM keyed
 )
 SELECT
     doc_id,
     count(*) AS n_lines,
     count(*) FILTER (dropped) AS n_dropped,
-    sha256(coalesce(string_agg(line, chr(10) ORDER BY place) FILTER (NOT dropped), '')) AS kept_sha256
+    sha256(coalesce(string_agg(line, chr(10) ORDER BY place) FILTER (NOT dropped), ''))
+        AS kept_sha256
 FROM judged
 GROUP BY doc_id
 """
@@ -84,7 +86,7 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pseudonymised_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each text with pseudonyms for its personal data, under the secret in the session's settings."""
+    """Each text with pseudonyms for its personal data, under the session's secret."""
     secret = spark.conf.get(SECRET_SETTING, None)
     if not secret:
         warning = "%s is not set, so anyone can undo these pseudonyms"

@@ -51,9 +51,8 @@ class Tokenizer:
         file = Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY))
         entries = map(bytes.split, file.read_bytes().splitlines())
         ranks = {base64.b64decode(token): int(rank) for token, rank in entries}
-        return cls(
-            tiktoken.Encoding(file.name, pat_str=PRE_TOKEN, mergeable_ranks=ranks, special_tokens={})
-        )
+        rules = {"pat_str": PRE_TOKEN, "mergeable_ranks": ranks, "special_tokens": {}}
+        return cls(tiktoken.Encoding(file.name, **rules))
 
     def leaves(self, text: str, piece_chars: int) -> list[Leaf]:
         """Count the text in pieces, each ending at the first border after `piece_chars`."""

@@ -53,7 +53,7 @@ class ToxicityModel:
         return (1 + F.tanh((margin + self.intercept) / 2)) / 2
 
     def terms(self) -> Callable[[bytes], tuple[np.ndarray, np.ndarray]]:
-        """A function from a text to the indices of its known n-grams and their weighted features."""
+        """A function from a text to the indices of its known n-grams and their terms."""
         known, weights = np.array(self.grams, np.uint32), np.array(self.weights)
         is_known = np.zeros(2**HASH_BITS, bool)
         is_known[known] = True

@@ -71,7 +71,8 @@ def test_odd_rows_have_the_stated_results(spark):
         *[(4, "not wanted", "y"), (5, "w " * 200_000, None)],
     ]
     weights = weights_by_name({"x": 1, "blank": 1, None: 1, "y": -1})
-    mix = mix_sources(with_clashing_columns(documents(spark, entries)), weights, 10**9, max_epochs=2)
+    docs = with_clashing_columns(documents(spark, entries))
+    mix = mix_sources(docs, weights, budget=10**9, max_epochs=2)
     taken = [(1, 4), (None, 4), (2, 0), (3, 0), (4, 0), (5, 400_000)]
     assert_same_rows(mix.shares().select("doc_id", "taken"), taken)
     assert rows(mix.documents(), "position") == [(position,) for position in range(1, 7)]

@@ -100,7 +100,7 @@ def test_dates_from_end_to_end_of_the_range_come_back(spark):
     text = " ".join(map(str, days))
     (hidden,) = pseudonymise(documents(spark, [(1, text)]), SECRET, ["date"]).collect()
     assert len({date.fromisoformat(day) for day in hidden.text.split()}) == len(days)
-    assert rows(restore(documents(spark, [(1, hidden.text)]), SECRET, ["date"]), "text") == [(text,)]
+    assert restore(documents(spark, [(1, hidden.text)]), SECRET, ["date"]).first().text == text
 
 
 def test_look_alikes_and_odd_rows_are_left_alone(spark):

@@ -10,7 +10,13 @@ from pyspark.sql import functions as F
 from custlens.llm.segment_tree import SegmentTree
 from custlens.llm.token_counts import Tokenizer, apply_edit_log, apply_edits, with_token_trees
 from custlens.plans.lineage import store
-from tests.llm.corpus import documents, keeps_clashing_columns, plan_of, prose, with_clashing_columns
+from tests.llm.corpus import (
+    documents,
+    keeps_clashing_columns,
+    plan_of,
+    prose,
+    with_clashing_columns,
+)
 from tests.support import assert_same_rows, rows, table
 
 EDITS = "array<struct<start: long, n_deleted: long, inserted: string>>"
