@@ -2,14 +2,34 @@
 
 import functools
 import sys
+from collections.abc import Sequence
+from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 from pyspark import cloudpickle
 
 # These functions travel with the tasks, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 DISTANCES_PER_BLOCK = 30_000
+# The multipliers of the SplitMix64 generator, which turn related numbers into unrelated ones.
+_MIXING_MULTIPLIERS = (0xBF58476D1CE4E5B9, 0x94D049BB133111EB)
+
+
+class Block(NamedTuple):
+    """Some points, a row each, with their weights and their random draws."""
+
+    points: np.ndarray
+    weights: np.ndarray
+    draws: np.ndarray
+
+
+def as_block(batch: pa.RecordBatch, features: Sequence[str]) -> Block:
+    """A batch with these features, `weight` and `draw`, as arrays."""
+    points = np.array([batch[name].to_numpy() for name in features]).T
+    weights, draws = batch["weight"].to_numpy(), batch["draw"].to_numpy()
+    return Block(points, weights.astype(float), draws.view(np.uint64))
 
 
 def squared_distances(centre: np.ndarray, points: np.ndarray) -> np.ndarray:
@@ -26,12 +46,12 @@ def nearest_centres(centres: np.ndarray, points: np.ndarray) -> np.ndarray:
     return np.argmin([squared_distances(centre, points) for centre in centres], axis=0)
 
 
-def cluster_sums(centres: np.ndarray, points: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """Per centre, over the points nearest to it: weight, squared distance and coordinate sums."""
-    distances = [squared_distances(centre, points) for centre in centres]
+def cluster_sums(centres: np.ndarray, block: Block) -> np.ndarray:
+    """Per centre, sums over the points nearest to it: 1, distance², distance and coordinates."""
+    distances = [squared_distances(centre, block.points) for centre in centres]
     shortest = functools.reduce(np.minimum, distances)
-    values = np.stack([np.ones(len(points)), shortest, *points.T])
-    unclaimed, sums = weights.copy(), []
+    values = np.stack([np.ones(len(shortest)), shortest, np.sqrt(shortest), *block.points.T])
+    unclaimed, sums = block.weights.copy(), []
     for distance in distances:
         claimed = unclaimed * (distance == shortest)
         unclaimed -= claimed
@@ -39,33 +59,37 @@ def cluster_sums(centres: np.ndarray, points: np.ndarray, weights: np.ndarray) -
     return np.array(sums)
 
 
-def spread_centres(
-    points: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator
-) -> np.ndarray:
-    """Greedy k-means++ seeding (Arthur and Vassilvitskii, 2007) of at least k distinct points."""
-    chosen = [random.choice(len(points), p=weights / weights.sum())]
-    gaps = squared_distances(points[chosen[0]], points)
-    while len(chosen) < k:
-        pull = weights * gaps
-        trials = random.choice(len(points), size=2 + k // 2, p=pull / pull.sum())
-        outcomes = np.minimum(gaps, [squared_distances(points[trial], points) for trial in trials])
-        best = (outcomes @ weights).argmin()
-        chosen.append(trials[best])
-        gaps = outcomes[best]
-    return points[chosen]
-
-
-def settle(
-    centres: np.ndarray, points: np.ndarray, weights: np.ndarray, max_iterations: int
+def seed_trials(
+    seeds: np.ndarray, candidates: np.ndarray, salts: np.ndarray, block: Block
 ) -> np.ndarray:
-    """Move each centre to the mean of its weighted points until none of them moves."""
-    for _ in range(max_iterations):
-        sums = cluster_sums(centres, points, weights)
-        moved = np.divide(sums[:, 2:], sums[:, :1], out=centres.copy(), where=sums[:, :1] > 0)
-        if np.array_equal(moved, centres):
-            break
-        centres = moved
-    return centres
+    """For each candidate added to the seeds and each salt: (inertia, speed, *next candidate).
+
+    Every point runs a race at an exponential random time, sped up by its weight and its squared
+    distance from the seeds. The fastest of all blocks is thus drawn in proportion to these.
+    """
+    mixed = block.draws ^ salts[:, None]
+    for multiplier in _MIXING_MULTIPLIERS:
+        mixed = (mixed ^ mixed >> np.uint64(31)) * np.uint64(multiplier)
+    times = -np.log(((mixed >> np.uint64(12)) + 0.5) / 2**52)
+
+    to_seeds = [squared_distances(seed, block.points) for seed in seeds]
+    trials = []
+    for candidate in candidates:
+        gaps = functools.reduce(np.minimum, to_seeds, squared_distances(candidate, block.points))
+        pull = block.weights * (1 if np.isnan(candidate).any() else gaps)
+        speeds = pull / times
+        winners = block.points[speeds.argmax(axis=1)]
+        inertia = np.full(len(salts), pull.sum())
+        trials.append(np.column_stack([inertia, speeds.max(axis=1), winners]))
+    return np.array(trials)
+
+
+def merge_trials(one: np.ndarray, other: np.ndarray, width: int) -> np.ndarray:
+    """The flat `seed_trials` of two blocks as those of both: inertias add up, the faster wins."""
+    one, other = one.reshape(-1, width), other.reshape(-1, width)
+    merged = np.where(one[:, 1:2] >= other[:, 1:2], one, other)
+    merged[:, 0] = one[:, 0] + other[:, 0]
+    return merged.ravel()
 
 
 def distance_sums(cells: np.ndarray, points: np.ndarray) -> np.ndarray:

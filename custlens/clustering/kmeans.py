@@ -1,25 +1,21 @@
-"""K-means with many starts and several k, in a handful of passes over the customers.
+"""K-means with many starts and several k, all of which share their passes over the customers.
 
 MLlib fits one start at a time, so 25 starts for each of seven k would take thousands of passes.
-Here all starts share their passes:
-
-1. One aggregation condenses the points into a few thousand weighted grid cells.
-2. The starts are dealt out to tasks, which seed them and iterate them to rest on the cells.
-3. Lloyd's iterations then go on over all points. One pass advances every start that is still
-   in the running, and each task hands on only its sums per start and cluster.
-4. For each k, the start with the lowest inertia over all points wins.
+Here one pass draws the next seed of every start, and then one pass gives every start that still
+moves its next Lloyd iteration. Each start runs on all points until it settles, and each task hands
+on only its sums per start and cluster. For each k, the start with the lowest inertia wins.
 """
 
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+import functools
+from collections.abc import Sequence
+from dataclasses import dataclass, field
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from custlens.clustering.grid import grid_cells
-from custlens.clustering.kernels import cluster_sums, settle, spread_centres
+from custlens.clustering.kernels import Block, cluster_sums, merge_trials, seed_trials
+from custlens.clustering.points import Points
 from custlens.clustering.scaling import FEATURES
 
 # The standard search: its seed, the starts for each k, and the most iterations of one start.
@@ -29,19 +25,20 @@ MAX_ITERATIONS = 300
 
 # A start has settled when no centre moves by more than this share of its cluster's radius.
 SETTLED_SHIFT = 0.01
-# A start that still moves is given up once it trails a settled one by more than this ratio.
-CONTENDING_RATIO = 1.01
-GRID_STEP = 1 / 32
-MAX_CELLS = 16_384
-MIN_CELLS_PER_CLUSTER = 8
+# Each seed is the best of this many candidates.
+SEED_CANDIDATES = 3
 
 
 @dataclass(frozen=True)
 class Clustering:
-    """Cluster means, numbered from the lowest monetary value up, and the inertia around them."""
+    """Cluster means, numbered from the lowest monetary value up, and the inertia around them.
+
+    A fresh fit also knows `radii`: the mean distance of each cluster's points from its centre.
+    """
 
     centres: tuple[tuple[float, ...], ...] = ()
     inertia: float = 0.0
+    radii: tuple[float, ...] = field(default=(), compare=False)
 
     def nearest_cluster(self) -> Column:
         """The number of the nearest centre; null for a row that lacks a feature."""
@@ -56,104 +53,85 @@ class Clustering:
         return F.expr(f"IF({is_placed}, array_min(array({pairs})).col2, NULL)")
 
 
-class KMeansSearch:
-    """Finds the best of many k-means starts on one table of points, which it reads repeatedly."""
-
-    def __init__(self, points: DataFrame, largest_k: int, starts: int = STARTS, seed: int = SEED):
-        self.points = points.select(*FEATURES)
-        self.starts = starts
-        self.seed = seed
-        self.cells = _condense(self.points, MIN_CELLS_PER_CLUSTER * largest_k)
-
-    def has_more_distinct_points_than(self, k: int) -> bool:
-        """Exact up to `largest_k`, since few cells occur only if each holds a single point."""
-        return len(self.cells) > k
-
-    def best_for(self, ks: Sequence[int]) -> dict[int, Clustering]:
-        """The best clustering for each k, with fewer clusters only for fewer distinct points."""
-        feasible = {k: min(k, len(self.cells)) for k in ks}
-        best = {0: Clustering()}
-        if wanted := sorted(set(feasible.values()) - {0}):
-            spark = self.points.sparkSession
-            starts = _warm_starts(spark, self.cells, wanted, self.starts, self.seed)
-            best |= iterate(self.points, starts)
-        return {k: best[size] for k, size in feasible.items()}
-
-
-def fit_kmeans(points: DataFrame, k: int, starts: int = STARTS, seed: int = SEED) -> Clustering:
-    """The best of `starts` clusterings of the points into k clusters."""
-    return KMeansSearch(points, k, starts, seed).best_for([k])[k]
-
-
-def iterate(points: DataFrame, starts: list[np.ndarray]) -> dict[int, Clustering]:
-    """Run Lloyd's iterations on all points, and return the best settled start for each k."""
+def fit_kmeans(
+    points: Points, ks: Sequence[int], starts: int = STARTS, seed: int = SEED
+) -> dict[int, Clustering]:
+    """The best of `starts` clusterings for each k, with fewer clusters only for fewer points."""
+    feasible = {k: min(k, points.n_distinct) for k in ks}
+    best = {0: Clustering()}
+    if sizes := sorted(set(feasible.values()) - {0}):
+        seeds = spread_seeds(points, max(sizes), starts, seed)
+        best |= iterate(points, [chain[:size] for size in sizes for chain in seeds])
+    return {k: best[size] for k, size in feasible.items()}
+
+
+def spread_seeds(points: Points, k: int, starts: int, seed: int) -> np.ndarray:
+    """For each start, k points by greedy k-means++ (Arthur and Vassilvitskii, 2007).
+
+    A pass both rates each start's candidates and draws the successors of each, so k seeds take
+    k + 1 passes. A seed depends only on those before it, so the first j of them seed j clusters.
+    """
+    seeds = np.empty((starts, 0, len(FEATURES)))
+    # With no candidate to keep away from, the first ones are drawn by weight alone.
+    candidates = _trials(points, seeds, np.full((starts, 1, len(FEATURES)), np.nan), [seed, 0])
+    candidates, every = candidates[:, 0, :1, 2:], np.arange(starts)
+    for number in range(1, k + 1):
+        trials = _trials(points, seeds, candidates, [seed, number])
+        best = trials[:, :, 0, 0].astype(np.float32).argmin(axis=1)
+        seeds = np.concatenate([seeds, candidates[every, best, None]], axis=1)
+        candidates = trials[every, best, :, 2:]
+    return seeds
+
+
+def iterate(points: Points, starts: list[np.ndarray]) -> dict[int, Clustering]:
+    """Run Lloyd's iterations on all points until every start rests; return the best for each k."""
     best: dict[int, Clustering] = {}
     for remaining in reversed(range(MAX_ITERATIONS)):
         moving = []
         for centres, sums in zip(starts, _sum_clusters(points, starts), strict=True):
             moved, inertia, has_settled = _lloyd_step(centres, sums)
             if remaining and not has_settled:
-                moving.append((moved, inertia))
+                moving.append(moved)
             elif len(moved) not in best or inertia < best[len(moved)].inertia:
-                numbered = tuple(map(tuple, moved[np.lexsort(moved.T)].tolist()))
-                best[len(moved)] = Clustering(numbered, inertia)
-        starts = [
-            centres
-            for centres, inertia in moving
-            if len(centres) not in best or inertia < best[len(centres)].inertia * CONTENDING_RATIO
-        ]
-        if not starts:
+                order, radii = np.lexsort(moved.T), sums[:, 2] / np.maximum(sums[:, 0], 1)
+                numbered = tuple(map(tuple, moved[order].tolist()))
+                best[len(moved)] = Clustering(numbered, inertia, tuple(radii[order].tolist()))
+        if not (starts := moving):
             break
     return best
 
 
+def _trials(points: Points, seeds: np.ndarray, candidates: np.ndarray, seed: list) -> np.ndarray:
+    """One pass over the points: `seed_trials` for every start."""
+    salts = np.random.default_rng(seed).integers(0, 2**64, (len(seeds), SEED_CANDIDATES), np.uint64)
+    width = 2 + len(FEATURES)
+
+    def measure(block: Block) -> np.ndarray:
+        return np.ravel([seed_trials(*start, block) for start in zip(seeds, candidates, salts)])
+
+    merged = points.fold(measure, functools.partial(merge_trials, width=width))
+    return merged.reshape(len(seeds), -1, SEED_CANDIDATES, width)
+
+
+def _sum_clusters(points: Points, starts: list[np.ndarray]) -> list[np.ndarray]:
+    """One pass over the points: `cluster_sums` for every start."""
+    ends = np.cumsum([len(centres) for centres in starts])
+    sums = points.fold(lambda block: np.vstack([cluster_sums(at, block) for at in starts]).ravel())
+    return np.split(sums.reshape(ends[-1], -1), ends[:-1])
+
+
 def _lloyd_step(centres: np.ndarray, sums: np.ndarray) -> tuple[np.ndarray, float, bool]:
     """From one pass's `cluster_sums`: the next centres, their inertia, and whether they rest."""
-    sizes, squares, totals = sums[:, 0], sums[:, 1], sums[:, 2:]
+    sizes, squares, totals = sums[:, 0], sums[:, 1], sums[:, 3:]
     if not sizes.all():
         return _refill(centres, sizes, squares), float(squares.sum()), False
     means = totals / sizes[:, None]
     gains = sizes * np.square(means - centres).sum(axis=1)
-    only_noise = np.isclose(means, centres, rtol=1e-9, atol=0).all(axis=1)
+    only_noise = (np.abs(means - centres) <= 1e-9 * np.abs(centres)).all(axis=1)
     has_settled = ((gains <= SETTLED_SHIFT**2 * squares) | only_noise).all()
     return means, max(0.0, float((squares - gains).sum())), has_settled
 
 
-def _condense(points: DataFrame, min_cells: int) -> np.ndarray:
-    """Cells as (size, variance, *mean): at least `min_cells`, or one per distinct point."""
-    step = GRID_STEP
-    while True:
-        cells = grid_cells(points, FEATURES, step, max(MAX_CELLS, 32 * min_cells)).to_numpy(float)
-        widest = np.sqrt(cells[:, 1].max(initial=0))
-        if len(cells) >= min_cells or widest == 0 or step < np.finfo(float).eps:
-            return cells
-        step = float(min(step, widest)) / 8
-
-
-def _warm_starts(
-    spark: SparkSession, cells: np.ndarray, ks: Sequence[int], starts: int, seed: int
-) -> list[np.ndarray]:
-    """The centres at which the starts come to rest on the cells. Starts that meet count once."""
-    weights, means = cells[:, 0].copy(), np.asfortranarray(cells[:, 2:])
-
-    def warm_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            rested = []
-            for number in batch["id"]:
-                start, which = divmod(number, len(ks))
-                random = np.random.default_rng([seed, ks[which], start])
-                seeds = spread_centres(means, weights, ks[which], random)
-                centres = settle(seeds, means, weights, MAX_ITERATIONS)
-                rested.append(centres[np.lexsort(centres.T)].ravel())
-            yield pd.DataFrame({"centres": rested})
-
-    runs = len(ks) * starts
-    numbers = spark.range(runs, numPartitions=min(runs, spark.sparkContext.defaultParallelism))
-    rested = numbers.mapInPandas(warm_up, "centres array<double>").collect()
-    distinct = sorted({tuple(row.centres) for row in rested})
-    return [np.reshape(centres, (-1, len(FEATURES))) for centres in distinct]
-
-
 def _refill(centres: np.ndarray, sizes: np.ndarray, squares: np.ndarray) -> np.ndarray:
     """Put a centre that attracts no point beside the centre of the loosest cluster, to split it."""
     loosest = squares.argmax()
@@ -163,20 +141,3 @@ def _refill(centres: np.ndarray, sizes: np.ndarray, squares: np.ndarray) -> np.n
     refilled[sizes.argmin()] = centres[loosest] + nudge
     refilled[loosest] -= nudge
     return refilled
-
-
-def _sum_clusters(points: DataFrame, starts: list[np.ndarray]) -> list[np.ndarray]:
-    """One pass over the points: `cluster_sums` for every start."""
-    columns = ["size", "squares", *FEATURES]
-
-    def partial_sums(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        sums = np.zeros((sum(map(len, starts)), len(columns)))
-        for batch in batches:
-            block, weights = np.asfortranarray(batch.to_numpy()), np.ones(len(batch))
-            sums += np.vstack([cluster_sums(centres, block, weights) for centres in starts])
-        yield pd.DataFrame(sums, columns=columns).reset_index()
-
-    schema = ", ".join(["index long", *(f"{name} double" for name in columns)])
-    totals = points.mapInPandas(partial_sums, schema).groupBy("index").sum(*columns)
-    table = np.array(sorted(map(tuple, totals.collect())))[:, 1:]
-    return np.split(table, np.cumsum([len(centres) for centres in starts])[:-1])

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from custlens.clustering.kmeans import SEED, STARTS, Clustering, fit_kmeans
-from custlens.clustering.scaling import FEATURES, Scaling
+from custlens.clustering.points import Points
+from custlens.clustering.scaling import Scaling
 from custlens.functions.frames import constant, small_table
-from custlens.plans.lineage import materialize
 from custlens.sinks.folders import child
 from custlens.sinks.parquet import write_table
 
@@ -19,12 +19,6 @@ _MODEL_SCHEMA = (
 )
 
 
-def stored_points(base: DataFrame, scaling: Scaling) -> DataFrame:
-    """The features alone, spread evenly over the cluster and checkpointed for many passes."""
-    tasks = base.sparkSession.sparkContext.defaultParallelism
-    return materialize(scaling.points(base).repartition(tasks, "customer_id").select(*FEATURES))
-
-
 @dataclass(frozen=True)
 class ClusterModel:
     """The scaling of one customer base and the clusters found in it."""
@@ -38,7 +32,7 @@ class ClusterModel:
     ) -> "ClusterModel":
         """Scale a customer base and keep the best of `starts` clusterings into k clusters."""
         scaling = Scaling.fit(base)
-        return cls(scaling, fit_kmeans(stored_points(base, scaling), k, starts, seed))
+        return cls(scaling, fit_kmeans(Points.of_customers(base, scaling), [k], starts, seed)[k])
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "ClusterModel":

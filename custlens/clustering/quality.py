@@ -1,21 +1,24 @@
 """How compact and how well separated groups of customers are, whether clusters or segments."""
 
-from collections.abc import Iterator, Sequence
+import math
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from custlens.clustering.grid import CELL_COLUMNS, grid_cells
 from custlens.clustering.kernels import silhouette_scores
 from custlens.clustering.scaling import FEATURES
 from custlens.functions.frames import collect_at_most, small_table, with_totals
+from custlens.plans.lineage import materialize
 
 MAX_GROUPS = 1_000
-MAX_CELLS = 100_000
-# The width of the cells around a group's centre, as a share of the group's mean radius.
-CELL_WIDTH = 0.5
+# The error allowed in a mean silhouette.
+TOLERANCE = 0.015
+# A cell that is w times as wide as it is far away has a variance of w² / 4 in these units, which
+# leaves the mean distance to its members open by about w² / 16.
+CELL_WIDTH = 4 * math.sqrt(TOLERANCE)
 
 _GROUP = ["grouping", "label"]
 
@@ -31,8 +34,19 @@ def inertia_by_group(points: DataFrame, label: str) -> DataFrame:
 
 
 def silhouette_by_group(points: DataFrame, label: str) -> DataFrame:
-    """The mean Euclidean silhouette of each group and of all points; null for a single group."""
-    totals = silhouette_totals(points, [label])
+    """The mean Euclidean silhouette of each group and of all points; null for a single group.
+
+    `label` names a column without nulls and with few values.
+    """
+    distinct = points.groupBy(F.col(label).alias("label"), *FEATURES).count()
+    members = materialize(distinct.withColumnRenamed("count", "weight"))
+    members = members.withColumn("grouping", F.lit(0).cast("long"))
+    centre = F.array(*map(_mean_coordinate, FEATURES)).alias("centre")
+    centred = members.join(F.broadcast(_per_group(members, centre)), _GROUP)
+    radius = _mean(F.sqrt(sum(offset * offset for offset in _offsets()))).alias("radius")
+    extents = _per_group(centred, F.first("centre").alias("centre"), radius)
+
+    totals = silhouette_totals(members, extents)
     return with_totals(totals, overall_silhouette=F.sum("score") / F.sum("size")).select(
         F.col("label").alias(label),
         F.col("size").alias("n_customers"),
@@ -41,18 +55,17 @@ def silhouette_by_group(points: DataFrame, label: str) -> DataFrame:
     )
 
 
-def silhouette_totals(points: DataFrame, groupings: Sequence[str]) -> DataFrame:
+def silhouette_totals(members: DataFrame, extents: DataFrame) -> DataFrame:
     """The `size` and summed silhouette `score` of each `label` of each numbered `grouping`.
 
-    `groupings` names columns without nulls. The points are read four times, so store them first.
+    `members` has these two, the features and a `weight`, and is read twice. `extents` is a small
+    table with the `centre` and the mean `radius` of each group.
 
     The exact silhouette (Rousseeuw, 1987) compares all pairs of points, and MLlib's evaluator
     avoids that by squaring the distances, which gives different answers. Here every point is
-    scored, with true distances, against each group condensed into grid cells. The cells are small
-    relative to their group, which keeps the means within about 0.005 of the exact ones.
+    scored, with true distances, against each group condensed into `group_cells`.
     """
-    members = points.select(F.posexplode(F.array(*groupings)).alias("grouping", "label"), *FEATURES)
-    cells = _cells_by_group(members)
+    cells = group_cells(members, extents)
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -62,35 +75,59 @@ def silhouette_totals(points: DataFrame, groupings: Sequence[str]) -> DataFrame:
                     own = pd.Index(list(groups)).get_indexer(rows["label"])
                     block = np.asfortranarray(rows[list(FEATURES)].to_numpy())
                     scores = silhouette_scores(list(groups.values()), block, own)
-                scored = rows[_GROUP].assign(size=1, score=scores)
+                scored = rows[_GROUP].assign(size=rows["weight"], score=scores * rows["weight"])
                 yield scored.groupby(_GROUP, as_index=False).sum(min_count=1)
 
     label_type = members.schema["label"].dataType.simpleString()
     return (
-        members.mapInPandas(score, f"grouping int, label {label_type}, size long, score double")
+        members.mapInPandas(score, f"grouping long, label {label_type}, size long, score double")
         .groupBy(*_GROUP)
         .agg(F.sum("size").alias("size"), F.sum("score").alias("score"))
     )
 
 
-def _cells_by_group(members: DataFrame) -> dict[int, dict[object, np.ndarray]]:
-    """Lay a grid over each group, centred on it and scaled to its mean radius.
+def group_cells(members: DataFrame, extents: DataFrame) -> dict[int, dict[object, np.ndarray]]:
+    """Each group's occupied cells as (size, variance, *mean), on a grid scaled to its mean radius.
 
-    The mean radius, unlike the standard deviation, is hardly stretched by one enormous account.
+    Cells are CELL_WIDTH wide at the centre and grow in proportion to their distance from it. Their
+    width never depends on how many there are. No point lies more radii away than its group has
+    members, so ten billion customers span under a hundred cells along an axis.
     """
-    centred = _with_group_figures(members, *(f"avg({x}) AS mid_{x}" for x in FEATURES))
-    squares = " + ".join(f"({x} - mid_{x}) * ({x} - mid_{x})" for x in FEATURES)
-    measured = _with_group_figures(centred, f"avg(sqrt({squares})) AS radius")
-    axes = {f"axis_{x}": F.expr(f"IF(radius > 0, ({x} - mid_{x}) / radius, 0)") for x in FEATURES}
+    radius = F.col("radius")
+    corners = [
+        F.rint(F.asinh(F.when(radius > 0, offset / radius)) / CELL_WIDTH).alias(f"corner_{axis}")
+        for axis, offset in enumerate(_offsets())
+    ]
+    variance = sum(
+        F.when(F.min(x) < F.max(x), _mean(offset * offset) - _mean(offset) ** 2).otherwise(0)
+        for x, offset in zip(FEATURES, _offsets(), strict=True)
+    )
+    figures = {"size": F.sum("weight"), "variance": F.abs(variance)}
+    figures |= {x: _mean_coordinate(x) for x in FEATURES}
+    placed = members.join(F.broadcast(extents), _GROUP).groupBy(*_GROUP, *corners)
+    occupied = placed.agg(*(value.alias(name) for name, value in figures.items()))
+    cells = occupied.toArrow().to_pandas()
 
-    cells = grid_cells(measured.withColumns(axes), list(axes), CELL_WIDTH, MAX_CELLS, by=_GROUP)
     groupings: dict[int, dict[object, np.ndarray]] = {}
-    for (grouping, label), group in cells.groupby(_GROUP):
-        groupings.setdefault(grouping, {})[label] = group[CELL_COLUMNS].to_numpy(float)
+    for (grouping, label), group in cells.sort_values(list(cells)).groupby(_GROUP):
+        groupings.setdefault(grouping, {})[label] = group[list(figures)].to_numpy(float)
     return groupings
 
 
-def _with_group_figures(members: DataFrame, *figures: str) -> DataFrame:
-    groups = members.groupBy(*_GROUP).agg(*map(F.expr, figures))
+def _offsets() -> list[Column]:
+    return [F.col(x) - F.col("centre")[axis] for axis, x in enumerate(FEATURES)]
+
+
+def _mean(value: Column) -> Column:
+    return F.sum(value * F.col("weight")) / F.sum("weight")
+
+
+def _mean_coordinate(name: str) -> Column:
+    """Exact where all points agree, so that their distance from it is exactly 0."""
+    return F.when(F.min(name) < F.max(name), _mean(F.col(name))).otherwise(F.min(name))
+
+
+def _per_group(members: DataFrame, *figures: Column) -> DataFrame:
+    groups = members.groupBy(*_GROUP).agg(*figures)
     rows = collect_at_most(groups, MAX_GROUPS, "groups")
-    return members.join(F.broadcast(small_table(members.sparkSession, rows, groups.schema)), _GROUP)
+    return small_table(members.sparkSession, rows, groups.schema)

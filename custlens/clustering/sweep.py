@@ -9,12 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from custlens.clustering.kernels import nearest_centres
-from custlens.clustering.kmeans import SEED, STARTS, Clustering, KMeansSearch
-from custlens.clustering.model import ClusterModel, stored_points
+from custlens.clustering.kmeans import SEED, STARTS, Clustering, fit_kmeans
+from custlens.clustering.model import ClusterModel
+from custlens.clustering.points import Points
 from custlens.clustering.quality import silhouette_totals
-from custlens.clustering.scaling import Scaling
+from custlens.clustering.scaling import FEATURES, Scaling
 from custlens.functions.frames import small_table
-from custlens.plans.lineage import materialize
 
 CLUSTER_COUNTS = range(2, 9)
 
@@ -56,25 +56,32 @@ def sweep_cluster_counts(
 ) -> Sweep:
     """Cluster a customer base for each k that is below its number of distinct points."""
     scaling = Scaling.fit(base)
-    points = stored_points(base, scaling)
-    search = KMeansSearch(points, max(ks), starts, seed)
-    clusterings = search.best_for([k for k in ks if search.has_more_distinct_points_than(k)])
+    points = Points.of_customers(base, scaling)
+    clusterings = fit_kmeans(points, [k for k in ks if k < points.n_distinct], starts, seed)
     if not clusterings:
         return Sweep(scaling, {}, {})
 
-    centres = {f"cluster_of_{k}": np.array(fit.centres) for k, fit in clusterings.items()}
-    totals = silhouette_totals(materialize(_with_labels(points, centres)), list(centres))
+    clusters = [
+        (k, label, *extent)
+        for k, fit in clusterings.items()
+        for label, extent in enumerate(zip(fit.centres, fit.radii, strict=True))
+    ]
+    layout = "grouping long, label long, centre array<double>, radius double"
+    extents = small_table(base.sparkSession, clusters, layout)
+    totals = silhouette_totals(_members(points, clusterings), extents)
     means = dict(totals.groupBy("grouping").agg(F.sum("score") / F.sum("size")).collect())
-    return Sweep(scaling, clusterings, {k: means[index] for index, k in enumerate(clusterings)})
+    return Sweep(scaling, clusterings, {k: means[k] for k in clusterings})
 
 
-def _with_labels(points: DataFrame, centres: dict[str, np.ndarray]) -> DataFrame:
-    """A label column per set of centres. As expressions, so many would be too long to compile."""
+def _members(points: Points, clusterings: dict[int, Clustering]) -> DataFrame:
+    """Each point with its label under each k. As expressions, so many would not compile."""
+    centres = {k: np.array(fit.centres) for k, fit in clusterings.items()}
 
     def label(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            block = batch.to_numpy()
-            yield batch.assign(**{name: nearest_centres(at, block) for name, at in centres.items()})
+            block = batch[list(FEATURES)].to_numpy()
+            for k, at in centres.items():
+                yield batch.assign(grouping=k, label=nearest_centres(at, block))
 
-    schema = ", ".join([points.schema.toDDL(), *(f"{name} long" for name in centres)])
-    return points.mapInPandas(label, schema)
+    weighted = points.table.drop("draw")
+    return weighted.mapInPandas(label, f"{weighted.schema.toDDL()}, grouping long, label long")

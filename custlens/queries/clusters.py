@@ -8,7 +8,7 @@ from custlens.clustering.scaling import FEATURES, scaled_points
 from custlens.clustering.sweep import sweep_cluster_counts
 from custlens.functions.numbers import decimals_to_doubles
 from custlens.plans.analysis import CustomerAnalysis
-from custlens.plans.lineage import materialize, working_folder
+from custlens.plans.lineage import working_folder
 from custlens.plans.parallel import run_together
 from custlens.queries.tables import current_analysis, landed_analysis
 
@@ -55,7 +55,7 @@ def segment_inertia(spark: SparkSession, data_dir: str) -> DataFrame:
 def segment_silhouette(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well the rule segments are separated, by the Euclidean silhouette."""
     points = scaled_points(landed_analysis(spark, data_dir).customer_records)
-    return quality.silhouette_by_group(materialize(points.select("segment", *FEATURES)), "segment")
+    return quality.silhouette_by_group(points, "segment")
 
 
 def cluster_refreshed_customers(spark: SparkSession, data_dir: str) -> DataFrame:

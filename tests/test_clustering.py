@@ -7,8 +7,9 @@ import pytest
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
 
-from custlens.clustering import comparison, grid, kmeans, quality
+from custlens.clustering import comparison, kmeans, quality
 from custlens.clustering.model import ClusterModel
+from custlens.clustering.points import Points
 from custlens.clustering.scaling import FEATURES, scaled_points
 from custlens.clustering.sweep import sweep_cluster_counts
 from custlens.queries.tables import landed_analysis
@@ -106,26 +107,53 @@ def test_fewer_distinct_customers_than_clusters(spark):
     assert set(rows(no_choice.best_model.label(base), "kmeans_cluster")) == {(None,)}
 
 
-def test_groups_far_smaller_than_a_grid_cell_are_still_found(spark):
+def test_tiny_groups_beside_a_far_outlier_are_still_found(spark):
     draw = np.random.default_rng(0)
     blobs = [draw.normal(0.01 + 1e-5 * at, 1e-7, (100, 3)) for at in range(3)]
     points = np.vstack([*blobs, [[50.0, 50.0, 50.0]]])
-    fit = kmeans.fit_kmeans(table(spark, points.tolist(), POINT), k=4)
+    fit = kmeans.fit_kmeans(Points(table(spark, points.tolist(), POINT)), [4])[4]
     assert np.allclose(fit.centres[:3], [blob.mean(axis=0) for blob in blobs], rtol=0, atol=1e-9)
 
 
 def test_a_centre_without_points_is_put_back_to_use(spark):
     points = table(spark, [(x, 0.0, 0.0) for x in (0.0, 1.0, 10.0, 11.0)], POINT)
-    best = kmeans.iterate(points, [np.array([[5.5, 0, 0], [99.0, 0, 0]])])
+    best = kmeans.iterate(Points(points), [np.array([[5.5, 0, 0], [99.0, 0, 0]])])
     assert best == {2: kmeans.Clustering(((0.5, 0, 0), (10.5, 0, 0)), 1.0)}
 
 
-def test_the_grid_is_coarsened_until_all_points_fit(spark):
-    points = np.random.default_rng(0).normal(size=(2000, 3))
-    cells = grid.grid_cells(table(spark, points.tolist(), POINT), FEATURES, 0.25, max_cells=150)
-    assert len(cells) <= 150
-    assert cells["size"].sum() == len(points)
-    assert np.allclose(np.average(cells[list(FEATURES)], 0, cells["size"]), points.mean(axis=0))
+def test_a_start_that_trails_a_settled_one_goes_on_and_wins(spark, monkeypatch):
+    places = [-4.0, *[0.0] * 10, *[10.0] * 10, 30.0]
+    points = Points(table(spark, [(x, 0.0, 0.0) for x in places], POINT))
+    settled, slow = (np.array([[x, 0.0, 0.0] for x in at]) for at in ([96 / 21, 30], [-5, 1]))
+    resting = kmeans.iterate(points, [settled])[2].inertia
+    winner = kmeans.iterate(points, [settled, slow])[2]
+    assert winner.centres == ((-4 / 11, 0, 0), (130 / 11, 0, 0))
+    assert winner.inertia < resting
+
+    monkeypatch.setattr(kmeans, "MAX_ITERATIONS", 1)
+    assert kmeans.iterate(points, [slow])[2].inertia > 1.01 * resting
+
+
+def test_every_start_of_every_k_reaches_all_points(spark, monkeypatch):
+    seen, sum_clusters = [], kmeans._sum_clusters
+
+    def watched(points, starts):
+        seen.append(sum_clusters(points, starts))
+        return seen[-1]
+
+    monkeypatch.setattr(kmeans, "_sum_clusters", watched)
+    places = [(float(x % 9), 0.0, 0.0) for x in range(90)]
+    kmeans.fit_kmeans(Points(table(spark, places, POINT)), range(2, 9))
+    assert len(seen[0]) == 7 * 25
+    assert {sums[:, 0].sum() for one_pass in seen for sums in one_pass} == {90}
+
+
+def test_first_seeds_are_drawn_by_weight_and_never_twice(spark):
+    places = [(0.0, 0.0, 0.0)] * 6 + [(1.0, 0.0, 0.0)] * 3 + [(5.0, 0.0, 0.0)]
+    seeds = kmeans.spread_seeds(Points(table(spark, places, POINT)), 3, starts=2000, seed=1)[..., 0]
+    assert (np.sort(seeds) == [0, 1, 5]).all()
+    shares = [(seeds[:, 0] == x).mean() for x in (0, 1, 5)]
+    assert shares == pytest.approx([0.6, 0.3, 0.1], abs=0.03)
 
 
 def test_inertia_and_silhouette_of_four_points(spark):
