@@ -8,9 +8,6 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructType
 
-BROADCAST_ROWS = 100_000
-SALTS = 64
-
 
 def require_columns(present: Iterable[str], required: Iterable[str], subject: str) -> None:
     """Raise a `ValueError` that names the missing columns in sorted order."""
@@ -88,24 +85,3 @@ def side_by_side(*summaries: DataFrame) -> DataFrame:
     """Merge one-row summaries with different columns into a single row."""
     stacked = stack_by_name(*summaries)
     return stacked.agg(*(F.max(name).alias(name) for name in stacked.columns))
-
-
-def join_lookup(
-    rows: DataFrame,
-    lookup: DataFrame,
-    on: Sequence[str],
-    spread_by: str,
-    broadcast_rows: int = BROADCAST_ROWS,
-) -> DataFrame:
-    """Inner join on keys that have few values, so that each of them is hot.
-
-    The lookup is broadcast once it has been seen to be small. A larger one is joined on salted
-    keys, which spreads the rows of each key over many tasks by their `spread_by` column.
-    """
-    fetched = lookup.take(broadcast_rows + 1)
-    if len(fetched) <= broadcast_rows:
-        table = small_table(rows.sparkSession, fetched, lookup.schema)
-        return rows.join(F.broadcast(table), list(on))
-    salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), F.lit(SALTS)))
-    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    return salted.join(copies, [*on, "_salt"]).drop("_salt")

@@ -12,6 +12,9 @@ from pyspark.sql.types import DecimalType
 
 from custlens.schema import MONEY
 
+# A tenth of what the money type holds, which leaves sums some room.
+MAX_AMOUNT = 1e33
+
 _MONEY = MONEY.simpleString()
 
 
@@ -30,18 +33,25 @@ def as_money(number: Column) -> Column:
     return number.cast(_MONEY)
 
 
-def line_amount() -> Column:
-    """A line's `quantity` times its `price`, exactly; null if the price is not finite.
+def line_amount(price: str = "price") -> Column:
+    """A line's `quantity` times its price, exactly; null if the price is not finite.
 
     The price is first rounded to four decimals, halves up. An ordinary line needs no rounding and
     fits a whole number of ten-thousandths, which is far cheaper than a cast from double to decimal.
+    A price or amount of MAX_AMOUNT or more is an error that names both, with or without ANSI mode.
     """
-    return F.expr("""
+    return F.expr(f"""
         CASE
-            WHEN rint(price * 1e4) / 1e4 = price AND abs(price * quantity) < 1e11
-            THEN CAST(quantity * CAST(rint(price * 1e4) AS BIGINT) AS DECIMAL(18, 0)) * 0.0001BD
-            WHEN abs(price) < double('infinity')
-            THEN CAST(quantity AS DECIMAL(19, 0)) * CAST(price AS DECIMAL(38, 4))
+            WHEN rint({price} * 1e4) / 1e4 = {price} AND abs({price} * quantity) < 1e11
+                AND abs({price}) < 1e11
+            THEN CAST(quantity * CAST(rint({price} * 1e4) AS BIGINT) AS DECIMAL(18, 0)) * 0.0001BD
+            WHEN abs({price}) * greatest(abs(double(quantity)), 1) < {MAX_AMOUNT}
+            THEN CAST(quantity AS DECIMAL(19, 0)) * CAST({price} AS DECIMAL(38, 4))
+            WHEN abs({price}) < double('infinity') AND quantity IS NOT NULL
+            THEN raise_error(concat(
+                'money must stay below {MAX_AMOUNT}, but a line has quantity ', quantity,
+                ' and {price} ', {price}
+            ))
         END
     """)
 

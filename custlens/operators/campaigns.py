@@ -8,11 +8,13 @@ from statistics import NormalDist
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from custlens.functions.dates import month_number, time_literal
+from custlens.functions.dates import time_literal
 from custlens.functions.frames import small_table
-from custlens.functions.numbers import finite, sum_or_zero
+from custlens.functions.joins import join_lookup, likely_among
+from custlens.functions.numbers import finite
 from custlens.operators.ranking import keys_at, with_positions
 from custlens.operators.targeting import value_order
+from custlens.plans.lineage import materialize
 
 REINVESTMENT_RATE = Decimal("0.10")
 HOLDOUT_SHARE = Fraction(1, 5)
@@ -93,29 +95,24 @@ def member_outcomes(
 
     members = first_enrolments(enrolments).select(
         "campaign",
-        "customer_id",
+        F.col("customer_id").cast("long"),
         "arm",
         "enrolled_at",
         (billed("contact_cost") + billed("incentive_cost")).alias("cost"),
         in_window(F.col("unsubscribed_at")).alias("unsubscribed"),
         in_window(F.col("complained_at")).alias("complained"),
     )
-    # Summing lines per moment shrinks a very large account, and joining per month splits it. It
-    # also keeps a sale away from the campaigns whose windows lie elsewhere.
-    sales = (
-        clean.where((sold_at >= time_literal(earliest)) & (sold_at < time_literal(latest) + window))
-        .groupBy("customer_id", sold_at)
-        .agg(F.sum("revenue").alias("amount"))
-        .withColumn("month", month_number(sold_at))
-    )
-    months = F.sequence(month_number(start), month_number(start + window))
-    purchase = F.when(in_window(sold_at), F.col("amount"))
-    return (
-        members.withColumn("month", F.explode(months))
-        .join(sales, ["customer_id", "month"], "left")
-        .groupBy(*members.columns)
-        .agg((F.count(purchase) > 0).alias("bought"), sum_or_zero(purchase).alias("revenue"))
-    )
+    members = materialize(members)
+    during = (sold_at >= time_literal(earliest)) & (sold_at < time_literal(latest) + window)
+    # Other customers' lines are dropped where they are read. A very large account is spread over
+    # the tasks by its times of sale, and summed in each before it is brought together.
+    sales = likely_among(clean.where(during), members, ["customer_id"])
+    member = ["campaign", "customer_id"]
+    windows = members.select(*member, "enrolled_at")
+    purchases = join_lookup(sales, windows, ["customer_id"], "invoice_date", in_window(sold_at))
+    spent = purchases.groupBy(member).agg(F.sum("revenue").alias("spent"))
+    outcome = {"bought": F.isnotnull("spent"), "revenue": F.coalesce("spent", F.lit(0))}
+    return members.join(spent, member, "left").withColumns(outcome).drop("spent")
 
 
 def readout(outcomes: DataFrame) -> DataFrame:

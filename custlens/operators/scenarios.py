@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from custlens.functions.dates import MAX_MONTHS
-from custlens.functions.frames import constant, distinct_values, join_lookup
+from custlens.functions.frames import constant, distinct_values
+from custlens.functions.joins import join_lookup
 from custlens.functions.numbers import sum_or_zero
 from custlens.operators.survival import (
     HORIZON_MONTHS,
@@ -13,6 +14,7 @@ from custlens.operators.survival import (
     survival_curve,
 )
 from custlens.operators.valuation import SLIPPING_HIGH_VALUE, TargetRule, with_projection
+from custlens.plans.lineage import materialize
 
 UNKNOWN_AGE = -1
 
@@ -59,7 +61,7 @@ def value_under_curves(
         .select(curve_key, "_age", multiplier.alias("_multiplier"))
     )
     on = [curve_key, "_age"] if curve_key in observed.columns else ["_age"]
-    joined = join_lookup(aged, multipliers, on, spread_by="customer_id")
+    joined = join_lookup(aged, materialize(multipliers), on, spread_by="customer_id")
     return with_projection(joined, F.col("_multiplier"), target).drop("_age", "_multiplier")
 
 

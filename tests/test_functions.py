@@ -7,10 +7,11 @@ from decimal import ROUND_HALF_UP, Decimal, localcontext
 from fractions import Fraction
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampType
 
-from custlens.functions import dates, formats, frames, numbers
+from custlens.functions import dates, formats, frames, joins, numbers
 from tests.support import assert_same_rows, rows, table
 
 
@@ -107,8 +108,26 @@ def test_a_summary_that_is_too_large_is_not_fetched(spark):
 
 
 @pytest.mark.parametrize("broadcast_rows", [2, 100])
-def test_a_lookup_gives_the_same_rows_whether_broadcast_or_salted(spark, broadcast_rows):
-    facts = spark.range(200).withColumn("key", F.least("id", F.lit(3)))
+def test_a_lookup_gives_the_same_rows_whether_broadcast_or_salted(
+    spark, monkeypatch, broadcast_rows
+):
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", broadcast_rows)
+    facts = spark.range(200).select(F.least("id", F.lit(3)).alias("key"), "id")
     lookup = table(spark, [(0, "a"), (3, "b"), (3, "c"), (9, "d")], "key long, name string")
-    joined = frames.join_lookup(facts, lookup, ["key"], "id", broadcast_rows)
-    assert_same_rows(joined, facts.join(lookup, "key"))
+    for how in ("inner", "left"):
+        joined = joins.join_lookup(facts, lookup, ["key"], "id", how=how)
+        assert_same_rows(joined, facts.join(lookup, "key", how))
+
+
+def test_a_key_filter_passes_all_wanted_rows_and_few_others(spark, monkeypatch):
+    monkeypatch.setattr(joins, "FILTER_WORDS", 1024)
+    passed = joins.likely_among(spark.range(100_000), spark.range(0, 100_000, 100), ["id"])
+    assert passed.where("id % 100 = 0").count() == 1000
+    assert passed.count() < 1300
+
+
+@pytest.mark.parametrize("ansi", ["true", "false"])
+def test_an_absurd_price_is_one_clear_error(spark, setting, ansi):
+    setting("spark.sql.ansi.enabled", ansi)
+    with pytest.raises(SparkRuntimeException, match="below 1e.33.*quantity 2 and price 1.0E35"):
+        rows(table(spark, [(2, 1e35)], "quantity long, price double").select(numbers.line_amount()))
