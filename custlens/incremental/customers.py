@@ -1,10 +1,10 @@
 """A stored customer base that takes in new and late lines."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from custlens.functions.frames import stack_by_name
-from custlens.incremental.ledger import LANDED_BATCH, touched_by
+from custlens.incremental.ledger import LANDED_BATCH, Ledger
 from custlens.incremental.lines import LineStore
 from custlens.operators.customers import (
     BASE_COLUMNS,
@@ -12,9 +12,9 @@ from custlens.operators.customers import (
     order_totals,
     with_day_counts,
 )
-from custlens.sinks.parquet import BatchTable
+from custlens.plans.parallel import run_together
 
-ORDER_KEY = ["customer_id", "invoice"]
+ORDER_KEY = ["invoice", "customer_id"]
 _TOTALS = (
     "first_order_date timestamp_ntz, last_order_date timestamp_ntz, n_orders long, "
     "n_line_items long, total_revenue decimal(38,4), first_batch long, last_batch long"
@@ -22,46 +22,48 @@ _TOTALS = (
 
 
 class CustomerStore:
-    """The customer base, and the orders of each batch from which it is brought up to date.
+    """The customer table, and the orders of each batch from which it is brought up to date.
+
+    Every batch writes the new rows of the customers that it touches, and of no others. They take
+    the place of those customers' older rows. Recency moves for everyone with the snapshot, so it is
+    not stored but worked out on reading.
 
     Every figure but the order count simply adds up. That count needs to know which invoices were
     seen before, which the stored orders tell.
-
-    A new version of the table costs as much for a small batch as for a large one. It can be put off
-    until the waiting orders number `max_backlog` times the customers. Until then a batch costs only
-    its own size, and `base` adds the waiting orders as it reads.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, max_backlog: float = 0.0):
-        self.max_backlog = max_backlog
-        self.orders = BatchTable(
-            spark, folder, "orders", f"customer_id long, invoice string, {_TOTALS}"
-        )
-        self.table = BatchTable(
-            spark,
-            folder,
-            "customer_base",
-            f"customer_id long, {_TOTALS}, tenure_days long, days_since_last_order long",
-        )
+    def __init__(self, spark: SparkSession, folder: str):
+        customer = f"customer_id long, {_TOTALS}"
+        self.orders = Ledger(spark, folder, "orders", f"invoice string, {customer}", ORDER_KEY)
+        self.table = Ledger(spark, folder, "customer_base", customer, ["customer_id"], _newest)
 
     def load(self, clean: DataFrame) -> None:
         """Start from the landed clean lines, unless the store has been started."""
-        if not self.table.batches():
+        if self.table.batches.latest() is None:
             self.apply(LANDED_BATCH, clean)
 
     def catch_up(self, lines: LineStore) -> None:
         """Apply the line store's batches that the table does not cover yet, as after a stop."""
-        covered = self._last_version()
-        for batch in lines.table.batches():
-            if batch > covered:
-                self.apply(batch, lines.table.read([batch]))
+        merged, covered = lines.table.batches, self.table.batches.latest() or LANDED_BATCH
+        for batch in range(covered + 1, (merged.latest() or LANDED_BATCH) + 1):
+            self.apply(batch, merged.read([batch]))
 
     def apply(self, batch: int, clean: DataFrame) -> None:
-        """Insert the new customers of these lines, update the known ones and move the snapshot."""
-        number = F.lit(batch)
-        self.orders.write(batch, order_totals(clean, first_batch=number, last_batch=number))
-        if self._waiting() and self._is_version_due():
-            self.table.write(batch, self._current())
+        """Insert the new customers of these lines, and update the known ones."""
+        totals = order_totals(clean, first_batch=F.lit(batch), last_batch=F.lit(batch))
+        orders = self.orders.write(batch, totals)
+        known, begun = run_together(
+            orders.sparkSession,
+            lambda: self.table.matching(orders, before=batch),
+            lambda: self.orders.matching(orders, before=batch),
+        )
+        recounted = begun.groupBy(ORDER_KEY).agg(F.lit(-1).alias("n_orders"))
+        updated = add_up_customers(
+            stack_by_name(known, orders, recounted),
+            first_batch=F.min("first_batch"),
+            last_batch=F.max("last_batch"),
+        )
+        self.table.write(batch, updated)
 
     def base(self) -> DataFrame:
         """The current customer base."""
@@ -76,38 +78,11 @@ class CustomerStore:
         )
         return self._current().select(*BASE_COLUMNS, kind.alias("change_kind"))
 
-    def _last_version(self) -> int:
-        return max(self.table.batches(), default=LANDED_BATCH - 1)
-
-    def _waiting(self) -> list[int]:
-        covered = self._last_version()
-        return [batch for batch in self.orders.batches() if batch > covered]
+    def _current(self) -> DataFrame:
+        written = self.table.batches.read_paths(self.table.runs())
+        return with_day_counts(self.table.read(), written.agg(F.max("last_order_date")).scalar())
 
-    def _is_version_due(self) -> bool:
-        if not self.max_backlog:
-            return True
-        backlog = self.orders.read(self._waiting()).count()
-        return backlog >= self.max_backlog * self.table.read_latest().count()
 
-    def _current(self) -> DataFrame:
-        """The newest version, with the orders of any later batches added."""
-        waiting = self._waiting()
-        if not waiting:
-            return self.table.read_latest()
-        orders = self.orders.read(waiting)
-        additions = stack_by_name(self.table.read_latest(before=waiting[0]), orders)
-        totals = add_up_customers(
-            stack_by_name(additions, self._recounted(orders, waiting)),
-            first_batch=F.min("first_batch"),
-            last_batch=F.max("last_batch"),
-        )
-        return with_day_counts(totals, additions.agg(F.max("last_order_date")).scalar())
-
-    def _recounted(self, orders: DataFrame, waiting: list[int]) -> DataFrame:
-        """Negative order counts for the waiting orders whose invoice began in an earlier batch."""
-        known = touched_by(orders, self.orders.read_all(before=waiting[0]), ORDER_KEY)
-        continued = known.groupBy(*ORDER_KEY).agg(F.lit(-1).alias("n_orders"))
-        if len(waiting) == 1:
-            return continued
-        repeated = orders.groupBy(*ORDER_KEY).agg((1 - F.count("*")).alias("n_orders"))
-        return continued.unionByName(repeated)
+def _newest(customers: DataFrame) -> DataFrame:
+    age = F.row_number().over(Window.partitionBy("customer_id").orderBy(F.desc("last_batch")))
+    return customers.withColumn("_age", age).where("_age = 1").drop("_age")

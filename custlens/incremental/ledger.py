@@ -1,23 +1,105 @@
-"""Tell the keys that a batch brings for the first time from those that are already stored."""
+"""A table that grows batch by batch, and in which a batch can look up its keys at its own cost."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from custlens.functions.joins import likely_among
+from custlens.sinks.folders import child, is_complete
+from custlens.sinks.parquet import BatchTable, write_table
 
 LANDED_BATCH = 0
+# This many runs of batches are compacted into one, and as many of those into the next.
+FANOUT = 8
+# Up to this many keys are named to the Parquet reader one by one, instead of as a range.
+LISTED_KEYS = 200
+
 
+class Ledger:
+    """Rows that are added in consecutive batches, sorted by their keys within each file.
 
-def touched_by(batch: DataFrame, ledger: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The ledger's rows for the keys of the batch.
+    Batches 1 to 8 are compacted into one run, as are 9 to 16, and later 1 to 64. A row is thus
+    rewritten a few times in its life, and a reader opens a few runs however many batches there
+    were. Compacting adds a folder beside the batches and removes nothing.
 
-    With the ledger on the left, Spark broadcasts a batch that it finds small enough, and the much
-    larger ledger is then scanned but not shuffled.
+    `collapse` reduces rows from several batches to those that still count.
     """
-    return ledger.join(batch.select(*keys), list(keys), "left_semi")
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        name: str,
+        schema: StructType | str,
+        keys: Sequence[str],
+        collapse: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ):
+        self.batches = BatchTable(spark, folder, name, schema)
+        self.compacted = child(folder, f"{name}_compacted")
+        self.keys = list(keys)
+        self.collapse = collapse
+
+    def write(self, batch: int, rows: DataFrame) -> DataFrame:
+        """Store or replace the newest batch, and return its rows as stored."""
+        written = self.batches.write(batch, rows.sortWithinPartitions(*self.keys))
+        self._compact(batch - 1)
+        return written
+
+    def read(self, before: int | None = None) -> DataFrame:
+        """The table as it stands, or as it stood before a batch."""
+        runs = self.runs(before)
+        rows = self.batches.read_paths(runs)
+        return self.collapse(rows) if len(runs) > 1 else rows
+
+    def matching(self, wanted: DataFrame, before: int | None = None) -> DataFrame:
+        """The rows of `read` whose keys are among those of a stored batch.
+
+        The reader skips the files and pages that lie outside the batch's keys. Of the rest, all but
+        a few other rows are dropped where they are read, so what is shuffled follows the batch.
+        """
+        runs, lead = self.runs(before), F.col(self.keys[0])
+        rows = self.batches.read_paths(runs)
+        if not runs:
+            return rows
+        count, low, high = wanted.agg(F.count(lead), F.min(lead), F.max(lead)).first()
+        if count <= LISTED_KEYS:
+            nearby = lead.isin([key for (key,) in wanted.select(lead).dropna().collect()])
+        else:
+            nearby = lead.between(low, high)
+        likely = likely_among(rows.where(nearby), wanted, self.keys)
+        return self.collapse(likely.join(wanted.select(self.keys), self.keys, "left_semi"))
+
+    def runs(self, before: int | None = None) -> list[str]:
+        """The fewest finished folders that together hold all batches, or those before a number."""
+        spark, found, last = self.batches.spark, [], self.batches.latest(before)
+        while last is not None and last >= LANDED_BATCH:
+            choices = [(span, self._run(last, span)) for span in _spans(last)]
+            span, path = next((c for c in choices if is_complete(spark, c[1])), (1, None))
+            found += [path] if path else []
+            last -= span
+        return found
+
+    def _run(self, last: int, span: int) -> str:
+        return child(self.compacted, _name(last, span)) if span > 1 else self.batches.path_of(last)
+
+    def _compact(self, last: int) -> None:
+        """Write the longest run that ends with this batch, which can no longer be replaced."""
+        span = _spans(last)[0]
+        if span > 1 and not is_complete(self.batches.spark, self._run(last, span)):
+            parts = set(self.runs(last + 1)) - set(self.runs(last + 1 - span))
+            rows = self.collapse(self.batches.read_paths(sorted(parts))).orderBy(self.keys)
+            write_table(rows, self.compacted, _name(last, span))
+
+
+def _spans(last: int) -> list[int]:
+    """The lengths of the runs that end with this batch, the longest first."""
+    spans = [1]
+    while last > LANDED_BATCH and last % (spans[0] * FANOUT) == 0:
+        spans.insert(0, spans[0] * FANOUT)
+    return spans
 
 
-def unseen(batch: DataFrame, ledger: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows of the batch that have all their keys, and whose keys the ledger does not hold."""
-    # The semi join implies this filter. Stating it lets both joins share the work on the batch.
-    keyed = batch.where(" AND ".join(f"{key} IS NOT NULL" for key in keys))
-    return keyed.join(touched_by(keyed, ledger.select(*keys), keys), list(keys), "left_anti")
+def _name(last: int, span: int) -> str:
+    return f"batches-{last + 1 - span}-{last}"

@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from custlens.functions.dates import month_label, month_start
-from custlens.incremental.ledger import LANDED_BATCH
-from custlens.operators.cleaning import NON_PRODUCT_CODES, Codes, clean_feed_lines, clean_lines
+from custlens.incremental.ledger import LANDED_BATCH, Ledger
+from custlens.operators.cleaning import NON_PRODUCT_CODES, Codes, clean_feed_lines
+from custlens.plans.lineage import materialize
 from custlens.schema import CLEAN_LINE, FEED_ENVELOPE
-from custlens.sinks.parquet import BatchTable
 
 STORED_LINE = StructType([FEED_ENVELOPE["line_id"], *CLEAN_LINE])
 
@@ -17,34 +17,32 @@ class LineStore:
     """Clean lines, with each `line_id` once. Landed lines have no id, and all of them count."""
 
     def __init__(self, spark: SparkSession, folder: str, codes: Codes = NON_PRODUCT_CODES):
-        self.table = BatchTable(spark, folder, "clean_lines", STORED_LINE)
+        self.table = Ledger(spark, folder, "clean_lines", STORED_LINE, ["line_id"])
         self.codes = codes
 
     def load(self, clean: DataFrame) -> None:
         """Store the landed clean lines, before any feed lines, unless that has been done."""
-        if LANDED_BATCH not in self.table.batches():
-            self.table.write(LANDED_BATCH, clean.withColumn("line_id", F.lit(None).cast("long")))
+        if self.table.batches.latest(before=LANDED_BATCH + 1) is None:
+            landed = clean.withColumn("line_id", F.lit(None).cast("long"))
+            self.table.batches.write(LANDED_BATCH, landed)
 
     def merge(self, feed: DataFrame) -> int | None:
         """Append the clean feed lines that are new, and return their batch number.
 
         If there are none, nothing is written and the result is None.
         """
-        batches = self.table.batches()
-        stored = self.table.read(set(batches) - {LANDED_BATCH})
-
-        def unseen(lines: DataFrame) -> DataFrame:
-            return lines.join(stored, "line_id", "left_anti")
-
-        if unseen(clean_lines(feed, self.codes, keep=["line_id"]).select("line_id")).isEmpty():
+        delivered = materialize(clean_feed_lines(feed, self.codes))
+        stored = self.table.matching(delivered).select("line_id")
+        new = materialize(delivered.join(stored, "line_id", "left_anti"))
+        if new.isEmpty():
             return None
-        batch = max(batches, default=LANDED_BATCH) + 1
-        self.table.write(batch, unseen(clean_feed_lines(feed, self.codes)))
+        batch = (self.table.batches.latest() or LANDED_BATCH) + 1
+        self.table.write(batch, new)
         return batch
 
     def lines(self) -> DataFrame:
         """All stored lines."""
-        return self.table.read_all()
+        return self.table.read()
 
     def monthly_totals(self) -> DataFrame:
         """Lines, lines from the feed, invoices and revenue per month of sale, to reconcile with."""

@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from custlens.functions.dates import month_start
 from custlens.functions.frames import stack_by_name
-from custlens.incremental.ledger import unseen
+from custlens.incremental.ledger import Ledger
 from custlens.sinks.parquet import BatchTable
 
 FIGURES = ("n_lines", "n_invoices", "n_customers", "revenue")
+SALES_KEY = ["invoice_month", "is_invoice", "name"]
 
 
 class MonthlyKpiStore:
@@ -19,12 +20,13 @@ class MonthlyKpiStore:
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.sales = BatchTable(
+        self.sales = Ledger(
             spark,
             folder,
             "monthly_sales",
-            "invoice_month date, customer_id long, invoice string, "
+            "invoice_month date, is_invoice boolean, name string, "
             "n_lines long, revenue decimal(38,4)",
+            SALES_KEY,
         )
         self.table = BatchTable(
             spark,
@@ -38,23 +40,22 @@ class MonthlyKpiStore:
         """Add these lines to their months, however old. Undated lines belong to no month."""
         dated = clean.where(F.col("invoice_date").isNotNull())
         month, invoice, customer = map(F.col, ("invoice_month", "invoice", "customer_id"))
+        name = F.coalesce(invoice, customer.cast("string"))
         sales = self.sales.write(
             batch,
             dated.withColumn("invoice_month", month_start("invoice_date"))
             .groupingSets([(month, invoice), (month, customer)], month, invoice, customer)
-            .agg(F.count("*").alias("n_lines"), F.sum("revenue").alias("revenue")),
+            .agg(F.count("*").alias("n_lines"), F.sum("revenue").alias("revenue"))
+            .withColumns({"is_invoice": invoice.isNotNull(), "name": name}),
+        )
+        seen_before = self.sales.matching(sales, before=batch)
+        first_sightings = sales.join(seen_before, SALES_KEY, "left_anti").select(
+            month,
+            F.col("is_invoice").cast("long").alias("n_invoices"),
+            (~F.col("is_invoice")).cast("long").alias("n_customers"),
         )
-        earlier = self.sales.read_all(before=batch)
-
-        def first_sightings(column: str, count: str) -> DataFrame:
-            key = ["invoice_month", column]
-            return unseen(sales.select(*key), earlier, key).withColumn(count, F.lit(1))
-
         additions = stack_by_name(
-            self.table.read_latest(before=batch),
-            sales.where(invoice.isNotNull()),
-            first_sightings("invoice", "n_invoices"),
-            first_sightings("customer_id", "n_customers"),
+            self.table.read_latest(before=batch), sales.where("is_invoice"), first_sightings
         )
         sums = [F.sum(name).alias(name) for name in FIGURES]
         self.table.write(batch, additions.groupBy("invoice_month").agg(*sums))

@@ -3,8 +3,9 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from custlens.incremental.ledger import LANDED_BATCH, touched_by, unseen
+from custlens.incremental.ledger import LANDED_BATCH, Ledger
 from custlens.operators.cohorts import month_offset, monthly_activity, with_retention_rate
+from custlens.plans.lineage import materialize
 from custlens.sinks.parquet import BatchTable
 
 ACTIVITY_KEY = ["customer_id", "activity_month"]
@@ -18,8 +19,8 @@ class RetentionStore:
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.activity = BatchTable(
-            spark, folder, "active_months", "customer_id long, activity_month date"
+        self.activity = Ledger(
+            spark, folder, "active_months", "customer_id long, activity_month date", ["customer_id"]
         )
         self.table = BatchTable(
             spark,
@@ -31,7 +32,7 @@ class RetentionStore:
 
     def load(self, clean: DataFrame) -> None:
         """Start from the landed clean lines, unless the store has been started."""
-        if not self.table.batches():
+        if self.table.latest() is None:
             self.apply(LANDED_BATCH, clean)
 
     def merge(self, clean: DataFrame) -> int | None:
@@ -39,16 +40,16 @@ class RetentionStore:
 
         Redelivered lines need no filtering, because a month is active only once.
         """
-        batch = max(self.table.batches(), default=LANDED_BATCH) + 1
-        added = self._record_new_months(batch, clean)
-        if added.isEmpty():
+        batch = (self.table.latest() or LANDED_BATCH) + 1
+        known, new = self._months(batch, clean)
+        if new.isEmpty():
             return None
-        self._update_cells(batch, added)
+        self._update(batch, known, new)
         return batch
 
     def apply(self, batch: int, clean: DataFrame) -> None:
         """Insert, update and delete the cells that these lines affect."""
-        self._update_cells(batch, self._record_new_months(batch, clean))
+        self._update(batch, *self._months(batch, clean))
 
     def retention(self) -> DataFrame:
         """The current retention table."""
@@ -62,12 +63,17 @@ class RetentionStore:
         )
         return self.retention().join(previous, cell, "left")
 
-    def _record_new_months(self, batch: int, clean: DataFrame) -> DataFrame:
-        known = self.activity.read_all(before=batch)
-        return self.activity.write(batch, unseen(monthly_activity(clean), known, ACTIVITY_KEY))
-
-    def _update_cells(self, batch: int, added: DataFrame) -> None:
-        earlier = touched_by(added, self.activity.read_all(before=batch), ["customer_id"])
+    def _months(self, batch: int, clean: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The stored active months of the customers in these lines, and their new ones."""
+        if self.table.latest(before=batch) is None:
+            return self.activity.read(before=batch), monthly_activity(clean)
+        active = materialize(monthly_activity(clean))
+        known = materialize(self.activity.matching(active, before=batch))
+        return known, active.join(known, ACTIVITY_KEY, "left_anti")
+
+    def _update(self, batch: int, known: DataFrame, new: DataFrame) -> None:
+        added = self.activity.write(batch, new)
+        earlier = known.join(added, "customer_id", "left_semi")
         changes = _cell_changes(earlier, added)
         cells = (
             self.table.read_latest(before=batch)

@@ -34,6 +34,13 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(found.getPath().toString() for found in file_system.globStatus(glob) or ())
 
 
+def entry_names(spark: SparkSession, folder: str) -> list[str]:
+    """The names in a folder, from one listing; none if it does not exist."""
+    file_system, location = _open(spark, folder)
+    entries = file_system.listStatus(location) if file_system.exists(location) else ()
+    return [entry.getPath().getName() for entry in entries]
+
+
 def is_complete(spark: SparkSession, table: str) -> bool:
     """Whether a job finished writing this table. Spark sets the marker after the last file."""
     file_system, marker = _open(spark, child(table, SUCCESS_MARKER))

@@ -1,13 +1,14 @@
 """Parquet tables that count as written only once they are complete."""
 
+import itertools
 import re
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from custlens.functions.frames import small_table
-from custlens.sinks.folders import SUCCESS_MARKER, child, is_complete, matching_paths, replaceable
+from custlens.sinks.folders import child, entry_names, is_complete, replaceable
 
 # Some clusters switch the success marker off, and these tables rely on it.
 _MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
@@ -48,23 +49,32 @@ class BatchTable:
 
     def batches(self, before: int | None = None) -> list[int]:
         """The numbers of the finished batches, ascending."""
-        markers = matching_paths(self.spark, f"{self.path}/batch=*/{SUCCESS_MARKER}")
-        numbers = sorted(int(re.findall(r"batch=(\d+)", marker)[-1]) for marker in markers)
-        return [number for number in numbers if before is None or number < before]
+        return sorted(self._finished(before))
+
+    def latest(self, before: int | None = None) -> int | None:
+        """The number of the newest finished batch, or of the newest before a number."""
+        return next(self._finished(before), None)
+
+    def path_of(self, batch: int) -> str:
+        """The folder of a batch."""
+        return child(self.path, f"batch={batch}")
 
     def write(self, batch: int, rows: DataFrame) -> DataFrame:
         """Store the rows of one batch, and return them as stored.
 
         Numbers that start over, as after the loss of a stream's checkpoint, are refused.
         """
-        if (newest := max(self.batches(), default=batch)) > batch:
+        if (newest := self.latest()) is not None and newest > batch:
             raise ValueError(f"cannot write batch {batch}: {self.path} already has batch {newest}")
         write_table(rows.to(self.schema), self.path, f"batch={batch}")
         return self.read([batch])
 
     def read(self, batches: Iterable[int]) -> DataFrame:
         """The rows of these batches."""
-        paths = [child(self.path, f"batch={batch}") for batch in batches]
+        return self.read_paths([self.path_of(batch) for batch in batches])
+
+    def read_paths(self, paths: list[str]) -> DataFrame:
+        """The rows of folders that have this table's columns."""
         if not paths:
             return small_table(self.spark, [], self.schema).limit(0)
         return self.spark.read.schema(self.schema).parquet(*paths)
@@ -75,4 +85,12 @@ class BatchTable:
 
     def read_latest(self, before: int | None = None) -> DataFrame:
         """The rows of the newest finished batch, or of the newest before a number."""
-        return self.read(self.batches(before)[-1:])
+        return self.read(itertools.islice(self._finished(before), 1))
+
+    def _finished(self, before: int | None) -> Iterator[int]:
+        """Newest first. A batch's marker is looked for only when its turn comes."""
+        names = (re.fullmatch(r"batch=(\d+)", name) for name in entry_names(self.spark, self.path))
+        for number in sorted((int(name[1]) for name in names if name), reverse=True):
+            is_wanted = before is None or number < before
+            if is_wanted and is_complete(self.spark, self.path_of(number)):
+                yield number

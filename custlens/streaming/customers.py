@@ -11,12 +11,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from custlens.functions.dates import Moment, days_from, time_literal
+from custlens.functions.joins import likely_among
 from custlens.incremental.customers import CustomerStore
 from custlens.incremental.ledger import LANDED_BATCH
 from custlens.incremental.monthly import MonthlyKpiStore
 from custlens.incremental.retention import RetentionStore
 from custlens.operators import rfm
 from custlens.operators.cleaning import clean_lines
+from custlens.plans.lineage import materialize
 from custlens.rules import DEFAULT_RULES, Rules
 from custlens.schema import LANDED_LINE
 from custlens.sinks.folders import child
@@ -24,9 +26,6 @@ from custlens.sinks.parquet import BatchTable
 from custlens.streaming.deliveries import first_deliveries
 from custlens.streaming.job import StreamJob
 
-# A stream rewrites the customer table once an order is waiting for every twentieth customer.
-MAX_BACKLOG = 0.05
-
 
 class StoreStream(StreamJob):
     """Hands each micro-batch of clean lines to `apply`, under a number that a retry gets again."""
@@ -55,7 +54,7 @@ class CustomerBaseStream(StoreStream):
 
     def __init__(self, spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES):
         super().__init__(spark, folder, rules)
-        self.store = CustomerStore(spark, folder, MAX_BACKLOG)
+        self.store = CustomerStore(spark, folder)
 
     def apply(self, batch: int, clean: DataFrame) -> None:
         self.store.apply(batch, clean)
@@ -114,12 +113,13 @@ class SegmentSummaryStream(StoreStream):
 
     def load(self, raw: DataFrame) -> None:
         """Start from the customers of the landed lines, unless the job has been started."""
-        if not self.summary.batches():
+        if self.summary.latest() is None:
             self.apply(LANDED_BATCH, clean_lines(raw, self.rules.non_product_codes))
 
     def apply(self, batch: int, clean: DataFrame) -> None:
         self.store.apply(batch, clean)
-        segments = rfm.with_segment(rfm.with_scores(self.store.base()), self.rules.segments)
+        scored = rfm.with_scores(materialize(self.store.base()))
+        segments = rfm.with_segment(scored, self.rules.segments)
         self.summary.write(batch, rfm.segment_summary(segments))
 
     def result(self) -> DataFrame:
@@ -140,7 +140,8 @@ class ReactivationStream(StoreStream):
         super().__init__(spark, folder, rules)
         last_seen = F.col("last_order_date").alias("last_seen")
         self.snapshot = snapshot
-        self.targets = targets.select("customer_id", "segment", "revenue_at_stake", last_seen)
+        customer = F.col("customer_id").cast("long")
+        self.targets = targets.select(customer, "segment", "revenue_at_stake", last_seen)
         self.purchases = CustomerStore(spark, child(folder, "purchases"))
         self.reactivated = BatchTable(
             spark,
@@ -152,11 +153,12 @@ class ReactivationStream(StoreStream):
         )
 
     def lines(self, arrivals: DataFrame) -> DataFrame:
-        """Older lines are no purchases, so their ids need not be remembered."""
-        return super().lines(arrivals.where(F.col("invoice_date") > time_literal(self.snapshot)))
+        """Older lines and those of other customers are dropped before their ids are remembered."""
+        recent = arrivals.where(F.col("invoice_date") > time_literal(self.snapshot))
+        return super().lines(likely_among(recent, self.targets, ["customer_id"]))
 
     def apply(self, batch: int, clean: DataFrame) -> None:
-        self.purchases.apply(batch, clean)
+        self.purchases.apply(batch, clean.join(self.targets, "customer_id", "left_semi"))
         returned = self.purchases.base().join(self.targets, "customer_id")
         self.reactivated.write(
             batch,

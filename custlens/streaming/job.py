@@ -47,9 +47,17 @@ class StreamJob(abc.ABC):
         """The job's table as it stands after the last finished batch."""
 
     def start(
-        self, inbox: str, files_per_batch: int = FILES_PER_BATCH, every: str | None = None
+        self,
+        inbox: str,
+        files_per_batch: int = FILES_PER_BATCH,
+        every: str | None = None,
+        state_partitions: int | None = None,
     ) -> StreamingQuery:
-        """Work off the inbox and stop, or keep checking it at an interval such as `5 minutes`."""
+        """Work off the inbox and stop, or keep checking it at an interval such as `5 minutes`.
+
+        The first start fixes `state_partitions` for good, so allow about one per fifty million
+        line ids that the job will ever see. The default is the session's shuffle partitions.
+        """
         arrivals = (
             self.spark.readStream.schema(self.schema)
             .options(maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True)
@@ -57,19 +65,24 @@ class StreamJob(abc.ABC):
         )
         writer = self.writer(arrivals).option("checkpointLocation", child(self.folder, "progress"))
         trigger = {"availableNow": True} if every is None else {"processingTime": every}
-        cores = str(self.spark.sparkContext.defaultParallelism)
-        with _defaults(self.spark, STATE_SETTINGS | {"spark.sql.shuffle.partitions": cores}):
+        settings = {key: self.spark.conf.get(key, value) for key, value in STATE_SETTINGS.items()}
+        if state_partitions is not None:
+            settings["spark.sql.shuffle.partitions"] = str(state_partitions)
+        with _meanwhile(self.spark, settings):
             return writer.trigger(**trigger).start()
 
 
 @contextlib.contextmanager
-def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Fill in the settings that the session leaves open, while a stream takes its own copy."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
+def _meanwhile(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change the session's settings for as long as a stream needs to take its own copy."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        for key in unset:
-            spark.conf.unset(key)
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

@@ -5,6 +5,22 @@ import pytest
 from custlens import build_session
 from tests.shops import awkward_shop, write_shop
 
+# Tests read only task metrics from the event log, and these events would make it very large.
+UNLOGGED_EVENTS = (
+    "SparkListenerJobStart",
+    "SparkListenerStageSubmitted",
+    "SparkListenerStageCompleted",
+    "SparkListenerTaskStart",
+    "org.apache.spark.sql.execution.ui.SparkListenerSQLExecutionStart",
+    "org.apache.spark.sql.execution.ui.SparkListenerSQLAdaptiveExecutionUpdate",
+)
+
+
+def shared_tables(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -14,6 +30,12 @@ def spark(tmp_path_factory):
         {
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
             "spark.driver.memory": "4g",
+            "spark.eventLog.enabled": "true",
+            "spark.eventLog.dir": str(tmp_path_factory.mktemp("events")),
+            "spark.eventLog.compress": "false",
+            "spark.eventLog.rolling.enabled": "false",
+            "spark.eventLog.excludedPatterns": ",".join(UNLOGGED_EVENTS),
+            "spark.eventLog.includeTaskMetricsAccumulators": "false",
             "spark.log.level": "ERROR",
             "spark.sql.session.timeZone": "America/New_York",
             "spark.sql.shuffle.partitions": "8",
@@ -26,12 +48,12 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def sample_shop() -> str:
     """The folder of the smallest set of shared test tables."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return shared_tables("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def larger_shop() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return shared_tables("sf0.01")
 
 
 @pytest.fixture(scope="session")

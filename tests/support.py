@@ -1,6 +1,8 @@
 """Builders for small tables of invented invoice lines, and comparisons of results."""
 
+import json
 import math
+from collections.abc import Callable
 from datetime import datetime
 from decimal import Decimal
 from pathlib import Path
@@ -70,6 +72,20 @@ def file_states(folder: str | Path) -> dict[Path, int]:
     return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}
 
 
+def shuffled(spark: SparkSession, action: Callable[[], object]) -> list[int]:
+    """The bytes and rows that the action's tasks write to shuffles, by the session's event log."""
+    (log,) = Path(spark.conf.get("spark.eventLog.dir")).glob("local-*")
+    flush = spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty
+    with log.open("rb") as events:
+        flush()
+        events.seek(0, 2)
+        action()
+        flush()
+        tasks = [json.loads(event) for event in events if b'"SparkListenerTaskEnd"' in event[:40]]
+    writes = [task["Task Metrics"]["Shuffle Write Metrics"] for task in tasks]
+    return [sum(one[f"Shuffle {unit} Written"] for one in writes) for unit in ("Bytes", "Records")]
+
+
 def assert_same_rows(actual, expected) -> None:
     """Equal as multisets of rows, with floats equal up to the noise of summing in another order."""
     actual, expected = (

@@ -3,16 +3,29 @@
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from custlens import CustomerAnalysis
+from custlens.incremental import ledger
 from custlens.incremental.customers import CustomerStore
 from custlens.incremental.lines import LineStore
+from custlens.incremental.monthly import MonthlyKpiStore
 from custlens.incremental.retention import RetentionStore
 from custlens.jobs import feed
 from custlens.operators.cleaning import clean_lines
 from custlens.queries.tables import current_analysis, feed_lines, raw_lines
 from custlens.sinks.parquet import BatchTable
-from tests.support import assert_same_rows, feed_table, file_states, line, raw_table, rows
+from custlens.streaming.customers import CustomerBaseStream
+from tests.support import (
+    VALID_LINE,
+    assert_same_rows,
+    feed_table,
+    file_states,
+    line,
+    raw_table,
+    rows,
+    shuffled,
+)
 
 
 def test_batches_may_come_in_reverse_order(spark, odd_shop, folder):
@@ -41,29 +54,82 @@ def test_the_customer_base_catches_up_after_a_stop_inside_a_batch(spark, tmp_pat
     store = feed.upsert_customer_base(raw, [batch], folder)
     (tmp_path / "customer_base" / "batch=1" / "_SUCCESS").unlink()
     LineStore(spark, folder).merge(feed_table(spark, [line(line_id=2, invoice="2")]))
-    assert rows(store.table.read_latest(), "n_orders", "n_line_items") == [(1, 1)]
-    assert rows(store.base(), "n_orders", "n_line_items") == [(2, 2)]
+    assert rows(store.table.read(), "n_orders", "n_line_items") == [(1, 1)]
+    assert rows(store.base(), "n_orders", "n_line_items") == [(1, 1)]
 
     feed.upsert_customer_base(raw, [], folder)
     assert rows(CustomerStore(spark, folder).base(), "n_orders", "n_line_items") == [(2, 3)]
 
 
-def test_small_batches_share_one_rewrite_and_count_in_the_meantime(spark, folder):
-    store = CustomerStore(spark, folder, max_backlog=0.5)
+def test_a_small_batch_is_in_the_stored_table_at_once_and_writes_only_its_customers(spark, folder):
+    job = CustomerBaseStream(spark, folder)
+    for batch, customers in enumerate([range(1000), range(995, 1040)], 1):
+        job.apply(batch, clean_lines(raw_table(spark, [line(customer_id=n) for n in customers])))
+    stored = CustomerStore(spark, folder).table
+    assert stored.read().count() == 1040
+    assert stored.batches.read([2]).count() == 45
+
+
+def test_a_batch_may_be_applied_again_and_may_continue_older_orders(spark, folder, monkeypatch):
+    monkeypatch.setattr(ledger, "FANOUT", 2)
+    store = CustomerStore(spark, folder)
     batches = [
         [line(customer_id=customer) for customer in range(10)],
         [line(), line(invoice="2")],
         [line(), line(invoice="2", invoice_date="2024-03-01")],
         [line(invoice="2"), line(customer_id=99)],
     ]
-    for batch, versions in enumerate([[0], [0], [0], [0, 3]]):
+    for batch, lines in enumerate(batches):
         for _attempt in range(2):
-            store.apply(batch, clean_lines(raw_table(spark, batches[batch])))
+            store.apply(batch, clean_lines(raw_table(spark, lines)))
         so_far = raw_table(spark, sum(batches[: batch + 1], []))
-        assert store.table.batches() == versions
         assert_same_rows(store.base(), CustomerAnalysis.of_raw(so_far).base)
 
 
+def test_a_ledger_is_compacted_into_a_few_runs_and_survives_a_stop(spark, tmp_path, monkeypatch):
+    def runs(before=None) -> list[str]:
+        return [path.rpartition("/")[2] for path in numbers.runs(before)]
+
+    monkeypatch.setattr(ledger, "FANOUT", 3)
+    numbers = ledger.Ledger(spark, str(tmp_path), "numbers", "id long", ["id"])
+    for batch in range(14):
+        numbers.write(batch, spark.range(batch, batch + 1, numPartitions=1))
+    assert runs() == ["batch=13", "batches-10-12", "batches-1-9", "batch=0"]
+    assert runs(before=8) == ["batch=7", "batches-4-6", "batches-1-3", "batch=0"]
+
+    (tmp_path / "numbers_compacted" / "batches-10-12" / "_SUCCESS").unlink()
+    assert sorted(rows(numbers.read())) == [(number,) for number in range(14)]
+    assert sorted(rows(numbers.matching(spark.range(0, 99, 6), before=12))) == [(0,), (6,)]
+
+
+def test_a_batch_shuffles_the_same_against_ten_times_the_history(spark, tmp_path, setting):
+    setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+
+    def feed_of(ids):
+        constants = {name: F.lit(value) for name, value in VALID_LINE.items()}
+        varying = {
+            "line_id": ids.id,
+            "customer_id": ids.id,
+            "invoice": ids.id.cast("string"),
+            "invoice_date": F.lit("2024-01-15").cast("timestamp_ntz"),
+        }
+        return ids.withColumns(constants | varying)
+
+    def cost_of_a_batch(spacing: int) -> list[int]:
+        folder = str(tmp_path / str(spacing))
+        history, batch = (feed_of(spark.range(0, 300_000, step)) for step in (spacing, 130))
+        lines = LineStore(spark, folder)
+        lines.merge(history)
+        costs = shuffled(spark, lambda: lines.merge(batch))
+        for kind in (CustomerStore, RetentionStore, MonthlyKpiStore):
+            store = kind(spark, folder)
+            store.apply(1, clean_lines(history))
+            costs += shuffled(spark, lambda: store.apply(2, clean_lines(batch)))
+        return costs
+
+    assert cost_of_a_batch(spacing=1) == pytest.approx(cost_of_a_batch(spacing=10), rel=0.1)
+
+
 def test_a_late_line_moves_its_customer_to_an_earlier_cohort(spark, folder):
     def bought(*days: str):
         return clean_lines(raw_table(spark, [line(invoice_date=day) for day in days]))

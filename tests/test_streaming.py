@@ -35,10 +35,11 @@ def test_a_copy_is_dropped_and_an_old_line_is_kept_however_late_they_come(spark,
 
 def test_a_storm_of_copies_is_thinned_out_before_the_shuffle(spark, deliver, folder):
     inbox = deliver(*[line(line_id=1)] * 5000, line(line_id=2))
-    query = CleanLinesStream(spark, folder).start(inbox)
+    query = CleanLinesStream(spark, folder).start(inbox, state_partitions=3)
     query.awaitTermination()
     (state,) = query.lastProgress.stateOperators
     assert (state.numRowsUpdated, state.customMetrics["numDroppedDuplicateRows"]) == (2, 0)
+    assert (state.numShufflePartitions, spark.conf.get("spark.sql.shuffle.partitions")) == (3, "8")
 
 
 def test_a_batch_that_was_stored_but_not_confirmed_counts_once(spark, deliver, folder):
@@ -72,6 +73,7 @@ def test_a_reactivation_dates_from_the_earliest_purchase_not_the_first_to_arrive
     inbox = deliver(line(line_id=4, invoice_date="2024-01-11"))
     job.start(inbox, files_per_batch=1).awaitTermination()
     assert rows(job.result()) == [(1, "At Risk", 50.0, datetime(2024, 1, 11), 10, 1, 20.0)]
+    assert rows(job.purchases.table.read(), "customer_id") == [(1,)]
 
 
 def test_a_replay_runs_in_several_batches_and_delivers_every_row(spark, folder):
