@@ -1,16 +1,22 @@
-"""Land a workbook as a raw table and a clean table. The job is safe to run again at any point."""
+"""Land a workbook or a folder of CSV files as tables. Both jobs are safe to run again."""
 
 import logging
 from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from custlens.operators.cleaning import clean_lines
+from custlens.functions.numbers import line_amount, sum_or_zero
+from custlens.operators.cleaning import MISSING_VALUE, clean_lines, is_clean, with_removal_reason
+from custlens.plans.lineage import store
+from custlens.plans.parallel import run_together
 from custlens.rules import DEFAULT_RULES, Rules
 from custlens.schema import CLEAN_LINE
 from custlens.sinks.folders import child
-from custlens.sinks.parquet import write_unless_complete
+from custlens.sinks.parquet import write_table, write_unless_complete
+from custlens.sources.csv_files import parse_line_files
+from custlens.sources.csv_records import rejected_records, well_formed_lines
 from custlens.sources.lines import read_lines
 from custlens.sources.workbook import combine_sheets
 
@@ -18,6 +24,8 @@ log = logging.getLogger(__name__)
 
 RAW_TABLE = "transactions_raw.parquet"
 CLEAN_TABLE = "transactions_clean.parquet"
+REJECTS_TABLE = "csv_rejects.parquet"
+ACCOUNTS_TABLE = "file_accounts.parquet"
 
 
 @dataclass(frozen=True)
@@ -64,6 +72,46 @@ def land_clean(raw: DataFrame, folder: str, rules: Rules = DEFAULT_RULES) -> Lan
     return _report(spark.read.schema(CLEAN_LINE).parquet(path), path, written)
 
 
+def ingest_csv_export(
+    spark: SparkSession, source: str, folder: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """Write the clean lines and the rejected records of a shop's CSV files, and account for all.
+
+    The stored account, which is returned, has the records, text lines and clean revenue per file
+    and `outcome`: a reason to reject the record, else one to remove its line, else `clean`. A
+    header that comes again inside a file counts as `header`. A new run replaces all three tables.
+    """
+    codes, text = rules.non_product_codes, F.col("csv_text")
+    parsed = parse_line_files(spark, source, shop_export=True)
+    reasoned = with_removal_reason(parsed, codes, otherwise=MISSING_VALUE)
+    outcome = F.coalesce(
+        F.when(F.col("is_header"), "header"),
+        "reject_reason",
+        F.when(is_clean(codes), "clean"),
+        "removal_reason",
+    )
+    judged = {
+        "outcome": outcome,
+        "n_text_lines": F.regexp_count(text, F.lit("\n")) + 1,
+        "csv_text": F.when(F.isnotnull("reject_reason"), text),
+    }
+    records = store(reasoned.withColumns(judged).drop("removal_reason"))
+
+    clean = clean_lines(well_formed_lines(records), codes, keep=["file_name"])
+    rejects = rejected_records(records).select("file_name", "csv_text", "reject_reason")
+    run_together(
+        spark,
+        lambda: write_table(clean, folder, CLEAN_TABLE),
+        lambda: write_table(rejects, folder, REJECTS_TABLE),
+    )
+    accounts = records.groupBy("file_name", "outcome").agg(
+        F.count("*").alias("n_records"),
+        F.sum("n_text_lines").alias("n_text_lines"),
+        sum_or_zero(F.when(F.col("outcome") == "clean", line_amount())).alias("revenue"),
+    )
+    return write_table(accounts, folder, ACCOUNTS_TABLE)
+
+
 def _report(table: DataFrame, path: str, written: bool) -> Landing:
     if not written:
         log.info("kept %s, which is complete", path)

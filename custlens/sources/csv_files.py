@@ -1,19 +1,28 @@
 """Read CSV files by their header names, with declared rather than inferred types.
 
 Inference would turn invoice numbers into integers in any file that happens to hold no cancellation.
+
+Spark's `multiLine` option would read each file in one task, and let a quote that is never closed
+swallow the records after it. Here files are split into blocks like any text. A first pass follows
+the quotes through each block, and tells in a few numbers which records cross its edges. Only their
+lines are shuffled; all other records are put together where they are read.
 """
 
 import csv
-import functools
-import operator
-from collections.abc import Iterable
+import itertools
+import re
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
-from custlens.functions.frames import require_columns
-from custlens.sources.csv_records import parse_records, record_pattern
+from custlens.functions.frames import require_columns, small_table
+from custlens.sources.conform import line_columns
+from custlens.sources.csv_blocks import INHERITED, RECORDS, SURVEY, Grammar
+from custlens.sources.csv_records import EXPORT_FORMS, FIELD, parse_records
 
 # Files come from all sorts of tools, so their fields may be spelled more freely than the export's.
 FILE_FORMS = {
@@ -24,42 +33,100 @@ FILE_FORMS = {
 }
 
 
-def parse_line_files(spark: SparkSession, path: str) -> DataFrame:
-    """`parse_records` on files of invoice lines, in the column order of their common header.
+def parse_line_files(spark: SparkSession, path: str, shop_export: bool = False) -> DataFrame:
+    """`parse_records` on files of invoice lines, whose records may span lines, by their header.
+
+    Headings may be spelled differently from file to file. A file whose columns differ from those
+    of the first is refused by name.
 
-    A file whose header differs fails the job, because its columns would be mixed up.
+    In a `shop_export`, fields must have the export's exact forms, and quotes alone decide where a
+    record ends. Other files are trusted less: a line that reads as a whole sale always stands
+    alone, so that two stray quotes cannot turn the sales between them into one description.
     """
-    lines = spark.read.text(path, lineSep="\n")
-    first = lines.first()
-    header = first.value.removesuffix("\r") if first else ""
-    headings = next(csv.reader([header]))
-    records = _records(lines, len(headings))
+    lines, forms = _file_lines(spark, path), EXPORT_FORMS if shop_export else FILE_FORMS
+    first = lines.where("block = 0").first()
+    header = first.line.removesuffix("\r") if first else ""
+    columns = _columns(header, first.file_name if first else path)
+    grammar = Grammar(len(columns), None if shop_export else _whole_sale(columns, forms))
 
+    blocks = _survey(lines, grammar)
+    layouts = [(name, _columns(line, name)) for name, block, line, _ in blocks if block == 0]
+    for (earlier, expected), (name, found) in itertools.pairwise(layouts):
+        if found != expected:
+            raise ValueError(f"{name} has another header than {earlier}")
+    records = _records(lines, grammar, list(_crossings(blocks)))
     text = F.col("csv_text")
-    is_other_header = functools.reduce(operator.and_, map(text.contains, headings), text != header)
-    complaint = F.concat("file_name", F.lit(f" has another header than {header}"))
-    checked = F.when(is_other_header, F.raise_error(complaint)).otherwise(text)
-    return parse_records(records.withColumn("csv_text", checked), headings, header, FILE_FORMS)
+    without_line_end = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
+    records = records.withColumn("csv_text", without_line_end)
+    return parse_records(records, _headings(header), header, forms)
 
 
-def _records(lines: DataFrame, n_fields: int) -> DataFrame:
-    """Join the lines of records that have a line break inside quotes.
+def _file_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Each `line` with its `file_name`, the start of its `block`, and an ascending `place`.
 
-    Spark's `multiLine` option would read each file in one task, and let a quote that is never
-    closed swallow the records after it. Here a line that is a whole record always stands alone.
-    Only the few other lines of a file are brought together, and what fits no record stays a line.
+    Spark may split the files differently each time that it plans a scan, for instance when
+    executors have come or gone. Wrapping the planned scan keeps the blocks of all passes the same.
     """
-    record, line = record_pattern(n_fields), F.col("value")
-    file_name = F.col("_metadata.file_path").alias("file_name")
-    is_whole = line.rlike(rf"\A{record}\r?\z")
-    whole = lines.where(is_whole).select(file_name, F.rtrim(line, F.lit("\r")).alias("csv_text"))
-
-    in_order = F.struct("_metadata.file_block_start", F.monotonically_increasing_id(), line)
-    pieces = lines.where(~is_whole).select(file_name, in_order.alias("piece"))
-    rest = F.concat(F.array_join(F.sort_array(F.collect_list("piece"))["value"], "\n"), F.lit("\n"))
-    found = F.regexp_extract_all(rest, F.lit(rf"({record}|[^\n]*?)\r?\n"))
-    joined = pieces.groupBy("file_name").agg(found.alias("found"))
-    return whole.union(joined.select("file_name", F.explode("found")))
+    scan = spark.read.text(path, lineSep="\n", recursiveFileLookup=True).select(
+        F.col("_metadata.file_path").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("place"),
+        F.col("value").alias("line"),
+    )._jdf
+    return DataFrame(spark._jsparkSession.createDataFrame(scan.rdd(), scan.schema()), spark)
+
+
+def _headings(header: str) -> list[str]:
+    return next(csv.reader(header.splitlines()), [])
+
+
+def _columns(header: str, file_name: str) -> list[str | None]:
+    """The invoice-line column under each heading, or None for any other."""
+    names = line_columns(_headings(header), file_name)
+    return [names.get(heading) for heading in _headings(header)]
+
+
+def _whole_sale(columns: Sequence[str | None], forms: Mapping[str, str]) -> re.Pattern:
+    """A line with all its fields, among them a quantity, a time and a price."""
+    typed = {name: f'"?{forms[name]}"?' for name in ("quantity", "invoice_date", "price")}
+    return re.compile(",".join(typed.get(name, FIELD) for name in columns) + "\r?")
+
+
+def _survey(lines: DataFrame, grammar: Grammar) -> list[Row]:
+    """A short row per file block, in the order of the files' bytes."""
+    layout = to_arrow_type(StructType.fromDDL(SURVEY))
+
+    def survey(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield pa.RecordBatch.from_struct_array(pa.array(list(grammar.survey(batches)), layout))
+
+    return sorted(lines.mapInArrow(survey, SURVEY).collect(), key=lambda block: block[:2])
+
+
+def _crossings(blocks: Iterable[Row]) -> Iterator[tuple]:
+    """The parts of the records that cross blocks: (file, block, first and last place, record)."""
+    for file_name, of_file in itertools.groupby(blocks, key=lambda block: block.file_name):
+        begun, commas = [], None
+        for _, block, _, outcomes in of_file:
+            completed_at, first, commas = outcomes[-1 if commas is None else commas]
+            if completed_at is not None:
+                record = begun[0][0]
+                yield from ((file_name, earlier, low, None, record) for earlier, low in begun)
+                yield file_name, block, INHERITED, completed_at, record
+            begun = [*(begun if first == INHERITED else []), (block, first)]
+
+
+def _records(lines: DataFrame, grammar: Grammar, crossings: list[tuple]) -> DataFrame:
+    if not crossings:
+        return lines.mapInArrow(grammar.records, RECORDS)
+    layout = "file string, start long, low long, high long, record long"
+    parts = F.broadcast(small_table(lines.sparkSession, crossings, layout))
+    is_within = F.col("place").between(F.col("low"), F.coalesce("high", "place"))
+    is_part = F.expr("file = file_name AND start = block") & is_within
+    in_order = F.sort_array(F.collect_list(F.struct("block", "place", "line")))["line"]
+    crossing = lines.join(parts, is_part).groupBy("file_name", "record")
+    joined = crossing.agg(F.array_join(in_order, "\n").alias("csv_text")).drop("record")
+    others = lines.join(parts, is_part, "left_anti")
+    return others.mapInArrow(grammar.records, RECORDS).union(joined)
 
 
 def read_named_columns(

@@ -17,7 +17,8 @@ from custlens.sources.conform import line_columns
 HEADER = ",".join(EXPORT_HEADINGS)
 
 # Possessive quantifiers keep the match linear, and off the stack, however long a field is.
-_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^,"\r\n]*+)'
+OPEN_FIELD = r'"[^"]*+(?:""[^"]*+)*+'
+FIELD = rf'(?:{OPEN_FIELD}"|[^,"\r\n]*+)'
 
 # The reason to reject a record for each typed field, in order of precedence.
 FAULTS = {
@@ -35,11 +36,6 @@ EXPORT_FORMS = {
 }
 
 
-def record_pattern(n_fields: int) -> str:
-    """A pattern for so many fields, each either quoted or free of quotes, commas and breaks."""
-    return f"{_FIELD}(?:,{_FIELD}){{{n_fields - 1}}}"
-
-
 def parse_records(
     records: DataFrame,
     headings: Sequence[str] = EXPORT_HEADINGS,
@@ -90,9 +86,14 @@ def _fields(text: Column, count: int) -> Column:
     """The fields with their quotes, or null. Most records have no quotes and need no pattern."""
     is_plain = ~(text.contains('"') | text.contains("\n") | text.contains("\r"))
     commas = F.octet_length(text) - F.octet_length(F.replace(text, F.lit(",")))
-    matches = F.regexp_extract_all(F.concat(text, F.lit(",")), F.lit(f"({_FIELD}),"))
+    matches = F.regexp_extract_all(F.concat(text, F.lit(",")), F.lit(f"({FIELD}),"))
     split = F.when(commas == count - 1, F.split(text, ","))
-    return F.when(is_plain, split).when(text.rlike(rf"\A{record_pattern(count)}\z"), matches)
+    return F.when(is_plain, split).when(text.rlike(rf"\A{_record_pattern(count)}\z"), matches)
+
+
+def _record_pattern(n_fields: int) -> str:
+    """A pattern for so many fields, each either quoted or free of quotes, commas and breaks."""
+    return f"{FIELD}(?:,{FIELD}){{{n_fields - 1}}}"
 
 
 def _unquoted(field: str) -> Column:

@@ -1,13 +1,17 @@
 """Choose a source of invoice lines and open it."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from custlens.schema import LINE
-from custlens.sinks.folders import holds_data
+from custlens.sinks.folders import SUCCESS_MARKER, holds_data, matching_paths
 from custlens.sources.conform import conform_lines
 from custlens.sources.csv_files import parse_line_files
 from custlens.sources.csv_records import parse_records, rejected_records, well_formed_lines
 
+log = logging.getLogger(__name__)
+
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Raw invoice lines from Parquet if the path ends in `.parquet`, and otherwise from CSV.
@@ -47,5 +51,9 @@ def choose_source(
     if landed is not None and holds_data(spark, landed):
         return landed
     if csv_export is not None:
+        if landed is not None:
+            exists = matching_paths(spark, landed)
+            state = f"has no {SUCCESS_MARKER} file" if exists else "is missing"
+            log.warning("%s %s, so %s is read instead", landed, state, csv_export)
         return csv_export
     raise FileNotFoundError("no source is named, no table has landed and no CSV export is given")

@@ -10,7 +10,6 @@ import random
 from datetime import datetime
 
 import pytest
-from pyspark.errors import SparkRuntimeException
 
 from custlens.schema import CSV_RECORD, EXPORT_HEADINGS, LINE
 from custlens.sources.conform import conform_lines
@@ -106,7 +105,7 @@ def test_csv_files_with_different_headers_or_none_are_refused(spark, tmp_path):
         read_lines(spark, str(tmp_path))
     (tmp_path / "a.csv").write_text(HEADER)
     (tmp_path / "b.csv").write_text(",".join(reversed(EXPORT_HEADINGS)))
-    with pytest.raises(SparkRuntimeException, match="another header"):
+    with pytest.raises(ValueError, match="b.csv has another header"):
         read_lines(spark, str(tmp_path)).count()
 
 
@@ -138,11 +137,17 @@ def test_sheet_ids_are_rounded_to_even_and_unusable_ones_become_null(spark):
     assert combined == [("May", whole, None) for whole in ids.values()]
 
 
-def test_the_named_source_comes_first_and_an_unfinished_table_is_passed_over(spark, tmp_path):
+def test_the_named_source_comes_first_and_an_unfinished_table_is_passed_over(
+    spark, tmp_path, caplog
+):
     landed = tmp_path / "raw.parquet"
     assert choose_source(spark, None, str(landed), "export") == "export"
     landed.mkdir()
     assert choose_source(spark, None, str(landed), "export") == "export"
+    assert caplog.messages == [
+        f"{landed} {state}, so export is read instead"
+        for state in ("is missing", "has no _SUCCESS file")
+    ]
     (landed / "_SUCCESS").touch()
     assert choose_source(spark, None, str(landed), "export") == str(landed)
     assert choose_source(spark, "named", str(landed), "export") == "named"
