@@ -2,7 +2,7 @@
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from custlens.functions.dates import month_label, month_start
@@ -30,6 +30,7 @@ CUSTOMER_MEASURES = (
     "tenure_days",
     "days_since_last_order",
 )
+_KEY_PARTS = ("value", "id_high", "id_low")
 
 
 def monthly_customers(clean: DataFrame) -> DataFrame:
@@ -82,43 +83,58 @@ def customer_quartiles(base: DataFrame) -> DataFrame:
 def with_estimated_scores(base: DataFrame) -> DataFrame:
     """RFM scores whose borders lie within 0.1% of the customers from the exact ones.
 
-    Two passes of quantile sketches, with no shuffle of customers. The first finds the value on
-    each border. The second finds the customer id at which those who share that value are split.
-    Sketches hold doubles, so ids beyond 2^53 can shift a border by up to 1,024 more customers.
+    Three passes of quantile sketches, with no shuffle of customers. The first finds the value on
+    each border, and the others the customer id at which those who share that value are split.
+    Sketches hold doubles, which can't tell large ids apart, so the id is found half by half.
     """
-    orders = {name: order.cast("double") for name, order in score_orders().items()}
-    steps = constant([step / SKETCH_STEPS for step in range(SKETCH_STEPS + 1)], "array<double>")
-    size, *sketches = base.agg(
-        F.count("*"), *(F.percentile_approx(key, steps, SKETCH_STEPS) for key in orders.values())
-    ).first()
+    customer = F.col("customer_id")
+    halves = [F.shiftright(customer, 32), customer.bitwiseAND(2**32 - 1)]
+    keys = {
+        name: [part.cast("double") for part in (order, *halves)]
+        for name, order in score_orders().items()
+    }
+    sketches = _sketch(base, keys, [(name, ()) for name in keys])
+    size = max(sketch.size for sketch in sketches.values())
+    borders = [(name, (), end) for name in keys for end in tile_ends(size, TOP_SCORE) if size]
+    while borders and len(borders[0][1]) < len(_KEY_PARTS):
+        if unknown := sorted({border[:2] for border in borders} - sketches.keys()):
+            sketches |= _sketch(base, keys, unknown)
+        borders = [_narrowed(*border, sketches[border[:2]]) for border in borders]
 
     ends: dict[str, list[dict]] = {}
-    if size:
-        cuts = [
-            (name, _read_off(sketch, end, size), end)
-            for name, sketch in zip(orders, sketches, strict=True)
-            for end in tile_ends(size, TOP_SCORE)
-        ]
-        ties = base.agg(*(_ties_at(orders[name], value, steps) for name, value, _ in cuts)).first()
-        for (name, value, end), (below, tied, ids) in zip(cuts, ties, strict=True):
-            border = {"value": value, "id": _read_off(ids, end - below, tied)}
-            ends.setdefault(name, []).append(border)
-    keys = {
-        name: F.struct(order.alias("value"), F.col("customer_id").alias("id"))
-        for name, order in orders.items()
+    for name, key, _ in borders:
+        ends.setdefault(name, []).append(dict(zip(_KEY_PARTS, key, strict=True)))
+    structs = {
+        name: F.struct(*(part.alias(label) for part, label in zip(parts, _KEY_PARTS, strict=True)))
+        for name, parts in keys.items()
     }
-    return with_score_total(with_tiles_from_borders(base, keys, {(): ends}, TOP_SCORE))
+    return with_score_total(with_tiles_from_borders(base, structs, {(): ends}, TOP_SCORE))
+
+
+def _sketch(base: DataFrame, keys: dict[str, list[Column]], wanted: list) -> dict[tuple, Row]:
+    """One pass. For each score and prefix of its key: the next part's quantiles in that group.
+
+    `size` counts the group, and `below` those who differ from it by a lower last part alone.
+    """
+    steps = constant([step / SKETCH_STEPS for step in range(SKETCH_STEPS + 1)], "array<double>")
 
+    def group(parts: list[Column], prefix: tuple) -> Column:
+        is_member, is_below = F.lit(True), F.lit(False)
+        for part, value in zip(parts, prefix):
+            is_member, is_below = is_member & (part == value), is_member & (part < value)
+        quantiles = F.percentile_approx(F.when(is_member, parts[len(prefix)]), steps, SKETCH_STEPS)
+        counts = F.count_if(is_below).alias("below"), F.count_if(is_member).alias("size")
+        return F.struct(*counts, quantiles.alias("quantiles"))
 
-def _read_off(quantiles: list, position: int, size: int):
-    """The value at about this position among `size`, from evenly spaced quantiles."""
-    share = min(max((position - 0.5) / size, 0), 1)
-    return quantiles[round(share * SKETCH_STEPS)]
+    found = base.agg(*(group(keys[name], prefix) for name, prefix in wanted)).first()
+    return dict(zip(wanted, found, strict=True))
 
 
-def _ties_at(key: Column, value: float, steps: Column) -> Column:
-    ids = F.percentile_approx(F.when(key == value, F.col("customer_id")), steps, SKETCH_STEPS)
-    return F.struct(F.count_if(key < value), F.count_if(key == value), ids)
+def _narrowed(name: str, prefix: tuple, position: int, group: Row) -> tuple:
+    """A border with the next part of its key, and its position among those with its prefix."""
+    position -= group.below
+    share = min(max((position - 0.5) / group.size, 0), 1)
+    return name, (*prefix, group.quantiles[round(share * SKETCH_STEPS)]), position
 
 
 def pareto_points(base: DataFrame) -> DataFrame:

@@ -53,6 +53,14 @@ def test_score_borders_are_close_to_the_exact_ones_even_inside_ties(base):
         assert borders == pytest.approx([0.2, 0.4, 0.6, 0.8], abs=0.001)
 
 
+@pytest.mark.parametrize("ids", [f"{2**60} + id", f"(id % 3 - 1) * {2**62} + id - 1000"])
+def test_ties_are_split_evenly_among_ids_that_no_double_tells_apart(spark, ids):
+    measures = (F.lit(1).alias(name) for name in estimates.CUSTOMER_MEASURES)
+    numbered = spark.range(2000).select(F.expr(ids).alias("customer_id"), *measures)
+    groups = rows(estimates.with_estimated_scores(numbered).groupBy("f_score").count(), "count")
+    assert [size for (size,) in groups] == pytest.approx([400] * 5, abs=3)
+
+
 @pytest.mark.parametrize("customers", [0, 1, 3, 7, 23])
 def test_the_scores_of_a_few_customers_are_at_most_one_place_off(spark, customers):
     base = invented_base(spark, customers)
