@@ -1,6 +1,7 @@
 """The command line: `python -m custlens COMMAND`, or the same under `spark-submit`."""
 
 import argparse
+import dataclasses
 import inspect
 import logging
 from collections.abc import Callable, Sequence
@@ -9,14 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from custlens.jobs import campaigns, feed, ingest, quality, refresh, value_reports
 from custlens.operators.targeting import in_value_order
-from custlens.plans.analysis import CustomerAnalysis
+from custlens.plans.analysis import CustomerAnalysis, compare_rules
 from custlens.plans.catalog import register_views
 from custlens.queries.index import all_queries
-from custlens.rules import Rules
+from custlens.rules import DEFAULT_RULES, Rules
 from custlens.session import build_session
 from custlens.sinks.csv import write_csv
 from custlens.sinks.folders import child
-from custlens.sources.lines import choose_source, read_lines
+from custlens.sources.lines import choose_source
 from custlens.streaming.customers import (
     CustomerBaseStream,
     MonthlyKpiStream,
@@ -57,12 +58,17 @@ def build_parser() -> argparse.ArgumentParser:
     def command(name: str, run: Callable, *shared: Callable, **options) -> argparse.ArgumentParser:
         added = commands.add_parser(name, help=run.__doc__, description=run.__doc__, **options)
         added.set_defaults(run=run)
-        for add_options in shared:
+        for add_options in (*shared, _rules_option) if shared else ():
             add_options(added)
         return added
 
     command("refresh", _refresh, _sheet_options, _output_option)
     command("ingest", _ingest, _sheet_options, _output_option)
+    csv_ingest = command("ingest-csv", _ingest_csv, _output_option)
+    csv_ingest.add_argument("--files", required=True, help="folder of the shop's CSV export")
+    command("compare-rules", _compare_rules, _source_options, _output_option)
+    margin = command("margin", _margin, _source_options, _output_option)
+    margin.add_argument("--costs", required=True, help="Parquet table of unit costs over time")
     command("report", _report, _source_options, _output_option)
     command("sample", _sample, _source_options, _output_option)
     plan = command("plan", _plan, _source_options, _output_option)
@@ -77,7 +83,7 @@ def build_parser() -> argparse.ArgumentParser:
     valuation.add_argument("--customers", required=True, help="CSV of scored customers")
     valuation.add_argument("--retention", required=True, help="CSV of retention by month offset")
     valuation.add_argument("--snapshot", required=True, help="date of the valuation")
-    valuation.add_argument("--horizon", type=int, default=Rules.horizon_months, help="in months")
+    valuation.add_argument("--horizon", type=int, help="in months, if not that of the rules")
 
     measurement = command("campaigns", _campaigns, _source_options, _output_option)
     measurement.add_argument("--members", required=True, help="Parquet table of enrolments")
@@ -88,6 +94,7 @@ def build_parser() -> argparse.ArgumentParser:
     stream.add_argument("job", choices=[*STREAMS, "reactivations", "segment-summary"])
     stream.add_argument("--inbox", required=True, help="folder in which Parquet files arrive")
     stream.add_argument("--every", help="keep running at this interval, such as '5 minutes'")
+    stream.add_argument("--state-partitions", type=int, help="fixed for good at the first start")
 
     queries = all_queries()
     listing = "\n".join(f"{name}\n    {inspect.getdoc(query)}" for name, query in queries.items())
@@ -101,6 +108,17 @@ def _output_option(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--out", required=True, help="output folder")
 
 
+def _rules_option(parser: argparse.ArgumentParser) -> None:
+    def read(path: str) -> Rules:
+        try:
+            return Rules.from_file(path)
+        except (OSError, ValueError) as error:
+            raise argparse.ArgumentTypeError(error) from error
+
+    description = "TOML file with the shop's own blocklist, target rule and horizon"
+    parser.add_argument("--rules", type=read, default=DEFAULT_RULES, help=description)
+
+
 def _source_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--source", help="invoice lines: a .parquet path, or else CSV")
     parser.add_argument("--landed", help="landed table, used if no source is named and it exists")
@@ -127,54 +145,85 @@ def _source(spark: SparkSession, arguments: Arguments) -> str:
 
 
 def _lines(spark: SparkSession, arguments: Arguments) -> DataFrame:
-    return read_lines(spark, _source(spark, arguments))
+    """The source's lines. Unreadable CSV records are counted, and kept if there is an output."""
+    folder = child(arguments.out, "data_quality") if "out" in arguments else None
+    return quality.read_accounted_lines(spark, _source(spark, arguments), folder)
+
+
+def _feed(spark: SparkSession, arguments: Arguments) -> DataFrame | None:
+    return quality.read_accounted_lines(spark, arguments.feed) if arguments.feed else None
+
+
+def _analysis(spark: SparkSession, arguments: Arguments) -> CustomerAnalysis:
+    return CustomerAnalysis.of_raw(_lines(spark, arguments), rules=arguments.rules)
 
 
 def _refresh(spark: SparkSession, arguments: Arguments) -> DataFrame:
     """Land a workbook and write all reports, lists and exports."""
-    return refresh.full_refresh(spark, _sheets(spark, arguments), arguments.out)
+    return refresh.full_refresh(spark, _sheets(spark, arguments), arguments.out, arguments.rules)
 
 
 def _ingest(spark: SparkSession, arguments: Arguments) -> DataFrame:
     """Land a workbook as a raw and a clean table."""
-    return ingest.ingest_workbook(spark, _sheets(spark, arguments), arguments.out).clean.table
+    sheets = _sheets(spark, arguments)
+    return ingest.ingest_workbook(spark, sheets, arguments.out, arguments.rules).clean.table
+
+
+def _ingest_csv(spark: SparkSession, arguments: Arguments) -> DataFrame:
+    """Land a folder of CSV files as clean lines and a quarantine, and account for every record."""
+    return ingest.ingest_csv_export(spark, arguments.files, arguments.out, arguments.rules)
 
 
 def _report(spark: SparkSession, arguments: Arguments) -> DataFrame:
     """Write all reports, lists and exports from a table or export of invoice lines."""
-    return refresh.report_on_source(spark, _source(spark, arguments), arguments.out)
+    source = _source(spark, arguments)
+    return refresh.report_on_source(spark, source, arguments.out, arguments.rules)
 
 
 def _sample(spark: SparkSession, arguments: Arguments) -> DataFrame:
     """Write a repeatable test sample of about 3,000 lines."""
-    return quality.write_test_sample(_lines(spark, arguments), arguments.out)
+    return quality.write_test_sample(_lines(spark, arguments), arguments.out, arguments.rules)
 
 
 def _sql(spark: SparkSession, arguments: Arguments) -> DataFrame:
     """Answer a SQL statement on the raw lines and the derived views."""
-    register_views(_lines(spark, arguments))
+    register_views(_lines(spark, arguments), arguments.rules)
     return spark.sql(arguments.statement)
 
 
+def _compare_rules(spark: SparkSession, arguments: Arguments) -> DataFrame:
+    """Write how the given rules would change each customer's standing under the default ones."""
+    changes = compare_rules(_lines(spark, arguments), arguments.rules)
+    return write_csv(changes, arguments.out, "rule_changes").read().groupBy("list_status").count()
+
+
+def _margin(spark: SparkSession, arguments: Arguments) -> DataFrame:
+    """Write the gross margin of each customer and product, at the costs valid at each sale."""
+    costs = spark.read.parquet(arguments.costs)
+    return value_reports.margin_report(_analysis(spark, arguments), costs, arguments.out)
+
+
 def _update(spark: SparkSession, arguments: Arguments) -> DataFrame:
     """Bring the stored customer base and retention table up to date with the feed."""
-    raw = _lines(spark, arguments)
-    batches = feed.monthly_batches(read_lines(spark, arguments.feed))
-    feed.upsert_retention(raw, batches, child(arguments.out, "retention"))
-    customers = feed.upsert_customer_base(raw, batches, child(arguments.out, "customers"))
+    raw, batches = _lines(spark, arguments), feed.monthly_batches(_feed(spark, arguments))
+    out, rules = arguments.out, arguments.rules
+    feed.upsert_retention(raw, batches, child(out, "retention"), rules)
+    customers = feed.upsert_customer_base(raw, batches, child(out, "customers"), rules)
     return customers.changes().groupBy("change_kind").count()
 
 
 def _retarget(spark: SparkSession, arguments: Arguments) -> DataFrame:
     """Refresh the target list with the feed, and list the targets who bought again."""
-    raw, posted = _lines(spark, arguments), read_lines(spark, arguments.feed)
-    old, new = CustomerAnalysis.of_raw(raw), CustomerAnalysis.of_raw(raw, posted)
+    raw, posted = _lines(spark, arguments), _feed(spark, arguments)
+    old, new = (CustomerAnalysis.of_raw(raw, more, arguments.rules) for more in (None, posted))
     return feed.refresh_target_list(old, new, arguments.out).groupBy("list_status").count()
 
 
 def _value(spark: SparkSession, arguments: Arguments) -> DataFrame:
     """Value the customers of a CSV file against a retention file."""
-    rules = Rules(horizon_months=arguments.horizon)
+    rules = arguments.rules
+    if arguments.horizon is not None:
+        rules = dataclasses.replace(rules, horizon_months=arguments.horizon)
     valued = value_reports.value_customer_file(
         spark, arguments.customers, arguments.retention, arguments.snapshot, rules
     )
@@ -184,30 +233,32 @@ def _value(spark: SparkSession, arguments: Arguments) -> DataFrame:
 
 def _plan(spark: SparkSession, arguments: Arguments) -> DataFrame:
     """Write the budget and the holdout assignment for a save campaign."""
-    targets = CustomerAnalysis.of_raw(_lines(spark, arguments)).targets
+    targets = _analysis(spark, arguments).targets
     assignment = campaigns.plan_campaign(targets, arguments.out, arguments.seed)
     return assignment.groupBy("segment", "value_band", "arm").count()
 
 
 def _campaigns(spark: SparkSession, arguments: Arguments) -> DataFrame:
     """Measure past save campaigns against their holdouts."""
-    posted = read_lines(spark, arguments.feed) if arguments.feed else None
-    clean = CustomerAnalysis.of_raw(_lines(spark, arguments), posted).clean
+    raw, posted = _lines(spark, arguments), _feed(spark, arguments)
+    clean = CustomerAnalysis.of_raw(raw, posted, arguments.rules).clean
     enrolments = spark.read.parquet(arguments.members)
     return campaigns.campaign_report(enrolments, clean, arguments.out, arguments.gross_margin)
 
 
 def _stream(spark: SparkSession, arguments: Arguments) -> DataFrame:
     """Run a streaming job on an inbox. Reactivations and the segment summary need a source too."""
+    out, rules = arguments.out, arguments.rules
     if arguments.job == "reactivations":
-        landed = CustomerAnalysis.of_raw(_lines(spark, arguments))
-        job = ReactivationStream(spark, arguments.out, landed.targets, landed.snapshot)
+        landed = _analysis(spark, arguments)
+        job = ReactivationStream(spark, out, landed.targets, landed.snapshot, rules)
     elif arguments.job == "segment-summary":
-        job = SegmentSummaryStream(spark, arguments.out)
+        job = SegmentSummaryStream(spark, out, rules)
         job.load(_lines(spark, arguments))
     else:
-        job = STREAMS[arguments.job](spark, arguments.out)
-    job.start(arguments.inbox, every=arguments.every).awaitTermination()
+        job = STREAMS[arguments.job](spark, out, rules)
+    options = {"every": arguments.every, "state_partitions": arguments.state_partitions}
+    job.start(arguments.inbox, **options).awaitTermination()
     return job.result()
 
 

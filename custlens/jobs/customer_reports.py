@@ -29,7 +29,7 @@ def customer_base_report(analysis: CustomerAnalysis, folder: str) -> DataFrame:
         "customer_statistics": lambda: profiling.describe_customers(analysis.base),
         "rfm_total_statistics": lambda: profiling.describe_rfm_total(analysis.scores),
         "lowest_rfm_customers": lambda: rfm.lowest_scorers(analysis.scores),
-        "pareto_curve": lambda: concentration.pareto_curve(analysis.concentration),
+        "pareto_curve": lambda: concentration.pareto_curve(analysis.ranking),
         "mature_cohort_matrix": lambda: cohorts.mature_cohort_matrix(analysis.retention),
     }
     return publish(analysis.spark, outputs, folder)["customer_overview"].read()

@@ -1,8 +1,11 @@
 """Data quality jobs: the cleaning audit, the two quarantines and the test sample."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from custlens.functions.frames import gathered, side_by_side
+from custlens.jobs.ingest import REJECTS_TABLE
 from custlens.jobs.publishing import publish
 from custlens.operators import audit
 from custlens.operators.cleaning import removed_lines
@@ -12,7 +15,9 @@ from custlens.rules import DEFAULT_RULES, Rules
 from custlens.schema import EXPORT_HEADINGS, LINE
 from custlens.sinks.csv import write_csv
 from custlens.sinks.parquet import write_table
-from custlens.sources.lines import read_rejects
+from custlens.sources.lines import read_lines, read_rejects
+
+log = logging.getLogger(__name__)
 
 VIOLATIONS = ("negative_revenue_rows", "null_customer_ids")
 
@@ -55,7 +60,23 @@ def quarantine_removed_lines(
 def quarantine_rejected_records(spark: SparkSession, source: str, folder: str) -> DataFrame | None:
     """Store every unreadable record of a CSV source with its reason, and return that table."""
     rejects = read_rejects(spark, source)
-    return None if rejects is None else write_table(rejects, folder, "csv_rejects.parquet")
+    return None if rejects is None else write_table(rejects, folder, REJECTS_TABLE)
+
+
+def read_accounted_lines(spark: SparkSession, source: str, folder: str | None = None) -> DataFrame:
+    """`read_lines`, with a warning that counts the CSV records it leaves out, by reason.
+
+    Given a folder, these records are also quarantined there.
+    """
+    if folder is None:
+        rejects = read_rejects(spark, source)
+    else:
+        rejects = quarantine_rejected_records(spark, source, folder)
+    if rejects is not None and (counts := rejects.groupBy("reject_reason").count().collect()):
+        reasons = ", ".join(f"{count} {reason}" for reason, count in sorted(counts))
+        fate = "left out" if folder is None else f"quarantined in {folder}"
+        log.warning("records of %s could not be read and were %s: %s", source, fate, reasons)
+    return read_lines(spark, source)
 
 
 def write_test_sample(raw: DataFrame, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:

@@ -1,6 +1,5 @@
 """The whole refresh in one call: from the sheets of a workbook to every report and export."""
 
-import logging
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,15 +8,12 @@ from pyspark.sql import functions as F
 from custlens.functions.frames import side_by_side
 from custlens.jobs.customer_reports import customer_base_report, segmentation_report
 from custlens.jobs.ingest import ingest_workbook
-from custlens.jobs.quality import data_quality_report, quarantine_rejected_records
+from custlens.jobs.quality import data_quality_report, read_accounted_lines
 from custlens.jobs.value_reports import publish_dashboard, revenue_at_risk_report
 from custlens.plans.analysis import CustomerAnalysis
 from custlens.plans.parallel import run_together
 from custlens.rules import DEFAULT_RULES, Rules
 from custlens.sinks.folders import child
-from custlens.sources.lines import read_lines
-
-log = logging.getLogger(__name__)
 
 
 def full_refresh(
@@ -32,10 +28,8 @@ def report_on_source(
     spark: SparkSession, source: str, folder: str, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """`refresh_reports` on a Parquet table or a CSV export, whose broken records are set aside."""
-    rejects = quarantine_rejected_records(spark, source, child(folder, "data_quality"))
-    if rejects is not None and (count := rejects.count()):
-        log.warning("%d records of %s could not be read and were quarantined", count, source)
-    return refresh_reports(read_lines(spark, source), folder, rules)
+    raw = read_accounted_lines(spark, source, child(folder, "data_quality"))
+    return refresh_reports(raw, folder, rules)
 
 
 def refresh_reports(raw: DataFrame, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:

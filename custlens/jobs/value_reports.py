@@ -10,7 +10,7 @@ from custlens.functions.dates import Moment
 from custlens.functions.frames import stack_by_name
 from custlens.functions.numbers import sum_or_zero
 from custlens.jobs.publishing import publish
-from custlens.operators import concentration, dashboard, targeting, valuation
+from custlens.operators import concentration, dashboard, margins, targeting, valuation
 from custlens.plans.analysis import CustomerAnalysis
 from custlens.plans.parallel import run_together
 from custlens.rules import DEFAULT_RULES, Rules
@@ -50,6 +50,16 @@ def revenue_at_risk_report(analysis: CustomerAnalysis, folder: str) -> DataFrame
     return exports["kpi_summary"].read()
 
 
+def margin_report(analysis: CustomerAnalysis, costs: DataFrame, folder: str) -> DataFrame:
+    """Write the gross margin per customer and per product, and return the former as written."""
+    costed = margins.with_margin(analysis.clean, costs)
+    outputs = {
+        "customer_margin": lambda: margins.customer_margins(analysis.clv, costed),
+        "product_margin": lambda: margins.product_margins(costed),
+    }
+    return publish(analysis.spark, outputs, folder)["customer_margin"].read()
+
+
 def export_targeting_list(clv: DataFrame, folder: str) -> CsvExport:
     """Write all targets in rank order, in place of an earlier list."""
     return write_csv(targeting.targeting_list(clv), folder, "targeting_list")
@@ -73,7 +83,7 @@ def export_aggregates(
             analysis.segment_summary, "revenue", "avg_customer_revenue"
         ),
         "cohort_retention": lambda: analysis.retention,
-        "revenue_concentration": lambda: concentration.pareto_curve(analysis.concentration),
+        "revenue_concentration": lambda: concentration.pareto_curve(analysis.ranking),
         "revenue_at_risk_by_segment": lambda: in_currency(
             analysis.risk_by_segment, "historical_value", "projected_12m_value", "revenue_at_stake"
         ),
@@ -84,15 +94,17 @@ def export_aggregates(
 
 def export_manifest(exports: Mapping[str, CsvExport], currency: str = CURRENCY) -> DataFrame:
     """Read the aggregate exports back: each one's header, record count and control total."""
+    spark = next(iter(exports.values())).spark
+    headers = run_together(spark, *(export.header_line for export in exports.values()))
     return stack_by_name(
         *(
             export.read().agg(
                 F.lit(name).alias("export_name"),
-                F.lit(",".join(export.schema.names)).alias("header_line"),
+                F.lit(header).alias("header_line"),
                 F.count("*").alias("n_rows"),
                 sum_or_zero(CONTROL_COLUMNS[name].format(currency=currency)).alias("control_total"),
             )
-            for name, export in exports.items()
+            for (name, export), header in zip(exports.items(), headers, strict=True)
         )
     )
 
@@ -101,7 +113,7 @@ def publish_dashboard(analysis: CustomerAnalysis, folder: str) -> DataFrame:
     """Write the four chart series, the tiles and the segment table; return all plotted points."""
     outputs = {
         "segment_revenue": lambda: dashboard.segment_revenue_series(analysis.segment_summary),
-        "pareto": lambda: dashboard.pareto_series(analysis.concentration),
+        "pareto": lambda: dashboard.pareto_series(analysis.ranking),
         "cohort_heatmap": lambda: dashboard.cohort_heatmap_series(analysis.retention),
         "revenue_at_stake": lambda: dashboard.revenue_at_stake_series(analysis.risk_by_segment),
         "kpi_tiles": lambda: dashboard.kpi_tiles(analysis.kpis),

@@ -84,16 +84,25 @@ def quality_tally(raw: DataFrame, codes: Codes = NON_PRODUCT_CODES) -> DataFrame
 
 
 def _tally(lines: DataFrame, *by: str) -> DataFrame:
-    return lines.groupBy(*by).agg(
-        F.count("*").alias("n_rows"),
-        F.count_if("is_clean").alias("clean"),
-        F.count_distinct("customer_id").alias("customers"),
-        F.count_distinct("invoice").alias("invoices"),
+    """Lines are added up by order first, since two distinct counts make three copies of a row."""
+    sums = {
+        "n_rows": F.count("*"),
+        "clean": F.count_if("is_clean"),
+        "revenue": F.sum("revenue"),
+        "negative": F.count_if(F.col("revenue") < 0),
+        "unattributed": F.count_if(F.col("is_clean") & F.isnull("customer_id")),
+    }
+    orders = lines.groupBy(*by, "customer_id", "invoice").agg(
         F.min("invoice_date").alias("earliest"),
         F.max("invoice_date").alias("latest"),
-        F.sum("revenue").alias("revenue"),
-        F.count_if(F.col("revenue") < 0).alias("negative"),
-        F.count_if(F.col("is_clean") & F.isnull("customer_id")).alias("unattributed"),
+        *(total.alias(name) for name, total in sums.items()),
+    )
+    return orders.groupBy(*by).agg(
+        F.count_distinct("customer_id").alias("customers"),
+        F.count_distinct("invoice").alias("invoices"),
+        F.min("earliest").alias("earliest"),
+        F.max("latest").alias("latest"),
+        *(F.sum(name).alias(name) for name in sums),
     )
 
 

@@ -27,6 +27,7 @@ LIST_COLUMNS = (
     "transparent_clv_12m",
     "revenue_at_stake",
 )
+UNLISTED = "unlisted"
 
 
 def value_order() -> list[Column]:
@@ -122,29 +123,45 @@ def list_changes(old_clv: DataFrame, new_clv: DataFrame) -> DataFrame:
     A customer `stayed` or `entered`, or left the list: `reactivated` by a later order, or else
     `dropped` because the scores around them moved.
     """
+    left = F.when(F.col("new_last_order_date") > F.col("old_last_order_date"), "reactivated")
+    return (
+        _compared(old_clv, new_clv, left.otherwise("dropped"))
+        .where(F.col("list_status") != UNLISTED)
+        .select(
+            "customer_id",
+            "list_status",
+            *_old_and_new("segment", "revenue_at_stake"),
+            F.col("new_last_order_date").alias("last_order_date"),
+        )
+    )
+
+
+def rule_changes(old_clv: DataFrame, new_clv: DataFrame) -> DataFrame:
+    """Every customer of two valuations of the same lines under different rules, side by side.
+
+    A target `stayed`, `entered` or was `dropped`, and everyone else is `unlisted`. The figures of a
+    state are null for a customer who has no clean line in it.
+    """
+    figures = _old_and_new("total_revenue", "segment", "revenue_at_stake")
+    both = _compared(old_clv, new_clv, F.lit("dropped"))
+    return both.select("customer_id", "list_status", *figures)
 
+
+def _compared(old_clv: DataFrame, new_clv: DataFrame, status_on_leaving: Column) -> DataFrame:
     def standing(clv: DataFrame, when: str) -> DataFrame:
-        names = ("segment", "revenue_at_stake", "last_order_date", "is_slipping_high_value")
+        names = (name for name in clv.columns if name != "customer_id")
         return clv.select("customer_id", *(F.col(name).alias(f"{when}_{name}") for name in names))
 
-    was_listed, is_listed = F.col("old_is_slipping_high_value"), F.col("new_is_slipping_high_value")
+    was_listed, is_listed = map(F.col, _old_and_new("is_slipping_high_value"))
     status = (
         F.when(was_listed & is_listed, "stayed")
         .when(is_listed, "entered")
-        .when(F.col("new_last_order_date") > F.col("old_last_order_date"), "reactivated")
-        .otherwise("dropped")
-    )
-    return (
-        standing(old_clv, "old")
-        .join(standing(new_clv, "new"), "customer_id", "full")
-        .where(was_listed | is_listed)
-        .select(
-            "customer_id",
-            status.alias("list_status"),
-            "old_segment",
-            "new_segment",
-            "old_revenue_at_stake",
-            "new_revenue_at_stake",
-            F.col("new_last_order_date").alias("last_order_date"),
-        )
+        .when(was_listed, status_on_leaving)
+        .otherwise(UNLISTED)
     )
+    both = standing(old_clv, "old").join(standing(new_clv, "new"), "customer_id", "full")
+    return both.withColumn("list_status", status)
+
+
+def _old_and_new(*names: str) -> list[str]:
+    return [f"{when}_{name}" for name in names for when in ("old", "new")]

@@ -101,10 +101,15 @@ class CustomerAnalysis:
         """All customers by falling revenue, with cumulative shares."""
         return concentration.revenue_concentration(self.totals)
 
+    @shared_step
+    def ranking(self) -> DataFrame:
+        """`concentration` as a checkpoint in the same order, for jobs that use it several times."""
+        return materialize(self.concentration)
+
     @shared_step
     def top_shares(self) -> DataFrame:
         """One row with the revenue shares of the top 5, 10 and 20 percent of customers."""
-        return materialize(concentration.top_shares(self.concentration))
+        return materialize(concentration.top_shares(self.ranking))
 
     @shared_step
     def multipliers(self) -> list[float]:
@@ -137,6 +142,19 @@ class CustomerAnalysis:
         return targeting.kpi_summary(targets, self.totals, shares)
 
 
+def compare_rules(raw: DataFrame, new: Rules, old: Rules = DEFAULT_RULES) -> DataFrame:
+    """What a change of rules does to each customer's revenue, segment and place on the list.
+
+    Clean lines, snapshot, scores and retention are all worked out anew. Only where the blocklists
+    are the same do both states share their scan of the lines.
+    """
+    before, after = (CustomerAnalysis.of_raw(raw, rules=rules) for rules in (old, new))
+    if set(old.non_product_codes) == set(new.non_product_codes):
+        after.totals = before.totals
+    old_clv, new_clv = run_together(before.spark, lambda: before.clv, lambda: after.clv)
+    return targeting.rule_changes(old_clv, new_clv)
+
+
 class CohortAnalysis:
     """Cohorts and retention alone. Without orders and revenue, the rollup costs half as much."""
 

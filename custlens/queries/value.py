@@ -5,10 +5,21 @@ from pyspark.sql import DataFrame, SparkSession
 from custlens.functions.dates import time_literal
 from custlens.functions.numbers import decimals_to_doubles
 from custlens.jobs.value_reports import export_targeting_list
-from custlens.operators import dashboard, scenarios, targeting, valuation
+from custlens.operators import dashboard, margins, scenarios, targeting, valuation
+from custlens.operators.cleaning import NON_PRODUCT_CODES
+from custlens.plans.analysis import compare_rules
 from custlens.plans.hindsight import backtest
 from custlens.plans.lineage import working_folder
 from custlens.queries.tables import landed_analysis, landed_sales, raw_lines, table
+from custlens.rules import Rules
+
+# A proposal that follows from the stock code review: pads are merchandise, while five more codes
+# are postage, fees and tests. The campaign would reach one more segment, but only top spenders.
+NEWLY_BLOCKED = ("post", "POST ", "TEST003", "FEES", "cardfee")
+PROPOSED_RULES = Rules(
+    non_product_codes=(*(code for code in NON_PRODUCT_CODES if code != "PADS"), *NEWLY_BLOCKED),
+    target=valuation.TargetRule(("Can't Lose", "At Risk", "Need Attention"), min_m_score=5),
+)
 
 
 def customer_monthly_value(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,3 +86,22 @@ def clv_scenarios(spark: SparkSession, data_dir: str) -> DataFrame:
     curves = scenarios.scenario_curves(table(spark, data_dir, "retention_assumptions"))
     valued = scenarios.value_under_curves(observed, curves, "scenario")
     return decimals_to_doubles(scenarios.scenario_totals(valued))
+
+
+def customer_margin(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each customer's revenue and stake as gross margin, at the unit costs valid at each sale."""
+    analysis = landed_analysis(spark, data_dir)
+    costed = margins.with_margin(analysis.clean, table(spark, data_dir, "product_costs"))
+    return decimals_to_doubles(margins.customer_margins(analysis.clv, costed))
+
+
+def product_margin(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each product's gross margin, to find what sells at a loss and what lacks a cost."""
+    costs = table(spark, data_dir, "product_costs")
+    costed = margins.with_margin(landed_sales(spark, data_dir), costs)
+    return decimals_to_doubles(margins.product_margins(costed))
+
+
+def rule_change_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How a proposed blocklist and target rule would change each customer's standing."""
+    return decimals_to_doubles(compare_rules(raw_lines(spark, data_dir), PROPOSED_RULES))

@@ -1,10 +1,11 @@
 """The business rules that a shop may want to set for itself."""
 
+import tomllib
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from custlens.operators.cleaning import NON_PRODUCT_CODES
-from custlens.operators.rfm import SEGMENT_RULES, SegmentRule
+from custlens.operators.rfm import SEGMENT_RULES, TOP_SCORE, SegmentRule
 from custlens.operators.survival import HORIZON_MONTHS
 from custlens.operators.valuation import SLIPPING_HIGH_VALUE, TargetRule
 
@@ -18,5 +19,32 @@ class Rules:
     target: TargetRule = SLIPPING_HIGH_VALUE
     horizon_months: int = HORIZON_MONTHS
 
+    @classmethod
+    def from_file(cls, path: str) -> "Rules":
+        """Read a TOML file. What it leaves out keeps its default, and a mistake is refused.
+
+        Its keys are `non_product_codes`, which replaces the whole blocklist, `target_segments`,
+        `target_min_m_score` and `horizon_months`.
+        """
+        defaults = {
+            "non_product_codes": list(NON_PRODUCT_CODES),
+            "target_segments": list(SLIPPING_HIGH_VALUE.segments),
+            "target_min_m_score": SLIPPING_HIGH_VALUE.min_m_score,
+            "horizon_months": HORIZON_MONTHS,
+        }
+        with open(path, "rb") as file:
+            given = tomllib.load(file)
+        for key, value in given.items():
+            items = value if isinstance(value, list) else []
+            if type(value) is not type(defaults.get(key)) or set(map(type, items)) - {str}:
+                raise ValueError(f"{path}: {key} is unknown or has a value of the wrong type")
+
+        codes, segments, min_m_score, horizon = (defaults | given).values()
+        if unknown := set(segments) - {rule.segment for rule in SEGMENT_RULES}:
+            raise ValueError(f"{path}: there is no segment {', '.join(sorted(unknown))}")
+        if not 1 <= min_m_score <= TOP_SCORE:
+            raise ValueError(f"{path}: target_min_m_score must be from 1 to {TOP_SCORE}")
+        return cls(tuple(codes), SEGMENT_RULES, TargetRule(tuple(segments), min_m_score), horizon)
+
 
 DEFAULT_RULES = Rules()

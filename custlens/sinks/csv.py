@@ -34,6 +34,16 @@ class CsvExport:
         reader = self.spark.read.options(**DIALECT, enforceSchema=False, mode="FAILFAST")
         return reader.schema(self.schema).csv(self.path)
 
+    def header_line(self) -> str:
+        """The first line of the files as it stands on disk. It must be the same in all."""
+        starts = self.spark.read.text(self.path).where("_metadata.file_block_start = 0")
+        lines = starts.select("_metadata.file_name", "value", F.monotonically_increasing_id())
+        firsts = lines.toDF("file", "line", "place").groupBy("file").agg(F.min_by("line", "place"))
+        headers = sorted(line for (line,) in firsts.drop("file").distinct().take(2))
+        if len(headers) != 1:
+            raise ValueError(f"the files of {self.path} should have one header, not {headers}")
+        return headers[0]
+
     def read_in_order(self) -> DataFrame:
         """The records with their `list_position`, which runs through the files by name."""
         block = ["_file", "_start"]

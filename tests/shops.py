@@ -52,6 +52,9 @@ SCHEMAS = {
             "assumed_pct": pa.float64(),
         }
     ),
+    "product_costs": pa.schema(
+        {"stock_code": pa.string(), "valid_from": TIME, "unit_cost": pa.float64()}
+    ),
 }
 
 HOT_CUSTOMER = 7
@@ -84,7 +87,7 @@ BROKEN_RECORDS = [
 
 
 def write_shop(folder: Path, tables: dict[str, list[dict]]) -> str:
-    """Write all seven tables. Those that are not given are empty."""
+    """Write all tables. Those that are not given are empty."""
     for name, schema in SCHEMAS.items():
         columns = pa.Table.from_pylist(tables.get(name, []), schema)
         pq.write_table(columns, folder / f"{name}.parquet")
@@ -127,6 +130,7 @@ def awkward_shop(seed: int = 1) -> dict[str, list[dict]]:
             {"scenario": "no estimates", "months_since_acquisition": None, "assumed_pct": 5.0},
             *(_assumption(draw) for _ in range(60)),
         ],
+        "product_costs": [_cost(draw, landed[:12]) for _ in range(60)],
     }
 
 
@@ -194,3 +198,11 @@ def _assumption(draw: random.Random) -> dict:
         "months_since_acquisition": draw.choice([None, -1, *range(20), 300]),
         "assumed_pct": draw.choice([None, math.nan, math.inf, -20.0, 0.0, 12.5, 40.0, 33.3, 250.0]),
     }
+
+
+def _cost(draw: random.Random, lines: list[dict]) -> dict:
+    return {
+        "stock_code": draw.choice(["12345"] * 4 + ["post", "never sold"]),
+        "valid_from": draw.choice(lines)["invoice_date"] or datetime(2023, 1, 1),
+        "unit_cost": draw.choice([None, math.nan, math.inf, -1.0, 0.0, 0.05, 0.12345, 3.0]),
+    }

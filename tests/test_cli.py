@@ -5,12 +5,14 @@ import shlex
 import pytest
 
 from custlens import cli
+from custlens.sources.csv_records import HEADER
 from tests.shops import awkward_shop, write_shop
 
 SOURCE = "--source {data}/transactions_raw.parquet"
 EXPORT = "--landed {data}/missing.parquet --csv-export {data}/transactions_csv.parquet"
 FEED = "--feed {data}/transactions_feed.parquet"
 INBOX = "--inbox {data}/*_feed.parquet"
+COSTS = "--costs {data}/product_costs.parquet"
 SHEET = "--sheet One {data}/sheet_year_one.parquet"
 MEMBERS = "--members {data}/campaign_members.parquet --gross-margin 0.3"
 
@@ -39,6 +41,7 @@ def run(spark, data, capsys):
         (f"report {EXPORT}", "top_segment", "data_quality/csv_rejects.parquet"),
         (f"ingest {SHEET}", "unit_price", "transactions_clean.parquet"),
         (f"sample {SOURCE}", "removal_reason", "line_sample"),
+        (f"margin {SOURCE} {COSTS}", "margin_at_stake", "product_margin"),
         (f"plan {SOURCE} --seed 7", "treatment", "campaign_budget"),
         (f"campaigns {SOURCE} {FEED} {MEMBERS}", "not_measurable", "campaign_lift"),
         (f"update {SOURCE} {FEED}", "updated", "retention/cohort_retention/batch=1"),
@@ -67,3 +70,35 @@ def test_a_customer_file_is_valued_for_the_given_horizon(run, tmp_path):
     )
     files = f"--customers {tmp_path}/customers.csv --retention {tmp_path}/cells.csv"
     assert "|45.00" in run(f"value {files} --snapshot 2024-05-31 --horizon 3 --out {tmp_path}")
+
+
+def test_a_shop_brings_its_own_blocklist_and_target_rule(run, tmp_path):
+    (tmp_path / "own.toml").write_text(
+        'non_product_codes = ["post"]\ntarget_segments = ["Champions"]\ntarget_min_m_score = 5\n'
+    )
+    rules = f"{SOURCE} --rules {tmp_path}/own.toml"
+    codes = run(f"sql {rules} 'SELECT DISTINCT stock_code FROM transactions_clean'")
+    assert "|m " in codes and "|post" not in codes
+    changes = run(f"compare-rules {rules} --out {tmp_path}")
+    assert "entered" in changes and "stayed" not in changes
+
+
+@pytest.mark.parametrize(
+    "content",
+    ["blocklist = []", 'non_product_codes = "POST"', 'target_segments = ["At risk"]', "not toml"],
+)
+def test_a_mistake_in_the_rules_is_refused(run, tmp_path, content):
+    (tmp_path / "own.toml").write_text(content)
+    with pytest.raises(SystemExit):
+        run(f"sql {SOURCE} --rules {tmp_path}/own.toml 'SELECT 1'")
+
+
+def test_no_command_drops_a_csv_record_silently(run, tmp_path, caplog):
+    run(f"sql {EXPORT} 'SELECT 1'")
+    assert "missing.parquet is missing, so" in caplog.text
+    assert "left out: " in caplog.text and "2 bad_date" in caplog.text
+    run(f"sample {EXPORT} --out {tmp_path}")
+    assert (tmp_path / "data_quality" / "csv_rejects.parquet" / "_SUCCESS").exists()
+
+    (tmp_path / "export.csv").write_text(f"{HEADER}\n1,2,3\n")
+    assert "bad_structure" in run(f"ingest-csv --files {tmp_path}/export.csv --out {tmp_path}")

@@ -1,14 +1,16 @@
 """What the jobs leave on disk, what a second run does with it, and the command line."""
 
 import csv
+import dataclasses
 from pathlib import Path
 
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from custlens import full_refresh, open_catalog
+from custlens import Rules, full_refresh, open_catalog
 from custlens.jobs import feed, ingest, refresh, value_reports
-from custlens.operators import ranges, ranking
+from custlens.operators import concentration, ranges, ranking
 from custlens.queries import reports
 from custlens.queries.definitions import definition
 from custlens.queries.tables import current_analysis, landed_analysis, sheets
@@ -134,6 +136,41 @@ def test_the_ingest_redoes_only_the_table_that_was_left_unfinished(spark, tmp_pa
     assert file_states(tmp_path) == finished
 
 
+def test_a_clean_write_that_fails_halfway_is_redone(spark, tmp_path):
+    workbook = {name: raw_table(spark, [line()] * 3).coalesce(1) for name in ("May", "June")}
+    trap = F.when(F.col("sheet") == "June", F.raise_error("made-up failure")).otherwise("POST")
+    with pytest.raises(PySparkException, match="made-up failure"):
+        ingest.ingest_workbook(spark, workbook, str(tmp_path), Rules(non_product_codes=[trap]))
+    again = ingest.ingest_workbook(spark, workbook, str(tmp_path))
+    assert (again.raw.rows_written, again.clean.rows_written) == (None, 6)
+
+
+def test_a_refresh_ranks_the_customers_by_revenue_once(spark, folder, monkeypatch):
+    ranked, rank = spark.sparkContext.accumulator(0), concentration.revenue_concentration
+
+    def count(batches):
+        for batch in batches:
+            ranked.add(len(batch))
+            yield batch
+
+    def counted(totals):
+        result = rank(totals)
+        return result.mapInArrow(count, result.schema)
+
+    monkeypatch.setattr(concentration, "revenue_concentration", counted)
+    refresh.refresh_reports(raw_table(spark, [line(customer_id=n) for n in range(7)]), folder)
+    assert ranked.value == 7
+
+
+def test_the_manifest_shows_the_header_that_is_on_disk(spark, tmp_path):
+    kpis = spark.range(1, numPartitions=1).selectExpr("5 AS n_customers", "7 AS total_revenue")
+    export = write_csv(kpis, str(tmp_path), "kpi_summary")
+    (tmp_path / "altered.csv").write_text("WRONG,total_revenue\n5,7\n")
+    altered = dataclasses.replace(export, path=str(tmp_path / "altered.csv"))
+    manifest = value_reports.export_manifest({"kpi_summary": altered})
+    assert rows(manifest) == [("kpi_summary", "WRONG,total_revenue", 1, 7)]
+
+
 def test_a_refreshed_list_replaces_the_old_one_and_hands_on_who_bought_again(
     spark, larger_shop, tmp_path
 ):
