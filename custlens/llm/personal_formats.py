@@ -70,11 +70,34 @@ def _email(value: Column, cipher: Feistel) -> Column:
 
 
 def _phone(value: Column, cipher: Feistel) -> Column:
-    """The country code stays, so a number is linked whether it is written with or without it."""
-    country = F.regexp_extract(value, r"^(?:\+\d{1,3}(?!\d)|\+\d|1\D)", 0)
+    """An international number of 8 to 15 digits. Its country code stays."""
+    country = F.regexp_extract(value, r"^\+(?:\d{1,3}(?!\d)|\d)", 0)
     return F.concat(country, _scramble(F.substr(value, F.length(country) + 1), cipher))
 
 
+def _north_american_phone(value: Column, cipher: Feistel) -> Column:
+    """Ten digits, linked with or without the country code. Area and exchange begin with 2 to 9.
+
+    Behind `+1` they are taken even with a 0 or 1, which then stays one of these two.
+    """
+    country = F.regexp_extract(value, r"^(?:\+1|1\D)", 0)
+    national = F.substr(value, F.length(country) + 1)
+
+    def lowest(digit: Column, at: Column) -> Column:
+        return F.when(at.isin(0, 3) & (digit >= "2"), 2).otherwise(0)
+
+    def choices(digit: Column, at: Column) -> Column:
+        return F.when(~at.isin(0, 3), 10).when(digit >= "2", 8).otherwise(2)
+
+    def change(digits: Column) -> Column:
+        places = F.transform(digits, lambda digit, at: digit.cast("int") - lowest(digit, at))
+        permuted = cipher.permute(places, F.transform(digits, choices))
+        return F.transform(permuted, lambda place, at: place + lowest(digits[at], at))
+
+    is_valid = (country == "+1") | national.rlike(r"^\D*[2-9]\d\d\D*[2-9]")
+    return F.when(is_valid, F.concat(country, _replace_all(national, r"\d", change)))
+
+
 def _card(value: Column, cipher: Feistel) -> Column:
     """The first digit, which names the scheme, stays. The last is the Luhn check digit."""
 
@@ -156,7 +179,11 @@ FORMATS = (
     Format("iban", r"[A-Z]{2}\d\d(?: ?[A-Z0-9]{4}){2,7}(?: ?\d{1,3})?", _iban),
     Format("card", r"[2-6]\d{12,18}|[2-6]\d{3}(?:(?:[ -]\d{4}){3}|[ -]\d{6}[ -]\d{4,5})", _card),
     Format("ssn", r"\d{3}-\d\d-\d{4}", _ssn),
-    Format("phone", r"(?:\+1[ .-]?|1[ .-])?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}", _phone),
+    Format(
+        "phone",
+        r"\+1\d{10}|(?:\+1[ .-]?|1[ .-])?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}",
+        _north_american_phone,
+    ),
     Format("phone", r"\+[1-9](?:[ ()-]{0,2}\d){7,14}", _phone),
     Format("ipv4", r"(?<!\d\.)\d{1,3}(?:\.\d{1,3}){3}(?!\.\d)", _ipv4),
     *(Format("date", pattern, _date(layout)) for layout, pattern in DATE_LAYOUTS.items()),

@@ -23,10 +23,10 @@ KINDS = tuple(dict.fromkeys(form.kind for form in FORMATS))
 def pseudonymise(docs: DataFrame, secret: str, kinds: Collection[str] = KINDS) -> DataFrame:
     """Every row with pseudonyms in its `text`, and with these as (kind, value) in `replacements`.
 
-    Cards and IBANs must have right check digits, and addresses, social security numbers and dates
-    (1900 to 2099) must be possible; so are their pseudonyms. What only looks like them is left as
-    it is, like all other text. A null text stays null, without replacements. Rows are treated one
-    by one, so ids and repeats play no part.
+    Cards and IBANs must have right check digits, and IP addresses, phone and social security
+    numbers and dates (1900 to 2099) must be possible; so are their pseudonyms. What only looks like
+    them is left as it is, like all other text. A null text stays null, without replacements. Rows
+    are treated one by one, so ids and repeats play no part.
     """
     return _rewritten(docs, secret, kinds, inverse=False)
 

@@ -25,14 +25,18 @@ VALUES = {
     "card": ["4111111111111111", "4111 1111 1111 1111", "3782-822463-10005"],
     "iban": ["GB82 WEST 1234 5698 7654 32", "DE89370400440532013000"],
     "ssn": ["123-45-6789", "667-01-0001", "899-99-9999"],
-    "phone": ["+1 (212) 555-0142", "212.555.0142", "+12125550142", "+44 20 7946 0958"],
+    "phone": [
+        *["+1 (212) 555-0142", "212.555.0142", "+12125550142"],
+        *["+44 20 7946 0958", "+1 (100) 555-0142"],
+    ],
     "ipv4": ["192.0.2.44", "010.255.100.9"],
     "email": ["Jo.Doe+42@mail.example.com", "jo.doe+42@mail.example.com"],
     "date": ["1990-11-25", "25.11.1990", "11/25/1990", "November 25, 1990", "25 November 1990"],
 }
 LOOK_ALIKES = (
     "4111111111111112 GB83 WEST 1234 5698 7654 32, 666-45-6789, 123-00-6789, 256.1.1.1, 1.2.3.4.5, "
-    "2023-02-29, 31.04.2020, 13/13/2020, 1899-12-31, Version 2.0, 3.14159265, a4111111111111111"
+    "2023-02-29, 31.04.2020, 13/13/2020, 1899-12-31, Version 2.0, 3.14159265, a4111111111111111, "
+    "100 200 3000"
 )
 
 
