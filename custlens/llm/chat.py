@@ -10,10 +10,13 @@ import re
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from custlens.llm.frames import let
 from custlens.llm.texts import text_or_empty
 
 TURN, TEXT, END = "<|turn|>", "<|text|>", "<|end|>\n"
 TRAINED_ROLE = "assistant"
+LONG_TURNS = 1_000
+BLOCK_EXAMPLES = 128
 
 # What follows the opening bracket in the control strings of this and other common templates:
 # <|...|>, <s>, </s>, <<SYS>>, <</SYS>>, [INST] and [/INST].
@@ -46,36 +49,21 @@ def prefix_examples(
 
     Turns go by `turn` with nulls last, then by role and text. Repeated rows are turns of their own.
     A null role or text is empty, and the rows without an id form one conversation. Other columns
-    are ignored. The turns are shuffled once, and examples are made one at a time; as each repeats
-    its context, a conversation's output grows with the square of its length.
-    """
-    turns = conversations.select(
-        "conv_id", "turn", text_or_empty("role").alias("role"), text_or_empty().alias("text")
-    )
-    in_order = Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("turn"), "role", "text")
-    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    written = F.concat(F.lit(TURN), escape(turns.role), F.lit(TEXT), escape(turns.text), F.lit(END))
-    prefixes = turns.withColumns(
-        {
-            "prefix": F.collect_list(written).over(so_far),
-            "is_last": F.lead("role").over(in_order).isNull(),
-        }
-    )
+    are ignored.
 
-    trained = F.col("role") == TRAINED_ROLE
-    chosen = prefixes.where(trained | F.col("is_last") if keep_unanswered else trained)
-    examples = chosen.withColumn("example", F.array_join("prefix", ""))
-    reply_end = F.length("example").cast("long") - len(END)
-    reply_chars = F.when(trained, F.length(escape(F.col("text")))).otherwise(0)
-    marker_chars = F.when(trained, len(END) if train_end_marker else 0).otherwise(0)
-    return examples.select(
-        "conv_id",
-        F.array_size("prefix").cast("long").alias("n_turns"),
-        F.col("example").alias("text"),
-        (reply_end - reply_chars).alias("loss_start"),
-        (reply_end + marker_chars).alias("loss_end"),
-        "is_last",
+    Each conversation is written out once, since its last example must hold all of it anyway, and
+    the examples are cut from that. Their total size grows with the square of its length, so if any
+    conversation is long, the cutting is dealt out to tasks in blocks.
+    """
+    blocks = _transcripts(conversations, keep_unanswered, train_end_marker).select(
+        "conv_id", "transcript", F.posexplode(_in_blocks(F.col("cuts"))).alias("block", "cuts")
     )
+    if not conversations.groupBy("conv_id").count().where(F.col("count") > LONG_TURNS).isEmpty():
+        tasks = int(conversations.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        blocks = blocks.repartitionById(tasks, F.pmod(F.hash("conv_id"), tasks) + F.col("block"))
+    cuts = blocks.select("conv_id", "transcript", F.inline("cuts"))
+    text = F.left("transcript", F.col("end").cast("int")).alias("text")
+    return cuts.select("conv_id", "n_turns", text, "loss_start", "loss_end", "is_last")
 
 
 def read_turns(example: Column | str = "text") -> Column:
@@ -95,3 +83,46 @@ def trained_text() -> Column:
     """What lies under the loss mask of an example, unescaped."""
     start, end = F.col("loss_start").cast("int"), F.col("loss_end").cast("int")
     return unescape(F.substring("text", start + 1, end - start))
+
+
+def _transcripts(
+    conversations: DataFrame, keep_unanswered: bool, train_end_marker: bool
+) -> DataFrame:
+    """Each conversation's formatted text, and the `cuts` at which its examples and masks end."""
+    turns = conversations.select(
+        "conv_id", "turn", text_or_empty("role").alias("role"), text_or_empty().alias("text")
+    )
+    opening = F.concat(F.lit(TURN), escape(turns.role), F.lit(TEXT))
+    written = turns.withColumn("written", F.concat(opening, escape(turns.text), F.lit(END)))
+
+    in_order = Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("turn"), "role", "text")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    placed = written.withColumns(
+        {
+            "n_turns": F.row_number().over(in_order).cast("long"),
+            "end": F.sum(F.length("written")).over(so_far),
+            "is_last": F.lead("role").over(in_order).isNull(),
+        }
+    )
+
+    trained, text_end = F.col("role") == TRAINED_ROLE, F.col("end") - len(END)
+    text_start = F.col("end") - F.length("written") + F.length(opening)
+    cut = F.struct(
+        *("n_turns", "end", "is_last"),
+        F.when(trained, text_start).otherwise(text_end).alias("loss_start"),
+        F.when(trained & train_end_marker, F.col("end")).otherwise(text_end).alias("loss_end"),
+    )
+    pieces = F.sort_array(F.collect_list(F.struct("n_turns", "written")))["written"]
+    return placed.groupBy("conv_id").agg(
+        F.array_join(pieces, "").alias("transcript"),
+        F.collect_list(F.when(trained | (F.col("is_last") & keep_unanswered), cut)).alias("cuts"),
+    )
+
+
+def _in_blocks(cuts: Column) -> Column:
+    """Sorted first, so that a task that is run again makes the same blocks."""
+    starts = F.sequence(F.lit(1), F.greatest(F.size(cuts), F.lit(1)), F.lit(BLOCK_EXAMPLES))
+    return let(
+        F.sort_array(cuts),
+        lambda ordered: F.transform(starts, lambda start: F.slice(ordered, start, BLOCK_EXAMPLES)),
+    )

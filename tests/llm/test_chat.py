@@ -2,6 +2,8 @@
 
 import random
 
+from pyspark.sql import functions as F
+
 from custlens.llm.chat import prefix_examples, read_turns, trained_text
 from tests.llm.corpus import plan_of, runs_python, with_clashing_columns
 from tests.support import assert_same_rows, rows, table
@@ -34,6 +36,14 @@ def test_the_plan_is_one_shuffle_without_python(spark):
     assert not runs_python(examples)
 
 
+def test_the_examples_of_one_long_conversation_are_made_in_several_tasks(spark):
+    turns = [(1, n, ("user", "assistant")[n % 2], f"{n:04}") for n in range(1200)]
+    examples = prefix_examples(table(spark, turns, TURNS))
+    expected = [(2 * n, 69 * n, f"{2 * n - 1:04}") for n in range(1, 601)]
+    assert sorted(rows(examples.select("n_turns", F.length("text"), trained_text()))) == expected
+    assert len(set(rows(examples.select(F.spark_partition_id())))) == 5
+
+
 def test_no_text_or_role_can_forge_a_turn_and_all_come_back_exactly(spark):
     draw = random.Random(2)
     pieces = [*"<|>[\\/s\n😀$", "<|end|>\n", "<|turn|>", "<|text|>", "</s>", "[INST]", "<\\|"]
