@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from custlens.functions.dates import time_literal
 from custlens.functions.frames import small_table
 from custlens.functions.joins import join_lookup, likely_among
-from custlens.functions.numbers import finite
+from custlens.functions.numbers import as_money, finite
 from custlens.operators.ranking import keys_at, with_positions
 from custlens.operators.targeting import value_order
 from custlens.plans.lineage import materialize
@@ -20,7 +20,7 @@ REINVESTMENT_RATE = Decimal("0.10")
 HOLDOUT_SHARE = Fraction(1, 5)
 HOLDOUT_SEED = 1
 WINDOW_DAYS = 90
-# Invoice lines carry no cost of goods, so profit rests on this assumed share of revenue.
+# Where the cost of goods is not known, profit rests on this assumed share of revenue.
 GROSS_MARGIN = 0.4
 CONFIDENCE = 0.95
 
@@ -181,6 +181,17 @@ def profit_verdict(
     return campaigns.withColumns({"verdict": verdict, "is_success": verdict == "success"})
 
 
+def margin_verdict(
+    enrolments: DataFrame, costed: DataFrame, uncosted_margin: float = GROSS_MARGIN
+) -> DataFrame:
+    """`profit_verdict` on the `margin` of each line, assuming a rate only for those without one."""
+    assumed = F.col("revenue").cast("double") * uncosted_margin
+    earnings = costed.withColumn("revenue", F.coalesce("margin", as_money(assumed)))
+    verdict = profit_verdict(member_outcomes(enrolments, earnings), gross_margin=1.0)
+    renamed = verdict.withColumnRenamed("incremental_revenue", "incremental_margin")
+    return renamed.drop("gross_margin", "break_even_margin")
+
+
 def of_arm(arm: str, value: Column) -> Column:
     """The value for members of this arm, and null for the others, whom aggregates then skip."""
     return F.when(F.col("arm") == arm, value)

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from custlens.functions.numbers import decimals_to_doubles
 from custlens.jobs.campaigns import write_holdout_assignment
 from custlens.operators import campaigns
+from custlens.operators.margins import with_margin
 from custlens.plans.hindsight import recalibrate_from_campaigns
 from custlens.plans.lineage import working_folder
 from custlens.queries.tables import current_analysis, landed_analysis, table
@@ -35,6 +36,13 @@ def campaign_profit_verdict(spark: SparkSession, data_dir: str) -> DataFrame:
     return campaigns.profit_verdict(_outcomes(spark, data_dir))
 
 
+def campaign_margin_verdict(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each campaign paid, at the unit costs of the goods that its members bought."""
+    clean, costs = current_analysis(spark, data_dir).clean, table(spark, data_dir, "product_costs")
+    enrolments = table(spark, data_dir, "campaign_members")
+    return campaigns.margin_verdict(enrolments, with_margin(clean, costs))
+
+
 def clv_recalibration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's projection, corrected by how past ones fared, net of campaign effects."""
     clean = current_analysis(spark, data_dir).clean

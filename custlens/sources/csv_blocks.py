@@ -25,7 +25,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 INHERITED = -1
 RECORDS_PER_BATCH = 10_000
 
-SURVEY = (
+OUTLINES = (
     "file_name string, block long, first_line string, "
     "outcomes array<struct<completed_at: long, first: long, commas: long>>"
 )
@@ -59,8 +59,8 @@ class Grammar(NamedTuple):
         opens = is_odd and (commas := self._commas(line)) < self.n_fields
         return Run(place, commas) if opens else None, False
 
-    def survey(self, batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
-        """For each block, a row of SURVEY: what becomes of each state that it can be entered in.
+    def outlines(self, batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
+        """For each block, a row of OUTLINES: what becomes of each state that it can be entered in.
 
         Outcome i is for a run with i commas, and the last is for none. It tells at which line that
         run is completed, if it is, and which run is open at the end of the block.

@@ -21,7 +21,7 @@ from pyspark.sql.types import StructType
 
 from custlens.functions.frames import require_columns, small_table
 from custlens.sources.conform import line_columns
-from custlens.sources.csv_blocks import INHERITED, RECORDS, SURVEY, Grammar
+from custlens.sources.csv_blocks import INHERITED, OUTLINES, RECORDS, Grammar
 from custlens.sources.csv_records import EXPORT_FORMS, FIELD, parse_records
 
 # Files come from all sorts of tools, so their fields may be spelled more freely than the export's.
@@ -49,7 +49,7 @@ def parse_line_files(spark: SparkSession, path: str, shop_export: bool = False)
     columns = _columns(header, first.file_name if first else path)
     grammar = Grammar(len(columns), None if shop_export else _whole_sale(columns, forms))
 
-    blocks = _survey(lines, grammar)
+    blocks = _outlines(lines, grammar)
     layouts = [(name, _columns(line, name)) for name, block, line, _ in blocks if block == 0]
     for (earlier, expected), (name, found) in itertools.pairwise(layouts):
         if found != expected:
@@ -92,14 +92,14 @@ def _whole_sale(columns: Sequence[str | None], forms: Mapping[str, str]) -> re.P
     return re.compile(",".join(typed.get(name, FIELD) for name in columns) + "\r?")
 
 
-def _survey(lines: DataFrame, grammar: Grammar) -> list[Row]:
+def _outlines(lines: DataFrame, grammar: Grammar) -> list[Row]:
     """A short row per file block, in the order of the files' bytes."""
-    layout = to_arrow_type(StructType.fromDDL(SURVEY))
+    layout = to_arrow_type(StructType.fromDDL(OUTLINES))
 
-    def survey(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield pa.RecordBatch.from_struct_array(pa.array(list(grammar.survey(batches)), layout))
+    def outlines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield pa.RecordBatch.from_struct_array(pa.array(list(grammar.outlines(batches)), layout))
 
-    return sorted(lines.mapInArrow(survey, SURVEY).collect(), key=lambda block: block[:2])
+    return sorted(lines.mapInArrow(outlines, OUTLINES).collect(), key=lambda block: block[:2])
 
 
 def _crossings(blocks: Iterable[Row]) -> Iterator[tuple]:

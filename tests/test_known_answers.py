@@ -176,6 +176,16 @@ def test_margins_are_the_same_when_the_costs_are_too_many_to_broadcast(spark, sh
         assert_same_rows(all_queries()[name](spark, shop), ANSWERS[name])
 
 
+def test_a_campaign_is_judged_on_the_margin_of_what_its_members_bought(spark, shop):
+    """The treated earn 0 and 90, and the held out -5 and 0."""
+    verdicts = all_queries()["campaign_margin_verdict"](spark, shop)
+    found = rows(verdicts, "campaign", "incremental_margin", "incremental_profit", "verdict")
+    assert sorted(found) == [
+        ("no holdout", None, None, "not_measurable"),
+        ("save", 95.0, 85.0, "inconclusive"),
+    ]
+
+
 def test_the_trend_runs_over_calendar_months_not_over_cohorts(run_on):
     lines = sales(
         *[(1, "2023-01-05", 1.0), (1, "2023-02-05", 1.0), (2, "2023-01-05", 1.0)],
