@@ -144,10 +144,10 @@ def _screen(sketches: DataFrame, width: int) -> Column:
 
 
 def _verified(docs: DataFrame, suspects: DataFrame, width: int, threshold: float) -> DataFrame:
-    texts = filter_documents(docs.select(document_key(), "text"), suspects, keep=True)
+    texts = filter_documents(packed(docs.select("doc_id", "text")), suspects, keep=True)
     paired = texts.dropDuplicates(["document"]).join(suspects, "document")
     measure = functools.partial(_containments, width=width)
-    shares = in_batches(measure, "array<double>", utf8(), F.col("items.item_text"))
+    shares = in_batches(measure, "array<double>", utf8("row.text"), F.col("items.item_text"))
     measured = store(paired.select("document", "items.item_id", shares.alias("containment")))
     pairs = F.arrays_zip("item_id", "containment")
     matches = F.sort_array(F.filter(pairs, lambda pair: pair.containment >= threshold))

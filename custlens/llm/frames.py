@@ -18,8 +18,14 @@ def document_key(content: Sequence[str] = ("text",)) -> Column:
 
 
 def packed(docs: DataFrame, content: Sequence[str] = ("text",)) -> DataFrame:
-    """The `document` key beside the whole `row`, inside which no column name can clash."""
-    return docs.select(document_key(content), F.struct("*").alias("row"))
+    """The `document` key beside the whole `row`, inside which no column name can clash.
+
+    The key gets the very type that it has in a stored table. Otherwise a join with one would cast
+    it, and shuffle rows again that are partitioned by it already.
+    """
+    rows = docs.select(document_key(content), F.struct("*").alias("row"))
+    as_stored = rows.schema["document"].dataType.toNullable()
+    return rows.withColumn("document", rows.document.cast(as_stored))
 
 
 def unpacked(rows: DataFrame, **changes: Column) -> DataFrame:
