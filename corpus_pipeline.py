@@ -8,6 +8,9 @@ All stages accept nulls in any column, repeated rows and empty tables, with the
 operators state. Columns beyond those of the documents are left out, whatever their names.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,10 +20,13 @@ from custlens.llm.mixing import mix_sources
 from custlens.llm.queries import cycling_weights, toxicity_model
 from custlens.llm.simhash import drop_near_duplicates
 from custlens.llm.toxicity import drop_toxic
-from custlens.plans.lineage import store
+from custlens.plans.lineage import store, working_folder
 from custlens.queries.tables import table
+from custlens.session import build_session
+from custlens.sinks.parquet import write_table
 
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
+MIX_TABLE = "training_mix.parquet"
 
 
 def toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -64,9 +70,27 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents, and return the stored mix."""
+def run(spark: SparkSession, sf_dir: str, out: str | None = None) -> DataFrame:
+    """Apply all stages to the folder's documents, and return the mix as stored.
+
+    It goes to `out`, or else to a new working folder. Its order runs through its files by name.
+    """
     docs = table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
+    *filters, last = (stage for _, stage in STAGES)
+    for stage in filters:
         docs = store(stage(spark, docs, sf_dir))
-    return docs
+    return write_table(last(spark, docs, sf_dir), out or working_folder(spark), MIX_TABLE)
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Write the training mix of a data folder."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("--master", help="Spark master, such as local[8]")
+    parser.add_argument("--data", required=True, help="folder of documents, labels and benchmark")
+    parser.add_argument("--out", required=True, help=f"folder for {MIX_TABLE}")
+    arguments = parser.parse_args(argv)
+    run(build_session(arguments.master), arguments.data, arguments.out)
+
+
+if __name__ == "__main__":
+    main()

@@ -62,7 +62,17 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, corpus):
     assert words[1] - 5000 < words[0] <= words[1]
 
 
-def test_a_corpus_without_documents_gives_an_empty_mix(spark, corpus):
-    mixed = corpus_pipeline.run(spark, corpus([]))
+def test_a_corpus_without_documents_gives_an_empty_mix(spark, corpus, folder):
+    corpus_pipeline.main(["--data", corpus([]), "--out", folder])
+    mixed = spark.read.parquet(f"{folder}/{corpus_pipeline.MIX_TABLE}")
     assert mixed.columns == [*corpus_pipeline.DOCUMENT_COLUMNS, "epoch", "position"]
     assert rows(mixed) == []
+
+
+def test_the_mix_is_the_same_after_all_shuffle_output_is_lost(spark):
+    trimmed = corpus_pipeline.line_dedup(spark, documents(spark, CLEAN + ODD), "")
+    mixed = corpus_pipeline.mixing(spark, trimmed, "")
+    before = mixed.collect()
+    environment = spark.sparkContext._jsc.sc().env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert mixed.collect() == before
