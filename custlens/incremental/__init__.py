@@ -1,4 +1,4 @@
-"""Stored tables that are kept up to date from batches of new lines, without rereading old ones.
+"""Stored tables that are kept up to date from batches of new lines, without redoing the old ones.
 
 Batch 0 is the landed history, and later batches count up from 1. Applying batch n reads only what
 the batches before it left behind, and writes only under its own number. A batch that is stopped

@@ -11,7 +11,7 @@ from custlens.functions.frames import stack_by_name
 from custlens.functions.numbers import sum_or_zero
 from custlens.jobs.publishing import publish
 from custlens.operators import concentration, dashboard, margins, targeting, valuation
-from custlens.plans.analysis import CustomerAnalysis
+from custlens.plans.analysis import CustomerAnalysis, margins_at_stake
 from custlens.plans.parallel import run_together
 from custlens.rules import DEFAULT_RULES, Rules
 from custlens.sinks.csv import CsvExport, write_csv
@@ -54,7 +54,7 @@ def margin_report(analysis: CustomerAnalysis, costs: DataFrame, folder: str) ->
     """Write the gross margin per customer and per product, and return the former as written."""
     costed = margins.with_margin(analysis.clean, costs)
     outputs = {
-        "customer_margin": lambda: margins.customer_margins(analysis.clv, costed),
+        "customer_margin": lambda: margins_at_stake(costed, analysis.rules),
         "product_margin": lambda: margins.product_margins(costed),
     }
     return publish(analysis.spark, outputs, folder)["customer_margin"].read()

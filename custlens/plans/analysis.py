@@ -1,12 +1,13 @@
 """The chain of operators from clean lines to revenue at risk, with each shared step done once."""
 
+from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from custlens.functions.dates import time_literal
-from custlens.operators import cohorts, concentration, customers, rfm, survival, targeting
+from custlens.operators import cohorts, concentration, customers, margins, rfm, survival, targeting
 from custlens.operators.cleaning import clean_feed_lines, clean_lines
 from custlens.operators.purchase_calendar import (
     active_months,
@@ -15,7 +16,7 @@ from custlens.operators.purchase_calendar import (
     totals_with_calendar,
 )
 from custlens.operators.valuation import value_customers
-from custlens.plans.lineage import materialize
+from custlens.plans.lineage import materialize, store
 from custlens.plans.parallel import run_together, shared_step
 from custlens.rules import DEFAULT_RULES, Rules
 
@@ -145,16 +146,33 @@ class CustomerAnalysis:
 def compare_rules(raw: DataFrame, new: Rules, old: Rules = DEFAULT_RULES) -> DataFrame:
     """What a change of rules does to each customer's revenue, segment and place on the list.
 
-    Clean lines, snapshot, scores and retention are all worked out anew. Only where the blocklists
-    are the same do both states share their scan of the lines.
+    Clean lines, snapshot, scores and retention are all worked out anew for each state.
     """
-    before, after = (CustomerAnalysis.of_raw(raw, rules=rules) for rules in (old, new))
-    if set(old.non_product_codes) == set(new.non_product_codes):
-        after.totals = before.totals
+    blocked = {"old": set(old.non_product_codes), "new": set(new.non_product_codes)}
+    in_either = clean_lines(raw, sorted(blocked["old"] & blocked["new"]))
+    counts = ((~F.col("stock_code").isin(*codes)).alias(state) for state, codes in blocked.items())
+    sales = stored_sales(in_either, *counts)
+    before = CustomerAnalysis(sales.where("old"), old)
+    after = CustomerAnalysis(sales.where("new"), new)
     old_clv, new_clv = run_together(before.spark, lambda: before.clv, lambda: after.clv)
     return targeting.rule_changes(old_clv, new_clv)
 
 
+def margins_at_stake(costed: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Each customer's value and gross margin, from clean lines that have their `margin`."""
+    sales = stored_sales(costed, F.isnull("margin").alias("uncosted"), sums=("revenue", "margin"))
+    return margins.customer_margins(CustomerAnalysis(sales, rules).clv, sales)
+
+
+def stored_sales(clean: DataFrame, *by: Column, sums: Sequence[str] = ("revenue",)) -> DataFrame:
+    """The lines added up by customer, invoice and time, so that several analyses share one scan.
+
+    Only the count of lines differs from that of an analysis of the lines themselves.
+    """
+    orders = clean.groupBy("customer_id", "invoice", "invoice_date", *by)
+    return store(orders.agg(*(F.sum(name).alias(name) for name in sums)))
+
+
 class CohortAnalysis:
     """Cohorts and retention alone. Without orders and revenue, the rollup costs half as much."""
 

@@ -11,8 +11,8 @@ from custlens.operators import calibration, cohorts, history, rfm, survival
 from custlens.operators.customers import snapshot_date
 from custlens.operators.scenarios import value_under_curves
 from custlens.operators.valuation import with_monthly_value
-from custlens.plans.analysis import CustomerAnalysis
-from custlens.plans.lineage import materialize, store
+from custlens.plans.analysis import CustomerAnalysis, stored_sales
+from custlens.plans.lineage import materialize
 from custlens.plans.parallel import run_together, shared_step
 from custlens.rules import DEFAULT_RULES, Rules
 
@@ -83,9 +83,7 @@ def recalibrate_from_campaigns(
     Everyone is valued as of the month-end before a campaign, for as many months as it runs, and
     held against what they then spent. A campaign gives evidence only once those months are over.
     """
-    # Two analyses read the sales, and neither needs the single lines of an order.
-    orders = clean.groupBy("customer_id", "invoice", "invoice_date")
-    sales = store(orders.agg(F.sum("revenue").alias("revenue")))
+    sales = stored_sales(clean)
     today, past = CustomerAnalysis(sales, rules), MonthlyHistory(sales, rules)
     clv, _ = run_together(today.spark, lambda: today.clv, lambda: past.running_totals)
 

@@ -7,7 +7,7 @@ from custlens.functions.numbers import decimals_to_doubles
 from custlens.jobs.value_reports import export_targeting_list
 from custlens.operators import dashboard, margins, scenarios, targeting, valuation
 from custlens.operators.cleaning import NON_PRODUCT_CODES
-from custlens.plans.analysis import compare_rules
+from custlens.plans.analysis import compare_rules, margins_at_stake
 from custlens.plans.hindsight import backtest
 from custlens.plans.lineage import working_folder
 from custlens.queries.tables import landed_analysis, landed_sales, raw_lines, table
@@ -90,18 +90,19 @@ def clv_scenarios(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_margin(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's revenue and stake as gross margin, at the unit costs valid at each sale."""
-    analysis = landed_analysis(spark, data_dir)
-    costed = margins.with_margin(analysis.clean, table(spark, data_dir, "product_costs"))
-    return decimals_to_doubles(margins.customer_margins(analysis.clv, costed))
+    return decimals_to_doubles(margins_at_stake(_costed_sales(spark, data_dir)))
 
 
 def product_margin(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's gross margin, to find what sells at a loss and what lacks a cost."""
-    costs = table(spark, data_dir, "product_costs")
-    costed = margins.with_margin(landed_sales(spark, data_dir), costs)
-    return decimals_to_doubles(margins.product_margins(costed))
+    return decimals_to_doubles(margins.product_margins(_costed_sales(spark, data_dir)))
 
 
 def rule_change_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """How a proposed blocklist and target rule would change each customer's standing."""
     return decimals_to_doubles(compare_rules(raw_lines(spark, data_dir), PROPOSED_RULES))
+
+
+def _costed_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    costs = table(spark, data_dir, "product_costs")
+    return margins.with_margin(landed_sales(spark, data_dir), costs)

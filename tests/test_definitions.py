@@ -6,6 +6,7 @@ import pytest
 
 from custlens.queries import definitions
 from custlens.queries.index import all_queries
+from custlens.queries.value import NEWLY_BLOCKED
 from tests.support import assert_matches_sql
 
 # Between them, these run every operator that behaves differently when there is nothing to count.
@@ -16,6 +17,7 @@ WITHOUT_ROWS = (
     "clv_scenarios",
     "customer_base_describe",
     "customer_base_upsert",
+    "customer_margin",
     "export_aggregates",
     "full_refresh",
     "kpi_tiles",
@@ -59,3 +61,22 @@ def test_results_are_the_same_without_ansi_mode(spark, sample_shop, setting, nam
 def test_a_replaced_step_applies_only_beneath_its_placeholder():
     sql = definitions.expand("{flags lines=delivered_lines} {flags}")
     assert sql.index("transactions_feed") < sql.index("transactions_raw")
+
+
+def test_a_rule_change_values_the_lines_that_the_new_rules_keep(spark, larger_shop):
+    """Renaming the codes that change sides lets the standard definition stand for the new rules."""
+    renamed = f"""
+        SELECT * REPLACE (
+            CASE WHEN stock_code = 'PADS' THEN '1' WHEN stock_code IN {NEWLY_BLOCKED} THEN 'POST'
+            ELSE stock_code END AS stock_code
+        ) FROM transactions_raw
+    """
+    new_state = """
+        SELECT customer_id, total_revenue AS new_total_revenue, segment AS new_segment,
+            if(segment IN ('Can''t Lose', 'At Risk', 'Need Attention') AND m_score = 5,
+                projected_12m_value, 0) AS new_revenue_at_stake
+        FROM {customer_clv}
+    """
+    changes = all_queries()["rule_change_impact"](spark, larger_shop).dropna(subset="new_segment")
+    found = changes.select("customer_id", changes.colRegex("`new_.*`"))
+    assert_matches_sql(found, definitions.expand(new_state, lines=renamed), larger_shop)
