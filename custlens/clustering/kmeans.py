@@ -109,15 +109,18 @@ def _trials(points: Points, seeds: np.ndarray, candidates: np.ndarray, seed: lis
     def measure(block: Block) -> np.ndarray:
         return np.ravel([seed_trials(*start, block) for start in zip(seeds, candidates, salts)])
 
-    merged = points.fold(measure, functools.partial(merge_trials, width=width))
+    merged = points.fold(measure, salts.size, functools.partial(merge_trials, width=width))
     return merged.reshape(len(seeds), -1, SEED_CANDIDATES, width)
 
 
 def _sum_clusters(points: Points, starts: list[np.ndarray]) -> list[np.ndarray]:
     """One pass over the points: `cluster_sums` for every start."""
+
+    def measure(block: Block) -> np.ndarray:
+        return np.vstack([cluster_sums(centres, block) for centres in starts]).ravel()
+
     ends = np.cumsum([len(centres) for centres in starts])
-    sums = points.fold(lambda block: np.vstack([cluster_sums(at, block) for at in starts]).ravel())
-    return np.split(sums.reshape(ends[-1], -1), ends[:-1])
+    return np.split(points.fold(measure, len(starts)).reshape(ends[-1], -1), ends[:-1])
 
 
 def _lloyd_step(centres: np.ndarray, sums: np.ndarray) -> tuple[np.ndarray, float, bool]:

@@ -12,8 +12,9 @@ from custlens.clustering.kernels import Block, as_block
 from custlens.clustering.scaling import FEATURE_SOURCES, FEATURES, Scaling
 from custlens.plans.lineage import materialize
 
-# A task gets the most points where that keeps all cores busy, and never fewer than the least.
-LEAST_TASK_POINTS, MOST_TASK_POINTS = 2_000, 1_000_000
+TASK_POINTS = 1_000_000
+# A task is worth starting for this many points times the sets of centres that they meet.
+LEAST_TASK_WORK = 250_000
 # Each task answers a pass with some tens of kilobytes. Beyond this many, tasks grow instead.
 MAX_TASKS = 4_000
 
@@ -29,8 +30,7 @@ class Points:
         counted = materialize(rows.groupBy(*FEATURES).agg(F.count("*").alias("weight"), draw))
         self.n_distinct = counted.count()
         cores = rows.sparkSession.sparkContext.defaultParallelism
-        busy = min(cores, self.n_distinct // LEAST_TASK_POINTS)
-        tasks = min(max(busy, self.n_distinct // MOST_TASK_POINTS, 1), MAX_TASKS)
+        tasks = min(max(cores, self.n_distinct // TASK_POINTS), MAX_TASKS)
         self.table = materialize(counted.repartition(tasks, "draw").sortWithinPartitions("draw"))
 
     @classmethod
@@ -38,13 +38,19 @@ class Points:
         """The customers who have a recency, told apart by their exact, unscaled values."""
         return cls(scaling.points(base), tuple(FEATURE_SOURCES.values()))
 
-    def fold(self, measure: Callable[[Block], np.ndarray], merge: Callable = np.add) -> np.ndarray:
-        """One pass over all points: a flat array measured on each block, and merged into one."""
+    def fold(
+        self, measure: Callable[[Block], np.ndarray], sets: int, merge: Callable = np.add
+    ) -> np.ndarray:
+        """One pass over all points: a flat array measured on each block, and merged into one.
+
+        `sets` is the number of sets of centres in the measure, from which the tasks are sized.
+        """
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             parts = (measure(as_block(batch, FEATURES)) for batch in batches)
             if (merged := next(parts, None)) is not None:
                 yield pa.record_batch({"part": [functools.reduce(merge, parts, merged).tobytes()]})
 
-        answers = self.table.mapInArrow(run, "part binary").collect()
+        tasks = min(1 + self.n_distinct * sets // LEAST_TASK_WORK, MAX_TASKS)
+        answers = self.table.coalesce(tasks).mapInArrow(run, "part binary").collect()
         return functools.reduce(merge, (np.frombuffer(row.part) for row in answers))
