@@ -2,6 +2,7 @@
 
 import abc
 import contextlib
+import threading
 from collections.abc import Iterator, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +24,9 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# Streams that started side by side would take each other's passing settings for the session's own.
+_starting = threading.Lock()
+
 
 class StreamJob(abc.ABC):
     """Reads Parquet files as they appear in an inbox, and maintains tables in its own folder.
@@ -68,7 +72,7 @@ class StreamJob(abc.ABC):
         settings = {key: self.spark.conf.get(key, value) for key, value in STATE_SETTINGS.items()}
         if state_partitions is not None:
             settings["spark.sql.shuffle.partitions"] = str(state_partitions)
-        with _meanwhile(self.spark, settings):
+        with _starting, _meanwhile(self.spark, settings):
             return writer.trigger(**trigger).start()
 
 
