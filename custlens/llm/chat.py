@@ -10,7 +10,7 @@ import re
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from custlens.llm.frames import let
+from custlens.llm.frames import in_blocks
 from custlens.llm.texts import text_or_empty
 
 TURN, TEXT, END = "<|turn|>", "<|text|>", "<|end|>\n"
@@ -55,8 +55,10 @@ def prefix_examples(
     the examples are cut from that. Their total size grows with the square of its length, so if any
     conversation is long, the cutting is dealt out to tasks in blocks.
     """
+    # Sorted first, so that a task that is run again makes the same blocks.
+    dealt = in_blocks(F.sort_array("cuts"), BLOCK_EXAMPLES)
     blocks = _transcripts(conversations, keep_unanswered, train_end_marker).select(
-        "conv_id", "transcript", F.posexplode(_in_blocks(F.col("cuts"))).alias("block", "cuts")
+        "conv_id", "transcript", F.posexplode(dealt).alias("block", "cuts")
     )
     if not conversations.groupBy("conv_id").count().where(F.col("count") > LONG_TURNS).isEmpty():
         tasks = int(conversations.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -117,12 +119,3 @@ def _transcripts(
         F.array_join(pieces, "").alias("transcript"),
         F.collect_list(F.when(trained | (F.col("is_last") & keep_unanswered), cut)).alias("cuts"),
     )
-
-
-def _in_blocks(cuts: Column) -> Column:
-    """Sorted first, so that a task that is run again makes the same blocks."""
-    starts = F.sequence(F.lit(1), F.greatest(F.size(cuts), F.lit(1)), F.lit(BLOCK_EXAMPLES))
-    return let(
-        F.sort_array(cuts),
-        lambda ordered: F.transform(starts, lambda start: F.slice(ordered, start, BLOCK_EXAMPLES)),
-    )

@@ -1,6 +1,7 @@
 """A keyed permutation of mixed-radix numbers, as a Feistel network of SQL expressions."""
 
 import hashlib
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column
@@ -37,6 +38,21 @@ class Feistel:
             ),
         )
 
+    def permute_valid(
+        self, places: Column, radices: Column, is_valid: Callable[[Column], Column], n_invalid: int
+    ) -> Column:
+        """Permute a valid number again and again until it is valid once more (cycle walking).
+
+        That is a permutation of the valid numbers. It meets no invalid one twice, so it always ends
+        if there are at most `n_invalid` of these.
+        """
+
+        def walk(state: Column, number: Column) -> Column:
+            has_arrived = (number > 0) & is_valid(state)
+            return F.when(has_arrived, state).otherwise(self.permute(state, radices))
+
+        return F.aggregate(F.sequence(F.lit(0), F.lit(n_invalid)), places.cast("array<long>"), walk)
+
     def _round(self, places: Column, radices: Column, number: Column) -> Column:
         def changes(index: Column) -> Column:
             return index % 2 == number % 2

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 SALTS = 256
 # Document keys have a fixed width, so this many make a broadcast of at most about 50 MB.
 BROADCAST_KEYS = 500_000
+SCAN_BLOCK = 256
 
 
 def document_key(content: Sequence[str] = ("text",)) -> Column:
@@ -74,5 +75,31 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
+def scan(values: Column, start: Column, step: Callable[[Column, Column], Column]) -> Column:
+    """`start`, followed by `step(state before, value)` for each value of an array.
+
+    Appending copies an array, so the states are gathered in blocks and joined at the end.
+    """
+
+    def add_state(states: Column, value: Column) -> Column:
+        return F.concat(states, F.array(step(F.element_at(states, -1), value)))
+
+    def add_block(done: Column, block: Column) -> Column:
+        states = F.aggregate(block, F.slice(F.element_at(done, -1), -1, 1), add_state)
+        return F.concat(done, F.array(F.slice(states, 2, SCAN_BLOCK)))
+
+    return F.flatten(F.aggregate(in_blocks(values, SCAN_BLOCK), F.array(F.array(start)), add_block))
+
+
+def in_blocks(values: Column, size: int) -> Column:
+    """An array cut into arrays of up to `size` values. An empty one gives one empty block."""
+
+    def cut(whole: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.greatest(F.size(whole), F.lit(1)), F.lit(size))
+        return F.transform(starts, lambda start: F.slice(whole, start, size))
+
+    return let(values, cut)
+
+
 def _salted(rows: DataFrame, spread_by: str) -> DataFrame:
     return rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(SALTS)).cast("short"))

@@ -1,7 +1,7 @@
 """The kinds of personal data: how each is written, validated and permuted."""
 
 from collections.abc import Callable
-from datetime import date
+from itertools import starmap
 from typing import NamedTuple
 
 from pyspark.sql import Column
@@ -10,23 +10,43 @@ from pyspark.sql import functions as F
 from custlens.llm.feistel import Feistel
 from custlens.llm.frames import let
 
-# The years 1900 to 2099 have 17 * 4297 days, so a day is a number of two places.
-FIRST_DAY, LAST_DAY = date(1900, 1, 1), date(2099, 12, 31)
-DAY_RADICES = [17, 4297]
+FIRST_YEAR, DECADES = 1900, 20
+MONTHS = "January February March April May June July August September October November December"
+SHORT_MONTHS = "Jan Feb Mar Apr May Jun Jul Aug Sep Oct Nov Dec"
+
+# The countries of the IBAN registry, by the length of their account numbers.
+IBAN_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI FK FO GL NL SD",
+    19: "MK SI",
+    20: "AT BA EE KZ LT LU MN XK",
+    21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA",
+    23: "AE GI IL IQ OM SO TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "LY PT ST",
+    26: "IS TR",
+    27: "BI DJ FR GR IT MC MR SM",
+    28: "AL AZ BY CY DO GT HN HU LB NI PL SV",
+    29: "BR EG PS QA UA",
+    30: "JO KW MU YE",
+    31: "MT SC",
+    32: "LC",
+    33: "RU",
+}
 
-_MONTH = "(?:January|February|March|April|May|June|July|August|September|October|November|December)"
-# Ways to write a date, as Spark patterns and as regular expressions. The first that fits is taken.
-DATE_LAYOUTS = {
-    "yyyy-MM-dd": r"\d{4}-\d\d-\d\d",
-    "yyyy/MM/dd": r"\d{4}/\d\d/\d\d",
-    "dd.MM.yyyy": r"\d\d\.\d\d\.\d{4}",
-    "MM/dd/yyyy": r"\d\d/\d\d/\d{4}",
-    "dd/MM/yyyy": r"\d\d/\d\d/\d{4}",
-    "M/d/yyyy": r"\d\d?/\d\d?/\d{4}",
-    "d/M/yyyy": r"\d\d?/\d\d?/\d{4}",
-    "MMMM d, yyyy": _MONTH + r" \d\d?, \d{4}",
-    "d MMMM yyyy": r"\d\d? " + _MONTH + r" \d{4}",
+# The first and last code point of each run of symbols that are exchanged for one another.
+ALPHABETS = {
+    "digits": [(0x30, 0x39)],
+    "Latin": [(0x41, 0x5A), (0x61, 0x7A), (0xC0, 0xD6), (0xD8, 0xDE), (0xDF, 0xF6), (0xF8, 0x17F)],
+    "Greek": [(0x391, 0x3A1), (0x3A3, 0x3AB), (0x3AC, 0x3CE)],
+    "Cyrillic": [(0x400, 0x40F), (0x410, 0x42F), (0x430, 0x44F), (0x450, 0x45F)],
+    "Hebrew": [(0x5D0, 0x5EA)],
+    "Arabic": [(0x621, 0x63A), (0x641, 0x64A)],
 }
+_RUNS = [run for runs in ALPHABETS.values() for run in runs]
+_SYMBOL = "[" + "".join(f"{chr(first)}-{chr(last)}" for first, last in _RUNS) + "]"
 
 
 class Format(NamedTuple):
@@ -37,36 +57,41 @@ class Format(NamedTuple):
     rewrite: Callable[[Column, Feistel], Column]
 
 
-def interleave(gaps: Column, values: Column) -> Column:
-    """The text made of the gaps with one value between each two."""
-    return F.array_join(F.zip_with(gaps, values, lambda gap, new: F.concat_ws("", gap, new)), "")
-
-
 def _replace_all(value: Column, pattern: str, change: Callable[[Column], Column]) -> Column:
     """The value with the array of all matches changed, and everything between them kept."""
-    matches = F.regexp_extract_all(value, F.lit(pattern), 0)
-    return interleave(F.split(value, pattern), let(matches, change))
+    changed = let(F.regexp_extract_all(value, F.lit(pattern), 0), change)
+    gaps = F.split(value, pattern)
+    return F.array_join(F.zip_with(gaps, changed, lambda gap, new: F.concat_ws("", gap, new)), "")
 
 
 def _scramble(value: Column, cipher: Feistel) -> Column:
-    """Digits become digits, and A-Z letters of the same case. Separators play no part."""
+    """Each digit or letter becomes one of its own run in `ALPHABETS`. Separators play no part."""
+    listed = ", ".join(f"array({first}, {last})" for first, last in _RUNS)
 
-    def lowest(symbol: Column) -> Column:
-        return F.when(symbol >= "a", ord("a")).when(symbol >= "A", ord("A")).otherwise(ord("0"))
+    def run_of(point: Column) -> Column:
+        return F.filter(F.expr(f"array({listed})"), lambda run: point <= run[1])[0]
+
+    def moved(points: Column, runs: Column) -> Column:
+        places = F.zip_with(points, runs, lambda point, run: point - run[0])
+        permuted = cipher.permute(places, F.transform(runs, lambda run: run[1] - run[0] + 1))
+        return F.zip_with(runs, permuted, lambda run, place: _character(run[0] + place))
 
     def change(symbols: Column) -> Column:
-        places = F.transform(symbols, lambda symbol: F.ascii(symbol) - lowest(symbol))
-        radices = F.transform(symbols, lambda symbol: F.when(symbol <= "9", 10).otherwise(26))
-        permuted = cipher.permute(places, radices)
-        return F.zip_with(symbols, permuted, lambda symbol, place: F.char(lowest(symbol) + place))
+        points = F.transform(symbols, lambda symbol: F.ascii(symbol))
+        return let(F.transform(points, run_of), lambda runs: moved(points, runs))
+
+    return _replace_all(value, _SYMBOL, change)
 
-    return _replace_all(value, "[0-9A-Za-z]", change)
+
+def _character(point: Column) -> Column:
+    """The character of a code point in the basic plane. Spark's `char` stops at 255."""
+    return F.decode(F.unhex(F.lpad(F.hex(point), 4, "0")), "UTF-16BE")
 
 
 def _email(value: Column, cipher: Feistel) -> Column:
-    """The mailbox changes and the domain stays."""
+    """The mailbox changes and the domain stays. One without a symbol of `ALPHABETS` is refused."""
     mailbox, domain = F.substring_index(value, "@", 1), F.substring_index(value, "@", -1)
-    return F.concat(_scramble(mailbox, cipher), F.lit("@"), domain)
+    return F.when(mailbox.rlike(_SYMBOL), F.concat(_scramble(mailbox, cipher), F.lit("@"), domain))
 
 
 def _phone(value: Column, cipher: Feistel) -> Column:
@@ -160,31 +185,107 @@ def _ipv4(value: Column, cipher: Feistel) -> Column:
     return F.when(F.array_max(octets) <= 255, F.array_join(permuted, "."))
 
 
-def _date(layout: str) -> Callable[[Column, Feistel], Column]:
-    """A day of the calendar becomes another, which is the same in every layout."""
+def _date(order: str) -> Callable[[Column, Feistel], Column]:
+    """For dates whose fields come in an order such as "dmy". Each field is written as before."""
+
+    def number(field: Column) -> Column:
+        month = F.array_position(_listed(SHORT_MONTHS), F.substring(field, 1, 3))
+        return F.when(month > 0, month).otherwise(field.cast("long"))
+
+    def parts(fields: Column) -> list[Column]:
+        return [number(fields[order.index(unit)]) for unit in "ymd"]
+
+    def written(old: Column, new: Column) -> Column:
+        full, short = _listed(MONTHS), _listed(SHORT_MONTHS)
+        return (
+            F.when(F.array_contains(full, old), full[new - 1])
+            .when(F.array_contains(short, old), short[new - 1])
+            .otherwise(F.lpad(new.cast("string"), F.length(old), "0"))
+        )
 
     def rewrite(value: Column, cipher: Feistel) -> Column:
-        day, width = F.try_to_date(value, layout), DAY_RADICES[1]
-        number = F.datediff(day, F.lit(FIRST_DAY))
-        places = F.array(F.floor(number / width), number % width)
-        moved = let(cipher.permute(places, F.lit(DAY_RADICES)), lambda new: new[0] * width + new[1])
-        pseudonym = F.date_format(F.date_add(F.lit(FIRST_DAY), moved.cast("int")), layout)
-        return F.when(day.between(FIRST_DAY, LAST_DAY), pseudonym)
+        def change(fields: Column) -> Column:
+            moved = _other_day(*parts(fields), cipher)
+            ordered = let(moved, lambda day: F.array(*(day["ymd".index(unit)] for unit in order)))
+            return F.zip_with(fields, ordered, written)
+
+        is_valid = let(F.split(value, r"\W+"), lambda fields: _is_day(*parts(fields)))
+        return F.when(is_valid, _replace_all(value, r"\w+", change))
 
     return rewrite
 
 
+def _other_day(year: Column, month: Column, day: Column, cipher: Feistel) -> Column:
+    """Another day of the calendar as (year, month, day), which is the same in every layout.
+
+    Months stay within 1-9 or 10-12, and days within 1-9, 10-12 or 13-31. So no number changes its
+    width, and a date that can only be read day-first does not become one that is read month-first.
+    """
+    first_month = F.when(month > 9, 10).otherwise(1)
+    first_day = F.when(day > 12, 13).when(day > 9, 10).otherwise(1)
+    n_months = F.when(month > 9, 3).otherwise(9)
+    n_days = F.when(day > 12, 19).when(day > 9, 3).otherwise(9)
+
+    def parts(new: Column) -> tuple[Column, Column, Column]:
+        return FIRST_YEAR + 10 * new[0] + new[1], first_month + new[3], first_day + new[2]
+
+    def exists(new: Column) -> Column:
+        return (new[2] <= 28 - 13) | _is_day(*parts(new))
+
+    years = year - FIRST_YEAR
+    places = F.array(F.floor(years / 10), years % 10, day - first_day, month - first_month)
+    radices = F.array(F.lit(DECADES), F.lit(10), n_days, n_months)
+    # From January to September, a year lacks up to six of the days that 31 a month would make.
+    moved = cipher.permute_valid(places, radices, exists, n_invalid=6 * 10 * DECADES)
+    return let(moved, lambda new: F.array(*parts(new)))
+
+
+def _is_day(year: Column, month: Column, day: Column) -> Column:
+    is_month = year.between(FIRST_YEAR, FIRST_YEAR + 10 * DECADES - 1) & month.between(1, 12)
+    last = F.day(F.last_day(F.make_date(year, month, F.lit(1))))
+    return F.when(is_month, day.between(1, last)).otherwise(False)
+
+
+def _listed(words: str) -> Column:
+    return F.split(F.lit(words), " ")
+
+
+def _iban_pattern(length: int, countries: str) -> str:
+    """Exactly this many symbols, so that a word or number behind them is not taken for more."""
+    groups, rest = divmod(length - 4, 4)
+    tail = rf" ?[A-Z0-9]{{{rest}}}" if rest else ""
+    return rf"(?:{countries.replace(' ', '|')})\d\d(?: ?[A-Z0-9]{{4}}){{{groups}}}{tail}"
+
+
+_EMAIL = r"[\p{L}0-9._%+-]{1,64}+@(?:[A-Za-z0-9-]{1,63}\.){1,8}[A-Za-z]{2,24}"
+_IBAN = r"(?=[A-Z]{2}\d)(?:" + "|".join(starmap(_iban_pattern, IBAN_COUNTRIES.items())) + ")"
+_CARD = r"[2-6]\d{12,18}|[2-6]\d{3}(?:(?:[ -]\d{4}){3}|[ -]\d{6}[ -]\d{4,5})"
+_SSN = r"\d{3}-\d\d-\d{4}"
+_NORTH_AMERICAN = r"\+1\d{10}|(?:\+1[ .-]?|1[ .-])?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}"
+_IPV4 = r"(?<!\d\.)\d{1,3}(?:\.\d{1,3}){3}(?!\.\d)"
+
+_MONTH = f"(?:{MONTHS} {SHORT_MONTHS})".replace(" ", "|")
+_YEAR_LAST = r"\d\d?/\d\d?/\d{4}|\d\d-\d\d-\d{4}"
+# Ways to write a date, by the order of its fields. The first that gives a real day is taken.
+DATE_LAYOUTS = {
+    "ymd": r"\d{4}-\d\d-\d\d|\d{4}/\d\d?/\d\d?",
+    "mdy": rf"{_YEAR_LAST}|{_MONTH} \d\d?, \d{{4}}",
+    "dmy": rf"{_YEAR_LAST}|\d\d?[ -]{_MONTH}[ -]\d{{4}}|(?<!\d\.)\d\d?\.\d\d?\.\d{{4}}(?!\.\d)",
+}
+
+# An international number has no fixed length. After eight digits, it ends where a new value starts.
+# Cards are left out, as the last group of the number could be taken for the first one of a card.
+_NEXT_VALUE = "|".join([_EMAIL, _SSN, _NORTH_AMERICAN, _IPV4, *DATE_LAYOUTS.values()])
+_PHONE_DIGIT = r"(?:[ ()-]{0,2}\d)"
+_INTERNATIONAL = rf"\+[1-9]{_PHONE_DIGIT}{{7}}(?:(?! (?:{_NEXT_VALUE})(?!\d)){_PHONE_DIGIT}){{0,7}}"
+
 FORMATS = (
-    Format("email", r"[\p{L}0-9._%+-]{1,64}+@(?:[A-Za-z0-9-]{1,63}\.){1,8}[A-Za-z]{2,24}", _email),
-    Format("iban", r"[A-Z]{2}\d\d(?: ?[A-Z0-9]{4}){2,7}(?: ?\d{1,3})?", _iban),
-    Format("card", r"[2-6]\d{12,18}|[2-6]\d{3}(?:(?:[ -]\d{4}){3}|[ -]\d{6}[ -]\d{4,5})", _card),
-    Format("ssn", r"\d{3}-\d\d-\d{4}", _ssn),
-    Format(
-        "phone",
-        r"\+1\d{10}|(?:\+1[ .-]?|1[ .-])?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}",
-        _north_american_phone,
-    ),
-    Format("phone", r"\+[1-9](?:[ ()-]{0,2}\d){7,14}", _phone),
-    Format("ipv4", r"(?<!\d\.)\d{1,3}(?:\.\d{1,3}){3}(?!\.\d)", _ipv4),
-    *(Format("date", pattern, _date(layout)) for layout, pattern in DATE_LAYOUTS.items()),
+    Format("email", _EMAIL, _email),
+    Format("iban", _IBAN, _iban),
+    Format("card", _CARD, _card),
+    Format("ssn", _SSN, _ssn),
+    Format("phone", _NORTH_AMERICAN, _north_american_phone),
+    Format("phone", _INTERNATIONAL, _phone),
+    Format("ipv4", _IPV4, _ipv4),
+    *(Format("date", pattern, _date(order)) for order, pattern in DATE_LAYOUTS.items()),
 )

@@ -8,25 +8,28 @@ Keys derived from the secret appear in query plans. To keep them out of event lo
 `spark.sql.redaction.string.regex` to `[0-9a-f]{64}`.
 """
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from custlens.llm.feistel import Feistel
-from custlens.llm.frames import let, unpacked
-from custlens.llm.personal_formats import FORMATS, interleave
+from custlens.llm.frames import let, scan, unpacked
+from custlens.llm.personal_formats import FORMATS
 
 KINDS = tuple(dict.fromkeys(form.kind for form in FORMATS))
 
+_PIECE = "struct<new: struct<kind: string, value: string>, rest: string, overhang: int>"
+
 
 def pseudonymise(docs: DataFrame, secret: str, kinds: Collection[str] = KINDS) -> DataFrame:
     """Every row with pseudonyms in its `text`, and with these as (kind, value) in `replacements`.
 
     Cards and IBANs must have right check digits, and IP addresses, phone and social security
     numbers and dates (1900 to 2099) must be possible; so are their pseudonyms. What only looks like
-    them is left as it is, like all other text. A null text stays null, without replacements. Rows
-    are treated one by one, so ids and repeats play no part.
+    them is left as it is, like all other text, and hides no value that starts inside it. Of two
+    valid values that overlap, the first is taken. A null text stays null, without replacements.
+    Rows are treated one by one, so ids and repeats play no part.
     """
     return _rewritten(docs, secret, kinds, inverse=False)
 
@@ -34,8 +37,8 @@ def pseudonymise(docs: DataFrame, secret: str, kinds: Collection[str] = KINDS) -
 def restore(docs: DataFrame, secret: str, kinds: Collection[str] = KINDS) -> DataFrame:
     """Undo `pseudonymise`, given the same secret and kinds.
 
-    It is exact except where a date's pseudonym hides its layout: a padding zero can come or go, and
-    a day-first date with slashes is misread if its pseudonym also works month-first.
+    It is exact, with two exceptions. A short month name comes back in full if its pseudonym is May.
+    And a card is misread if its pseudonym, with the digits just before it, happens to pass a check.
     """
     return _rewritten(docs, secret, kinds, inverse=True)
 
@@ -44,28 +47,58 @@ def _rewritten(docs: DataFrame, secret: str, kinds: Collection[str], inverse: bo
     if not secret or not kinds or set(kinds) - set(KINDS):
         raise ValueError(f"give a secret, and one or more kinds out of {', '.join(KINDS)}")
     formats = [form for form in FORMATS if form.kind in kinds]
-    candidate = rf"(?<![0-9A-Za-z])(?:{'|'.join(form.pattern for form in formats)})(?!\d)"
+    candidate = rf"(?<![0-9A-Za-z])(?=({'|'.join(form.pattern for form in formats)})(?!\d))"
 
     def replacement(value: Column) -> Column:
-        """The rewrite of the first format that accepts the value, or the value without a kind."""
+        """The rewrite of the first format that accepts the value, or else null."""
         attempts = []
         for kind, pattern, rewrite in formats:
             new = rewrite(value, Feistel(secret, kind, inverse))
             attempts.append(F.when(value.rlike(f"^(?:{pattern})$"), _labelled(kind, new)))
-        return F.coalesce(*attempts, _labelled(None, value))
+        return F.coalesce(*attempts)
 
     # Every format has a digit or an at sign, and looking for these is far cheaper.
-    text, found = F.col("row.text"), F.col("found")
-    values = F.when(text.rlike("[0-9@]"), F.regexp_extract_all(text, F.lit(candidate), 0))
-    rows = docs.select(F.struct("*").alias("row"))
-    rewritten = interleave(F.split(text, candidate), found["value"])
+    text, pieces = F.col("row.text"), F.col("pieces")
+    values = F.when(text.rlike("[0-9@]"), F.regexp_extract_all(text, F.lit(candidate), 1))
+    cut = let(
+        values,
+        lambda found: F.when(F.size(found) > 0, _pieces(text, candidate, found, replacement)),
+    )
+    written = F.transform(pieces, lambda piece: F.concat_ws("", piece.new["value"], piece.rest))
     return unpacked(
-        rows.withColumn("found", F.transform(F.coalesce(values, F.array()), replacement)),
-        text=F.when(F.size(found) > 0, rewritten).otherwise(text),
-        replacements=F.filter(found, lambda entry: entry["kind"].isNotNull()),
+        docs.select(F.struct("*").alias("row")).withColumn("pieces", cut),
+        text=F.coalesce(F.array_join(written, ""), text),
+        replacements=F.coalesce(F.array_compact(pieces["new"]), F.array()),
     )
 
 
-def _labelled(kind: str | None, value: Column) -> Column:
-    label = F.lit(kind).cast("string").alias("kind")
+def _pieces(
+    text: Column, candidate: str, values: Column, replacement: Callable[[Column], Column]
+) -> Column:
+    """The text cut before each candidate value, as a `new` value or null, and the `rest` to keep.
+
+    Candidates overlap. A replaced one may reach into the next pieces, by its `overhang`.
+    """
+
+    def step(before: Column, entry: Column) -> Column:
+        def piece(new: Column) -> Column:
+            covered = F.when(new.isNull(), before.overhang).otherwise(F.length(entry["value"]))
+            overhang = F.greatest(covered - F.length(entry.text), F.lit(0))
+            return F.struct(new, F.substr(entry.text, covered + 1), overhang).cast(_PIECE)
+
+        return let(F.when(before.overhang == 0, replacement(entry["value"])), piece)
+
+    def follow(texts: Column) -> Column:
+        opening = F.struct(F.lit(None), F.substr(texts[0], F.lit(2)), F.lit(0)).cast(_PIECE)
+        entries = F.transform(
+            values, lambda value, at: F.struct(value.alias("value"), texts[at + 1].alias("text"))
+        )
+        return scan(entries, opening, step)
+
+    # Without the blank, a value at the very start would have no piece before it.
+    return let(F.split(F.concat(F.lit(" "), text), candidate), follow)
+
+
+def _labelled(kind: str, value: Column) -> Column:
+    label = F.lit(kind).alias("kind")
     return let(value, lambda new: F.when(new.isNotNull(), F.struct(label, new.alias("value"))))

@@ -1,5 +1,6 @@
 """Group values and lookups equal those of plain Spark, and spread a hot key over all tasks."""
 
+import itertools
 import subprocess
 import sys
 
@@ -9,12 +10,12 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from custlens.llm.chunking import split_chunks
-from custlens.llm.frames import join_spread, packed, with_group_values
+from custlens.llm.frames import SCAN_BLOCK, join_spread, packed, scan, with_group_values
 from custlens.llm.text_signals import text_signals
 from custlens.llm.trie_walk import spanning_links
 from custlens.plans.lineage import store
 from tests.llm.corpus import documents, plan_of
-from tests.support import assert_same_rows, rows
+from tests.support import assert_same_rows, rows, table
 
 
 @pytest.fixture
@@ -42,6 +43,14 @@ def test_a_spread_join_equals_a_plain_one(spark, skewed):
     assert largest_task(found) < 1000
 
 
+def test_a_scan_carries_its_state_across_blocks(spark):
+    lists = [list(range(size)) for size in (0, 1, SCAN_BLOCK, 2 * SCAN_BLOCK + 1)]
+    given = table(spark, [(values,) for values in lists], "values array<int>")
+    totals = scan(given["values"], F.lit(7), lambda total, value: total + value)
+    expected = [(list(itertools.accumulate(values, initial=7)),) for values in lists]
+    assert sorted(rows(given.select(totals))) == expected
+
+
 def test_texts_are_shuffled_once_to_lose_repeats_and_meet_stored_keys(spark, setting):
     setting("spark.sql.autoBroadcastJoinThreshold", "-1")
     docs = packed(store(documents(spark, [(1, "a")])))

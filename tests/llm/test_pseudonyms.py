@@ -2,6 +2,7 @@
 
 import itertools
 import re
+import unicodedata
 from datetime import date, datetime, timedelta
 
 import pytest
@@ -23,7 +24,10 @@ from tests.support import assert_same_rows, rows, table
 SECRET = "made-up secret"
 VALUES = {
     "card": ["4111111111111111", "4111 1111 1111 1111", "3782-822463-10005"],
-    "iban": ["GB82 WEST 1234 5698 7654 32", "DE89370400440532013000"],
+    "iban": [
+        *["GB82 WEST 1234 5698 7654 32", "DE89370400440532013000"],
+        *["BE68 5390 0754 7034", "MT84MALT011000012345MTLCAST001S"],
+    ],
     "ssn": ["123-45-6789", "667-01-0001", "899-99-9999"],
     "phone": [
         *["+1 (212) 555-0142", "212.555.0142", "+12125550142"],
@@ -36,7 +40,7 @@ VALUES = {
 LOOK_ALIKES = (
     "4111111111111112 GB83 WEST 1234 5698 7654 32, 666-45-6789, 123-00-6789, 256.1.1.1, 1.2.3.4.5, "
     "2023-02-29, 31.04.2020, 13/13/2020, 1899-12-31, Version 2.0, 3.14159265, a4111111111111111, "
-    "100 200 3000"
+    "100 200 3000, 10.1.2.2020, 2100-01-01, 31 Nov 1990, 0/1/2000"
 )
 
 
@@ -87,6 +91,43 @@ def test_equal_values_stay_linked_however_they_are_written(pseudonyms):
     assert len(set(map(datetime.strptime, pseudonyms["date"], layouts))) == 1
 
 
+def hide(spark, texts: list[str], rewrite=pseudonymise) -> list[str]:
+    found = rows(rewrite(documents(spark, enumerate(texts)), SECRET), "doc_id", "text")
+    return [text for _, text in sorted(found)]
+
+
+def test_a_value_gets_the_same_pseudonym_whatever_stands_beside_it(spark, pseudonyms):
+    new = {old: name for kind in VALUES for old, name in zip(VALUES[kind], pseudonyms[kind])}
+    cases = [
+        *(("{} {}", pair) for pair in itertools.product(new, repeat=2)),
+        *((f"{{}} {after}", [iban]) for iban in VALUES["iban"] for after in ("2024", "BANK", "25")),
+        *((f"{before} {{}}", [card]) for card in VALUES["card"] for before in ("2024", "BE12")),
+    ]
+    found = hide(spark, [frame.format(*values) for frame, values in cases])
+    assert found == [frame.format(*map(new.get, values)) for frame, values in cases]
+
+
+def test_mailboxes_in_other_alphabets_change_within_them(spark):
+    texts = [f"{name}@example.com" for name in ("иван", "Γιώργος", "éüß", "דוד", "سلمى")]
+    hidden = hide(spark, texts)
+    assert not set(hidden) & set(texts)
+    scripts = [[unicodedata.name(char).split()[0] for char in "".join(t)] for t in (texts, hidden)]
+    assert scripts[0] == scripts[1]
+    assert hide(spark, hidden, restore) == texts
+
+
+def test_dates_are_permuted_within_each_way_of_writing_them(spark):
+    days = [date(1996, 1, 1) + timedelta(number) for number in range(366)]
+    layouts = ["%d/%m/%Y", "%m/%d/%Y", "%-m/%-d/%Y", "%-d.%-m.%Y", "%d-%m-%Y", "%B %d, %Y"]
+    texts = sorted({day.strftime(layout) for day in days for layout in layouts})
+    *hidden, short, plain = hide(spark, [*texts, "25-Nov-1990", "1990-11-25"])
+    assert len(set(hidden)) == len(texts)
+    assert sum(old == new for old, new in zip(texts, hidden)) <= len(layouts)
+    assert all(shape(old) == shape(new) for old, new in zip(texts, hidden) if " " not in old)
+    assert hide(spark, hidden, restore) == texts
+    assert short == date.fromisoformat(plain).strftime("%d-%b-%Y")
+
+
 def test_the_network_is_a_permutation_that_depends_on_secret_and_tweak(spark):
     domain = list(itertools.product(range(10), range(3), range(7)))
     numbers, radices = table(spark, [(list(n),) for n in domain], "n array<int>"), F.lit([10, 3, 7])
@@ -108,7 +149,7 @@ def test_dates_from_end_to_end_of_the_range_come_back(spark):
 
 
 def test_look_alikes_and_odd_rows_are_left_alone(spark):
-    long = "1" * 300_000 + " " + "a." * 100_000
+    long = "1" * 300_000 + " " + "a." * 100_000 + " 2020" * 50_000
     entries = [(1, LOOK_ALIKES), (1, LOOK_ALIKES), (None, "plain"), (2, None), (3, ""), (4, long)]
     result = pseudonymise(with_clashing_columns(documents(spark, entries)), SECRET)
     found = result.select("doc_id", "text", "replacements")
