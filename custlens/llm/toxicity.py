@@ -30,6 +30,8 @@ MAX_FEATURES = 4_096
 MAX_EXAMPLES = 250_000
 EXAMPLES_PER_TASK = 8_000
 THRESHOLD = 0.5
+# A text is hashed in blocks, as the hashes take some 60 bytes per character.
+BLOCK_CHARS = 2**16
 
 _MULTIPLIER = np.uint32(0x9E3779B1)
 # Features are summed in whole multiples of one over this, so that their order cannot matter.
@@ -59,10 +61,9 @@ class ToxicityModel:
         is_known[known] = True
 
         def weigh(text: bytes) -> tuple[np.ndarray, np.ndarray]:
-            grams, n_chars = _grams(text)
-            present, counts = np.unique(grams[is_known.take(grams)], return_counts=True)
+            present, features = _features(text, is_known)
             indices = np.searchsorted(known, present)
-            return indices, _features(counts, n_chars) * weights[indices]
+            return indices, features * weights[indices]
 
         return weigh
 
@@ -135,22 +136,36 @@ def _class_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     sums = np.zeros((2, 2**HASH_BITS), np.int64)
     for batch in batches:
         for text, label in zip(batch["text"].to_pylist(), batch["label"].to_pylist(), strict=True):
-            grams, n_chars = _grams(text)
-            present, counts = np.unique(grams, return_counts=True)
-            units = np.ceil(_features(counts, n_chars) * _UNITS).astype(np.int64)
-            np.add.at(sums[label], present, units)
+            present, features = _features(text)
+            np.add.at(sums[label], present, np.ceil(features * _UNITS).astype(np.int64))
     seen = np.flatnonzero(sums.any(axis=0)).astype(np.int32)
     yield pa.record_batch({"gram": seen, "clean": sums[0, seen], "toxic": sums[1, seen]})
 
 
-def _grams(text: bytes) -> tuple[np.ndarray, int]:
-    """The hashes of all n-grams, ignoring case and the kind of white space, and the length."""
-    chars = code_points(f" {' '.join(decoded(text).casefold().split())} ")
+def _features(text: bytes, wanted: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct hashes of a text's n-grams, or only the `wanted` ones, and their features.
+
+    Case and the kind of white space are ignored.
+    """
+    plain = f" {' '.join(decoded(text).casefold().split())} "
+    if len(plain) <= BLOCK_CHARS:
+        present, counts = _block_counts(plain, 0, wanted)
+    else:
+        totals = np.zeros(2**HASH_BITS, np.uint32)
+        for start in range(0, len(plain), BLOCK_CHARS):
+            present, counts = _block_counts(plain, start, wanted)
+            totals[present] += counts.astype(np.uint32)
+        present = np.flatnonzero(totals)
+        counts = totals[present]
+    return present, counts / (counts + len(plain) / HALF_RATE_CHARS)
+
+
+def _block_counts(text: str, start: int, wanted: np.ndarray | None) -> tuple:
+    """The distinct hashes of the n-grams that begin in one block, and how often each occurs."""
+    chars = code_points(text[start : start + BLOCK_CHARS + LONGEST - 1])
     rolling = [chars * _MULTIPLIER]
     for offset in range(1, LONGEST):
         rolling.append((rolling[-1][:-1] ^ chars[offset:]) * _MULTIPLIER)
-    return np.concatenate(rolling[SHORTEST - 1 :]) >> (32 - HASH_BITS), len(chars)
-
-
-def _features(counts: np.ndarray, n_chars: int) -> np.ndarray:
-    return counts / (counts + n_chars / HALF_RATE_CHARS)
+    grams = np.concatenate([hashed[:BLOCK_CHARS] for hashed in rolling[SHORTEST - 1 :]])
+    grams >>= 32 - HASH_BITS
+    return np.unique(grams if wanted is None else grams[wanted.take(grams)], return_counts=True)

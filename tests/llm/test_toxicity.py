@@ -6,6 +6,7 @@ import zlib
 
 import pytest
 
+from custlens.llm import toxicity
 from custlens.llm.queries import toxicity_scores
 from custlens.llm.toxicity import ToxicityModel, drop_toxic, fit_toxicity
 from custlens.queries.tables import table as stored_table
@@ -54,6 +55,14 @@ def test_the_weight_lies_on_the_n_grams_of_the_insults(model):
     assert abs(model.terms()(prose(5).encode())[1].sum()) < 1
 
 
+@pytest.mark.parametrize("block_chars", [1, 5, 1000])
+def test_no_n_gram_is_lost_or_counted_twice_at_the_edge_of_a_block(model, monkeypatch, block_chars):
+    text = insulting(907, 600).encode()
+    whole = [part.tolist() for part in model.terms()(text)]
+    monkeypatch.setattr(toxicity, "BLOCK_CHARS", block_chars)
+    assert [part.tolist() for part in model.terms()(text)] == whole
+
+
 def test_without_both_classes_all_texts_get_one_score(spark):
     docs = documents(spark, [(1, "one text"), (2, "another")])
     harmless = fit_toxicity(docs, table(spark, [(1, 0)], LABELS))
