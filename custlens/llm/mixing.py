@@ -21,6 +21,8 @@ from custlens.plans.lineage import store
 
 MAX_EPOCHS = 3
 RANGES_PER_PARTITION = 8
+# Larger weights count as this one, so that their sum stays finite.
+MAX_WEIGHT = 1e200
 
 _CONTENT = ("text", "source")
 
@@ -73,9 +75,10 @@ def mix_sources(
     the excess is shared among the others in the same way. Documents are taken whole, and each
     source ends within one document of its target. The same seed gives the same mix.
 
-    A null source is a source like any other, and one without a positive weight gives nothing. Null
-    and blank texts have no words and are not taken. Rows equal in id, text and source are one
-    document. Ties in finish time go by the shuffled order.
+    A null source is a source like any other. One without a positive weight gives nothing, and one
+    with an infinite weight fills its target before any other gets a share. Null and blank texts
+    have no words and are not taken. Rows equal in id, text and source are one document. Ties in
+    finish time go by the shuffled order.
     """
     if max_epochs < 1 or (budget or 0) < 0:
         raise ValueError("max_epochs must be at least 1, and the budget must not be negative")
@@ -100,12 +103,13 @@ def _targets(sources: DataFrame, weight: Column, budget: int, max_epochs: int) -
     source are capped gives a level, and the true one is the highest of these.
     """
     given = sources.select("*", "flow.source").withColumn("weight", weight.cast("double"))
-    usable = F.greatest(F.nanvl("weight", F.lit(0.0)), F.lit(0.0))
+    usable = F.least(F.greatest(F.nanvl("weight", F.lit(0.0)), F.lit(0.0)), F.lit(MAX_WEIGHT))
     weighted = given.withColumns({"weight": usable, "cap": F.col("source_size") * max_epochs})
-    order = Window.orderBy(F.try_divide("cap", "weight").asc_nulls_last(), "flow")
-    capped = F.sum("cap").over(order) - F.col("cap")
-    sharing = F.sum("weight").over(Window.partitionBy()) - F.sum("weight").over(order)
-    level = F.try_divide(budget - capped, sharing + F.col("weight"))
+    full_at = F.try_divide("cap", "weight")
+    capped = F.sum("cap").over(Window.orderBy(full_at.asc_nulls_last(), "flow")) - F.col("cap")
+    # Summed from the end: subtracting a large weight from the total would lose the small ones.
+    sharing = F.sum("weight").over(Window.orderBy(full_at.desc_nulls_first(), F.desc("flow")))
+    level = F.try_divide(budget - capped, sharing)
     levels = weighted.withColumn("level", F.when(F.col("weight") > 0, level).otherwise(0.0))
     target = F.least("cap", F.col("weight") * F.max("level").over(Window.partitionBy()))
     return levels.select("flow", "source_size", target.alias("target"))

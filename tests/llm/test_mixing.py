@@ -65,6 +65,14 @@ def test_the_mix_depends_on_the_seed_and_not_on_the_partitioning(docs, mix, sett
     assert set(rows(mix_sources(docs, cycling_weights(), seed=1).sequence)) != set(first)
 
 
+@pytest.mark.parametrize("large", [1e17, float("inf")])
+def test_small_weights_share_what_an_overwhelming_one_leaves(spark, large):
+    docs = documents(spark, [(number, "a b c", "xyz"[number % 3]) for number in range(300)])
+    mix = mix_sources(docs, weights_by_name({"x": large, "y": 1.0, "z": 3.0}), budget=1500)
+    sources = mix.shares().groupBy("source").agg(F.max("target"), F.sum("taken"))
+    assert_same_rows(sources, [("x", 900.0, 900), ("y", 150.0, 150), ("z", 450.0, 450)])
+
+
 def test_odd_rows_have_the_stated_results(spark):
     entries = [
         *[(1, "a b", "x"), (1, "a b", "x"), (None, "c d", "x"), (2, None, "x"), (3, " ", "blank")],
