@@ -71,15 +71,16 @@ class ToxicityModel:
 def fit_toxicity(
     docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES
 ) -> ToxicityModel:
-    """Learn from the documents that `labels` (doc_id, toxic) marks with 0 or 1.
+    """Learn from the documents that `labels` (doc_id, toxic) marks with 0 or 1, or with booleans.
 
     Of more than `max_examples` labelled ids, a repeatable sample of about that many is used. Labels
     that are null or have no document are ignored, and an id with both labels is toxic. Every row of
     a labelled id is an example. The two classes weigh the same. If a class is missing, or no n-gram
     tells them apart, all texts get the same score: the toxic share, counting one more clean text.
     """
-    marked = labels.where(F.col("toxic").isin(0, 1)).groupBy("doc_id")
-    known = store(marked.agg(F.max("toxic").cast("int").alias("label")))
+    mark = F.col("toxic").try_cast("double")
+    marked = labels.where(mark.isin(0, 1)).groupBy("doc_id")
+    known = store(marked.agg(F.max(mark).cast("int").alias("label")))
     draw = F.xxhash64("doc_id") / 2.0**64 + 0.5
     sample = known.where(draw <= max_examples / max(known.count(), 1))
     texts = docs.select("doc_id", utf8().alias("text"))

@@ -74,6 +74,12 @@ def test_without_both_classes_all_texts_get_one_score(spark):
     assert rows(drop_toxic(nothing, fit_toxicity(nothing, table(spark, [], LABELS)))) == []
 
 
+def test_booleans_are_labels_too(spark):
+    docs = documents(spark, [(1, "one text"), (2, "another"), (3, "a third")])
+    labels = table(spark, [(1, False), (2, True), (3, None)], "doc_id long, toxic boolean")
+    assert fit_toxicity(docs, labels) == ToxicityModel((), (), math.log(1 / 2))
+
+
 def test_the_examples_are_bounded_by_their_parameter(spark):
     docs = documents(spark, [(number, "same") for number in range(1000)])
     labels = table(spark, [(number, 1) for number in range(1000)], LABELS)
