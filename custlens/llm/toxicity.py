@@ -69,7 +69,10 @@ class ToxicityModel:
 
 
 def fit_toxicity(
-    docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES
+    docs: DataFrame,
+    labels: DataFrame,
+    max_examples: int = MAX_EXAMPLES,
+    max_features: int = MAX_FEATURES,
 ) -> ToxicityModel:
     """Learn from the documents that `labels` (doc_id, toxic) marks with 0 or 1, or with booleans.
 
@@ -77,6 +80,9 @@ def fit_toxicity(
     that are null or have no document are ignored, and an id with both labels is toxic. Every row of
     a labelled id is an example. The two classes weigh the same. If a class is missing, or no n-gram
     tells them apart, all texts get the same score: the toxic share, counting one more clean text.
+
+    The model has weights for the `max_features` n-grams with the most evidence. Raise it for labels
+    with many different insults, or the rarer ones get none. The fit's shuffle grows with it.
     """
     mark = F.col("toxic").try_cast("double")
     marked = labels.where(mark.isin(0, 1)).groupBy("doc_id")
@@ -88,7 +94,7 @@ def fit_toxicity(
 
     total, toxic = examples.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
     examples = examples.coalesce(total // EXAMPLES_PER_TASK + 1)
-    ratios = _log_count_ratios(examples) if 0 < toxic < total else {}
+    ratios = _log_count_ratios(examples, max_features) if 0 < toxic < total else {}
     if not ratios:
         return ToxicityModel((), (), math.log(toxic / (total + 1 - toxic)) if toxic else -math.inf)
 
@@ -109,8 +115,8 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHO
     return docs.where(model.score() < threshold)
 
 
-def _log_count_ratios(examples: DataFrame) -> dict[int, float]:
-    """The ratio of each n-gram that tells the classes apart, in the order of their hashes."""
+def _log_count_ratios(examples: DataFrame, max_features: int) -> dict[int, float]:
+    """The ratios of the n-grams that best tell the classes apart, in the order of their hashes."""
     limit_batches(examples.sparkSession)
     partial = examples.mapInArrow(_class_counts, "gram int, clean long, toxic long")
     sums = ((F.sum(name) / _UNITS).alias(name) for name in ("clean", "toxic"))
@@ -129,7 +135,7 @@ def _log_count_ratios(examples: DataFrame) -> dict[int, float]:
         for count, expected in classes
     )
     telling = counts.where(evidence >= MIN_EVIDENCE).orderBy(evidence.desc(), "gram")
-    return dict(sorted(telling.select("gram", F.log(in_toxic / in_clean)).take(MAX_FEATURES)))
+    return dict(sorted(telling.select("gram", F.log(in_toxic / in_clean)).take(max_features)))
 
 
 def _class_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

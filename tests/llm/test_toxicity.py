@@ -2,6 +2,7 @@
 
 import math
 import random
+import string
 import zlib
 
 import pytest
@@ -63,6 +64,15 @@ def test_no_n_gram_is_lost_or_counted_twice_at_the_edge_of_a_block(model, monkey
     assert [part.tolist() for part in model.terms()(text)] == whole
 
 
+def test_a_larger_model_learns_a_rare_insult_beside_thousands_of_stronger_n_grams(spark):
+    tirade = "".join(random.Random(1).choices(string.ascii_lowercase, k=1500))
+    texts = [tirade] * 40 + [f"{prose(n)} quaxly" for n in range(12)] + [*map(prose, range(300))]
+    labels = table(spark, [(n, int(n < 52)) for n in range(len(texts))], LABELS)
+    fitted = fit_toxicity(documents(spark, enumerate(texts)), labels, max_features=20_000)
+    assert len(fitted.grams) > 7000
+    assert fitted.terms()(b"quaxly")[1].sum() + fitted.intercept > 0
+
+
 def test_without_both_classes_all_texts_get_one_score(spark):
     docs = documents(spark, [(1, "one text"), (2, "another")])
     harmless = fit_toxicity(docs, table(spark, [(1, 0)], LABELS))
