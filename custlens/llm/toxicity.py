@@ -26,7 +26,6 @@ HASH_BITS = 21
 HALF_RATE_CHARS = 1_000
 # An n-gram must tell the classes apart with at least this G statistic (p < 0.005).
 MIN_EVIDENCE = 7.88
-MAX_FEATURES = 4_096
 MAX_EXAMPLES = 250_000
 EXAMPLES_PER_TASK = 8_000
 THRESHOLD = 0.5
@@ -69,32 +68,22 @@ class ToxicityModel:
 
 
 def fit_toxicity(
-    docs: DataFrame,
-    labels: DataFrame,
-    max_examples: int = MAX_EXAMPLES,
-    max_features: int = MAX_FEATURES,
+    docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES
 ) -> ToxicityModel:
     """Learn from the documents that `labels` (doc_id, toxic) marks with 0 or 1, or with booleans.
 
-    Of more than `max_examples` labelled ids, a repeatable sample of about that many is used. Labels
-    that are null or have no document are ignored, and an id with both labels is toxic. Every row of
-    a labelled id is an example. The two classes weigh the same. If a class is missing, or no n-gram
-    tells them apart, all texts get the same score: the toxic share, counting one more clean text.
+    Each distinct labelled text is one example, however many copies it has, and is toxic if any of
+    its labels says so. A null text is the empty one. Of more than `max_examples` such texts, a
+    repeatable sample of about that many is used. Labels that are null or have no document are
+    ignored. The two classes weigh the same. If a class is missing, or no n-gram tells them apart,
+    all texts get the same score: the toxic share, counting one more clean text.
 
-    The model has weights for the `max_features` n-grams with the most evidence. Raise it for labels
-    with many different insults, or the rarer ones get none. The fit's shuffle grows with it.
+    Every n-gram that tells the classes apart gets a weight. Only the hash space bounds the model.
     """
-    mark = F.col("toxic").try_cast("double")
-    marked = labels.where(mark.isin(0, 1)).groupBy("doc_id")
-    known = store(marked.agg(F.max(mark).cast("int").alias("label")))
-    draw = F.xxhash64("doc_id") / 2.0**64 + 0.5
-    sample = known.where(draw <= max_examples / max(known.count(), 1))
-    texts = docs.select("doc_id", utf8().alias("text"))
-    examples = store(texts.join(F.broadcast(sample), "doc_id"))
-
+    examples = store(_distinct_examples(docs, labels, max_examples))
     total, toxic = examples.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
-    examples = examples.coalesce(total // EXAMPLES_PER_TASK + 1)
-    ratios = _log_count_ratios(examples, max_features) if 0 < toxic < total else {}
+    tasks = total // EXAMPLES_PER_TASK + 1
+    ratios = _log_count_ratios(examples.coalesce(tasks)) if 0 < toxic < total else {}
     if not ratios:
         return ToxicityModel((), (), math.log(toxic / (total + 1 - toxic)) if toxic else -math.inf)
 
@@ -102,10 +91,12 @@ def fit_toxicity(
     terms, size = bayes.terms(), len(ratios)
     sparse = in_batches(lambda text: (_SPARSE, size, *terms(text)), VectorUDT(), examples.text)
     weight = total / 2 / F.when(F.col("label") == 1, toxic).otherwise(total - toxic)
-    scaled = store(examples.select("label", weight.alias("weight"), sparse.alias("features")))
+    # The vectors can outgrow their texts and the learner caches them, so they are not stored.
+    scaled = examples.select("label", weight.alias("weight"), sparse.alias("features"))
     # Standardising the features would undo their scaling.
     learner = LogisticRegression(regParam=1 / total, standardization=False, weightCol="weight")
-    fitted = learner.fit(scaled)
+    # More tasks share a step's work, but each sends a whole gradient. The root balances the two.
+    fitted = learner.fit(scaled.coalesce(math.ceil(math.sqrt(tasks))))
     weights = fitted.coefficients.toArray() * bayes.weights
     return replace(bayes, weights=tuple(weights.tolist()), intercept=fitted.intercept)
 
@@ -115,8 +106,23 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHO
     return docs.where(model.score() < threshold)
 
 
-def _log_count_ratios(examples: DataFrame, max_features: int) -> dict[int, float]:
-    """The ratios of the n-grams that best tell the classes apart, in the order of their hashes."""
+def _distinct_examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
+    """Each labelled text once, with its label. Copies meet as digests, before any is sampled."""
+    mark = F.col("toxic").try_cast("double")
+    marked = labels.where(mark.isin(0, 1)).groupBy("doc_id")
+    known = marked.agg(F.max(mark).cast("int").alias("label"))
+    digest = F.unhex(F.sha2(utf8(), 256))
+    texts = docs.select("doc_id", digest.alias("digest"), utf8().alias("text"))
+    copies = texts.drop("text").join(known, "doc_id").groupBy("digest")
+    firsts = store(copies.agg(F.min("doc_id").alias("doc_id"), F.max("label").alias("label")))
+    draw = F.xxhash64("digest") / 2.0**64 + 0.5
+    sample = firsts.where(draw <= max_examples / max(firsts.count(), 1))
+    # The row of a first copy may itself be repeated.
+    return texts.join(F.broadcast(sample), ["doc_id", "digest"]).select("text", "label").distinct()
+
+
+def _log_count_ratios(examples: DataFrame) -> dict[int, float]:
+    """The ratios of all n-grams that tell the classes apart, in the order of their hashes."""
     limit_batches(examples.sparkSession)
     partial = examples.mapInArrow(_class_counts, "gram int, clean long, toxic long")
     sums = ((F.sum(name) / _UNITS).alias(name) for name in ("clean", "toxic"))
@@ -134,8 +140,9 @@ def _log_count_ratios(examples: DataFrame, max_features: int) -> dict[int, float
         F.when(count > 0, 2 * count * F.log(count / (seen * expected))).otherwise(0)
         for count, expected in classes
     )
-    telling = counts.where(evidence >= MIN_EVIDENCE).orderBy(evidence.desc(), "gram")
-    return dict(sorted(telling.select("gram", F.log(in_toxic / in_clean)).take(max_features)))
+    telling = counts.where(evidence >= MIN_EVIDENCE).select("gram", F.log(in_toxic / in_clean))
+    grams, ratios = telling.toArrow().sort_by("gram").columns
+    return dict(zip(grams.to_pylist(), ratios.to_pylist(), strict=True))
 
 
 def _class_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -15,6 +15,8 @@ from tests.llm.corpus import documents, keeps_clashing_columns, prose, with_clas
 from tests.support import assert_same_rows, rows, table
 
 LABELS = "doc_id long, toxic int"
+# Random letters, made up for the tests: a toxic text with some 7,500 n-grams of its own.
+TIRADE = "".join(random.Random(1).choices(string.ascii_lowercase, k=1500))
 
 
 def insulting(seed: int, n_words: int = 60) -> str:
@@ -24,6 +26,13 @@ def insulting(seed: int, n_words: int = 60) -> str:
     return " ".join(words)
 
 
+def fit_beside_a_rare_insult(spark, tirades: list[str]) -> ToxicityModel:
+    toxic = tirades + [f"{prose(n)} quaxly" for n in range(12)]
+    texts = toxic + [*map(prose, range(300))]
+    labels = table(spark, [(n, int(n < len(toxic))) for n in range(len(texts))], LABELS)
+    return fit_toxicity(documents(spark, enumerate(texts)), labels)
+
+
 @pytest.fixture(scope="module")
 def model(spark):
     entries = [(n, insulting(n) if n % 5 == 0 else prose(n)) for n in range(200)]
@@ -64,15 +73,27 @@ def test_no_n_gram_is_lost_or_counted_twice_at_the_edge_of_a_block(model, monkey
     assert [part.tolist() for part in model.terms()(text)] == whole
 
 
-def test_a_larger_model_learns_a_rare_insult_beside_thousands_of_stronger_n_grams(spark):
-    tirade = "".join(random.Random(1).choices(string.ascii_lowercase, k=1500))
-    texts = [tirade] * 40 + [f"{prose(n)} quaxly" for n in range(12)] + [*map(prose, range(300))]
-    labels = table(spark, [(n, int(n < 52)) for n in range(len(texts))], LABELS)
-    fitted = fit_toxicity(documents(spark, enumerate(texts)), labels, max_features=20_000)
+def test_a_rare_insult_is_learnt_beside_thousands_of_stronger_n_grams(spark):
+    fitted = fit_beside_a_rare_insult(spark, [f"{TIRADE} {n}" for n in range(40)])
     assert len(fitted.grams) > 7000
     assert fitted.terms()(b"quaxly")[1].sum() + fitted.intercept > 0
 
 
+def test_a_group_of_labelled_copies_counts_as_one_text(spark):
+    once, copied = (fit_beside_a_rare_insult(spark, [TIRADE] * copies) for copies in (1, 40))
+    unseen = documents(spark, [(1, f"{prose(900)} quaxly"), (2, prose(901))])
+    assert rows(drop_toxic(unseen, copied), "doc_id") == [(2,)]
+    assert copied.grams == once.grams
+    assert copied.weights == pytest.approx(once.weights, abs=1e-4)
+    assert copied.intercept == pytest.approx(once.intercept, abs=1e-4)
+
+
+def test_a_text_with_both_labels_is_one_toxic_example(spark):
+    docs = documents(spark, [(1, "same"), (1, "same"), (2, "same"), (3, None), (4, "")])
+    labels = table(spark, [(1, 0), (2, 1), (3, 0), (4, 0)], LABELS)
+    assert fit_toxicity(docs, labels) == ToxicityModel((), (), math.log(1 / 2))
+
+
 def test_without_both_classes_all_texts_get_one_score(spark):
     docs = documents(spark, [(1, "one text"), (2, "another")])
     harmless = fit_toxicity(docs, table(spark, [(1, 0)], LABELS))
@@ -91,7 +112,13 @@ def test_booleans_are_labels_too(spark):
 
 
 def test_the_examples_are_bounded_by_their_parameter(spark):
-    docs = documents(spark, [(number, "same") for number in range(1000)])
+    docs = documents(spark, [(number, f"text {number}") for number in range(1000)])
     labels = table(spark, [(number, 1) for number in range(1000)], LABELS)
     examples = math.exp(fit_toxicity(docs, labels, max_examples=100).intercept)
     assert examples == pytest.approx(100, abs=30)
+
+
+def test_copies_do_not_crowd_other_texts_out_of_the_examples(spark):
+    docs = documents(spark, enumerate(["same"] * 950 + [f"text {number}" for number in range(50)]))
+    labels = table(spark, [(number, 1) for number in range(1000)], LABELS)
+    assert math.exp(fit_toxicity(docs, labels, max_examples=100).intercept) == pytest.approx(51)
