@@ -72,12 +72,12 @@ class StreamJob(abc.ABC):
         settings = {key: self.spark.conf.get(key, value) for key, value in STATE_SETTINGS.items()}
         if state_partitions is not None:
             settings["spark.sql.shuffle.partitions"] = str(state_partitions)
-        with _starting, _meanwhile(self.spark, settings):
+        with _starting, meanwhile(self.spark, settings):
             return writer.trigger(**trigger).start()
 
 
 @contextlib.contextmanager
-def _meanwhile(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+def meanwhile(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Change the session's settings for as long as a stream needs to take its own copy."""
     before = {key: spark.conf.get(key, None) for key in settings}
     for key, value in settings.items():

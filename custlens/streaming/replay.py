@@ -1,13 +1,20 @@
 """Backfill a streaming job from a stored table, or rehearse it before it goes live."""
 
+import threading
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from custlens.plans.lineage import working_folder
 from custlens.sinks.folders import child, matching_paths, move
-from custlens.streaming.job import StreamJob
+from custlens.streaming.job import StreamJob, meanwhile
 
 DELIVERIES = 3
+# Each open file buffers a Parquet row group. A task that has opened this many sorts its other rows.
+OPEN_FILES = 16
+
+# Replays that staged side by side would take each other's passing setting for the session's own.
+_staging = threading.Lock()
 
 
 def replay(job: StreamJob, table: DataFrame, deliveries: int = DELIVERIES) -> DataFrame:
@@ -19,8 +26,7 @@ def replay(job: StreamJob, table: DataFrame, deliveries: int = DELIVERIES) -> Da
     """
     spark, folder = job.spark, working_folder(job.spark)
     staged, inbox = child(folder, "staged"), child(folder, "inbox")
-    dealt = table.withColumn("delivery", F.floor(F.rand(seed=0) * deliveries))
-    dealt.write.partitionBy("delivery").parquet(staged)
+    _stage(table, deliveries, staged)
 
     waiting = matching_paths(spark, f"{staged}/delivery=*")
     files = len(matching_paths(spark, f"{staged}/delivery=*/*.parquet"))
@@ -29,3 +35,14 @@ def replay(job: StreamJob, table: DataFrame, deliveries: int = DELIVERIES) -> Da
             move(spark, delivery, child(inbox, delivery.rpartition("=")[2]))
         job.start(inbox, files_per_batch=-(-files // len(waiting))).awaitTermination()
     return job.result()
+
+
+def _stage(table: DataFrame, deliveries: int, path: str) -> None:
+    """Write each row straight to its delivery's file, in one pass over the table.
+
+    Left to itself, Spark keeps a single file open, and so first sorts all of a task's rows.
+    """
+    dealt = table.withColumn("delivery", F.floor(F.rand(seed=0) * deliveries))
+    settings = {"spark.sql.maxConcurrentOutputFileWriters": str(OPEN_FILES)}
+    with _staging, meanwhile(table.sparkSession, settings):
+        dealt.write.partitionBy("delivery").parquet(path)

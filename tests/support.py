@@ -72,8 +72,8 @@ def file_states(folder: str | Path) -> dict[Path, int]:
     return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}
 
 
-def shuffled(spark: SparkSession, action: Callable[[], object]) -> list[int]:
-    """The bytes and rows that the action's tasks write to shuffles, by the session's event log."""
+def task_metrics(spark: SparkSession, action: Callable[[], object]) -> list[dict]:
+    """The metrics of each of the action's tasks, by the session's event log."""
     (log,) = Path(spark.conf.get("spark.eventLog.dir")).glob("local-*")
     flush = spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty
     with log.open("rb") as events:
@@ -82,7 +82,12 @@ def shuffled(spark: SparkSession, action: Callable[[], object]) -> list[int]:
         action()
         flush()
         tasks = [json.loads(event) for event in events if b'"SparkListenerTaskEnd"' in event[:40]]
-    writes = [task["Task Metrics"]["Shuffle Write Metrics"] for task in tasks]
+    return [task["Task Metrics"] for task in tasks]
+
+
+def shuffled(spark: SparkSession, action: Callable[[], object]) -> list[int]:
+    """The bytes and rows that the action's tasks write to shuffles."""
+    writes = [task["Shuffle Write Metrics"] for task in task_metrics(spark, action)]
     return [sum(one[f"Shuffle {unit} Written"] for one in writes) for unit in ("Bytes", "Records")]
 
 

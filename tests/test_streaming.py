@@ -5,12 +5,15 @@ from decimal import Decimal
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql.types import LongType
 
+from custlens.schema import columns
+from custlens.sinks.parquet import BatchTable
 from custlens.streaming.customers import MonthlyKpiStream, ReactivationStream
-from custlens.streaming.job import STATE_SETTINGS
+from custlens.streaming.job import STATE_SETTINGS, StreamJob
 from custlens.streaming.lines import CleanLinesStream, RemovalAuditStream
 from custlens.streaming.replay import DELIVERIES, replay
-from tests.support import feed_table, line, rows, table
+from tests.support import feed_table, line, rows, table, task_metrics
 
 
 @pytest.fixture
@@ -81,3 +84,27 @@ def test_a_replay_runs_in_several_batches_and_delivers_every_row(spark, folder):
     job = RemovalAuditStream(spark, folder)
     assert rows(replay(job, posted)) == [(date(2024, 2, 1), "kept", 300, 100.0, 300)]
     assert len(job.audit.batches()) == DELIVERIES
+
+
+def test_a_replay_needs_no_more_task_memory_for_a_longer_table(spark, tmp_path):
+    class Copy(StreamJob):
+        schema = columns(id=LongType())
+
+        def __init__(self, folder):
+            super().__init__(spark, folder)
+            self.ids = BatchTable(spark, folder, "ids", self.schema)
+
+        def writer(self, arrivals):
+            return arrivals.writeStream.foreachBatch(lambda ids, batch: self.ids.write(batch, ids))
+
+        def result(self):
+            return self.ids.read_all()
+
+    def peak_memory(length: int) -> int:
+        job, ids = Copy(str(tmp_path / str(length))), spark.range(length, numPartitions=1)
+        tasks = task_metrics(spark, lambda: replay(job, ids))
+        assert job.result().count() == job.result().distinct().count() == length
+        return max(task["Peak Execution Memory"] for task in tasks)
+
+    assert peak_memory(300_000) <= peak_memory(3_000)
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters", None) is None
