@@ -52,18 +52,20 @@ class CustomerStore:
         """Insert the new customers of these lines, and update the known ones."""
         totals = order_totals(clean, first_batch=F.lit(batch), last_batch=F.lit(batch))
         orders = self.orders.write(batch, totals)
-        known, begun = run_together(
+        known, earlier = run_together(
             orders.sparkSession,
-            lambda: self.table.matching(orders, before=batch),
-            lambda: self.orders.matching(orders, before=batch),
+            lambda: self.table.covering(orders, before=batch),
+            lambda: self.orders.covering(orders, before=batch),
         )
-        recounted = begun.groupBy(ORDER_KEY).agg(F.lit(-1).alias("n_orders"))
+        parts = [known, orders]
+        if self.orders.runs(before=batch):
+            parts.append(_continued(earlier, orders).withColumn("n_orders", F.lit(-1)))
         updated = add_up_customers(
-            stack_by_name(known, orders, recounted),
+            stack_by_name(*parts),
             first_batch=F.min("first_batch"),
             last_batch=F.max("last_batch"),
         )
-        self.table.write(batch, updated)
+        self.table.write(batch, updated.where(F.col("last_batch") == batch))
 
     def base(self) -> DataFrame:
         """The current customer base."""
@@ -83,6 +85,16 @@ class CustomerStore:
         return with_day_counts(self.table.read(), written.agg(F.max("last_order_date")).scalar())
 
 
+def _continued(earlier: DataFrame, orders: DataFrame) -> DataFrame:
+    """The keys of the orders that are also among the earlier ones, once each."""
+    both = stack_by_name(
+        earlier.select(*ORDER_KEY, F.lit(False).alias("is_new")),
+        orders.select(*ORDER_KEY, F.lit(True).alias("is_new")),
+    )
+    in_both = (F.min("is_new") < F.max("is_new")).alias("in_both")
+    return both.groupBy(ORDER_KEY).agg(in_both).where("in_both").select(ORDER_KEY)
+
+
 def _newest(customers: DataFrame) -> DataFrame:
     age = F.row_number().over(Window.partitionBy("customer_id").orderBy(F.desc("last_batch")))
     return customers.withColumn("_age", age).where("_age = 1").drop("_age")

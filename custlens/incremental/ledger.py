@@ -15,6 +15,8 @@ LANDED_BATCH = 0
 FANOUT = 8
 # Up to this many keys are named to the Parquet reader one by one, instead of as a range.
 LISTED_KEYS = 200
+# Building a key filter shuffles a row per key, which pays off above this many stored rows per key.
+FILTER_RATIO = 2
 
 
 class Ledger:
@@ -54,22 +56,16 @@ class Ledger:
         return self.collapse(rows) if len(runs) > 1 else rows
 
     def matching(self, wanted: DataFrame, before: int | None = None) -> DataFrame:
-        """The rows of `read` whose keys are among those of a stored batch.
+        """The rows of `read` whose keys are among those of a stored batch."""
+        likely = self._likely(wanted, before)
+        return self.collapse(likely.join(wanted.select(self.keys), self.keys, "left_semi"))
+
+    def covering(self, wanted: DataFrame, before: int | None = None) -> DataFrame:
+        """The `matching` rows and some others of `read`, without the shuffle of a join.
 
-        The reader skips the files and pages that lie outside the batch's keys. Of the rest, all but
-        a few other rows are dropped where they are read, so what is shuffled follows the batch.
+        For callers that group them with the batch anyway, and can drop the others there.
         """
-        runs, lead = self.runs(before), F.col(self.keys[0])
-        rows = self.batches.read_paths(runs)
-        if not runs:
-            return rows
-        count, low, high = wanted.agg(F.count(lead), F.min(lead), F.max(lead)).first()
-        if count <= LISTED_KEYS:
-            nearby = lead.isin([key for (key,) in wanted.select(lead).dropna().collect()])
-        else:
-            nearby = lead.between(low, high)
-        likely = likely_among(rows.where(nearby), wanted, self.keys)
-        return self.collapse(likely.join(wanted.select(self.keys), self.keys, "left_semi"))
+        return self.collapse(self._likely(wanted, before))
 
     def runs(self, before: int | None = None) -> list[str]:
         """The fewest finished folders that together hold all batches, or those before a number."""
@@ -81,6 +77,26 @@ class Ledger:
             last -= span
         return found
 
+    def _likely(self, wanted: DataFrame, before: int | None) -> DataFrame:
+        """Every stored row of the wanted keys, and of some other keys.
+
+        The reader skips the files and pages that lie outside the batch's keys. Unless the table is
+        hardly longer than the batch, all but a few other rows are then dropped where they are read.
+        Either way, what is shuffled follows the batch.
+        """
+        runs, lead = self.runs(before), F.col(self.keys[0])
+        rows = self.batches.read_paths(runs)
+        if not runs:
+            return rows
+        count, low, high = wanted.agg(F.count(lead), F.min(lead), F.max(lead)).first()
+        if count <= LISTED_KEYS:
+            nearby = lead.isin([key for (key,) in wanted.select(lead).dropna().collect()])
+        else:
+            nearby = lead.between(low, high)
+            if rows.count() <= FILTER_RATIO * count:
+                return rows.where(nearby)
+        return likely_among(rows.where(nearby), wanted, self.keys)
+
     def _run(self, last: int, span: int) -> str:
         return child(self.compacted, _name(last, span)) if span > 1 else self.batches.path_of(last)
 

@@ -130,6 +130,22 @@ def test_a_batch_shuffles_the_same_against_ten_times_the_history(spark, tmp_path
     assert cost_of_a_batch(spacing=1) == pytest.approx(cost_of_a_batch(spacing=10), rel=0.1)
 
 
+def test_a_batch_as_long_as_the_history_shuffles_its_orders_no_more_than_needed(
+    spark, folder, setting
+):
+    setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+    history = [line(invoice=str(n), customer_id=n % 5) for n in range(5000)]
+    batch = [line(invoice=str(n), customer_id=n % 5) for n in range(2000, 7000) if n % 5 != 2]
+    store = CustomerStore(spark, folder)
+    store.apply(1, clean_lines(raw_table(spark, history)))
+    _, moved = shuffled(spark, lambda: store.apply(2, clean_lines(raw_table(spark, batch))))
+
+    # An order is shuffled once to add up its lines, and once to meet the stored orders.
+    assert moved < 1.05 * (2 * len(batch) + len(history))
+    assert sorted(rows(store.table.batches.read([2]), "customer_id")) == [(0,), (1,), (3,), (4,)]
+    assert_same_rows(store.base(), CustomerAnalysis.of_raw(raw_table(spark, history + batch)).base)
+
+
 def test_a_late_line_moves_its_customer_to_an_earlier_cohort(spark, folder):
     def bought(*days: str):
         return clean_lines(raw_table(spark, [line(invoice_date=day) for day in days]))
